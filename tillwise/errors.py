@@ -1,5 +1,17 @@
 """Failures that callers are expected to handle. Missing input raises ``FileNotFoundError``."""
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# What a Spark action raises when its job fails.
+JOB_FAILURES = (Py4JJavaError, PySparkException)
+
 
 class UnreadableInputError(ValueError):
     """A file exists but cannot be read as the table it should hold."""
@@ -19,3 +31,33 @@ class TableExistsError(ValueError):
 
 class TooFewPointsError(ValueError):
     """There are fewer distinct feature points than clusters to learn."""
+
+
+# Errors reach Python from a task as text only. These labels in it point at the data.
+_DATA_ERRORS = {
+    ValidationError.__name__: ValidationError,
+    UnreadableInputError.__name__: UnreadableInputError,
+    "FAILED_READ_FILE": UnreadableInputError,
+    "MALFORMED_RECORD_IN_PARSING": UnreadableInputError,
+}
+
+
+def fail_job(error: type[ValidationError | UnreadableInputError], message: Column) -> Column:
+    """An expression that aborts the job which evaluates it, so that nothing is committed.
+
+    It checks rows on their way to a sink without a separate pass. See ``data_errors``.
+    """
+    return F.raise_error(F.concat(F.lit(f"[{error.__name__}] "), message))
+
+
+@contextmanager
+def data_errors() -> Iterator[None]:
+    """Raise the failure of a job that met bad data as the matching error of this module."""
+    try:
+        yield
+    except JOB_FAILURES as failure:
+        text = str(failure)
+        for label, error in _DATA_ERRORS.items():
+            if found := re.search(rf"\[{label}[^]]*] (.*?)(?: +SQLSTATE.*)?$", text, re.MULTILINE):
+                raise error(found[1]) from failure
+        raise

@@ -27,16 +27,18 @@ def suggest_categories(products: DataFrame) -> DataFrame:
     """Suggest a category for each product that has a real name, next to its current category.
 
     Each word votes for the category that it occurs under most often. The vote grows with the
-    square of that category's share, so that telling words outweigh brands and pack sizes.
+    square of that category's share, so that telling words outweigh brands and pack sizes, and
+    is discounted for words that are rarely seen.
     """
     words = materialize(_words_of_names(products))
+    strength = F.expr("pow(choice.count / others, 2) * others / (others + 1)")
+    vote = F.when(F.col("word") == _ANY_NAME, 0).otherwise(F.ceil(_FULL_VOTE * strength))
     votes = (
         join_lookup(words, _leading_categories(words), "word", "left")
         .withColumn("others", F.expr("total - int(label IS NOT NULL)"))
         .withColumn("choice", F.greatest(_without_own_label("first"), _without_own_label("second")))
-        .withColumn("vote", F.expr(f"bigint({_FULL_VOTE} * pow(choice.count / (others + 1), 2))"))
         .groupBy("product_id", "category", F.col("choice.label").alias("suggestion"))
-        .agg(F.sum("vote").alias("votes"))
+        .agg(F.sum(F.when(F.col("others") > 0, vote)).alias("votes"))
     )
     winner = F.max(F.struct("votes", "suggestion"))["suggestion"]
     return votes.groupBy("product_id", "category").agg(winner.alias("suggested_category"))

@@ -80,14 +80,22 @@ def normalize_timestamps(
     return df.withColumn(col, parse_sale_time(value.cast("string"), era_threshold, era_offset))
 
 
-def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Keep one row per key: the one that sorts first by ``order_by``."""
-    return _one_row_per_key(df, keys, order_by, F.min_by)
+def dedup_keep_first(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    tallies: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Keep one row per key: the one that sorts first by ``order_by``.
+
+    ``tallies`` are aggregates over all rows of a key, which are added to its kept row.
+    """
+    return _one_row_per_key(df, keys, order_by, F.min_by, tallies or {})
 
 
 def dedup_keep_last(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Keep one row per key: the one that sorts last by ``order_by``."""
-    return _one_row_per_key(df, keys, order_by, F.max_by)
+    return _one_row_per_key(df, keys, order_by, F.max_by, {})
 
 
 def _one_row_per_key(
@@ -95,10 +103,13 @@ def _one_row_per_key(
     keys: Sequence[str],
     order_by: Sequence[str],
     pick: Callable[[Column, Column], Column],
+    tallies: Mapping[str, Column],
 ) -> DataFrame:
     """Pick by aggregation, so each task sends one row per key however often the key occurs."""
     others = [quoted(name) for name in df.columns if name not in keys]
-    picked = df.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order_by)).alias("_row"))
-    return picked.selectExpr(
-        *(quoted(name) if name in keys else f"_row.{quoted(name)}" for name in df.columns)
+    picked = df.groupBy(*keys).agg(
+        pick(F.struct(*others), F.struct(*order_by)).alias("_row"),
+        *(tally.alias(name) for name, tally in tallies.items()),
     )
+    unpacked = (quoted(name) if name in keys else f"_row.{quoted(name)}" for name in df.columns)
+    return picked.selectExpr(*unpacked, *tallies)

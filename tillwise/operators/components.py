@@ -5,11 +5,13 @@ Components in MapReduce and Beyond" (2014). Long chains shrink geometrically, th
 links never grows, and no component is ever gathered in one place.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import join_lookup
-from tillwise.storage import materialize, materialize_measuring
+from tillwise.storage import materialize
 
 
 def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -22,11 +24,13 @@ def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
         .where("high != low")
         .distinct()
     )
-    while True:
-        edges, shortened = _store(_skip_to_lowest_neighbour(edges))
-        edges, merged = _store(_merge_lower_neighbours(edges))
-        if not shortened and not merged:
-            return edges.selectExpr("high AS node", "low AS root")
+    # Once neither step moves an edge, every component is a star around its lowest node.
+    steps, idle_steps = cycle([_skip_to_lowest_neighbour, _merge_lower_neighbours]), 0
+    while idle_steps < 2:
+        stored = materialize(next(steps)(edges))
+        idle_steps = idle_steps + 1 if stored.where("moved").isEmpty() else 0
+        edges = stored.drop("moved")
+    return edges.selectExpr("high AS node", "low AS root")
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -49,9 +53,3 @@ def _merge_lower_neighbours(edges: DataFrame) -> DataFrame:
         .groupBy("high", "low")
         .agg(F.max("moved").alias("moved"))
     )
-
-
-def _store(edges: DataFrame) -> tuple[DataFrame, bool]:
-    """Cut the lineage on shared storage, and tell whether any edge has moved."""
-    stored, moved = materialize_measuring(edges, F.max("moved"))
-    return stored.drop("moved"), bool(moved)

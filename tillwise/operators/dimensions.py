@@ -50,20 +50,16 @@ def distinct_dates(df: DataFrame, col: str = "transaction_date") -> DataFrame:
     return df.select(day_of(col).alias("date")).distinct().dropna()
 
 
-def date_dimension(tx: DataFrame) -> DataFrame:
-    """One numbered row per day with a sale; raises ``ValidationError`` if no sale has a date."""
-    enforce(check_populated(tx, "transaction_date"))
-    return _number_days(distinct_dates(tx))
+def sale_days(tx: DataFrame) -> DataFrame:
+    """The stored distinct days of ``tx``; raises ``ValidationError`` if no sale has a date."""
+    days = materialize(distinct_dates(tx)) if "transaction_date" in tx.columns else tx.select()
+    enforce(check_populated(days.withColumnRenamed("date", "transaction_date"), "transaction_date"))
+    return days
 
 
-def new_dates(tx: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Dimension rows for the sale days that ``stored`` lacks, numbered after its highest id."""
-    days = distinct_dates(tx)
-    if stored is None:
-        return _number_days(days)
-    highest_id = stored.agg(F.max("date_id")).first()[0] or 0
-    unseen = days.join(distinct_dates(stored, "date"), "date", "left_anti")
-    return _number_days(unseen, start=highest_id + 1)
+def date_dimension(tx: DataFrame) -> DataFrame:
+    """One numbered row per day with a sale; raises ``ValidationError`` if there is none."""
+    return number_days(sale_days(tx))
 
 
 def repaired_dates(stored: DataFrame, tx: DataFrame) -> DataFrame:
@@ -76,11 +72,12 @@ def repaired_dates(stored: DataFrame, tx: DataFrame) -> DataFrame:
         .groupBy("date")
         .agg(F.count_if("is_stored").alias("stored_rows"))
     )
-    return _number_days(days)
+    return number_days(materialize(days))
 
 
-def _number_days(days: DataFrame, start: int = 1) -> DataFrame:
-    return running_number(materialize(days), "date", "date_id", start).selectExpr(
+def number_days(days: DataFrame, start: int = 1) -> DataFrame:
+    """Make dimension rows from a stored table of distinct days, with ids in date order."""
+    return running_number(days, "date", "date_id", start).selectExpr(
         "date_id",
         "CAST(date AS TIMESTAMP_NTZ) AS date",
         "bigint(day(date)) AS day",

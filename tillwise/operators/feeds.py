@@ -1,16 +1,20 @@
 """The cleaning rules of the three feeds.
 
-The ``*_rules`` functions only describe the work: they return the clean rows next to a report of
-violations, per file if ``by`` names the file column. Loads use them to turn away single files.
-The ``clean_*`` functions treat their input as one batch and raise if it breaks a rule.
+The ``clean_*`` functions treat their input as one batch and raise if it breaks a rule. The
+``screen_*`` functions behind them judge each file on its own, so that a load can turn away
+single files. They scan and shuffle their input once, however many files and rules there are.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.errors import ValidationError
+from tillwise.functions.amounts import sum_or_zero
+from tillwise.functions.text import is_blank, is_email, quoted
 from tillwise.operators.cleaning import (
     clamp_non_negative,
     dedup_keep_first,
@@ -21,8 +25,10 @@ from tillwise.operators.cleaning import (
     normalize_timestamps,
     rename_columns,
 )
-from tillwise.operators.gates import check_email, check_required, check_unique, enforce
 from tillwise.schemas import CUSTOMER_FEED, PRODUCT_FEED, Feed
+from tillwise.storage import materialize
+
+logger = logging.getLogger(__name__)
 
 # Texts that stand in for missing customer and product details.
 CUSTOMER_DEFAULTS = {"name": "Unknown", "email": "unknown@email.com"}
@@ -30,88 +36,107 @@ PRODUCT_DEFAULTS = {"product_name": "Unknown Product", "category": "Unknown Cate
 
 
 @dataclass(frozen=True)
-class Cleaned:
-    """The outcome of a feed's rules.
+class Screening:
+    """What the rules make of customer or product rows.
 
     Attributes:
         rows: The clean rows, those of failing files included.
-        identified: The rows that had the id they need, before repeats were removed.
-        violations: A gate report, or ``None`` for a feed that cannot fail.
-        audits: Findings that fail nothing but are worth keeping, by table name.
+        summary: Per file, its ``rows_in``, ``null_ids``, ``duplicates_removed`` and
+            ``rows_kept``, and the ``reason`` why it fails, or null.
     """
 
     rows: DataFrame
-    identified: DataFrame
-    violations: DataFrame | None = None
-    audits: Mapping[str, DataFrame] = field(default_factory=dict)
+    summary: DataFrame
+
+    def rows_or_raise(self) -> DataFrame:
+        """The clean rows of a single batch; raises ``ValidationError`` if it fails."""
+        summary = self.summary.first()
+        if summary.reason:
+            raise ValidationError(f"Validation failed: {summary.reason}")
+        logger.info("Cleaned a batch: %s", summary.asDict())
+        return self.rows
 
 
-def customer_rules(
+def screen_customers(
     raw: DataFrame,
     by: Sequence[str] = (),
     order_by: Sequence[str] = ("row_id",),
     on_missing: str = "fail",
-) -> Cleaned:
+) -> Screening:
     """Drop rows without id, require name and email, keep first rows and check their emails.
 
     The order matters: a missing name fails even on a repeat that would be discarded, but a
     malformed email on such a repeat does not. ``on_missing="fill"`` supplies defaults instead
-    of failing on missing names and emails.
+    of failing on missing names and emails. ``by`` names the column that tells files apart.
     """
     if on_missing not in ("fail", "fill"):
         raise ValueError(f"on_missing must be 'fail' or 'fill', not {on_missing!r}")
-    identified = drop_null_keys(raw, ["customer_id"])
     if on_missing == "fill":
-        identified = fill_defaults(identified, CUSTOMER_DEFAULTS)
-    first_rows = dedup_keep_first(identified, [*by, "customer_id"], order_by)
-    required = check_required(identified, ["customer_id", "name", "email"], by)
-    return Cleaned(first_rows, identified, required.union(check_email(first_rows, "email", by)))
+        raw = fill_defaults(raw, CUSTOMER_DEFAULTS)
+    tallies = {"_names": F.count_if(is_blank("name")), "_emails": F.count_if(is_blank("email"))}
+    rules = {
+        "required(name)": F.col("_names"),
+        "required(email)": F.col("_emails"),
+        "email_format(email)": ~is_blank("email") & ~is_email(F.col("email")),
+    }
+    return _screen(raw, "customer_id", by, order_by, tallies, rules)
 
 
-def product_rules(raw: DataFrame, by: Sequence[str] = ()) -> Cleaned:
+def screen_products(raw: DataFrame, by: Sequence[str] = ()) -> Screening:
     """Drop rows without id, fill in default names and categories, and require unique ids."""
-    identified = drop_empty_keys(drop_null_keys(raw, ["product_id"]), "product_id")
-    filled = fill_defaults(identified, PRODUCT_DEFAULTS)
-    return Cleaned(filled, identified, check_unique(identified, ["product_id"], by))
+    filled = fill_defaults(raw, PRODUCT_DEFAULTS)
+    rules = {"unique(product_id)": F.col("_rows") > 1}
+    return _screen(filled, "product_id", by, list(PRODUCT_DEFAULTS), {}, rules)
 
 
-def transaction_rules(raw: DataFrame, by: Sequence[str] = ()) -> Cleaned:
-    """Clean every row, and list the date texts that could not be read."""
-    texts = rename_columns(raw, {"date": "transaction_date"}).select(
-        *by, "transaction_date", F.col("transaction_date").cast("string").alias("date_text")
-    )
-    unreadable = (
-        normalize_timestamps(texts, "transaction_date")
-        .where("transaction_date IS NULL AND date_text != ''")
-        .groupBy(*by, "date_text")
-        .agg(F.count("*").alias("row_count"))
+def screen_files(feed: Feed, raw: DataFrame, file_key: str, on_missing: str = "fail") -> Screening:
+    """Screen each file of the customer or the product feed."""
+    if feed is CUSTOMER_FEED:
+        return screen_customers(raw, [file_key], on_missing=on_missing)
+    if feed is PRODUCT_FEED:
+        return screen_products(raw, [file_key])
+    raise ValueError(f"The {feed.name} feed has no rules that a file could fail")
+
+
+def customer_flaw() -> Column:
+    """The first rule that a customer row breaks by itself, or null."""
+    return (
+        F.when(F.col("customer_id").isNull(), "null_id")
+        .when(is_blank("name"), "missing_name")
+        .when(is_blank("email"), "missing_email")
+        .when(~is_email(F.col("email")), "bad_email")
     )
-    return Cleaned(clean_transactions(raw), raw, audits={"unreadable_dates": unreadable})
 
 
-def apply_rules(
-    feed: Feed, raw: DataFrame, by: Sequence[str] = (), on_missing: str = "fail"
-) -> Cleaned:
-    """Apply the rules that belong to ``feed``."""
-    if feed is CUSTOMER_FEED:
-        return customer_rules(raw, by, on_missing=on_missing)
-    return product_rules(raw, by) if feed is PRODUCT_FEED else transaction_rules(raw, by)
+def customer_verdicts(raw: DataFrame, file_key: str = "file_id") -> DataFrame:
+    """Judge customers row by row, so that one flaw need not fail a whole file.
+
+    The added ``verdict`` is the row's flaw, else ``loaded`` for the first flawless row of an id
+    in its file, else ``duplicate``.
+    """
+    flagged = raw.withColumn("verdict", customer_flaw())
+    firsts = (
+        flagged.where("verdict IS NULL")
+        .groupBy(file_key, "customer_id")
+        .agg(F.min("row_id").alias("row_id"))
+        .selectExpr(file_key, "row_id", "'loaded' AS _first")
+    )
+    # A row id is unique in its file, so this join is balanced even if one customer fills a file.
+    return flagged.join(firsts, [file_key, "row_id"], "left").selectExpr(
+        *map(quoted, raw.columns), "coalesce(verdict, _first, 'duplicate') AS verdict"
+    )
 
 
 def clean_customers(
     raw: DataFrame, order_by: Sequence[str] = ("row_id",), on_missing: str = "fail"
 ) -> DataFrame:
     """Clean one batch of customers, raising ``ValidationError`` if it breaks a rule."""
-    cleaned = customer_rules(raw, order_by=order_by, on_missing=on_missing)
-    enforce(cleaned.violations)
-    return cleaned.rows
+    return screen_customers(raw, order_by=order_by, on_missing=on_missing).rows_or_raise()
 
 
 def clean_products(raw: DataFrame) -> DataFrame:
     """Clean one batch of products, raising ``ValidationError`` if an id repeats."""
-    cleaned = product_rules(raw)
-    enforce(cleaned.violations)
-    return cleaned.rows
+    return screen_products(raw).rows_or_raise()
 
 
 def repair_amounts(raw: DataFrame) -> DataFrame:
@@ -119,7 +144,48 @@ def repair_amounts(raw: DataFrame) -> DataFrame:
     return clamp_non_negative(fill_zero(raw, ["price"]), ["price", "quantity"])
 
 
-def clean_transactions(raw: DataFrame) -> DataFrame:
-    """Repair amounts and convert ``date`` to ``transaction_date``; keep all rows and extras."""
-    renamed = rename_columns(repair_amounts(raw), {"date": "transaction_date"})
-    return normalize_timestamps(renamed, "transaction_date")
+def clean_transactions(raw: DataFrame, keep_unreadable: bool = False) -> DataFrame:
+    """Repair amounts and convert ``date`` to ``transaction_date``; keep all rows and extras.
+
+    With ``keep_unreadable``, text that names no moment is kept in ``unreadable_date``.
+    """
+    rows = rename_columns(repair_amounts(raw), {"date": "transaction_date"})
+    if not keep_unreadable:
+        return normalize_timestamps(rows, "transaction_date")
+    rows = rows.withColumn("unreadable_date", F.expr("nullif(string(transaction_date), '')"))
+    return normalize_timestamps(rows, "transaction_date").withColumn(
+        "unreadable_date", F.expr("if(transaction_date IS NULL, unreadable_date, NULL)")
+    )
+
+
+def _screen(
+    raw: DataFrame,
+    key: str,
+    by: Sequence[str],
+    order_by: Sequence[str],
+    tallies: Mapping[str, Column],
+    rules: Mapping[str, Column],
+) -> Screening:
+    """Reduce each id to its first row and ``tallies`` over all its ``_rows``, then judge those.
+
+    A rule is a condition, or a number of violations, on such a row.
+    """
+    tallies = {"_rows": F.count("*"), **tallies}
+    firsts = materialize(dedup_keep_first(raw, [*by, key], order_by, tallies))
+    has_id = ~is_blank(key)
+
+    def total(value: Column) -> Column:
+        return sum_or_zero(F.when(has_id, value.cast("long")))
+
+    broken = (
+        F.concat(F.lit(f"{label}: "), F.nullifzero(total(violations)).cast("string"))
+        for label, violations in rules.items()
+    )
+    summary = firsts.groupBy(*by).agg(
+        sum_or_zero("_rows").alias("rows_in"),
+        sum_or_zero(F.when(~has_id, F.col("_rows"))).alias("null_ids"),
+        total(F.col("_rows") - 1).alias("duplicates_removed"),
+        F.count_if(has_id).alias("rows_kept"),
+        F.nullif(F.concat_ws("; ", *broken), F.lit("")).alias("reason"),
+    )
+    return Screening(drop_empty_keys(drop_null_keys(firsts, [key]), key).drop(*tallies), summary)

@@ -46,31 +46,18 @@ def enforce(report: DataFrame) -> None:
         raise ValidationError(f"Validation failed: {details}")
 
 
-def failure_reasons(report: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per failing group, with a ``reason`` that names its broken rules."""
-    broken = F.format_string("%s(%s): %d", "rule", "column", "violations")
+def cleaning_counts(before: DataFrame, after: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Count the rows that went into a cleaning step, came out of it and were removed."""
+    went_in = before.select(*by, F.lit(False).alias("_came_out"))
     return (
-        report.where("violations > 0")
+        went_in.union(after.select(*by, F.lit(True)))
         .groupBy(*by)
-        .agg(F.array_join(F.sort_array(F.collect_list(broken)), "; ").alias("reason"))
-    )
-
-
-def count_stages(stages: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
-    """Count the rows at several stages of cleaning, giving one column per stage."""
-    tagged = reduce(
-        DataFrame.union,
-        (df.select(*by, F.lit(index).alias("_stage")) for index, df in enumerate(stages.values())),
+        .agg(
+            F.expr("count_if(NOT _came_out) AS rows_before"),
+            F.expr("count_if(_came_out) AS rows_after"),
+        )
+        .withColumn("rows_removed", F.expr("rows_before - rows_after"))
     )
-    return tagged.groupBy(*by).agg(
-        *(F.count_if(F.col("_stage") == index).alias(name) for index, name in enumerate(stages))
-    )
-
-
-def cleaning_counts(before: DataFrame, after: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Count the rows that went into a cleaning step, came out of it and were removed."""
-    counts = count_stages({"rows_before": before, "rows_after": after}, by)
-    return counts.withColumn("rows_removed", F.expr("rows_before - rows_after"))
 
 
 def _report(

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.storage import materialize_measuring
+from tillwise.functions.text import quoted
+from tillwise.storage import materialize
 
 # A key is hot from this share of the rows on, so there are never more than 2,000 hot keys.
 HOT_KEY_SHARE = 0.0005
@@ -12,19 +13,25 @@ HOT_KEY_SHARE = 0.0005
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per ``key``.
 
-    The result equals ``rows.join(lookup, key, how)`` for inner, left, semi and anti joins.
+    ``how`` is an inner, left, semi or anti join. The lookup's columns follow those of ``rows``.
+
     A lookup within the session's broadcast threshold is broadcast. For a larger one, only its
     entries for the hot keys are, and the rows of all other keys meet it in a shuffle. So the
     rows of a walk-in account, a best seller or a giant file never gather in one task.
     """
+    joined = _balanced_join(rows, lookup, key, how)
+    added = [name for name in joined.columns if name not in rows.columns]
+    return joined.selectExpr(*map(quoted, rows.columns + added))
+
+
+def _balanced_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
     limit = _broadcast_limit(lookup)
     if _estimated_bytes(lookup) <= limit:
         return rows.join(lookup, key, how)
 
     # Estimates for aggregates and joins are often far too high, so measure before giving up.
-    row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    lookup, measured_bytes = materialize_measuring(lookup, F.sum(row_bytes))
-    if (measured_bytes or 0) <= limit:
+    lookup = materialize(lookup)
+    if _measured_bytes(lookup) <= limit:
         return rows.join(F.broadcast(lookup), key, how)
 
     hot_keys = rows.select(key).dropna().freqItems([key], HOT_KEY_SHARE).first()[0]
@@ -40,3 +47,8 @@ def _broadcast_limit(df: DataFrame) -> int:
 def _estimated_bytes(df: DataFrame) -> int:
     """The size by which Spark itself decides whether to broadcast ``df``."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _measured_bytes(df: DataFrame) -> int:
+    """The uncompressed size of ``df``, taken generously as the length of its rows in JSON."""
+    return df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

@@ -8,39 +8,53 @@ files. So a load can stop at any point and be run again, and each file is stored
 import logging
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.feeds import Cleaned, apply_rules
-from tillwise.operators.gates import count_stages, failure_reasons
+from tillwise.functions.amounts import sum_or_zero
+from tillwise.functions.text import quoted
+from tillwise.operators.feeds import clean_transactions, customer_verdicts, screen_files
 from tillwise.operators.joins import join_lookup
-from tillwise.schemas import Feed
+from tillwise.schemas import CUSTOMER_FEED, TRANSACTION_FEED, Feed
 from tillwise.sources.batches import BatchFolders
-from tillwise.sources.csv_files import reading, scan_csv, write_csv
+from tillwise.sources.csv_files import scan_csv, write_csv
 from tillwise.sources.deliveries import Deliveries
 from tillwise.sources.tables import conform
-from tillwise.sources.warehouse import ADOPTED_LOAD, Warehouse
-from tillwise.storage import cached, materialize
+from tillwise.sources.warehouse import ADOPTED_LOAD, LOAD_ID, Warehouse
+from tillwise.storage import materialize
 
 logger = logging.getLogger(__name__)
 
+QUARANTINED_CUSTOMERS = "quarantined_customers"
+UNREADABLE_DATES = "unreadable_dates"
 
-@dataclass(frozen=True)
+# What the log counts per file, next to its status and the reason for a rejection.
+FILE_COUNTS = ("rows_in", "null_ids", "duplicates_removed", "unreadable_dates", "rows_loaded")
+
+
+@dataclass(frozen=True, kw_only=True)
 class LoadOptions:
     """How a load behaves.
 
     Attributes:
         on_missing: ``"fail"`` rejects a customer file with a missing name or email, and
             ``"fill"`` supplies defaults.
+        quarantine: Whether flawed customer rows are set aside one by one, instead of failing
+            their file.
         stage: Whether the clean rows pass through headed CSV in the staging folder, where
             other systems can pick them up.
         overwrite: Whether the load replaces the table instead of appending to it.
     """
 
     on_missing: str = "fail"
+    quarantine: bool = False
     stage: bool = True
     overwrite: bool = False
 
+    def __post_init__(self) -> None:
+        if self.quarantine and self.on_missing != "fail":
+            raise ValueError("Rows with missing details can be filled or quarantined, not both")
+
 
 @dataclass(frozen=True)
 class Load:
@@ -53,19 +67,17 @@ class Load:
 
     def commit(self) -> "Load":
         """Write the log, after which these files are never loaded again."""
-        totals = Observation()
-        observed = self.files.observe(
-            totals,
+        log = load_log(self.warehouse, self.feed)
+        log.write(self.files, self.load_id)
+        files = log.read_batch(self.load_id)
+        totals = files.agg(
             F.expr("count_if(status = 'loaded') AS files_loaded"),
             F.expr("count_if(status = 'rejected') AS files_rejected"),
-            F.expr("coalesce(sum(rows_loaded), 0) AS rows_loaded"),
-            F.expr("coalesce(sum(duplicates_removed), 0) AS duplicates_removed"),
-        )
-        log = load_log(self.warehouse, self.feed)
-        log.write(observed, self.load_id)
-        level = logging.WARNING if totals.get["files_rejected"] else logging.INFO
-        logger.log(level, "%s: %s; see %s", self.feed.name, totals.get, log.folder(self.load_id))
-        return self
+            *(sum_or_zero(name).alias(name) for name in FILE_COUNTS),
+        ).first()
+        report = logger.warning if totals.files_rejected or totals.unreadable_dates else logger.info
+        report("%s: %s; see %s", self.feed.name, totals.asDict(), log.folder(self.load_id))
+        return replace(self, files=files)
 
 
 def load_feed(
@@ -79,24 +91,18 @@ def write_load(
     deliveries: Deliveries, warehouse: Warehouse, options: LoadOptions = LoadOptions()
 ) -> Load:
     """Do everything but commit, for jobs with steps that a restart must not skip."""
-    feed, file_key = deliveries.feed, deliveries.file_key
+    feed = deliveries.feed
     load_id = (load_log(warehouse, feed).last_id() or ADOPTED_LOAD) + 1
-    with reading(f"the {feed.name} deliveries"):
-        if not options.overwrite:
-            deliveries = _not_yet_loaded(deliveries, warehouse)
-        with cached(deliveries.rows) as raw:
-            cleaned = apply_rules(feed, raw, [file_key], options.on_missing)
-            files = materialize(_file_report(deliveries, cleaned))
-            rows = _accepted_rows(deliveries, cleaned, files)
-            if options.stage:
-                staging = staging_folder(warehouse, feed.name)
-                write_csv(rows, staging)
-                rows = scan_csv(warehouse.spark, staging, rows.schema)
-            store = warehouse.adopt if options.overwrite else warehouse.put_load
-            for table, content in {feed.table: rows, **cleaned.audits}.items():
-                store(table, content, load_id)
-    files = files.selectExpr(f"string({file_key}) AS file", f"* EXCEPT ({file_key})")
-    return Load(warehouse, feed, load_id, files)
+    if not options.overwrite:
+        deliveries = _not_yet_loaded(deliveries, warehouse)
+    if feed is TRANSACTION_FEED:
+        write = _write_transactions
+    elif feed is CUSTOMER_FEED and options.quarantine:
+        write = _write_good_customers
+    else:
+        write = _write_valid_files
+    summary = write(deliveries, warehouse, options, load_id)
+    return Load(warehouse, feed, load_id, _file_report(deliveries, summary))
 
 
 def load_log(warehouse: Warehouse, feed: Feed) -> BatchFolders:
@@ -124,36 +130,89 @@ def _not_yet_loaded(deliveries: Deliveries, warehouse: Warehouse) -> Deliveries:
     return replace(deliveries, rows=unseen(deliveries.rows), verdicts=unseen(deliveries.verdicts))
 
 
-def _file_report(deliveries: Deliveries, cleaned: Cleaned) -> DataFrame:
-    by = [deliveries.file_key]
-    stages = {"rows_in": deliveries.rows, "identified": cleaned.identified, "kept": cleaned.rows}
-    files = count_stages(stages, by)
-    if cleaned.violations is None:
-        files = files.withColumn("reason", F.lit(None).cast("string"))
-    else:
-        files = files.join(failure_reasons(cleaned.violations, by), by, "left")
+def _write_valid_files(
+    deliveries: Deliveries, warehouse: Warehouse, options: LoadOptions, load_id: int
+) -> DataFrame:
+    """Store the clean rows of the files that pass, and return the counts of all files."""
+    feed, file_key = deliveries.feed, deliveries.file_key
+    screening = screen_files(feed, deliveries.rows, file_key, options.on_missing)
+    summary = materialize(screening.summary)
+    rejected = summary.where("reason IS NOT NULL").select(file_key)
+    accepted = join_lookup(screening.rows, rejected, file_key, "left_anti")
+    _store(accepted, [file_key], feed, warehouse, options, load_id)
+    return summary.withColumn("rows_loaded", F.expr("if(reason IS NULL, rows_kept, 0)"))
+
+
+def _write_good_customers(
+    deliveries: Deliveries, warehouse: Warehouse, options: LoadOptions, load_id: int
+) -> DataFrame:
+    """Store the good rows, quarantine the others unchanged, and return the counts per file."""
+    feed, file_key = deliveries.feed, deliveries.file_key
+    judged = materialize(customer_verdicts(deliveries.rows, file_key))
+    good = judged.where("verdict = 'loaded'")
+    _store(good, [file_key, "row_id"], feed, warehouse, options, load_id)
+    warehouse.put_load(QUARANTINED_CUSTOMERS, judged.where("verdict != 'loaded'"), load_id)
+    return judged.groupBy(file_key).agg(
+        F.count("*").alias("rows_in"),
+        F.expr("count_if(verdict = 'null_id') AS null_ids"),
+        F.expr("count_if(verdict = 'duplicate') AS duplicates_removed"),
+        F.expr("count_if(verdict = 'loaded') AS rows_loaded"),
+    )
+
+
+def _write_transactions(
+    deliveries: Deliveries, warehouse: Warehouse, options: LoadOptions, load_id: int
+) -> DataFrame:
+    """Store all rows in one pass without a shuffle, then count them where they are stored."""
+    feed, file_key = deliveries.feed, deliveries.file_key
+    rows = clean_transactions(deliveries.rows, keep_unreadable=True)
+    stored = _store(rows, rows.columns, feed, warehouse, options, load_id)
+    unreadable = (
+        stored.where("unreadable_date IS NOT NULL")
+        .groupBy(file_key, F.col("unreadable_date").alias("date_text"))
+        .agg(F.count("*").alias("row_count"))
+    )
+    warehouse.put_load(UNREADABLE_DATES, unreadable, load_id)
+    return stored.groupBy(file_key).agg(
+        F.count("*").alias("rows_in"), F.count("unreadable_date").alias("unreadable_dates")
+    )
+
+
+def _store(
+    rows: DataFrame,
+    also_keep: list[str],
+    feed: Feed,
+    warehouse: Warehouse,
+    options: LoadOptions,
+    load_id: int,
+) -> DataFrame:
+    """Stage rows, put them into the feed's table under its declared schema, and return them."""
+    schema = feed.table_schema
+    extras = [name for name in also_keep if name not in schema.names]
+    if options.stage:
+        staging = staging_folder(warehouse, feed.name)
+        rows = rows.selectExpr(*schema.names, *map(quoted, extras))
+        write_csv(rows, staging)
+        rows = scan_csv(warehouse.spark, staging, rows.schema)
+    elif options.overwrite:
+        # Unreadable input must come to light while the old table is still there.
+        rows = materialize(rows)
+    put = warehouse.adopt if options.overwrite else warehouse.put_load
+    return put(feed.table, conform(rows, schema, extras), load_id).where(f"{LOAD_ID} = {load_id}")
+
+
+def _file_report(deliveries: Deliveries, summary: DataFrame) -> DataFrame:
+    """The log's rows, including the files that were turned away before they were cleaned."""
+    absent = [name for name in ("reason", *FILE_COUNTS) if name not in summary.columns]
+    summary = summary.withColumns(dict.fromkeys(absent, F.lit(None)))
     if deliveries.verdicts is not None:
-        screened = deliveries.verdicts.withColumnRenamed("reason", "unreadable")
-        files = screened.join(files, by, "left").withColumns(
+        verdicts = deliveries.verdicts.withColumnRenamed("reason", "unreadable")
+        summary = verdicts.join(summary, deliveries.file_key, "left").withColumns(
             {"rows_in": F.col("data_lines"), "reason": F.coalesce("unreadable", "reason")}
         )
-    return files.selectExpr(
-        *by,
+    return summary.selectExpr(
+        f"string({deliveries.file_key}) AS file",
         "if(reason IS NULL, 'loaded', 'rejected') AS status",
-        "reason",
-        "rows_in",
-        "coalesce(rows_in - identified, 0) AS null_ids",
-        "coalesce(identified - kept, 0) AS duplicates_removed",
-        "if(reason IS NULL, coalesce(kept, 0), 0) AS rows_loaded",
+        "string(reason) AS reason",
+        *(f"coalesce({name}, 0L) AS {name}" for name in FILE_COUNTS),
     )
-
-
-def _accepted_rows(deliveries: Deliveries, cleaned: Cleaned, files: DataFrame) -> DataFrame:
-    """The clean rows of the files that passed, under the table's declared schema."""
-    feed, file_key, rows = deliveries.feed, deliveries.file_key, cleaned.rows
-    if cleaned.violations is not None:
-        rejected = files.where("status = 'rejected'").select(file_key)
-        rows = join_lookup(rows, rejected, file_key, "left_anti")
-    kept = rows.columns if feed.keeps_extra_columns else [file_key]
-    extras = [name for name in kept if name not in feed.table_schema.names]
-    return conform(rows, feed.table_schema, extras)

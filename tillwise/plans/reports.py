@@ -12,7 +12,7 @@ from tillwise.plans.loads import LoadOptions
 from tillwise.plans.star_schema import load_transactions_and_dates
 from tillwise.schemas import FACT_TRANSACTIONS, TRANSACTIONS
 from tillwise.session import run_concurrently
-from tillwise.sources.csv_files import reading, scan_csv, write_csv
+from tillwise.sources.csv_files import scan_csv, write_csv
 from tillwise.sources.deliveries import Deliveries, convert_columns
 from tillwise.sources.warehouse import Warehouse
 from tillwise.storage import materialize
@@ -105,6 +105,5 @@ def load_and_report(
 
 
 def _export(summary: DataFrame, path: str) -> DataFrame:
-    with reading("the clean transactions"):
-        write_csv(summary, path)
+    write_csv(summary, path)
     return scan_csv(summary.sparkSession, path, summary.schema)

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.dimensions import distinct_dates
 from tillwise.plans.dates import append_dates
 from tillwise.plans.loads import Load, LoadOptions, load_feed, write_load
 from tillwise.schemas import DIM_DATES, FACT_TRANSACTIONS, FEEDS, TRANSACTION_FEED, Feed
@@ -78,7 +79,7 @@ def load_transactions_and_dates(
     """Append transactions and then their new days. The load counts only once both are stored."""
     load = write_load(deliveries, warehouse, options)
     new_rows = warehouse.read(FACT_TRANSACTIONS).where(F.col(LOAD_ID) == load.load_id)
-    append_dates(new_rows, warehouse, options.stage)
+    append_dates(distinct_dates(new_rows), warehouse, options.stage)
     return load.commit()
 
 

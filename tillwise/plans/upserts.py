@@ -5,11 +5,9 @@ it, so a merge that stops leaves the earlier table in use.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwise.operators.dimensions import current_rows, merge_current
-from tillwise.operators.feeds import apply_rules
-from tillwise.operators.gates import failure_reasons
+from tillwise.operators.feeds import screen_files
 from tillwise.operators.joins import join_lookup
 from tillwise.schemas import Feed
 from tillwise.sources.deliveries import Deliveries
@@ -23,9 +21,10 @@ def current_table_name(feed: Feed) -> str:
 
 def seed_current(appended: DataFrame, feed: Feed, warehouse: Warehouse) -> DataFrame:
     """Start the table of current rows from an append-only dimension, and return it."""
-    current = current_rows(appended, feed.delivered.names[0])
-    outcome = F.lit("inserted").alias("outcome")
-    return _publish(current.select(*feed.delivered.names, "arrived_at", outcome), feed, warehouse)
+    columns = feed.delivered.names
+    current = current_rows(appended, columns[0])
+    seeded = current.selectExpr(*columns, "arrived_at", "'inserted' AS outcome")
+    return warehouse.publish(current_table_name(feed), seeded)
 
 
 def upsert_current(deliveries: Deliveries, warehouse: Warehouse) -> DataFrame:
@@ -36,22 +35,13 @@ def upsert_current(deliveries: Deliveries, warehouse: Warehouse) -> DataFrame:
     """
     feed, file_key = deliveries.feed, deliveries.file_key
     key, *attributes = feed.delivered.names
-    cleaned = apply_rules(feed, deliveries.rows, [file_key])
-    reasons = failure_reasons(cleaned.violations, [file_key])
+    screening = screen_files(feed, deliveries.rows, file_key)
+    reasons = screening.summary.select(file_key, "reason")
     if deliveries.verdicts is not None:
-        reasons = reasons.union(deliveries.verdicts.select(file_key, "reason").dropna())
-    rejected = warehouse.replace(f"rejected_{feed.name}", reasons)
-    accepted = join_lookup(cleaned.rows, rejected.select(file_key), file_key, "left_anti")
+        reasons = reasons.union(deliveries.verdicts.select(file_key, "reason"))
+    rejected = warehouse.replace(f"rejected_{feed.name}", reasons.dropna())
+    accepted = join_lookup(screening.rows, rejected.select(file_key), file_key, "left_anti")
 
-    versions = warehouse.batches(current_table_name(feed))
-    last = versions.last_id()
-    current = accepted.where("false") if last is None else versions.read_batch(last)
-    return _publish(merge_current(current, accepted, key, attributes), feed, warehouse)
-
-
-def _publish(rows: DataFrame, feed: Feed, warehouse: Warehouse) -> DataFrame:
     name = current_table_name(feed)
-    versions = warehouse.batches(name)
-    version = (versions.last_id() or 0) + 1
-    versions.write(rows, version)
-    return warehouse.attach(name, versions.folder(version))
+    current = warehouse.read(name) if warehouse.has(name) else accepted.where("false")
+    return warehouse.publish(name, merge_current(current, accepted, key, attributes))

@@ -4,10 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.operators.dimensions import distinct_dates
 from tillwise.operators.feeds import clean_transactions
 from tillwise.plans import dates, reports
-from tillwise.plans.loads import LoadOptions, load_feed, staging_folder
-from tillwise.plans.quarantine import load_customer_rows
+from tillwise.plans.loads import QUARANTINED_CUSTOMERS, LoadOptions, load_feed, staging_folder
 from tillwise.plans.upserts import seed_current, upsert_current
 from tillwise.queries import shared_sql as sql
 from tillwise.queries.period import DAY_AFTER_DELIVERIES
@@ -48,8 +48,11 @@ SELECT * FROM kept WHERE file_id NOT IN (SELECT file_id FROM kept WHERE NOT {sql
 
 def customer_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load good customer rows and quarantine the rest; returns each row's verdict."""
-    raw = read_dataset(spark, data_dir, "customer_feed")
-    judged = load_customer_rows(raw, Warehouse.scratch(spark))
+    warehouse = Warehouse.scratch(spark)
+    deliveries = Deliveries(CUSTOMER_FEED, read_dataset(spark, data_dir, "customer_feed"))
+    load_feed(deliveries, warehouse, LoadOptions(quarantine=True, stage=False))
+    loaded = warehouse.read(DIM_CUSTOMERS).selectExpr("*", "'loaded' AS verdict")
+    judged = loaded.unionByName(warehouse.read(QUARANTINED_CUSTOMERS))
     return judged.select("row_id", "file_id", "customer_id", "verdict")
 
 
@@ -89,7 +92,7 @@ def date_dim_append(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     warehouse.replace(DIM_DATES, read_dataset(spark, data_dir, DIM_DATES))
     tx = clean_transactions(read_dataset(spark, data_dir, "transaction_feed"))
-    return dates.append_dates(tx, warehouse)
+    return dates.append_dates(distinct_dates(tx), warehouse)
 
 
 DATE_DIM_APPEND_SQL = f"""

@@ -89,7 +89,6 @@ class Feed:
     delivered: StructType
     table: str
     aliases: dict[str, str] = field(default_factory=dict)
-    keeps_extra_columns: bool = False
 
     @property
     def file_name(self) -> str:
@@ -103,10 +102,6 @@ class Feed:
 CUSTOMER_FEED = Feed("customers", CUSTOMERS, DIM_CUSTOMERS)
 PRODUCT_FEED = Feed("products", PRODUCTS, DIM_PRODUCTS)
 TRANSACTION_FEED = Feed(
-    "transactions",
-    RAW_TRANSACTIONS,
-    FACT_TRANSACTIONS,
-    aliases={"date": "transaction_date"},
-    keeps_extra_columns=True,
+    "transactions", RAW_TRANSACTIONS, FACT_TRANSACTIONS, aliases={"date": "transaction_date"}
 )
 FEEDS = (CUSTOMER_FEED, PRODUCT_FEED, TRANSACTION_FEED)

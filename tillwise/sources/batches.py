@@ -7,8 +7,9 @@ complete. Repeating a step overwrites that folder, so nothing is ever applied tw
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwise.operators.cleaning import dedup_keep_last
 from tillwise.storage import join_path, matching_paths
@@ -22,6 +23,7 @@ class BatchFolders:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        self._schema: StructType | None = None
 
     def folder(self, batch_id: int) -> str:
         """Where a batch is stored."""
@@ -40,17 +42,22 @@ class BatchFolders:
         """Store ``df`` as a batch, replacing whatever an earlier attempt left."""
         writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("overwrite").parquet(self.folder(batch_id))
+        self._schema = df.schema
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch."""
-        return self.spark.read.parquet(self.folder(batch_id))
+        return self._reader().parquet(self.folder(batch_id))
 
     def read(self, ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default all complete ones, with their batch id."""
         folders = [self.folder(batch_id) for batch_id in (self.ids() if ids is None else ids)]
         if not folders:
             raise FileNotFoundError(f"No complete batch at {self.path}")
-        return self.spark.read.option("basePath", self.path).parquet(*folders)
+        return self._reader().option("basePath", self.path).parquet(*folders)
+
+    def _reader(self) -> DataFrameReader:
+        """Once the schema is known from a write, no job is needed to find it out."""
+        return self.spark.read.schema(self._schema) if self._schema else self.spark.read
 
 
 class KeyedTable:
@@ -81,10 +88,13 @@ class KeyedTable:
         if versions is None:
             return None
         same_key = F.expr(" AND ".join(f"stored.{key} <=> touched.{key}" for key in self.keys))
-        return self._latest(versions.alias("stored").join(touched.alias("touched"), same_key, "semi"))
+        of_touched = versions.alias("stored").join(touched.alias("touched"), same_key, "left_semi")
+        return self._latest(of_touched)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Replace the rows of the keys in ``rows``. Batch ids must not go backwards."""
+        if batch_id < (last := self.changes.last_id() or 0):
+            raise ValueError(f"Batch {batch_id} cannot be applied after batch {last}")
         self.changes.write(rows, batch_id)
         if len(self._changes_since(self.snapshots.last_id())) >= self.compact_after:
             self.snapshots.write(self.read(), batch_id)

@@ -3,16 +3,15 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tillwise.errors import ExportError, UnreadableInputError
+from tillwise.errors import JOB_FAILURES, ExportError, UnreadableInputError, data_errors
 from tillwise.functions.cells import CELL_KINDS, MISSING_TOKENS, cell_kind, present
 from tillwise.functions.text import quoted
-from tillwise.operators.gates import check_required, enforce
+from tillwise.sources.tables import conform
 
 # Quotes are doubled and nothing else is escaped. Spark's defaults treat backslashes, and NUL
 # characters before a quote, as escapes, and its writer trims spaces.
@@ -31,10 +30,6 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Tasks report unreadable input by error text: our own marker, or one of Spark's conditions.
-UNREADABLE_CELL = "UNREADABLE_CELL"
-_READ_FAILURES = (UNREADABLE_CELL, "FAILED_READ_FILE", "MALFORMED_RECORD_IN_PARSING")
-
 _INFERRED_TYPES = {"empty": "string", "integer": "long", "float": "double", "text": "string"}
 
 
@@ -48,7 +43,7 @@ def read_csv(
     """
     text = scan_csv(spark, path)
     cells = {name: present(F.col(quoted(name)), null_tokens) for name in text.columns}
-    with reading(path):
+    with data_errors():
         kinds = text.agg(*(F.max(cell_kind(cell)) for cell in cells.values())).first()
     types = [_INFERRED_TYPES[CELL_KINDS[kind or 0]] for kind in kinds]
     return text.select(*(cells[name].cast(to).alias(name) for name, to in zip(cells, types)))
@@ -61,12 +56,9 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
     ``ValidationError`` for a missing value in a column that is not nullable.
     """
     rows = scan_csv(spark, path, schema)
-    required = [column.name for column in schema if not column.nullable]
-    with reading(path):
-        # A cell is only converted if something consumes it, so consume them all.
-        rows.write.format("noop").mode("append").save()
-    if required:
-        enforce(check_required(rows, required))
+    with data_errors():
+        # A cell is only converted and checked if something consumes it, so consume them all.
+        conform(rows, schema).write.format("noop").mode("append").save()
     return rows
 
 
@@ -77,7 +69,7 @@ def scan_csv(
 
     ``multiline`` allows line breaks inside quotes, at the price of one task per file. By
     default it is on unless the schema has no text column. Without a schema, all files must
-    have the same header. A bad record fails the job that meets it; see ``reading``.
+    have the same header. A bad record fails the job that meets it; see ``data_errors``.
     """
     if multiline is None:
         multiline = schema is None or any(isinstance(c.dataType, StringType) for c in schema)
@@ -87,10 +79,10 @@ def scan_csv(
         enforceSchema=schema is not None,
         recursiveFileLookup=True,
     )
-    with reading(path):
+    with missing_input(path), data_errors():
         rows = reader.csv(str(path), schema=schema)
     if not rows.columns:
-        raise UnreadableInputError(f"Cannot read {path}: there is no header")
+        raise UnreadableInputError(f"There is no header in {path}")
     return rows
 
 
@@ -101,33 +93,18 @@ def write_csv(df: DataFrame, path: str) -> None:
     """
     as_text = df.selectExpr(*(f"string({quoted(name)}) AS {quoted(name)}" for name in df.columns))
     try:
-        as_text.write.options(**_WRITE_OPTIONS).mode("overwrite").csv(str(path))
-    except (Py4JJavaError, PySparkException) as error:
-        if _read_failure(error):
-            raise
-        raise ExportError(f"Cannot write {path}") from error
+        with data_errors():
+            as_text.write.options(**_WRITE_OPTIONS).mode("overwrite").csv(str(path))
+    except JOB_FAILURES as failure:
+        raise ExportError(f"Cannot write {path}") from failure
 
 
 @contextmanager
-def reading(source: str) -> Iterator[None]:
-    """Report missing and unreadable input as ``FileNotFoundError`` and ``UnreadableInputError``.
-
-    Scans are lazy, so wrap the first action that consumes the input.
-    """
+def missing_input(path: str) -> Iterator[None]:
+    """Raise ``FileNotFoundError`` if a reader finds no file at ``path``."""
     try:
         yield
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise FileNotFoundError(f"No input at {source}") from error
+            raise FileNotFoundError(f"There is no input at {path}") from error
         raise
-    except (Py4JJavaError, PySparkException) as error:
-        if detail := _read_failure(error):
-            raise UnreadableInputError(f"Cannot read {source}: {detail}") from error
-        raise
-
-
-def _read_failure(error: Exception) -> str | None:
-    """The part of an error's text that blames the input, if there is one."""
-    text = str(error)
-    found = next((marker for marker in _READ_FAILURES if marker in text), None)
-    return text[text.index(found) :].splitlines()[0] if found else None

@@ -12,15 +12,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tillwise.errors import UnreadableInputError
+from tillwise.errors import UnreadableInputError, fail_job
 from tillwise.functions.dates import moment
 from tillwise.operators.cleaning import rename_columns
 from tillwise.operators.joins import join_lookup
 from tillwise.operators.landing import file_verdicts, parse_by_name
 from tillwise.schemas import TRACKING, Feed
-from tillwise.sources.csv_files import UNREADABLE_CELL, reading, scan_csv
+from tillwise.sources.csv_files import missing_input, scan_csv
 from tillwise.storage import materialize
 
+# A file's modification time, spelled so that the session time zone cannot shift it.
+_MODIFIED_IN_UTC = (
+    "TIMESTAMP_NTZ '1970-01-01' + "
+    "unix_millis(_metadata.file_modification_time) * INTERVAL '0.001' SECOND"
+)
+
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -64,7 +70,7 @@ def read_deliveries(
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read all CSV files under ``path`` as raw lines, with their line numbers as ``row_id``."""
-    with reading(path):
+    with missing_input(path):
         text = spark.read.text(str(path), recursiveFileLookup=True, pathGlobFilter="*.csv")
     return _with_origin(text).selectExpr("row_id", "file_path", "value AS line", "arrived_at")
 
@@ -84,7 +90,7 @@ def convert_columns(text: DataFrame, schema: StructType) -> DataFrame:
     """Give the text columns named in ``schema`` their types, leaving the others as they are.
 
     An absent column raises at once. A cell that is present but unreadable fails the job that
-    meets it, which ``reading`` reports as ``UnreadableInputError``.
+    meets it, which ``data_errors`` reports as ``UnreadableInputError``.
     """
     absent = [name for name in schema.names if name not in text.columns]
     if absent:
@@ -99,9 +105,9 @@ def _converted(column: StructField) -> Column:
     if isinstance(column.dataType, LongType):
         # Spreadsheets write whole numbers as 12.0 once their column has a gap.
         text = f"if(endswith({name}, '.0'), left({name}, length({name}) - 2), {name})"
-    value = f"try_cast({text} AS {column.dataType.simpleString()})"
-    failure = f"raise_error(concat('{UNREADABLE_CELL} in column {name}: ', {name}))"
-    return F.expr(f"if({name} IS NULL, NULL, coalesce({value}, {failure}))")
+    value = F.expr(f"try_cast({text} AS {column.dataType.simpleString()})")
+    failure = fail_job(UnreadableInputError, F.expr(f"'Unreadable {name}: ' || {name}"))
+    return F.when(F.expr(f"{name} IS NOT NULL"), F.coalesce(value, failure))
 
 
 def _with_file_id(rows: DataFrame) -> DataFrame:
@@ -117,7 +123,7 @@ def _with_origin(scan: DataFrame) -> DataFrame:
     located = scan.selectExpr(
         "*",
         "_metadata.file_path AS file_path",
-        "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS arrived_at",
+        f"{_MODIFIED_IN_UTC} AS arrived_at",
         "_metadata.file_block_start AS _start",
         "concat(_metadata.file_block_start, ' ', _metadata.file_path) AS _block",
         "monotonically_increasing_id() AS _local",

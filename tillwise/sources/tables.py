@@ -6,13 +6,12 @@ without it, the catalog chooses the place.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from tillwise.errors import TableExistsError, ValidationError
+from tillwise.errors import TableExistsError, ValidationError, data_errors, fail_job
 from tillwise.functions.text import quoted
-from tillwise.operators.gates import check_required, enforce
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
@@ -23,19 +22,24 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 def conform(df: DataFrame, schema: StructType, extras: Sequence[str] = ()) -> DataFrame:
     """Select and cast the declared columns by name, followed by ``extras``.
 
-    Raises ``ValidationError`` if a column is absent or a required one has a missing value.
+    An absent column raises ``ValidationError`` at once. A null in a required column aborts the
+    job that consumes it, which the writers here report as ``ValidationError`` too.
     """
     absent = [name for name in schema.names if name not in df.columns]
     if absent:
         raise ValidationError(f"The rows lack the declared columns {', '.join(absent)}")
-    casts = (f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in schema)
-    rows = df.selectExpr(*casts, *map(quoted, extras))
-    required = [column.name for column in schema if not column.nullable]
-    if required:
-        enforce(check_required(rows, required))
-    return rows
 
+    def declared(column: StructField) -> Column:
+        value = F.expr(f"CAST({quoted(column.name)} AS {column.dataType.simpleString()})")
+        if not column.nullable:
+            failure = fail_job(ValidationError, F.lit(f"{column.name} is required"))
+            value = F.coalesce(value, failure)
+        return value.alias(column.name)
 
+    return df.select(*map(declared, schema), *map(quoted, extras))
+
+
+@data_errors()
 def create_table(df: DataFrame, name: str, path: str | None = None) -> None:
     """Store ``df`` as a new table. An existing one stays intact and raises an error."""
     if df.sparkSession.catalog.tableExists(name):
@@ -43,6 +47,7 @@ def create_table(df: DataFrame, name: str, path: str | None = None) -> None:
     _writer(df, path).mode("errorifexists").saveAsTable(name)
 
 
+@data_errors()
 def replace_table(
     df: DataFrame, name: str, path: str | None = None, partition_by: Sequence[str] = ()
 ) -> None:
@@ -56,6 +61,7 @@ def append_table(df: DataFrame, name: str, schema: StructType, path: str | None
     append_table_inferred(conform(df, schema), name, path)
 
 
+@data_errors()
 def append_table_inferred(df: DataFrame, name: str, path: str | None = None) -> None:
     """Append ``df`` as it is. The table is created, or gains columns, as needed."""
     if df.sparkSession.catalog.tableExists(name):
@@ -63,6 +69,7 @@ def append_table_inferred(df: DataFrame, name: str, path: str | None = None) ->
     _writer(df, path).mode("append").saveAsTable(name)
 
 
+@data_errors()
 def replace_partition(
     df: DataFrame, name: str, column: str, value: int, path: str | None = None
 ) -> None:

@@ -45,15 +45,16 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.database}.{name}") or self._register(name)
 
     def read(self, name: str) -> DataFrame:
-        """Scan a table."""
-        return tables.read_table(self.spark, self._catalog_name(name))
+        """Scan a table; raises ``FileNotFoundError`` if there is none."""
+        if not self.has(name):
+            raise FileNotFoundError(f"There is no table {name} in {self.root}")
+        return tables.read_table(self.spark, f"{self.database}.{name}")
 
-    def attach(self, name: str, path: str) -> DataFrame:
+    def attach(self, name: str, path: str) -> None:
         """Give Parquet data that lies elsewhere a name here, as a read-only view."""
         source = quoted(absolute_path(self.spark, path))
         view = f"{self.database}.{name}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.{source}")
-        return self.read(name)
 
     def create(self, name: str, df: DataFrame) -> DataFrame:
         """Store a new table and return it; raises ``TableExistsError`` if it exists."""
@@ -65,6 +66,17 @@ class Warehouse:
         tables.replace_table(df, self._catalog_name(name), self._path(name), partition_by)
         return self._reread(name)
 
+    def publish(self, name: str, df: DataFrame) -> DataFrame:
+        """Store a new version of a table beside the old one, then point the name at it.
+
+        Unlike with ``replace``, ``df`` may read the table, and a stop leaves it usable.
+        """
+        versions = self._versions(name)
+        version = (versions.last_id() or 0) + 1
+        versions.write(df, version)
+        self.attach(name, versions.folder(version))
+        return versions.read_batch(version)
+
     def append(self, name: str, df: DataFrame, schema: StructType | None = None) -> DataFrame:
         """Append rows, under a declared schema if one is given, and return the table."""
         if schema is None:
@@ -113,6 +125,9 @@ class Warehouse:
     def _path(self, name: str) -> str:
         return self.folder("tables", name)
 
+    def _versions(self, name: str) -> BatchFolders:
+        return BatchFolders(self.spark, self.folder("versions", name))
+
     def _catalog_name(self, name: str) -> str:
         """The qualified name, once the catalog knows the table if its files exist."""
         self.has(name)
@@ -124,6 +139,10 @@ class Warehouse:
         return tables.read_table(self.spark, f"{self.database}.{name}")
 
     def _register(self, name: str) -> bool:
+        """Tell the catalog about a table's files, if there are any."""
+        if version := self._versions(name).last_id():
+            self.attach(name, self._versions(name).folder(version))
+            return True
         entries = matching_paths(self.spark, join_path(self._path(name), "[^_.]*"))
         if not entries:
             return False

@@ -11,9 +11,11 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.errors import data_errors
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -49,6 +51,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+@data_errors()
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table and return a scan of that table."""
     folder = scratch_folder(df.sparkSession, "table")
@@ -56,13 +59,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def materialize_measuring(df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """Materialize ``df`` and evaluate one aggregate over it in the same pass."""
-    observation = Observation()
-    stored = materialize(df.observe(observation, aggregate.alias("measure")))
-    return stored, observation.get["measure"]
-
-
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the length of a block, unless the caller has cached it already."""

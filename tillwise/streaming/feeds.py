@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwise.analytics.feed_audits import customer_flaw
 from tillwise.functions.text import is_blank
 from tillwise.operators.cleaning import dedup_keep_last
-from tillwise.operators.dimensions import DELIVERY_ORDER
-from tillwise.operators.feeds import clean_transactions
+from tillwise.operators.dimensions import DELIVERY_ORDER, distinct_dates
+from tillwise.operators.feeds import clean_transactions, customer_flaw
 from tillwise.plans.dates import append_dates
 from tillwise.schemas import CUSTOMERS, DIM_DATES
 from tillwise.sources.warehouse import Warehouse
@@ -125,7 +124,7 @@ class DateDimension(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Append a batch's new days. A repeated batch finds them stored and adds nothing."""
-        append_dates(batch, self.warehouse)
+        append_dates(distinct_dates(batch), self.warehouse)
 
     def read(self) -> DataFrame:
         return self.warehouse.read(DIM_DATES)
