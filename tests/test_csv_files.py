@@ -35,6 +35,14 @@ def test_an_export_replaces_the_earlier_one_and_doubles_quotes(spark, tmp_path):
     assert [file.read_text() for file in tmp_path.glob("*.csv")] == ['id,name\n1,"a ""b"""\n']
 
 
+def test_an_export_never_replaces_other_files(spark, tmp_path):
+    notes = write_text(tmp_path / "notes.txt", "keep me")
+    for path in (tmp_path, notes):
+        with pytest.raises(ExportError, match="not earlier output"):
+            write_csv(spark.range(1), path)
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_an_unwritable_export_is_reported(spark, tmp_path):
     write_text(tmp_path / "file", "not a folder")
     with pytest.raises(ExportError):
@@ -42,7 +50,8 @@ def test_an_unwritable_export_is_reported(spark, tmp_path):
 
 
 def test_types_are_inferred_around_missing_cells_and_dates_stay_text(spark, tmp_path):
-    path = write_text(tmp_path / "a.csv", "id,unit.price,date,note\n1,2,2567-01-15,\nNA,2.5,,NULL\n")
+    text = "id,unit.price,date,note\n1,2,2567-01-15,\nNA,2.5,,NULL\n"
+    path = write_text(tmp_path / "a.csv", text)
     df = read_csv(spark, path)
     assert [data_type for _, data_type in df.dtypes] == ["bigint", "double", "string", "string"]
     assert rows(df) == [(None, 2.5, None, None), (1, 2.0, "2567-01-15", None)]
@@ -105,16 +114,24 @@ def test_line_order_survives_when_files_are_split_between_tasks(spark, tmp_path)
     for day in ("monday", "tuesday"):
         write_text(tmp_path / day / "customers.csv", text)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "7000"}):
-        records = read_deliveries(spark, tmp_path, CUSTOMER_FEED, multiline=False).rows
-        assert rows(records, "row_id", "customer_id") == sorted([(n, n) for n in range(1, 3001)] * 2)
+        records = read_deliveries(spark, tmp_path, CUSTOMER_FEED).rows
+        numbered = [(n, n) for n in range(1, 3001)]
+        assert rows(records, "row_id", "customer_id") == sorted(numbered * 2)
+        assert scan_csv(spark, tmp_path).rdd.getNumPartitions() > 10
         lines = rows(read_lines(spark, tmp_path), "row_id", "line")
         assert lines == sorted(list(enumerate(text.splitlines(), 1)) * 2)
 
 
+def test_large_files_are_not_split_if_a_cell_holds_a_line_break(spark, tmp_path):
+    path = write_text(tmp_path / "a.csv", "id,name\n" + '1,"two\n2,lines"\n' * 500)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert rows(scan_csv(spark, path)) == [("1", "two\n2,lines")] * 500
+
+
 def test_very_long_and_very_wide_lines_are_parsed_whole(spark):
     name = 'x",' * 200_000
-    quoted_name = name.replace('"', '""')
-    texts = ["customer_id,name,email", f'1,"{quoted_name}",e', '"a",' * 100_000, f'1,"{quoted_name}']
+    doubled = name.replace('"', '""')
+    texts = ["customer_id,name,email", f'1,"{doubled}",e', '"a",' * 100_000, f'1,"{doubled}']
     lines = table(spark, "landing_lines", [(n, "a/customers.csv", t) for n, t in enumerate(texts)])
     assert rows(check_files(lines)) == [("a/customers.csv", 3, 2, 2, "malformed")]
     assert rows(parse_by_name(lines, CUSTOMER_FEED).where("status = 'ok'"), "name") == [(name,)]

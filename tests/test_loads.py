@@ -8,7 +8,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import ARRIVAL, delivered, rows, table, write_text
+from tests.support import ARRIVAL, delivered, rows, sql_rows, table, write_text
 from tillwise.errors import UnreadableInputError, ValidationError
 from tillwise.plans import quarantine, star_schema, upserts
 from tillwise.plans.dates import load_staged_dates
@@ -21,6 +21,7 @@ from tillwise.plans.loads import (
     staging_folder,
     write_load,
 )
+from tillwise.queries import landing
 from tillwise.schemas import (
     CUSTOMER_FEED,
     DIM_CUSTOMERS,
@@ -85,6 +86,8 @@ def test_a_rejected_file_loads_once_it_is_corrected(spark, warehouse):
 def test_two_daily_loads_and_a_rerun(spark, warehouse, inbox):
     assert added(star_schema.load_star_schema(inbox, warehouse)) == [2, 2, 3, 2]
     assert rows(warehouse.read(UNREADABLE_DATES), "date_text", "row_count") == [("soon", 1)]
+    logged = load_log(warehouse, TRANSACTION_FEED).read_batch(1)
+    assert rows(logged.drop("file")) == [("loaded", None, 3, 0, 0, 1, 3)]
 
     # The next day's file has the same name, one more column, and a day older than the others.
     next_day = f'{SALES_HEADER},note\n1,10,1,1,2024-01-15,"a\nb"\n1,10,1,1,2023/5/1,\n'
@@ -186,6 +189,22 @@ def test_a_landing_zone_loads_each_readable_file_once(spark, warehouse, inbox):
     assert added(star_schema.load_landing_zone(read_lines(spark, inbox), warehouse)) == [0] * 4
 
 
+def test_the_landing_zone_agrees_with_the_rules_stated_in_sql(spark, awkward_dir):
+    files = landing.csv_star_schema_load(spark, awkward_dir)
+    checked = f"SELECT file_path, data_lines FROM ({landing.CSV_FILE_CHECK_SQL})"
+    of_a_feed = "regexp_matches(file_path, '/(customers|products|transactions).csv$')"
+    expected = sql_rows(awkward_dir, f"{checked} WHERE {of_a_feed}")
+    assert rows(files, "file_path", "rows_in") == expected
+
+    readable_sales = f"""
+        SELECT * FROM ({landing.CSV_READ_TRANSACTIONS_SQL}) JOIN landing_lines USING (row_id)
+        QUALIFY bool_and(status = 'ok') OVER (PARTITION BY file_path)"""
+    for feed, sql in [("products", landing.CSV_PRODUCT_LOAD_SQL), ("transactions", readable_sales)]:
+        loaded = files.where(f"feed = '{feed}' AND rows_loaded > 0")
+        expected = sql_rows(awkward_dir, f"SELECT file_path, count(*) FROM ({sql}) GROUP BY 1")
+        assert expected and rows(loaded, "file_path", "rows_loaded") == expected
+
+
 def test_quarantined_customers_are_kept_unchanged(spark, warehouse):
     raw = delivered([(1, "", "a@b.test"), (1, " Ann", "a@b.test"), (1, "Again", "a@b.test")])
     deliveries = Deliveries(CUSTOMER_FEED, table(spark, "customer_feed", raw))

@@ -40,7 +40,8 @@ def test_repeat_purchases_are_predicted_well_on_a_later_period(spark, sample_dir
     both = truth.merge(predicted, on="customer_id", how="outer")
     assert (both.bought_again == both.outcome).all() and both.probability.between(0, 1).all()
     assert ((both.probability - both.outcome) ** 2).mean() < both.outcome.var(ddof=0)
-    single = [area_under_curve(both[n], both.outcome) for n in ("freshness", "frequency", "monetary")]
+    features = ("freshness", "frequency", "monetary")
+    single = [area_under_curve(both[name], both.outcome) for name in features]
     assert area_under_curve(both.probability, both.outcome) > max(single) - 0.01
 
 
@@ -48,7 +49,7 @@ def test_later_sales_do_not_influence_the_prediction(spark, sample_dir):
     tx = read_facts(spark, sample_dir)
     whole, past = (
         dict(rows(predict_repeat_purchases(sales, JULY, OCTOBER), "customer_id", "probability"))
-        for sales in (tx, tx.where("year(transaction_date) * 100 + month(transaction_date) < 202410"))
+        for sales in (tx, tx.where("transaction_date < TIMESTAMP_NTZ '2024-10-01'"))
     )
     assert whole == pytest.approx(past, abs=1e-9)
     with pytest.raises(ValueError, match="known"):

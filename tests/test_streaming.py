@@ -53,7 +53,8 @@ def test_transactions_are_appended_once(feed, warehouse):
 
 
 def test_an_older_customer_row_never_replaces_a_newer_one(feed, warehouse):
-    job, monday, tuesday = feeds.CustomerUpsert(warehouse), datetime(2025, 1, 6), datetime(2025, 1, 7)
+    job = feeds.CustomerUpsert(warehouse)
+    monday, tuesday = datetime(2025, 1, 6), datetime(2025, 1, 7)
     feed(job, [(5, 2, tuesday, 1, "Second", "a@b.test"), (6, 2, tuesday, 2, "", "")], crash=True)
     older = [(1, 9, monday, 1, "Old", "a@b.test"), (7, 3, tuesday, 1, "Flawed", "a@b")]
     assert rows(feed(job, older), "name") == [("Second",)]
@@ -64,9 +65,10 @@ def test_an_older_customer_row_never_replaces_a_newer_one(feed, warehouse):
 def test_a_product_file_fails_when_an_id_repeats_batches_later(feed, warehouse):
     job = feeds.ProductGate(warehouse)
     first = delivered([(10, "", "a"), (None, None, None)], [(10, " ", None)])
-    assert rows(feed(job, first, crash=True)) == [(1, 2, 1, 1, 0, 0, True), (2, 1, 0, 0, 1, 0, True)]
+    other_file = (2, 1, 0, 0, 1, 0, True)
+    assert rows(feed(job, first, crash=True)) == [(1, 2, 1, 1, 0, 0, True), other_file]
     assert rows(feed(job, first[:2], crash=True))[0] == (1, 4, 2, 2, 0, 1, False)
-    assert rows(feed(job, first[:1])) == [(1, 5, 2, 3, 0, 1, False), (2, 1, 0, 0, 1, 0, True)]
+    assert rows(feed(job, first[:1])) == [(1, 5, 2, 3, 0, 1, False), other_file]
 
 
 def test_the_product_gate_agrees_with_the_batch_audit(feed, warehouse):
@@ -108,7 +110,8 @@ def test_segments_empty_out_and_follow_the_reporting_day(feed, warehouse):
     assert rows(feed(job, [sale(1, 1, 1, 100, "2023-01-01")])) == [(1, 1, 100)]
     assert rows(feed(job, [sale(1, 1, 1, 100, "2024-12-31")])) == [(2, 1, 200)]
     years_later = sales.SegmentSizes(warehouse, date(2027, 1, 1))
-    assert rows(feed(years_later, [sale(2, 1, None, 1, "2026-12-31")])) == [(1, 1, 200), (2, 1, None)]
+    sizes = feed(years_later, [sale(2, 1, None, 1, "2026-12-31")])
+    assert rows(sizes) == [(1, 1, 200), (2, 1, None)]
 
 
 def test_category_revenue_corrects_past_days(spark, feed, warehouse):

@@ -11,7 +11,7 @@ from tillwise.schemas import CUSTOMERS
 from tillwise.sources import tables
 from tillwise.sources.batches import BatchFolders, KeyedTable
 from tillwise.sources.warehouse import Warehouse
-from tillwise.storage import CHECKPOINT_SETTING, cached, materialize
+from tillwise.storage import CHECKPOINT_SETTING, cached, materialize, scratch_scope
 
 
 def test_creating_a_table_twice_fails_and_leaves_it_intact(spark, warehouse):
@@ -81,7 +81,7 @@ def test_a_keyed_table_accumulates_once_per_batch_across_compactions(spark, tmp_
     totals = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2)
     for batch_id in (0, 0, 1, 1, 2, 3, 4, 4):
         gains = table(spark, "key long, total long", [(None, 1), (batch_id % 2, 10)])
-        totals.accumulate(gains, batch_id, [F.sum("total").alias("total")])
+        totals.add(gains, batch_id)
     assert rows(totals.read()) == [(None, 5), (0, 30), (1, 20)]
     assert totals.snapshots.ids() == [1, 3]
     read_folders = {Path(file).parent.name for file in totals.read().inputFiles()}
@@ -94,6 +94,14 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        inside = Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file:"))
+        assert inside.exists()
+    assert not inside.exists() and outside.count() == 3
+
+
 def test_a_cache_ends_with_its_block_unless_the_caller_made_it(spark):
     numbers = spark.range(3)
     with cached(numbers):

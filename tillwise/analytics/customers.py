@@ -74,7 +74,8 @@ def latest_purchase_lines(tx: DataFrame) -> DataFrame:
         "customer_id", "transaction_date", "product_id", "quantity", "price"
     )
     latest = lines.groupBy("customer_id").agg(F.max("transaction_date").alias("latest"))
-    return join_lookup(lines, latest, "customer_id").where("transaction_date = latest").drop("latest")
+    compared = join_lookup(lines, latest, "customer_id")
+    return compared.where("transaction_date = latest").drop("latest")
 
 
 def customer_overview(tx: DataFrame, customers: DataFrame) -> DataFrame:
@@ -118,7 +119,8 @@ def lapsed_top_customers(
     days_ago = calendar_days_since(F.max("transaction_date"), as_of).alias("days_ago")
     totals = materialize(tx.groupBy("customer_id").agg(total_revenue(), days_ago))
     is_top = in_top_fraction(totals, "total_revenue", fraction)
-    lapsed = drop_null_keys(totals, ["customer_id"]).where(is_top & (F.col("days_ago") > lapse_days))
+    is_away = F.col("days_ago") > lapse_days
+    lapsed = drop_null_keys(totals, ["customer_id"]).where(is_top & is_away)
     return lapsed.join(_contacts(customers), "customer_id", "left").select(
         "customer_id", "name", "email", "total_revenue", "days_ago"
     )

@@ -65,9 +65,10 @@ def approx_active_customers(
         .groupBy(day_of().alias("day"))
         .agg(F.hll_sketch_agg("customer_id", HLL_LOG_REGISTERS).alias("buyers"))
     )
+    window_ends = F.sequence("day", F.date_add("day", window_days - 1))
     same_day = F.when(F.expr("day = sale_date"), F.hll_sketch_estimate("buyers"))
     estimates = (
-        daily.withColumn("sale_date", F.explode(F.sequence("day", F.date_add("day", window_days - 1))))
+        daily.withColumn("sale_date", F.explode(window_ends))
         .groupBy("sale_date")
         .agg(
             F.max(same_day).alias("customers_day"),

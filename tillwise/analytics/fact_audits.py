@@ -1,4 +1,4 @@
-"""Audits of the fact table: broken references, late rows and files that were loaded twice."""
+"""Audits of the fact table: unknown keys, late rows and files that were loaded twice."""
 
 from itertools import count
 
@@ -24,40 +24,25 @@ def orphan_keys(
 ) -> DataFrame:
     """Count, per dimension, the facts whose key is null, matched or an orphan.
 
-    The facts are scanned once and aggregated by key, so the join is one row to one row.
+    The facts are aggregated by key first, so each join is one row to one row.
     """
-
-    def day_number(column: str) -> Column:
-        return F.unix_date(day_of(column)).cast("long")
-
-    def keys(dimension: str, table: DataFrame, key: Column) -> DataFrame:
-        return table.select(F.lit(dimension).alias("dimension"), key.alias("key"))
-
-    references = {
-        "customer": F.col("customer_id"),
-        "product": F.col("product_id"),
-        "date": day_number("transaction_date"),
-    }
-    used = (
-        tx.withColumns(references)
-        .unpivot(["quantity", "price"], list(references), "dimension", "key")
-        .groupBy("dimension", "key")
-        .agg(F.count("*").alias("row_count"), total_revenue())
-    )
-    known = (
-        keys("customer", customers, references["customer"])
-        .union(keys("product", products, references["product"]))
-        .union(keys("date", dates, day_number("date")))
-        .distinct()
-        .withColumn("is_known", F.lit(True))
-    )
     status = "CASE WHEN key IS NULL THEN 'null_key' WHEN is_known THEN 'matched' ELSE 'orphan' END"
+
+    def check(dimension: str, fact_key: Column, keys: DataFrame) -> DataFrame:
+        used = tx.groupBy(fact_key.alias("key")).agg(F.count("*").alias("rows"), total_revenue())
+        known = keys.toDF("key").distinct().withColumn("is_known", F.lit(True))
+        return used.join(known, "key", "left").selectExpr(
+            f"'{dimension}' AS dimension", f"{status} AS status", "rows", "total_revenue"
+        )
+
     return (
-        used.join(known, ["dimension", "key"], "left")
-        .groupBy("dimension", F.expr(status).alias("status"))
+        check("customer", F.col("customer_id"), customers.select("customer_id"))
+        .union(check("product", F.col("product_id"), products.select("product_id")))
+        .union(check("date", day_of(), dates.select(day_of("date"))))
+        .groupBy("dimension", "status")
         .agg(
-            F.sum("row_count").alias("row_count"),
-            F.count("key").alias("distinct_keys"),
+            F.sum("rows").alias("row_count"),
+            F.expr("count_if(status != 'null_key') AS distinct_keys"),
             F.sum("total_revenue").alias("total_revenue"),
         )
     )
@@ -72,9 +57,8 @@ def late_arrivals(tx: DataFrame, allowed_delay: int = 1) -> DataFrame:
         tx.where("transaction_date IS NOT NULL")
         .groupBy(month_of().alias("sale_month"), delay.alias("delay"))
         .agg(F.count("*").alias("rows"), total_revenue())
-        .withColumns(
-            {"up_to": F.sum("rows").over(month.orderBy("delay")), "whole": F.sum("rows").over(month)}
-        )
+        .withColumn("up_to", F.sum("rows").over(month.orderBy("delay")))
+        .withColumn("whole", F.sum("rows").over(month))
     )
     is_late = F.col("delay") > allowed_delay
     return histogram.groupBy("sale_month").agg(

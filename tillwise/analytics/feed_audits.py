@@ -42,7 +42,11 @@ def repeated_products(products: DataFrame) -> DataFrame:
     variants = (
         drop_null_keys(products, ["product_id"])
         .groupBy("file_id", "product_id", "product_name", "category")
-        .agg(F.count("*").alias("rows"), F.min("row_id").alias("first"), F.max("row_id").alias("last"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.min("row_id").alias("first"),
+            F.max("row_id").alias("last"),
+        )
     )
     return (
         variants.groupBy("file_id", "product_id")
@@ -62,7 +66,9 @@ def malformed_emails(customers: DataFrame) -> DataFrame:
     is_malformed = ~is_blank("email") & ~is_email(F.col("email"))
     malformed_firsts = (
         identified.groupBy("file_id", "customer_id")
-        .agg(F.min("row_id").alias("row_id"), F.min_by(is_malformed, "row_id").alias("is_first_row"))
+        .agg(
+            F.min("row_id").alias("row_id"), F.min_by(is_malformed, "row_id").alias("is_first_row")
+        )
         .where("is_first_row")
         .drop("customer_id")
     )
@@ -143,8 +149,8 @@ def amount_corrections(transactions: DataFrame) -> DataFrame:
 def transactions_as_text(transactions: DataFrame) -> DataFrame:
     """The delivered cells as text that is never null, with the number of blank ones per row."""
     cells = RAW_TRANSACTIONS.names
-    blank_cells = sum(is_blank(name).cast("long") for name in cells)
-    return fill_blank(transactions, cells).select("row_id", *cells, blank_cells.alias("blank_cells"))
+    blank_cells = sum(is_blank(name).cast("long") for name in cells).alias("blank_cells")
+    return fill_blank(transactions, cells).select("row_id", *cells, blank_cells)
 
 
 def delivery_calendar(feeds: Mapping[str, DataFrame], first_day: date, last_day: date) -> DataFrame:

@@ -211,14 +211,31 @@ def revenue_rollup(tx: DataFrame, products: DataFrame, dates: DataFrame) -> Data
         .groupBy("year", "month", "category", "customer_id")
         .agg(F.count("*").alias("line_count"), total_revenue())
     )
-    level = F.expr("elt(bit_count(grouping_id()) + 1, 'category', 'month', 'year', 'all')")
-    measures = {
-        "line_count": F.sum("line_count"),
-        "customer_count": F.count_distinct("customer_id"),
-        "total_revenue": F.sum("total_revenue"),
+    # Distinct buyers do not add up, but first appearances do. The window has one row per month
+    # and category, and after it all subtotals come from the small table of finest groups.
+    history = Window.partitionBy("customer_id").orderBy("year", "month")
+    previous = F.lag(F.struct("year", "month")).over(history)
+    is_first = {
+        "category": "true",
+        "month": "previous IS DISTINCT FROM struct(year, month)",
+        "year": "previous.year IS DISTINCT FROM year",
+        "all": "previous IS NULL",
     }
+    buyers = [
+        F.expr(f"count(customer_id) FILTER (WHERE {condition}) AS in_{level}")
+        for level, condition in is_first.items()
+    ]
+    sums = [F.sum(name).alias(name) for name in ("line_count", "total_revenue")]
+    groups, depth = ("year", "month", "category"), F.bit_count(F.grouping_id())
     return (
-        per_customer.rollup("year", "month", "category")
-        .agg(level.alias("level"), *(value.alias(name) for name, value in measures.items()))
-        .select("level", "year", "month", "category", *measures)
+        per_customer.withColumn("previous", previous)
+        .groupBy(*groups)
+        .agg(*buyers, *sums)
+        .rollup(*groups)
+        .agg(
+            F.get(F.lit(list(is_first)), depth).alias("level"),
+            F.get(F.array(*(F.sum(f"in_{n}") for n in is_first)), depth).alias("customer_count"),
+            *sums,
+        )
+        .select("level", *groups, "line_count", "customer_count", "total_revenue")
     )

@@ -41,13 +41,17 @@ def purchase_state(tx: DataFrame) -> DataFrame:
     )
 
 
-def merged_purchase_state() -> list[Column]:
-    """The aggregates that combine several ``purchase_state`` rows of one customer."""
-    return [
-        F.array_distinct(F.flatten(F.collect_list("purchase_days"))).alias("purchase_days"),
-        F.sum("monetary").alias("monetary"),
-        F.max("latest_transaction_date").alias("latest_transaction_date"),
-    ]
+def merge_purchase_states(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The state of two batches of sales together. A day that is in both counts once."""
+    return (
+        first.unionByName(second)
+        .groupBy("customer_id")
+        .agg(
+            F.array_distinct(F.flatten(F.collect_list("purchase_days"))).alias("purchase_days"),
+            F.sum("monetary").alias("monetary"),
+            F.max("latest_transaction_date").alias("latest_transaction_date"),
+        )
+    )
 
 
 def features_from_state(state: DataFrame, as_of: date | None = None) -> DataFrame:
@@ -87,18 +91,21 @@ def rfm_snapshots(tx: DataFrame, days: Sequence[date]) -> DataFrame:
     first_snapshot = F.coalesce(
         *(F.when(in_period("transaction_date", None, day), n) for n, day in enumerate(days))
     )
+    # Purchase days are kept as bits, 64 days to a row, which aggregates faster than a set.
+    day_number = "unix_date(date(transaction_date))"
     steps = (
         tx.where(in_period("transaction_date", None, days[-1]))
-        .groupBy("customer_id", first_snapshot.alias("step"))
+        .groupBy("customer_id", first_snapshot.alias("step"), F.expr(f"{day_number} >> 6"))
         .agg(
             F.max(day_of()).alias("last_day"),
-            F.size(purchase_days()).alias("frequency"),
+            F.expr(f"bit_count(bit_or(1L << pmod({day_number}, 64))) AS frequency"),
             F.sum(revenue()).alias("monetary"),
         )
     )
     so_far = Window.partitionBy("customer_id").orderBy("step")
     totals = steps.withColumns(
         {
+            "last_day": F.max("last_day").over(so_far),
             "frequency": F.sum("frequency").over(so_far),
             "monetary": F.sum("monetary").over(so_far),
             "next_step": F.lead("step", default=len(days)).over(so_far),

@@ -22,7 +22,7 @@ class ValidationError(ValueError):
 
 
 class ExportError(ValueError):
-    """CSV output could not be written."""
+    """An export or a model could not be written."""
 
 
 class TableExistsError(ValueError):

@@ -6,7 +6,6 @@ it reports on each group, typically each delivered file, and without it on the w
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -6,8 +6,13 @@ from pyspark.sql import functions as F
 from tillwise.functions.text import quoted
 from tillwise.storage import materialize
 
-# A key is hot from this share of the rows on, so there are never more than 2,000 hot keys.
-HOT_KEY_SHARE = 0.0005
+# This many of the most frequent keys count as hot, which leaves no other key over 0.05% of the
+# rows. They are picked from a sample; the pick decides how rows are joined, never whether.
+HOT_KEYS = 2_000
+HOT_KEY_SAMPLE = 0.01
+
+# The broadcast threshold is meant for compressed Parquet; measured text may be this much larger.
+TEXT_TO_PARQUET_RATIO = 8
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -27,17 +32,25 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
 def _balanced_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
     limit = _broadcast_limit(lookup)
     if _estimated_bytes(lookup) <= limit:
-        return rows.join(lookup, key, how)
+        return rows.join(F.broadcast(lookup), key, how)
 
     # Estimates for aggregates and joins are often far too high, so measure before giving up.
     lookup = materialize(lookup)
-    if _measured_bytes(lookup) <= limit:
+    if _measured_bytes(lookup) <= limit * TEXT_TO_PARQUET_RATIO:
         return rows.join(F.broadcast(lookup), key, how)
 
-    hot_keys = rows.select(key).dropna().freqItems([key], HOT_KEY_SHARE).first()[0]
-    is_hot = F.col(key).isNull() | F.col(key).isin(hot_keys)
-    hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
-    return hot.union(rows.where(~is_hot).join(lookup, key, how))
+    hot_keys = F.broadcast(_most_frequent_keys(rows, key))
+    is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
+    hot_entries = F.broadcast(lookup.join(hot_keys, is_hot, "left_semi"))
+    hot = rows.join(hot_keys, is_hot, "left_semi").join(hot_entries, key, how)
+    return hot.union(rows.join(hot_keys, is_hot, "left_anti").join(lookup, key, how))
+
+
+def _most_frequent_keys(rows: DataFrame, key: str) -> DataFrame:
+    """At most ``HOT_KEYS`` keys, stored so that both halves of the join see the same ones."""
+    sample = rows.select(F.col(key).alias("_hot_key")).sample(HOT_KEY_SAMPLE, seed=0)
+    counts = sample.groupBy("_hot_key").count()
+    return materialize(counts.orderBy(F.desc("count")).limit(HOT_KEYS).drop("count"))
 
 
 def _broadcast_limit(df: DataFrame) -> int:

@@ -18,6 +18,7 @@ from tillwise.functions.cells import (
 )
 from tillwise.operators.joins import join_lookup
 from tillwise.schemas import FEEDS, Feed
+from tillwise.storage import materialize
 
 OK = "ok"
 EMPTY = "empty"
@@ -45,7 +46,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def check_files(lines: DataFrame) -> DataFrame:
     """Tell for each file whether it is empty, malformed, short of needed columns or fine."""
-    headers = file_headers(lines)
+    headers = materialize(file_headers(lines))
     counts = (
         _records(lines, headers)
         .groupBy("file_path")
@@ -65,7 +66,7 @@ def check_files(lines: DataFrame) -> DataFrame:
 
 def infer_types(lines: DataFrame) -> DataFrame:
     """Infer the type of each column of each file from all its well-formed lines."""
-    headers = file_headers(lines)
+    headers = materialize(file_headers(lines))
     cell = present(F.col("cell"))
     profiles = (
         _records(lines, headers)
@@ -93,15 +94,16 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_by_name(lines: DataFrame, feed: Feed) -> DataFrame:
+def parse_by_name(lines: DataFrame, feed: Feed, headers: DataFrame | None = None) -> DataFrame:
     """Type the data lines of a feed's files, binding cells to columns by header name.
 
     Each line keeps its input columns and gains a ``status`` and the feed's columns, which are
-    null unless the status is ``ok``.
+    null unless the status is ``ok``. Pass the ``file_headers`` if they are known already.
     """
     lines = lines_of(lines, feed)
     places = F.array(*(_header_position(feed, name) for name in feed.delivered.names))
-    records = _records(lines, file_headers(lines).withColumn("places", places))
+    headers = file_headers(lines) if headers is None else headers
+    records = _records(lines, headers.withColumn("places", places))
     cells = {
         name: present(F.expr(f"try_element_at(cells, places[{index}])"))
         for index, name in enumerate(feed.delivered.names)
@@ -142,8 +144,8 @@ def first_failures(parsed: DataFrame) -> DataFrame:
     )
 
 
-def file_verdicts(lines: DataFrame, parsed: DataFrame, feed: Feed) -> DataFrame:
-    """For every file of a feed: its data lines, and the ``reason`` if it cannot be read."""
+def file_verdicts(headers: DataFrame, parsed: DataFrame) -> DataFrame:
+    """For every file in ``headers``: its data lines, and the ``reason`` if it cannot be read."""
     failure = F.when(F.col("status") != OK, F.struct("row_id", "status"))
     counts = parsed.groupBy("file_path").agg(
         F.count("*").alias("data_lines"), F.min(failure).alias("failure")
@@ -152,10 +154,8 @@ def file_verdicts(lines: DataFrame, parsed: DataFrame, feed: Feed) -> DataFrame:
         F.nullif(_header_status(), F.lit(OK)),
         F.expr("concat(failure.status, ' at row ', failure.row_id)"),
     )
-    return (
-        file_headers(lines_of(lines, feed))
-        .join(counts, "file_path", "left")
-        .select("file_path", F.zeroifnull("data_lines").alias("data_lines"), reason.alias("reason"))
+    return headers.join(counts, "file_path", "left").select(
+        "file_path", F.zeroifnull("data_lines").alias("data_lines"), reason.alias("reason")
     )
 
 

@@ -29,7 +29,7 @@ def change_history(appended: DataFrame, key: str, attributes: Sequence[str]) ->
         .agg(F.max_by(F.struct(*attributes), "file_id").alias("state"))
     )
     in_slice = Window.partitionBy(key, SLICE).orderBy("valid_from")
-    runs = (
+    runs = materialize(
         states.withColumn("previous", F.lag("state").over(in_slice))
         .where("state IS DISTINCT FROM previous")
         .withColumns(

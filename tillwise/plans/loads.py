@@ -174,7 +174,9 @@ def _write_transactions(
     )
     warehouse.put_load(UNREADABLE_DATES, unreadable, load_id)
     return stored.groupBy(file_key).agg(
-        F.count("*").alias("rows_in"), F.count("unreadable_date").alias("unreadable_dates")
+        F.count("*").alias("rows_in"),
+        F.count("unreadable_date").alias("unreadable_dates"),
+        F.count("*").alias("rows_loaded"),
     )
 
 
@@ -193,7 +195,7 @@ def _store(
         staging = staging_folder(warehouse, feed.name)
         rows = rows.selectExpr(*schema.names, *map(quoted, extras))
         write_csv(rows, staging)
-        rows = scan_csv(warehouse.spark, staging, rows.schema)
+        rows = scan_csv(warehouse.spark, staging, rows.schema, multiline=True)
     elif options.overwrite:
         # Unreadable input must come to light while the old table is still there.
         rows = materialize(rows)

@@ -22,9 +22,9 @@ LATEST_TRANSACTIONS = "latest_transaction_per_customer"
 RFM_FEATURES = "rfm_features"
 
 
-def read_clean_transactions(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_clean_transactions(spark: SparkSession, path: str) -> DataFrame:
     """Scan clean transactions from headed CSV. Unreadable cells fail the report that needs them."""
-    return convert_columns(scan_csv(spark, path, multiline=multiline), TRANSACTIONS)
+    return convert_columns(scan_csv(spark, path), TRANSACTIONS)
 
 
 def export_product_sales(tx: DataFrame, path: str) -> DataFrame:
@@ -77,9 +77,10 @@ def rebuild_reports(warehouse: Warehouse, as_of: date | datetime) -> None:
     totals = materialize(rfm.features_from_state(rfm.purchase_state(tx), as_of))
     revenue = totals.selectExpr("customer_id", "monetary AS total_revenue")
     latest = totals.selectExpr("customer_id", "latest_transaction_date AS transaction_date")
+    export_folder = partial(warehouse.folder, "exports")
     jobs = [
-        partial(export_product_sales, tx, warehouse.folder("exports", "product_sales")),
-        partial(export_customer_inactivity, latest, warehouse.folder("exports", "inactivity"), as_of),
+        partial(export_product_sales, tx, export_folder("product_sales")),
+        partial(export_customer_inactivity, latest, export_folder("inactivity"), as_of),
         partial(replace_latest_transactions, latest, warehouse, as_of),
         partial(warehouse.replace, CUSTOMER_REVENUE, revenue),
         partial(warehouse.replace, RFM_FEATURES, totals.drop("latest_transaction_date")),

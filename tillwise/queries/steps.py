@@ -184,7 +184,9 @@ def filter_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _FACT_COLUMNS = "customer_id, product_id, quantity, price, transaction_date, file_id, arrived_at"
-FILTER_YEAR_SQL = f"SELECT {_FACT_COLUMNS} FROM fact_transactions WHERE year(transaction_date) = 2024"
+FILTER_YEAR_SQL = f"""
+SELECT {_FACT_COLUMNS} FROM fact_transactions WHERE year(transaction_date) = 2024
+"""
 
 
 def line_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,8 +203,8 @@ def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the identified products, as delivered, to a copy of their table under its schema."""
     warehouse, schema = Warehouse.scratch(spark), PRODUCT_FEED.table_schema
     warehouse.append(DIM_PRODUCTS, read_dataset(spark, data_dir, DIM_PRODUCTS), schema)
-    delivered = read_dataset(spark, data_dir, "product_feed")
-    return warehouse.append(DIM_PRODUCTS, cleaning.drop_null_keys(delivered, ["product_id"]), schema)
+    raw = read_dataset(spark, data_dir, "product_feed")
+    return warehouse.append(DIM_PRODUCTS, cleaning.drop_null_keys(raw, ["product_id"]), schema)
 
 
 APPEND_TABLE_SQL = """

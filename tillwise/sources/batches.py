@@ -7,23 +7,28 @@ complete. Repeating a step overwrites that folder, so nothing is ever applied tw
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.operators.cleaning import dedup_keep_last
-from tillwise.storage import join_path, matching_paths
+from tillwise.storage import join_path, matching_paths, materialize
 
 BATCH_ID = "batch_id"
 
 
 class BatchFolders:
-    """A Parquet table that is written one numbered batch at a time, each all or nothing."""
+    """A Parquet table that is written one numbered batch at a time, each all or nothing.
+
+    There is only one writer. It remembers the schema and the batches, so that a long-running
+    stream does not have to list an ever longer folder.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
         self._schema: StructType | None = None
+        self._ids: set[int] | None = None
 
     def folder(self, batch_id: int) -> str:
         """Where a batch is stored."""
@@ -31,6 +36,8 @@ class BatchFolders:
 
     def ids(self) -> list[int]:
         """The complete batches, in ascending order."""
+        if self._ids is not None:
+            return sorted(self._ids)
         markers = matching_paths(self.spark, join_path(self.path, f"{BATCH_ID}=*", "_SUCCESS"))
         return sorted(int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
 
@@ -40,9 +47,10 @@ class BatchFolders:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Store ``df`` as a batch, replacing whatever an earlier attempt left."""
+        others, self._ids = self.ids(), None
         writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("overwrite").parquet(self.folder(batch_id))
-        self._schema = df.schema
+        self._schema, self._ids = df.schema, {*others, batch_id}
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch."""
@@ -99,11 +107,13 @@ class KeyedTable:
         if len(self._changes_since(self.snapshots.last_id())) >= self.compact_after:
             self.snapshots.write(self.read(), batch_id)
 
-    def accumulate(self, partials: DataFrame, batch_id: int, merge: Sequence[Column]) -> None:
-        """Fold partial aggregates into the stored ones by the ``merge`` aggregates."""
-        previous = self.previous_rows(partials, batch_id)
-        combined = partials if previous is None else partials.unionByName(previous)
-        self.upsert(combined.groupBy(*self.keys).agg(*merge), batch_id)
+    def add(self, gains: DataFrame, batch_id: int) -> None:
+        """Add the numbers in ``gains`` to the stored totals of their keys."""
+        sums = [F.sum(name).alias(name) for name in gains.columns if name not in self.keys]
+        totals = materialize(gains.groupBy(*self.keys).agg(*sums))
+        if (previous := self.previous_rows(totals, batch_id)) is not None:
+            totals = totals.unionByName(previous).groupBy(*self.keys).agg(*sums)
+        self.upsert(totals, batch_id)
 
     def _changes_since(self, snapshot_id: int | None) -> list[int]:
         return [n for n in self.changes.ids() if snapshot_id is None or n > snapshot_id]

@@ -12,6 +12,7 @@ from tillwise.errors import JOB_FAILURES, ExportError, UnreadableInputError, dat
 from tillwise.functions.cells import CELL_KINDS, MISSING_TOKENS, cell_kind, present
 from tillwise.functions.text import quoted
 from tillwise.sources.tables import conform
+from tillwise.storage import require_replaceable
 
 # Quotes are doubled and nothing else is escaped. Spark's defaults treat backslashes, and NUL
 # characters before a quote, as escapes, and its writer trims spaces.
@@ -68,11 +69,13 @@ def scan_csv(
     """Scan headed CSV lazily: by position under ``schema``, or else as text under its header.
 
     ``multiline`` allows line breaks inside quotes, at the price of one task per file. By
-    default it is on unless the schema has no text column. Without a schema, all files must
-    have the same header. A bad record fails the job that meets it; see ``data_errors``.
+    default, large files are split between tasks unless there is such a line break. Without a
+    schema, all files must have the same header. A bad record fails the job that meets it; see
+    ``data_errors``.
     """
     if multiline is None:
-        multiline = schema is None or any(isinstance(c.dataType, StringType) for c in schema)
+        has_text = schema is None or any(isinstance(c.dataType, StringType) for c in schema)
+        multiline = has_text and not _worth_splitting(spark, path)
     reader = spark.read.options(
         **_READ_OPTIONS,
         multiLine=multiline,
@@ -91,6 +94,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
     If ``df`` is sorted, so are the files, taken in name order.
     """
+    require_replaceable(df.sparkSession, path, "csv")
     as_text = df.selectExpr(*(f"string({quoted(name)}) AS {quoted(name)}" for name in df.columns))
     try:
         with data_errors():
@@ -108,3 +112,13 @@ def missing_input(path: str) -> Iterator[None]:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise FileNotFoundError(f"There is no input at {path}") from error
         raise
+
+
+def _worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether some file exceeds a task's share, and no record runs over several lines."""
+    with missing_input(path):
+        lines = spark.read.text(str(path), recursiveFileLookup=True)
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if lines.where(F.col("_metadata.file_size") > task_bytes).isEmpty():
+        return False
+    return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()

@@ -16,7 +16,7 @@ from tillwise.errors import UnreadableInputError, fail_job
 from tillwise.functions.dates import moment
 from tillwise.operators.cleaning import rename_columns
 from tillwise.operators.joins import join_lookup
-from tillwise.operators.landing import file_verdicts, parse_by_name
+from tillwise.operators.landing import file_headers, file_verdicts, lines_of, parse_by_name
 from tillwise.schemas import TRACKING, Feed
 from tillwise.sources.csv_files import missing_input, scan_csv
 from tillwise.storage import materialize
@@ -46,17 +46,14 @@ class Deliveries:
     verdicts: DataFrame | None = None
 
 
-def read_deliveries(
-    spark: SparkSession, path: str, feed: Feed, multiline: bool = True
-) -> Deliveries:
+def read_deliveries(spark: SparkSession, path: str, feed: Feed) -> Deliveries:
     """Read a feed from a CSV file, a folder of them or a glob pattern.
 
     Files that bundle several deliveries bring their own ``row_id``, ``file_id`` and
     ``arrived_at``. Otherwise each file is one delivery, known by its path and modification
     time, so that a file which is replaced daily under the same name counts as new.
-    With ``multiline=False``, large files are split between tasks.
     """
-    text = scan_csv(spark, path, multiline=multiline)
+    text = scan_csv(spark, path)
     is_bundle = set(TRACKING.names) <= set(text.columns)
     if not is_bundle:
         text = _with_origin(text)
@@ -76,9 +73,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def landed_deliveries(lines: DataFrame, feed: Feed) -> Deliveries:
-    """Parse a feed's files out of raw lines. One unreadable line turns its whole file away."""
-    parsed = materialize(parse_by_name(lines, feed).drop("line"))
-    verdicts = materialize(file_verdicts(lines, parsed, feed))
+    """Parse a feed's files out of raw lines. One unreadable line turns its whole file away.
+
+    A file is known by its path alone, so each delivery needs a path of its own.
+    """
+    headers = materialize(file_headers(lines_of(lines, feed)))
+    parsed = materialize(parse_by_name(lines, feed, headers).drop("line"))
+    verdicts = materialize(file_verdicts(headers, parsed))
     unreadable = verdicts.where("reason IS NOT NULL").select("file_path")
     rows = join_lookup(parsed.drop("status"), unreadable, "file_path", "left_anti")
     if "arrived_at" not in rows.columns:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillwise.functions.text import quoted
 from tillwise.sources import tables
-from tillwise.sources.batches import BatchFolders, KeyedTable
+from tillwise.sources.batches import BatchFolders
 from tillwise.storage import absolute_path, join_path, matching_paths, scratch_folder
 
 LOAD_ID = "load_id"
@@ -27,7 +27,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, database: str | None = None) -> None:
         self.spark = spark
         self.root = absolute_path(spark, root)
-        self.database = database or f"tillwise_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
+        digest = hashlib.sha256(self.root.encode()).hexdigest()
+        self.database = database or f"tillwise_{digest[:16]}"
         location = self.folder("tables").replace("'", r"\'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{location}'")
 
@@ -118,10 +119,6 @@ class Warehouse:
         """Job state that is written in numbered batches."""
         return BatchFolders(self.spark, self.folder("state", name))
 
-    def keyed(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        """Job state with one current row per key."""
-        return KeyedTable(self.spark, self.folder("state", name), keys)
-
     def _path(self, name: str) -> str:
         return self.folder("tables", name)
 

@@ -9,15 +9,18 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.errors import data_errors
+from tillwise.errors import ExportError, data_errors
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_scope: ContextVar[list | None] = ContextVar("scratch_scope", default=None)
+
 
 def join_path(folder: str, *parts: str) -> str:
     """Append segments to a path or URI."""
@@ -42,15 +45,48 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(target) or ()]
 
 
+def require_replaceable(spark: SparkSession, path: str, extension: str) -> None:
+    """Raise ``ExportError`` if ``path`` holds anything but earlier output of the same format.
+
+    Overwriting clears a folder, so a mistyped path must not reach the writer.
+    """
+
+    def count(pattern: str) -> int:
+        return len(filesystem.globStatus(hadoop_path(spark, join_path(path, pattern))[1]) or ())
+
+    filesystem, target = hadoop_path(spark, path)
+    if filesystem.isFile(target) or count("[^_.]*") > count(f"part-*.{extension}"):
+        raise ExportError(f"{path} holds files that are not earlier output")
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder on shared storage that lasts until the application ends."""
     folder = join_path(_shared_folder(spark), f"tillwise-{label}-{uuid.uuid4().hex}")
     filesystem, target = hadoop_path(spark, folder)
     filesystem.mkdirs(target)
     filesystem.deleteOnExit(target)
+    if (scope := _scratch_scope.get()) is not None:
+        scope.append((filesystem, target))
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in a block as soon as the block ends.
+
+    A stream would otherwise pile them up for as long as it runs.
+    """
+    made = []
+    token = _scratch_scope.set(made)
+    try:
+        yield
+    finally:
+        _scratch_scope.reset(token)
+        for filesystem, target in made:
+            filesystem.delete(target, True)
+            filesystem.cancelDeleteOnExit(target)
+
+
 @data_errors()
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table and return a scan of that table."""

@@ -11,7 +11,7 @@ from tillwise.operators.feeds import clean_transactions, customer_flaw
 from tillwise.plans.dates import append_dates
 from tillwise.schemas import CUSTOMERS, DIM_DATES
 from tillwise.sources.warehouse import Warehouse
-from tillwise.storage import cached
+from tillwise.storage import materialize, scratch_scope
 from tillwise.streaming.job import StreamJob
 
 
@@ -66,8 +66,6 @@ class ProductGate(StreamJob):
     name = "product_gate"
     source = "product_feed"
 
-    _COUNTS = ("row_count", "null_ids", "names_filled", "categories_filled", "repeated_ids")
-
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self.occurrences = self.keyed("occurrences", ["file_id", "product_id"])
@@ -76,37 +74,33 @@ class ProductGate(StreamJob):
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         return {"files": rows.writeStream.foreachBatch(self.process)}
 
+    @scratch_scope()
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Add a batch's counts. An id counts as repeated in the batch of its second row."""
         keys = self.occurrences.keys
-        arrived = batch.select(
-            *keys,
-            F.lit(1).alias("new_rows"),
-            is_blank("product_name").alias("lacks_name"),
-            is_blank("category").alias("lacks_category"),
-            F.lit(1).alias("occurrences"),
+        arrived = materialize(
+            batch.groupBy(*keys).agg(
+                F.count("*").alias("new_rows"),
+                F.count_if(is_blank("product_name")).alias("names"),
+                F.count_if(is_blank("category")).alias("categories"),
+            )
         )
-        earlier = self.occurrences.previous_rows(batch, batch_id)
-        if earlier is not None:
-            arrived = arrived.unionByName(earlier, allowMissingColumns=True)
-        per_id = arrived.groupBy(*keys).agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.sum("new_rows").alias("new_rows"),
-            F.count_if("lacks_name").alias("names"),
-            F.count_if("lacks_category").alias("categories"),
+        earlier = self.occurrences.previous_rows(arrived, batch_id)
+        if earlier is None:
+            per_id = arrived.withColumn("seen", F.lit(0))
+        else:
+            per_id = materialize(arrived.join(earlier, keys, "left").fillna({"seen": 0}))
+        identified = per_id.where("product_id IS NOT NULL")
+        self.occurrences.upsert(identified.selectExpr(*keys, "seen + new_rows AS seen"), batch_id)
+        gains = per_id.selectExpr(
+            "file_id",
+            "new_rows AS row_count",
+            "if(product_id IS NULL, new_rows, 0) AS null_ids",
+            "if(product_id IS NULL, 0, names) AS names_filled",
+            "if(product_id IS NULL, 0, categories) AS categories_filled",
+            "int(product_id IS NOT NULL AND seen < 2 AND seen + new_rows >= 2) AS repeated_ids",
         )
-        with cached(per_id):
-            self.occurrences.upsert(per_id.select(*keys, "occurrences"), batch_id)
-            gains = per_id.selectExpr(
-                "file_id",
-                "new_rows AS row_count",
-                "if(product_id IS NULL, new_rows, 0) AS null_ids",
-                "if(product_id IS NULL, 0, names) AS names_filled",
-                "if(product_id IS NULL, 0, categories) AS categories_filled",
-                "bigint(product_id IS NOT NULL AND occurrences > 1 AND occurrences - new_rows < 2)"
-                " AS repeated_ids",
-            )
-            self.files.accumulate(gains, batch_id, [F.sum(n).alias(n) for n in self._COUNTS])
+        self.files.add(gains, batch_id)
 
     def read(self) -> DataFrame:
         return self.files.read().withColumn("passed", F.expr("repeated_ids = 0"))
@@ -122,6 +116,7 @@ class DateDimension(StreamJob):
         moments = clean_transactions(rows).select("transaction_date")
         return {"days": moments.writeStream.foreachBatch(self.process)}
 
+    @scratch_scope()
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Append a batch's new days. A repeated batch finds them stored and adds nothing."""
         append_dates(distinct_dates(batch), self.warehouse)

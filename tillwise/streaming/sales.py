@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillwise.analytics.customers import LAPSE_DAYS
 from tillwise.analytics.rfm import features_from_state, purchase_days, purchase_state
-from tillwise.functions.amounts import revenue, sum_or_zero
+from tillwise.functions.amounts import revenue
 from tillwise.functions.dates import calendar_day, calendar_days_since, day_of
 from tillwise.models.segment_model import AGREED_MODEL, SegmentModel, assign_segments
 from tillwise.operators.cleaning import drop_null_keys
@@ -20,7 +20,7 @@ from tillwise.operators.dimensions import current_rows
 from tillwise.operators.joins import join_lookup
 from tillwise.schemas import DIM_PRODUCTS, FACT_TRANSACTIONS
 from tillwise.sources.warehouse import Warehouse
-from tillwise.storage import cached, materialize
+from tillwise.storage import cached, materialize, scratch_scope
 from tillwise.streaming.job import StreamJob
 
 LATE_AFTER_HOURS = 168
@@ -81,7 +81,8 @@ class SegmentSizes(RfmFeatures):
             last = self.sizes.last_id(before=batch_id)
             if last is not None and day == self._scored_on:
                 left = self._memberships(self.features.previous_rows(changed, batch_id), day, -1)
-                parts = self.sizes.read_batch(last).union(left).union(self._memberships(changed, day))
+                joined = self._memberships(changed, day)
+                parts = self.sizes.read_batch(last).union(left).union(joined)
             else:
                 parts = self._memberships(self.features.read(), day)
             totals = (F.sum(name).alias(name) for name in parts.columns[1:])
@@ -112,8 +113,6 @@ class CategoryRevenue(StreamJob):
     name = "category_revenue"
     source = FACT_TRANSACTIONS
 
-    _MEASURES = ("line_count", "total_revenue", "late_revenue")
-
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         products = current_rows(warehouse.read(DIM_PRODUCTS), "product_id")
@@ -125,26 +124,20 @@ class CategoryRevenue(StreamJob):
         lines = drop_null_keys(rows, ["transaction_date"]).select(
             "product_id",
             day_of().alias("sale_date"),
-            revenue().alias("revenue"),
+            F.lit(1).alias("line_count"),
+            revenue().alias("total_revenue"),
             F.when(is_late, revenue()).alias("late_revenue"),
         )
         return {"days": lines.writeStream.foreachBatch(self.process)}
 
+    @scratch_scope()
     def process(self, lines: DataFrame, batch_id: int) -> None:
         """Add a batch to its days. Joining per batch lets best sellers bypass the shuffle."""
-        gains = (
-            join_lookup(lines, self.categories, "product_id")
-            .groupBy(*self.days.keys)
-            .agg(
-                F.count("*").alias("line_count"),
-                sum_or_zero("revenue").alias("total_revenue"),
-                sum_or_zero("late_revenue").alias("late_revenue"),
-            )
-        )
-        self.days.accumulate(gains, batch_id, [F.sum(n).alias(n) for n in self._MEASURES])
+        gains = join_lookup(lines, self.categories, "product_id").drop("product_id")
+        self.days.add(gains, batch_id)
 
     def read(self) -> DataFrame:
-        return self.days.read()
+        return self.days.read().fillna(0)
 
 
 class LapseAlerts(StreamJob):
@@ -170,7 +163,8 @@ class LapseAlerts(StreamJob):
             return F.struct(day.alias("start"), F.get("days", index + 1).alias("end"))
 
         def may_alert(spell: Column) -> Column:
-            return spell["end"].isNull() | (F.datediff(spell["end"], spell["start"]) > self.lapse_days)
+            length = F.datediff(spell["end"], spell["start"])
+            return length.isNull() | (length > self.lapse_days)
 
         changes = (
             drop_null_keys(rows, ["customer_id", "transaction_date"])
