@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import settings, write_dataset
-from tillwise.session import build_session
+from tests.support import write_dataset
+from tillwise.session import build_session, session_settings
 from tillwise.sources.warehouse import Warehouse
 
 TEST_SETTINGS = {
@@ -36,7 +36,7 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def without_broadcasts(spark):
     """Make every lookup count as too large to broadcast, as it would be on a big table."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 

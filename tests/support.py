@@ -1,6 +1,5 @@
 """Helpers for building small tables and comparing results."""
 
-from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 
@@ -97,17 +96,5 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark, values):
-    earlier = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            spark.conf.set(key, value)
-
-
 def _arrow_rows(result):
     return in_order(zip(*(column.to_pylist() for column in result.columns)))

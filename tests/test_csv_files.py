@@ -6,10 +6,11 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import rows, settings, table, write_text
+from tests.support import rows, table, write_text
 from tillwise.errors import ExportError, UnreadableInputError, ValidationError, data_errors
 from tillwise.operators.landing import check_files, parse_by_name
 from tillwise.schemas import CUSTOMER_FEED, CUSTOMERS, TRANSACTION_FEED
+from tillwise.session import session_settings
 from tillwise.sources.csv_files import read_csv, read_csv_typed, scan_csv, write_csv
 from tillwise.sources.deliveries import read_deliveries, read_lines
 
@@ -98,9 +99,10 @@ def test_deliveries_are_typed_by_header_name(spark, tmp_path):
         ["customer_id,name\n1,Ann\n"],
         ["customer_id,name,email\n1.5,Ann,a@b.test\n"],
         ["customer_id,name,email\n1,Ann\n"],
+        ["customer_id,name,email,row_id\n1,Ann,a@b.test,7\n"],
         ["customer_id,name,email\n1,Ann,a@b.test\n", "customer_id,email,name\n2,b@b.test,Bo\n"],
     ],
-    ids=["absent column", "fractional id", "short record", "differing headers"],
+    ids=["absent column", "fractional id", "short record", "reserved name", "differing headers"],
 )
 def test_unreadable_deliveries_fail(spark, tmp_path, files):
     for number, text in enumerate(files):
@@ -113,7 +115,7 @@ def test_line_order_survives_when_files_are_split_between_tasks(spark, tmp_path)
     text = "customer_id,name,email\n" + "".join(f"{n},Ann,a@b.test\n" for n in range(1, 3001))
     for day in ("monday", "tuesday"):
         write_text(tmp_path / day / "customers.csv", text)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "7000"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "7000"}):
         records = read_deliveries(spark, tmp_path, CUSTOMER_FEED).rows
         numbered = [(n, n) for n in range(1, 3001)]
         assert rows(records, "row_id", "customer_id") == sorted(numbered * 2)
@@ -124,7 +126,7 @@ def test_line_order_survives_when_files_are_split_between_tasks(spark, tmp_path)
 
 def test_large_files_are_not_split_if_a_cell_holds_a_line_break(spark, tmp_path):
     path = write_text(tmp_path / "a.csv", "id,name\n" + '1,"two\n2,lines"\n' * 500)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         assert rows(scan_csv(spark, path)) == [("1", "two\n2,lines")] * 500
 
 

@@ -10,11 +10,12 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import in_order, physical_plan, rows, settings, table
+from tests.support import in_order, physical_plan, rows, table
 from tillwise.operators import ranking
 from tillwise.operators.components import component_roots
 from tillwise.operators.joins import join_lookup
 from tillwise.operators.timeline import as_of_join, change_history
+from tillwise.session import session_settings
 
 START = datetime(2024, 1, 1)
 FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false"}
@@ -62,14 +63,14 @@ def test_a_split_lookup_join_takes_empty_sides(spark, without_broadcasts):
 def test_copies_of_a_hot_key_do_not_gather_in_one_task(spark, without_broadcasts):
     sales = spark.range(30_000, numPartitions=8).selectExpr("if(id % 2 = 0, 1, id) AS key")
     lookup = spark.range(30_000).toDF("key")
-    with settings(spark, FIXED_PARTITIONS):
+    with session_settings(spark, FIXED_PARTITIONS):
         assert largest_task_share(sales.join(lookup, "key")) > 0.5
         assert largest_task_share(join_lookup(sales, lookup, "key")) < 0.1
 
 
 def test_an_overestimated_lookup_is_measured_and_then_broadcast(spark):
     sales = spark.range(10_000).selectExpr("id % 3 AS key")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         plan = physical_plan(join_lookup(sales, sales.groupBy("key").count(), "key"))
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
@@ -96,7 +97,7 @@ def test_quantile_scores_equal_brute_force(spark, values):
 
 def test_ranking_spreads_a_hot_value_over_all_tasks(spark):
     df = spark.range(20_000).selectExpr("id", "if(id % 2 = 0, 9999, id) AS value")
-    with settings(spark, FIXED_PARTITIONS):
+    with session_settings(spark, FIXED_PARTITIONS):
         ranked = ranking.with_percent_rank(df, "value", "share").where("share >= 0")
         assert "SinglePartition" not in physical_plan(ranked)
         assert largest_task_share(ranked) < 0.25
@@ -104,7 +105,7 @@ def test_ranking_spreads_a_hot_value_over_all_tasks(spark):
 
 def test_ranking_copes_with_the_partition_count_of_a_large_cluster(spark):
     df = spark.range(50_000).selectExpr("id * id AS value")
-    with settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
         assert ranking.values_at(df, "value", lambda n: [1, 778, n]) == [0, 777**2, 49_999**2]
 
 
@@ -123,7 +124,7 @@ def test_the_history_of_a_hot_key_is_exact_and_spread_out(spark):
     starts = [next(run) for _, run in groupby(records, key=lambda record: record[1])]
     ends = [record[3] for record in starts[1:]] + [None]
     appended = table(spark, "id long, name string, file_id long, arrived_at timestamp_ntz", records)
-    with settings(spark, FIXED_PARTITIONS):
+    with session_settings(spark, FIXED_PARTITIONS):
         history = change_history(appended, "id", ["name"])
         assert rows(history) == [
             (1, version, start[1], start[3], end)

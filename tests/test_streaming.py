@@ -5,12 +5,12 @@ from datetime import date, datetime
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import delivered, rows, sale, settings, table
+from tests.support import delivered, rows, sale, table
 from tillwise.analytics import feed_audits, products, rfm
 from tillwise.models.segment_model import AGREED_MODEL, assign_segments
 from tillwise.operators.feeds import clean_transactions
 from tillwise.schemas import DIM_PRODUCTS, FACT_TRANSACTIONS
-from tillwise.session import STREAMING_SETTINGS
+from tillwise.session import STREAMING_SETTINGS, session_settings
 from tillwise.streaming import feeds, sales
 
 AS_OF = date(2025, 1, 1)
@@ -35,7 +35,7 @@ def feed(spark, tmp_path):
                     (commits / name).unlink()
         return job.read()
 
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         yield deliver
 
 
@@ -93,7 +93,7 @@ def test_date_ids_never_change(feed, warehouse):
 
 def test_features_equal_the_batch_features_with_state_on_disk(spark, feed, warehouse):
     provider = {key: value for key, value in STREAMING_SETTINGS.items() if "provider" in key}
-    with settings(spark, provider):
+    with session_settings(spark, provider):
         result, whole = in_three_batches(feed, sales.RfmFeatures(warehouse, AS_OF))
     assert rows(result.drop("latest_transaction_date")) == rows(rfm.rfm_features(whole, AS_OF))
 

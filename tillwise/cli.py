@@ -108,7 +108,7 @@ def _segment(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job over the Parquet files that arrive in a folder."""
     job = STREAM_JOBS[args.job](_warehouse(spark, args))
-    job.run(job.watch(args.source, args.max_files), args.every)
+    job.run(job.watch(args.source, args.max_files), args.every, args.state_partitions)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -162,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--source", required=True, help="folder to watch")
     option("--every", help="batch interval, such as '1 minute'; default: catch up and stop")
     option("--max-files", type=int, help="most files per batch")
+    option("--state-partitions", type=int, help="fixed by the job's first start")
 
     option = command("query", _query, uses_warehouse=False)
     option("name", choices=sorted(available_queries()), metavar="name", help="%(choices)s")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.amounts import revenue, sum_or_zero
 from tillwise.functions.dates import calendar_days_since, day_of, in_period
 from tillwise.operators.cleaning import drop_null_keys
-from tillwise.storage import cached
+from tillwise.storage import materialize
 
 HORIZON_DAYS = 90
 REGULARIZATION = 0.01
@@ -55,12 +55,13 @@ def predict_repeat_purchases(
 
 def _learn_probability(outcomes: DataFrame) -> Column:
     """Fit the model, and state it as an expression that scores within the generated code."""
+    outcomes = materialize(outcomes)
+    total, buyers = outcomes.agg(F.count("*"), F.count_if("bought_again")).first()
+    if buyers in (0, total):
+        return F.lit((buyers + 1) / (total + 2))
     predictors = [F.expr(predictor) for predictor in _PREDICTORS]
     features = array_to_vector(F.array(*predictors)).alias("features")
-    with cached(outcomes.select(features, F.expr("double(bought_again) AS label"))) as examples:
-        total, buyers = examples.agg(F.count("*"), sum_or_zero("label")).first()
-        if buyers in (0, total):
-            return F.lit((buyers + 1) / (total + 2))
-        model = LogisticRegression(regParam=REGULARIZATION, tol=TOLERANCE).fit(examples)
+    examples = outcomes.select(features, F.expr("double(bought_again) AS label"))
+    model = LogisticRegression(regParam=REGULARIZATION, tol=TOLERANCE).fit(examples)
     terms = (float(weight) * value for weight, value in zip(model.coefficients, predictors))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -21,6 +21,9 @@ from tillwise.schemas import TRACKING, Feed
 from tillwise.sources.csv_files import missing_input, scan_csv
 from tillwise.storage import materialize
 
+# Columns that a load adds, and that would overwrite delivered ones of the same name.
+_ADDED_COLUMNS = {"file_path", "load_id", "unreadable_date"}
+
 # A file's modification time, spelled so that the session time zone cannot shift it.
 _MODIFIED_IN_UTC = (
     "TIMESTAMP_NTZ '1970-01-01' + "
@@ -55,6 +58,9 @@ def read_deliveries(spark: SparkSession, path: str, feed: Feed) -> Deliveries:
     """
     text = scan_csv(spark, path)
     is_bundle = set(TRACKING.names) <= set(text.columns)
+    reserved = _ADDED_COLUMNS if is_bundle else _ADDED_COLUMNS | set(TRACKING.names)
+    if taken := [name for name in text.columns if name.lower() in reserved]:
+        raise UnreadableInputError(f"The header has reserved names: {', '.join(taken)}")
     if not is_bundle:
         text = _with_origin(text)
     stand_ins = {alias: name for name, alias in feed.aliases.items() if name not in text.columns}
