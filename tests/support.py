@@ -1,5 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
+import inspect
 from datetime import datetime
 from decimal import Decimal
 
@@ -70,6 +71,11 @@ def rows(df, *columns):
     return in_order((df.select(*columns) if columns else df).collect())
 
 
+def sql_beside(query):
+    """The SQL that a query's module states for it, if any."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
+
+
 def run_sql(data_dir, sql):
     """Run SQL in DuckDB over the tables of a data folder, giving an Arrow table."""
     with duckdb.connect() as connection:

@@ -129,6 +129,12 @@ def test_a_load_that_stops_before_its_commit_is_redone(spark, warehouse):
     assert rows(warehouse.read(FACT_TRANSACTIONS), "row_id") == [(n,) for n in range(1, 10)]
 
 
+def test_a_rerun_reports_the_rows_of_a_stopped_load_as_added(spark, warehouse, tmp_path):
+    path = write_text(tmp_path / "in" / "products.csv", PRODUCTS)
+    write_load(read_deliveries(spark, path, PRODUCT_FEED), warehouse)
+    assert added(star_schema.load_star_schema(tmp_path / "in", warehouse)) == [0, 2, 0, 0]
+
+
 def test_a_stop_between_facts_and_dates_loses_no_date(spark, warehouse, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(star_schema, "append_dates", stop)
@@ -154,6 +160,14 @@ def test_unreadable_input_never_overwrites_a_table(spark, warehouse, tmp_path):
     assert warehouse.read(FACT_TRANSACTIONS).count() == 2
 
 
+def test_a_rejected_file_prevents_an_overwrite(spark, warehouse):
+    warehouse.adopt(DIM_PRODUCTS, table(spark, DIM_PRODUCTS, [(1, "Old", "A", 1, ARRIVAL)]))
+    raw = table(spark, "product_feed", delivered([(10, "a", "b")] * 2, [(12, "a", "b")]))
+    with pytest.raises(ValidationError, match="unique"):
+        load_feed(Deliveries(PRODUCT_FEED, raw), warehouse, LoadOptions(overwrite=True))
+    assert rows(warehouse.read(DIM_PRODUCTS), "product_name") == [("Old",)]
+
+
 def test_the_date_load_needs_staged_transactions_with_a_date(spark, warehouse):
     with pytest.raises(FileNotFoundError):
         load_staged_dates(warehouse)

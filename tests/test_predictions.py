@@ -62,6 +62,13 @@ def test_one_sided_training_gives_a_smoothed_rate(spark):
     assert rows(predicted) == [(1, False, 1 / 3), (2, False, 1 / 3)]
 
 
+def test_giant_refunds_and_missing_amounts_give_valid_probabilities(spark):
+    odd = [sale(1, 1, -(10**9), 10**15, "2024-01-01"), sale(2, 1, None, None, "2024-06-30")]
+    tx = facts(spark, [*odd, sale(2, 1, 1, 1, "2024-07-01"), sale(None, 1, 1, 1, None)])
+    predicted = rows(predict_repeat_purchases(tx, JULY, OCTOBER), "customer_id", "probability")
+    assert [customer for customer, probability in predicted if 0 < probability < 1] == [1, 2]
+
+
 def test_suggested_categories_beat_the_commonest_label(spark, sample_dir):
     result = predictions.product_category_model(spark, sample_dir).toPandas()
     labelled = result[result.category.notna() & ~result.category.isin(["", "Unknown Category"])]

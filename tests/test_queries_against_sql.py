@@ -1,55 +1,53 @@
 """Every ready-made query that SQL can state is compared with that SQL, run by DuckDB."""
 
-import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, physical_plan, sql_beside
 from tillwise.cli import available_queries
 from tillwise.errors import ValidationError
+from tillwise.session import session_settings
 
-QUERIES = available_queries()
-SQL = {
-    name: sql
-    for name, query in QUERIES.items()
-    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-}
+QUERIES = {name: query for name, query in available_queries().items() if sql_beside(query)}
 NEED_A_DATE = {"date_dim_load", "date_dimension"}
-WITH_LOOKUPS = [
-    "category_revenue_as_sold",
-    "csv_read_transactions",
-    "customer_identity_groups",
-    "customer_load_with_defaults",
-    "latest_purchase_lines",
-    "replayed_files",
-    "star_revenue_rollup",
-]
 UNSCALABLE_NODES = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas"]
 
-
-@pytest.mark.parametrize("name", SQL)
-def test_awkward_rows(spark, awkward_dir, name):
-    result = QUERIES[name](spark, awkward_dir)
-    assert_matches_sql(result, awkward_dir, SQL[name])
-    assert not [node for node in UNSCALABLE_NODES if node in physical_plan(result)]
+# The data folder and the session settings of each case.
+CASES = {
+    "sample": ("sample_dir", {}),
+    "empty": ("empty_dir", {}),
+    "awkward": ("awkward_dir", {}),
+    "no_broadcasts": ("awkward_dir", {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+}
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_sample_data(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, SQL[name])
+@pytest.fixture(scope="module", params=CASES)
+def case(request):
+    return request.param
 
 
-@pytest.mark.parametrize("name", sorted(set(SQL) - NEED_A_DATE))
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, SQL[name])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, case):
+    """Compare the selected queries side by side, since each alone leaves most cores idle."""
+    folder, settings = CASES[case]
+    data_dir = request.getfixturevalue(folder)
+    tests = [item for item in request.session.items if item.module is request.module]
 
+    def compare(query):
+        result = query(spark, data_dir)
+        assert_matches_sql(result, data_dir, sql_beside(query))
+        assert not [node for node in UNSCALABLE_NODES if node in physical_plan(result)]
 
-@pytest.mark.parametrize("name", sorted(NEED_A_DATE))
-def test_a_date_dimension_needs_a_date(spark, empty_dir, name):
-    with pytest.raises(ValidationError, match="populated"):
-        QUERIES[name](spark, empty_dir)
+    with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        names = {test.callspec.params["name"] for test in tests}
+        return {name: pool.submit(compare, QUERIES[name]) for name in sorted(names)}
 
 
-@pytest.mark.parametrize("name", WITH_LOOKUPS)
-def test_lookups_too_large_to_broadcast(spark, awkward_dir, without_broadcasts, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, SQL[name])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(comparisons, case, name):
+    if case == "empty" and name in NEED_A_DATE:
+        with pytest.raises(ValidationError, match="populated"):
+            comparisons[name].result()
+    else:
+        comparisons[name].result()

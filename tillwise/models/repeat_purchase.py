@@ -16,8 +16,13 @@ HORIZON_DAYS = 90
 REGULARIZATION = 0.01
 TOLERANCE = 1e-4
 
-# Logarithms keep giant accounts from dominating the fit; asinh also admits negative revenue.
-_PREDICTORS = ("ln(recency)", "sqrt(recency)", "ln(frequency)", "asinh(monetary)")
+# Logarithms keep giant accounts from dominating the fit. Revenue may be negative.
+_PREDICTORS = (
+    "ln(recency)",
+    "sqrt(recency)",
+    "ln(frequency)",
+    "sign(monetary) * log1p(abs(monetary))",
+)
 
 
 def purchase_outcomes(tx: DataFrame, cut_off: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:

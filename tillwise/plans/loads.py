@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.errors import ValidationError
 from tillwise.functions.amounts import sum_or_zero
 from tillwise.functions.text import quoted
 from tillwise.operators.feeds import clean_transactions, customer_verdicts, screen_files
@@ -43,7 +44,8 @@ class LoadOptions:
             their file.
         stage: Whether the clean rows pass through headed CSV in the staging folder, where
             other systems can pick them up.
-        overwrite: Whether the load replaces the table instead of appending to it.
+        overwrite: Whether the load replaces the table instead of appending to it. Such a load
+            raises ``ValidationError`` and changes nothing if any file is rejected.
     """
 
     on_missing: str = "fail"
@@ -92,9 +94,11 @@ def write_load(
 ) -> Load:
     """Do everything but commit, for jobs with steps that a restart must not skip."""
     feed = deliveries.feed
-    load_id = (load_log(warehouse, feed).last_id() or ADOPTED_LOAD) + 1
+    load_id = last_committed_load(warehouse, feed) + 1
     if not options.overwrite:
         deliveries = _not_yet_loaded(deliveries, warehouse)
+    elif deliveries.verdicts is not None:
+        _require_no_rejection(deliveries.verdicts, deliveries.file_key)
     if feed is TRANSACTION_FEED:
         write = _write_transactions
     elif feed is CUSTOMER_FEED and options.quarantine:
@@ -110,6 +114,11 @@ def load_log(warehouse: Warehouse, feed: Feed) -> BatchFolders:
     return warehouse.batches(f"{feed.name}_load_log")
 
 
+def last_committed_load(warehouse: Warehouse, feed: Feed) -> int:
+    """The id of a feed's latest finished load. Rows under a higher id await a rerun."""
+    return load_log(warehouse, feed).last_id() or ADOPTED_LOAD
+
+
 def staging_folder(warehouse: Warehouse, name: str) -> str:
     """Where the latest load has staged its rows."""
     return warehouse.folder("staging", name)
@@ -130,6 +139,11 @@ def _not_yet_loaded(deliveries: Deliveries, warehouse: Warehouse) -> Deliveries:
     return replace(deliveries, rows=unseen(deliveries.rows), verdicts=unseen(deliveries.verdicts))
 
 
+def _require_no_rejection(files: DataFrame, file_key: str) -> None:
+    if rejected := files.select(file_key, "reason").dropna().first():
+        raise ValidationError(f"Nothing is overwritten, as {rejected[0]} fails: {rejected.reason}")
+
+
 def _write_valid_files(
     deliveries: Deliveries, warehouse: Warehouse, options: LoadOptions, load_id: int
 ) -> DataFrame:
@@ -137,6 +151,8 @@ def _write_valid_files(
     feed, file_key = deliveries.feed, deliveries.file_key
     screening = screen_files(feed, deliveries.rows, file_key, options.on_missing)
     summary = materialize(screening.summary)
+    if options.overwrite:
+        _require_no_rejection(summary, file_key)
     rejected = summary.where("reason IS NOT NULL").select(file_key)
     accepted = join_lookup(screening.rows, rejected, file_key, "left_anti")
     _store(accepted, [file_key], feed, warehouse, options, load_id)

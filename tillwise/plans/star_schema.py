@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.errors import TableExistsError
 from tillwise.operators.dimensions import distinct_dates
 from tillwise.plans.dates import append_dates
-from tillwise.plans.loads import Load, LoadOptions, load_feed, write_load
+from tillwise.plans.loads import Load, LoadOptions, last_committed_load, load_feed, write_load
 from tillwise.schemas import DIM_DATES, FACT_TRANSACTIONS, FEEDS, TRANSACTION_FEED, Feed
 from tillwise.session import run_concurrently
 from tillwise.sources.deliveries import Deliveries, landed_deliveries, read_deliveries
@@ -84,7 +85,12 @@ def load_transactions_and_dates(
 
 
 def adopt_star_schema(read: Callable[[str], DataFrame], warehouse: Warehouse) -> None:
-    """Start a warehouse from copies of four existing tables, which ``read`` gives by name."""
+    """Start a warehouse from copies of four existing tables, which ``read`` gives by name.
+
+    Raises ``TableExistsError`` if the warehouse has any of them already.
+    """
+    if present := [name for name in STAR_TABLES if warehouse.has(name)]:
+        raise TableExistsError(f"The warehouse already has {', '.join(present)}")
 
     def copy(name: str) -> None:
         store = warehouse.replace if name == DIM_DATES else warehouse.adopt
@@ -118,9 +124,12 @@ def _load_feeds(
 
 
 def _row_counts(warehouse: Warehouse) -> list[int]:
-    """Count the four tables, which reads only Parquet footers."""
+    """Count the four tables from their Parquet footers, without the rows of a stopped load."""
+    committed = {f.table: f"{LOAD_ID} <= {last_committed_load(warehouse, f)}" for f in FEEDS}
 
     def count(name: str) -> int:
-        return warehouse.read(name).count() if warehouse.has(name) else 0
+        if not warehouse.has(name):
+            return 0
+        return warehouse.read(name).where(committed.get(name, "true")).count()
 
     return run_concurrently(warehouse.spark, count, STAR_TABLES)

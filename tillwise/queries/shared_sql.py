@@ -76,15 +76,18 @@ features AS (
     FROM fact_transactions GROUP BY customer_id
 )"""
 
-# The rows of a table named features, with their segment under the agreed model.
+# The rows of a table named features, with their segment under the agreed model. The centres are
+# compared in exact decimals, scaled by 5000 squared and without the square that they all share.
 AGREED_SEGMENTS = """
 segments AS (
-    SELECT *, coalesce(recency, 200)::DOUBLE AS r, frequency::DOUBLE AS f,
-        coalesce(monetary, 2000)::DOUBLE AS m,
-        [((r - c[1]) / 200) ** 2 + ((f - c[2]) / 10) ** 2 + ((m - c[3]) / 2500) ** 2
-            FOR c IN [[400, 2, 150], [20, 2, 200], [30, 15, 3000], [5, 40, 9000]]] AS squares,
-        list_position(squares, list_min(squares))::BIGINT AS rfm_cluster,
-        sqrt(list_min(squares)) AS distance
+    SELECT *, coalesce(recency, 200) AS r, frequency AS f, coalesce(monetary, 2000) AS m,
+        [[400, 2, 150], [20, 2, 200], [30, 15, 3000], [5, 40, 9000]] AS centres,
+        [625 * c[1] * (c[1] - 2 * r) + 250000 * c[2] * (c[2] - 2 * f) + 4 * c[3] * (c[3] - 2 * m)
+            FOR c IN centres] AS scores,
+        list_position(scores, list_min(scores))::BIGINT AS rfm_cluster,
+        centres[rfm_cluster] AS own,
+        sqrt(((r - own[1]) / 200) ** 2 + ((f - own[2]) / 10) ** 2 + ((m - own[3]) / 2500) ** 2)
+            AS distance
     FROM features
 )"""
 

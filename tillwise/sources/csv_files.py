@@ -1,7 +1,6 @@
 """Headed CSV files, written and read so that text survives unchanged."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from tillwise.errors import JOB_FAILURES, ExportError, UnreadableInputError, dat
 from tillwise.functions.cells import CELL_KINDS, MISSING_TOKENS, cell_kind, present
 from tillwise.functions.text import quoted
 from tillwise.sources.tables import conform
-from tillwise.storage import require_replaceable
+from tillwise.storage import matching_paths, require_replaceable
 
 # Quotes are doubled and nothing else is escaped. Spark's defaults treat backslashes, and NUL
 # characters before a quote, as escapes, and its writer trims spaces.
@@ -73,17 +72,23 @@ def scan_csv(
     schema, all files must have the same header. A bad record fails the job that meets it; see
     ``data_errors``.
     """
+    paths = input_paths(spark, path)
     if multiline is None:
         has_text = schema is None or any(isinstance(c.dataType, StringType) for c in schema)
-        multiline = has_text and not _worth_splitting(spark, path)
+        multiline = has_text and not _worth_splitting(spark, paths)
     reader = spark.read.options(
         **_READ_OPTIONS,
         multiLine=multiline,
         enforceSchema=schema is not None,
         recursiveFileLookup=True,
     )
-    with missing_input(path), data_errors():
-        rows = reader.csv(str(path), schema=schema)
+    try:
+        with data_errors():
+            rows = reader.csv(paths, schema=schema)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise FileNotFoundError(f"There is no file in {path}") from error
+        raise
     if not rows.columns:
         raise UnreadableInputError(f"There is no header in {path}")
     return rows
@@ -103,21 +108,17 @@ def write_csv(df: DataFrame, path: str) -> None:
         raise ExportError(f"Cannot write {path}") from failure
 
 
-@contextmanager
-def missing_input(path: str) -> Iterator[None]:
-    """Raise ``FileNotFoundError`` if a reader finds no file at ``path``."""
-    try:
-        yield
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise FileNotFoundError(f"There is no input at {path}") from error
-        raise
+def input_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a path or glob names; raises ``FileNotFoundError`` if none."""
+    paths = matching_paths(spark, pattern)
+    if not paths:
+        raise FileNotFoundError(f"There is no input at {pattern}")
+    return paths
 
 
-def _worth_splitting(spark: SparkSession, path: str) -> bool:
+def _worth_splitting(spark: SparkSession, paths: list[str]) -> bool:
     """Whether some file exceeds a task's share, and no record runs over several lines."""
-    with missing_input(path):
-        lines = spark.read.text(str(path), recursiveFileLookup=True)
+    lines = spark.read.text(paths, recursiveFileLookup=True)
     task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     if lines.where(F.col("_metadata.file_size") > task_bytes).isEmpty():
         return False

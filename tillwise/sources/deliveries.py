@@ -18,7 +18,7 @@ from tillwise.operators.cleaning import rename_columns
 from tillwise.operators.joins import join_lookup
 from tillwise.operators.landing import file_headers, file_verdicts, lines_of, parse_by_name
 from tillwise.schemas import TRACKING, Feed
-from tillwise.sources.csv_files import missing_input, scan_csv
+from tillwise.sources.csv_files import input_paths, scan_csv
 from tillwise.storage import materialize
 
 # Columns that a load adds, and that would overwrite delivered ones of the same name.
@@ -73,8 +73,8 @@ def read_deliveries(spark: SparkSession, path: str, feed: Feed) -> Deliveries:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read all CSV files under ``path`` as raw lines, with their line numbers as ``row_id``."""
-    with missing_input(path):
-        text = spark.read.text(str(path), recursiveFileLookup=True, pathGlobFilter="*.csv")
+    paths = input_paths(spark, path)
+    text = spark.read.text(paths, recursiveFileLookup=True, pathGlobFilter="*.csv")
     return _with_origin(text).selectExpr("row_id", "file_path", "value AS line", "arrived_at")
 
 
