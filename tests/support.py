@@ -12,7 +12,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwise.schemas import DATASET_SCHEMAS, FACT_TRANSACTIONS
-from tillwise.sources.datasets import dataset_path
 
 ARRIVAL = datetime(2025, 1, 2, 3)
 
@@ -48,7 +47,7 @@ def facts(spark, sales):
 def write_dataset(folder, **records):
     """Write a data folder, in which the tables that are not given are empty."""
     for name, schema in DATASET_SCHEMAS.items():
-        pq.write_table(arrow_table(schema, records.get(name, [])), dataset_path(folder, name))
+        pq.write_table(arrow_table(schema, records.get(name, [])), f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -80,7 +79,7 @@ def run_sql(data_dir, sql):
     """Run SQL in DuckDB over the tables of a data folder, giving an Arrow table."""
     with duckdb.connect() as connection:
         for name in DATASET_SCHEMAS:
-            connection.read_parquet(dataset_path(data_dir, name)).create_view(name)
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 

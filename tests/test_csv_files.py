@@ -93,6 +93,12 @@ def test_deliveries_are_typed_by_header_name(spark, tmp_path):
     assert rows(read.rows, *columns) == [(-3, 7, None, Decimal("1.50"), "x", "a", 1)]
 
 
+def test_words_for_missing_values_count_in_numbers_but_not_in_text(spark, tmp_path):
+    text = "customer_id,product_id,quantity,price,date\nNA,null,N/A,NaN,NA\n"
+    read = read_deliveries(spark, write_text(tmp_path / "a.csv", text), TRANSACTION_FEED)
+    assert rows(read.rows, *TRANSACTION_FEED.delivered.names) == [(None, None, None, None, "NA")]
+
+
 @pytest.mark.parametrize(
     "files",
     [
@@ -124,6 +130,15 @@ def test_line_order_survives_when_files_are_split_between_tasks(spark, tmp_path)
         assert lines == sorted(list(enumerate(text.splitlines(), 1)) * 2)
 
 
+def test_line_numbers_do_not_depend_on_how_a_later_scan_is_split(spark, tmp_path, without_broadcasts):
+    write_text(tmp_path / "a.csv", "".join(f"{n}\n" for n in range(1, 2001)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "900"}):
+        lines = read_lines(spark, tmp_path)
+    assert rows(lines, "row_id", "line") == [(n, str(n)) for n in range(1, 2001)]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        assert rows(lines, "row_id") == [(n,) for n in range(1, 2001)]
+
+
 def test_large_files_are_not_split_if_a_cell_holds_a_line_break(spark, tmp_path):
     path = write_text(tmp_path / "a.csv", "id,name\n" + '1,"two\n2,lines"\n' * 500)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):

@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import delivered, rows, sale, table
+from tests.support import delivered, facts, rows, sale, table
 from tillwise.analytics import feed_audits, products, rfm
 from tillwise.models.segment_model import AGREED_MODEL, assign_segments
 from tillwise.operators.feeds import clean_transactions
@@ -92,8 +92,7 @@ def test_date_ids_never_change(feed, warehouse):
 
 
 def test_features_equal_the_batch_features_with_state_on_disk(spark, feed, warehouse):
-    provider = {key: value for key, value in STREAMING_SETTINGS.items() if "provider" in key}
-    with session_settings(spark, provider):
+    with session_settings(spark, STREAMING_SETTINGS):
         result, whole = in_three_batches(feed, sales.RfmFeatures(warehouse, AS_OF))
     assert rows(result.drop("latest_transaction_date")) == rows(rfm.rfm_features(whole, AS_OF))
 
@@ -146,3 +145,18 @@ def test_a_backlog_is_worked_off_in_limited_batches(spark, warehouse, tmp_path):
     job.run(job.watch(tmp_path / "backlog", max_files_per_batch=2))
     assert job.features.changes.ids() == [0, 1]
     assert rows(job.read(), "customer_id", *rfm.FEATURES) == rows(rfm.rfm_features(backlog, AS_OF))
+
+
+def test_a_running_job_picks_up_new_files_and_leaves_the_session_alone(spark, warehouse, tmp_path):
+    job, inbox = sales.RfmFeatures(warehouse, AS_OF), tmp_path / "inbox"
+    inbox.mkdir()
+    (query,) = job.start(job.watch(inbox), every="100 milliseconds", state_partitions=3)
+    try:
+        for frequency, day in enumerate(["2024-12-01", "2024-12-02"], 1):
+            facts(spark, [sale(1, 1, 1, 1, day)]).write.mode("append").parquet(str(inbox))
+            query.processAllAvailable()
+            assert rows(job.read(), "frequency") == [(frequency,)]
+        assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
+    finally:
+        query.stop()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

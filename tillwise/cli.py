@@ -16,17 +16,20 @@ from tillwise.analytics.customers import top_by_revenue
 from tillwise.analytics.products import top_category
 from tillwise.models.segment_training import SEGMENT_COUNT
 from tillwise.plans import reports, star_schema
+from tillwise.plans.dates import repair_dates
 from tillwise.plans.loads import LoadOptions
 from tillwise.plans.segmentation import segment_customers
-from tillwise.schemas import DIM_PRODUCTS, FACT_TRANSACTIONS
+from tillwise.plans.upserts import upsert_current
+from tillwise.schemas import CUSTOMER_FEED, DIM_PRODUCTS, FACT_TRANSACTIONS, PRODUCT_FEED
 from tillwise.session import STREAMING_SETTINGS, build_session
 from tillwise.sources.datasets import read_dataset
-from tillwise.sources.deliveries import read_lines
+from tillwise.sources.deliveries import read_inbox, read_lines
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming import feeds, sales
 
 logger = logging.getLogger("tillwise")
 
+MERGEABLE_FEEDS = {feed.name: feed for feed in (CUSTOMER_FEED, PRODUCT_FEED)}
 STREAM_JOBS = {
     job.name: job
     for job in (
@@ -89,6 +92,19 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     outcome.raise_on_failure()
 
 
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge delivered customers or products into their table of current rows."""
+    deliveries = read_inbox(spark, args.inbox, MERGEABLE_FEEDS[args.feed])
+    upsert_current(deliveries, _warehouse(spark, args)).groupBy("outcome").count().show()
+
+
+def _repair_dates(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the date dimension with one new id for each stored or sold day."""
+    warehouse = _warehouse(spark, args)
+    repaired = repair_dates(warehouse.read(FACT_TRANSACTIONS), warehouse)
+    repaired.groupBy("stored_rows").count().orderBy("stored_rows").show()
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the report tables and exports, and show the best customers and category."""
     warehouse = _warehouse(spark, args)
@@ -106,13 +122,13 @@ def _segment(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a streaming job over the Parquet files that arrive in a folder."""
+    """Run a streaming job over the files that arrive in a folder."""
     job = STREAM_JOBS[args.job](_warehouse(spark, args))
-    job.run(job.watch(args.source, args.max_files), args.every, args.state_partitions)
+    job.run(job.watch(args.source, args.max_files, args.format), args.every, args.state_partitions)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query over a data folder."""
+    """Run a ready-made query over a warehouse or a data folder, which is only read."""
     result = available_queries()[args.name](spark, args.data)
     if args.output:
         result.write.parquet(args.output)
@@ -148,6 +164,12 @@ def _parser() -> argparse.ArgumentParser:
     option("--no-stage", dest="stage", action="store_false", help="skip the CSV staging copy")
     option("--overwrite", action="store_true", help="replace the feeds' tables")
 
+    option = command("merge", _merge)
+    option("feed", choices=MERGEABLE_FEEDS)
+    option("--inbox", required=True, help="folder with the delivered CSV files")
+
+    command("repair-dates", _repair_dates)
+
     option = command("report", _report)
     option("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
     option("--year", type=int, help="year of the best category; default: that of --as-of")
@@ -160,12 +182,13 @@ def _parser() -> argparse.ArgumentParser:
     option = command("stream", _stream)
     option("job", choices=STREAM_JOBS)
     option("--source", required=True, help="folder to watch")
+    option("--format", choices=["parquet", "csv"], default="parquet")
     option("--every", help="batch interval, such as '1 minute'; default: catch up and stop")
     option("--max-files", type=int, help="most files per batch")
     option("--state-partitions", type=int, help="fixed by the job's first start")
 
     option = command("query", _query, uses_warehouse=False)
     option("name", choices=sorted(available_queries()), metavar="name", help="%(choices)s")
-    option("--data", required=True, help="folder with one NAME.parquet per table")
+    option("--data", required=True, help="a warehouse, or a folder of NAME.parquet tables")
     option("--output", help="new folder for the result as Parquet; default: show the first rows")
     return parser

@@ -49,7 +49,7 @@ def segment_costs(models: Sequence[SegmentModel], features: DataFrame) -> DataFr
         .groupBy("k", "rfm_cluster")
         .agg(F.count("*").alias("customer_count"), F.sum("squared_distance").alias("cost"))
     )
-    return centres.join(totals, ["k", "rfm_cluster"])
+    return centres.join(totals, ["k", "rfm_cluster"]).orderBy("k", "rfm_cluster")
 
 
 def segment_silhouette(model: SegmentModel, features: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +14,9 @@ from tillwise.plans.dates import append_dates
 from tillwise.plans.loads import Load, LoadOptions, last_committed_load, load_feed, write_load
 from tillwise.schemas import DIM_DATES, FACT_TRANSACTIONS, FEEDS, TRANSACTION_FEED, Feed
 from tillwise.session import run_concurrently
-from tillwise.sources.deliveries import Deliveries, landed_deliveries, read_deliveries
+from tillwise.sources.deliveries import Deliveries, landed_deliveries, read_inbox
 from tillwise.sources.warehouse import LOAD_ID, Warehouse
-from tillwise.storage import join_path, literal_table
+from tillwise.storage import literal_table
 
 logger = logging.getLogger(__name__)
 
@@ -55,23 +55,15 @@ class StarLoad:
 def load_star_schema(
     inbox: str, warehouse: Warehouse, options: LoadOptions = LoadOptions()
 ) -> StarLoad:
-    """Load a folder of CSV deliveries.
-
-    A feed's input is whatever in ``inbox`` starts with its name, such as the file
-    ``customers.csv`` or the folder ``customers``.
-    """
-
-    def read(feed: Feed) -> Deliveries:
-        return read_deliveries(warehouse.spark, join_path(inbox, f"{feed.name}*"), feed)
-
-    return _load_feeds(read, warehouse, options)
+    """Load a folder of CSV deliveries in which all files of a feed share one header."""
+    return _load_feeds(partial(read_inbox, warehouse.spark, inbox), warehouse, options)
 
 
 def load_landing_zone(
     lines: DataFrame, warehouse: Warehouse, options: LoadOptions = LoadOptions()
 ) -> StarLoad:
     """Load raw CSV lines whose files differ in layout, rejecting the unreadable files."""
-    return _load_feeds(lambda feed: landed_deliveries(lines, feed), warehouse, options)
+    return _load_feeds(partial(landed_deliveries, lines), warehouse, options)
 
 
 def load_transactions_and_dates(

@@ -31,7 +31,8 @@ def upsert_current(deliveries: Deliveries, warehouse: Warehouse) -> DataFrame:
     """Merge the valid customer or product files into the current rows, and return the table.
 
     Its ``outcome`` column tells what this merge did to each row. The files that were turned
-    away replace the table ``rejected_<feed>``.
+    away replace the table ``rejected_<feed>``. The first merge starts from the warehouse's
+    append-only dimension, if there is one.
     """
     feed, file_key = deliveries.feed, deliveries.file_key
     key, *attributes = feed.delivered.names
@@ -43,5 +44,10 @@ def upsert_current(deliveries: Deliveries, warehouse: Warehouse) -> DataFrame:
     accepted = join_lookup(screening.rows, rejected.select(file_key), file_key, "left_anti")
 
     name = current_table_name(feed)
-    current = warehouse.read(name) if warehouse.has(name) else accepted.where("false")
+    if warehouse.has(name):
+        current = warehouse.read(name)
+    elif warehouse.has(feed.table):
+        current = seed_current(warehouse.read(feed.table), feed, warehouse)
+    else:
+        current = accepted.where("false")
     return warehouse.publish(name, merge_current(current, accepted, key, attributes))

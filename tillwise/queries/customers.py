@@ -14,7 +14,7 @@ from tillwise.sources.warehouse import Warehouse
 def customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the table of all-time revenue per customer."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.attach(FACT_TRANSACTIONS, dataset_path(data_dir, FACT_TRANSACTIONS))
+    warehouse.attach(FACT_TRANSACTIONS, dataset_path(spark, data_dir, FACT_TRANSACTIONS))
     return reports.create_customer_revenue(warehouse)
 
 

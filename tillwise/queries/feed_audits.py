@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.analytics import feed_audits
+from tillwise.analytics import fact_audits, feed_audits
+from tillwise.operators.feeds import clean_transactions, screen_files
 from tillwise.queries import shared_sql as sql
 from tillwise.queries.period import FIRST_DELIVERY_DAY, LAST_DELIVERY_DAY
+from tillwise.schemas import CUSTOMER_FEED, PRODUCT_FEED
 from tillwise.sources.datasets import read_dataset
 
 
@@ -129,6 +131,47 @@ FROM (
 """
 
 
+def rejected_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the load: the customer and product files it would reject, and why."""
+    customers, products = (
+        screen_files(feed, read_dataset(spark, data_dir, table), "file_id").summary.selectExpr(
+            f"'{feed.name}' AS feed", "file_id", "reason", "rows_in"
+        )
+        for feed, table in ((CUSTOMER_FEED, "customer_feed"), (PRODUCT_FEED, "product_feed"))
+    )
+    return customers.union(products).where("reason IS NOT NULL")
+
+
+REJECTED_DELIVERIES_SQL = f"""
+WITH emails AS (
+    SELECT file_id, count(*) AS n FROM ({CHECK_EMAIL_FORMAT_SQL}) WHERE is_first_row GROUP BY 1
+),
+repeats AS (SELECT file_id, count(*) AS n FROM ({CHECK_UNIQUE_PRODUCTS_SQL}) GROUP BY 1)
+SELECT 'customers' AS feed, file_id,
+    concat_ws('; ', 'required(name): ' || nullif(missing_names, 0),
+        'required(email): ' || nullif(missing_emails, 0), 'email_format(email): ' || n) AS reason,
+    (SELECT count(*) FROM customer_feed c WHERE c.file_id = r.file_id) AS rows_in
+FROM ({CHECK_REQUIRED_VALUES_SQL}) r LEFT JOIN emails USING (file_id) WHERE reason != ''
+UNION ALL
+SELECT 'products', file_id, 'unique(product_id): ' || n, count(*)
+FROM repeats JOIN product_feed USING (file_id) GROUP BY ALL
+"""
+
+
+def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction files that were sent again under a new id, found before they are loaded."""
+    raw = read_dataset(spark, data_dir, "transaction_feed")
+    return fact_audits.replayed_files(clean_transactions(raw))
+
+
+RESENT_DELIVERIES_SQL = f"""
+WITH {sql.CLEAN_FEED},
+sales AS (SELECT c.*, arrived_at FROM clean_feed c JOIN transaction_feed USING (row_id)),
+{sql.REPLAYS}
+SELECT * FROM replays
+"""
+
+
 def missing_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and rows per feed and day of the month, marking the days on which nothing came."""
     feeds = {

@@ -106,3 +106,17 @@ inactivity AS (
         SELECT customer_id, max(transaction_date) AS transaction_date
         FROM fact_transactions WHERE customer_id IS NOT NULL GROUP BY customer_id)
 )"""
+
+# The files of a table named sales that repeat an earlier one.
+REPLAYS = """
+files AS (
+    SELECT file_id, min(arrived_at) AS arrived_at, count(*) AS row_count,
+        sum(quantity * price) AS total_revenue,
+        list_sort(list((customer_id, product_id, quantity, price, transaction_date)::TEXT)) AS lines
+    FROM sales GROUP BY file_id
+),
+replays AS (
+    SELECT file_id, first_value(file_id) OVER (PARTITION BY lines ORDER BY arrived_at, file_id)
+        AS original_file_id, row_count, total_revenue
+    FROM files QUALIFY file_id != original_file_id
+)"""

@@ -63,18 +63,7 @@ def replayed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.write_without_replays(read_facts(spark, data_dir), Warehouse.scratch(spark))
 
 
-REPLAYED_FILES_SQL = """
-WITH files AS (
-    SELECT file_id, min(arrived_at) AS arrived_at, count(*) AS row_count,
-        sum(quantity * price) AS total_revenue,
-        list_sort(list((customer_id, product_id, quantity, price, transaction_date)::TEXT)) AS lines
-    FROM fact_transactions GROUP BY file_id
-)
-SELECT file_id,
-    first_value(file_id) OVER (PARTITION BY lines ORDER BY arrived_at, file_id) AS original_file_id,
-    row_count, total_revenue
-FROM files QUALIFY file_id != original_file_id
-"""
+REPLAYED_FILES_SQL = f"WITH sales AS (FROM fact_transactions), {sql.REPLAYS} SELECT * FROM replays"
 
 
 def date_dim_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,14 +15,14 @@ from tillwise.storage import matching_paths, require_replaceable
 
 # Quotes are doubled and nothing else is escaped. Spark's defaults treat backslashes, and NUL
 # characters before a quote, as escapes, and its writer trims spaces.
-_READ_OPTIONS = {
+READ_OPTIONS = {
     "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "mode": "FAILFAST",
     "columnPruning": False,
 }
-_WRITE_OPTIONS = {
+WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
     "emptyValue": "",
@@ -77,7 +77,7 @@ def scan_csv(
         has_text = schema is None or any(isinstance(c.dataType, StringType) for c in schema)
         multiline = has_text and not _worth_splitting(spark, paths)
     reader = spark.read.options(
-        **_READ_OPTIONS,
+        **READ_OPTIONS,
         multiLine=multiline,
         enforceSchema=schema is not None,
         recursiveFileLookup=True,
@@ -103,7 +103,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     as_text = df.selectExpr(*(f"string({quoted(name)}) AS {quoted(name)}" for name in df.columns))
     try:
         with data_errors():
-            as_text.write.options(**_WRITE_OPTIONS).mode("overwrite").csv(str(path))
+            as_text.write.options(**WRITE_OPTIONS).mode("overwrite").csv(str(path))
     except JOB_FAILURES as failure:
         raise ExportError(f"Cannot write {path}") from failure
 

@@ -1,19 +1,29 @@
-"""Reading the Parquet tables of a data folder."""
+"""Reading the Parquet tables of a data folder.
+
+A data folder holds one ``NAME.parquet`` per table. The folder of a warehouse serves as well, for
+the tables that it has.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.schemas import DATASET_SCHEMAS, FACT_TRANSACTIONS
-from tillwise.storage import join_path
+from tillwise.sources.warehouse import TABLES_FOLDER
+from tillwise.storage import join_path, path_exists
 
 
-def dataset_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps the table ``name``."""
-    return join_path(data_dir, f"{name}.parquet")
+def dataset_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table; raises ``FileNotFoundError`` if it has none."""
+    for path in (join_path(data_dir, f"{name}.parquet"), join_path(data_dir, TABLES_FOLDER, name)):
+        if path_exists(spark, path):
+            return path
+    raise FileNotFoundError(f"There is no table {name} in {data_dir}")
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table of a data folder under its declared schema."""
-    return spark.read.schema(DATASET_SCHEMAS[name]).parquet(dataset_path(data_dir, name))
+    """Scan the declared columns of a table in a data folder."""
+    schema = DATASET_SCHEMAS[name]
+    stored = spark.read.schema(schema).parquet(dataset_path(spark, data_dir, name))
+    return stored.selectExpr(*schema.names)
 
 
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:

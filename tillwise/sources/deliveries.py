@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tillwise.errors import UnreadableInputError, fail_job
+from tillwise.functions.cells import present
 from tillwise.functions.dates import moment
 from tillwise.operators.cleaning import rename_columns
 from tillwise.operators.joins import join_lookup
 from tillwise.operators.landing import file_headers, file_verdicts, lines_of, parse_by_name
 from tillwise.schemas import TRACKING, Feed
 from tillwise.sources.csv_files import input_paths, scan_csv
-from tillwise.storage import materialize
+from tillwise.storage import join_path, materialize
 
 # Columns that a load adds, and that would overwrite delivered ones of the same name.
 _ADDED_COLUMNS = {"file_path", "load_id", "unreadable_date"}
@@ -71,6 +72,11 @@ def read_deliveries(spark: SparkSession, path: str, feed: Feed) -> Deliveries:
     return Deliveries(feed, _with_file_id(rows), "file_path")
 
 
+def read_inbox(spark: SparkSession, inbox: str, feed: Feed) -> Deliveries:
+    """Read whatever in ``inbox`` starts with the feed's name, be it a file or a folder."""
+    return read_deliveries(spark, join_path(inbox, f"{feed.name}*"), feed)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read all CSV files under ``path`` as raw lines, with their line numbers as ``row_id``."""
     paths = input_paths(spark, path)
@@ -96,8 +102,9 @@ def landed_deliveries(lines: DataFrame, feed: Feed) -> Deliveries:
 def convert_columns(text: DataFrame, schema: StructType) -> DataFrame:
     """Give the text columns named in ``schema`` their types, leaving the others as they are.
 
-    An absent column raises at once. A cell that is present but unreadable fails the job that
-    meets it, which ``data_errors`` reports as ``UnreadableInputError``.
+    Words such as ``NA`` are missing values in these columns, though not in text columns. An
+    absent column raises at once. Any other unreadable cell fails the job that meets it, which
+    ``data_errors`` reports as ``UnreadableInputError``.
     """
     absent = [name for name in schema.names if name not in text.columns]
     if absent:
@@ -114,7 +121,7 @@ def _converted(column: StructField) -> Column:
         text = f"if(endswith({name}, '.0'), left({name}, length({name}) - 2), {name})"
     value = F.expr(f"try_cast({text} AS {column.dataType.simpleString()})")
     failure = fail_job(UnreadableInputError, F.expr(f"'Unreadable {name}: ' || {name}"))
-    return F.when(F.expr(f"{name} IS NOT NULL"), F.coalesce(value, failure))
+    return F.coalesce(value, F.when(present(F.col(name)).isNotNull(), failure))
 
 
 def _with_file_id(rows: DataFrame) -> DataFrame:
@@ -135,6 +142,8 @@ def _with_origin(scan: DataFrame) -> DataFrame:
         "concat(_metadata.file_block_start, ' ', _metadata.file_path) AS _block",
         "monotonically_increasing_id() AS _local",
     )
+    # A second scan could be split differently, for instance after losing executors.
+    located = materialize(located)
     through_block = F.sum("_records").over(Window.partitionBy("file_path").orderBy("_start"))
     shifts = (
         located.groupBy("_block", "file_path", "_start")

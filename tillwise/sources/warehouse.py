@@ -13,6 +13,7 @@ from tillwise.sources import tables
 from tillwise.sources.batches import BatchFolders
 from tillwise.storage import absolute_path, join_path, matching_paths, scratch_folder
 
+TABLES_FOLDER = "tables"
 LOAD_ID = "load_id"
 ADOPTED_LOAD = 0
 
@@ -29,7 +30,7 @@ class Warehouse:
         self.root = absolute_path(spark, root)
         digest = hashlib.sha256(self.root.encode()).hexdigest()
         self.database = database or f"tillwise_{digest[:16]}"
-        location = self.folder("tables").replace("'", r"\'")
+        location = self.folder(TABLES_FOLDER).replace("'", r"\'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{location}'")
 
     @classmethod
@@ -120,7 +121,7 @@ class Warehouse:
         return BatchFolders(self.spark, self.folder("state", name))
 
     def _path(self, name: str) -> str:
-        return self.folder("tables", name)
+        return self.folder(TABLES_FOLDER, name)
 
     def _versions(self, name: str) -> BatchFolders:
         return BatchFolders(self.spark, self.folder("versions", name))

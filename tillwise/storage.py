@@ -39,6 +39,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(target).toString()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    filesystem, target = hadoop_path(spark, path)
+    return filesystem.exists(target)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """List the files and folders that match a glob pattern."""
     filesystem, target = hadoop_path(spark, pattern)

@@ -61,7 +61,8 @@ class SegmentSizes(RfmFeatures):
     """Publish the size and revenue of each segment of a fixed model after every batch.
 
     A batch takes its customers out of their old segments and puts them into their new ones.
-    All customers are scored again only when the reporting day or the model has changed.
+    Everyone is scored afresh on a new reporting day and after a restart, which may have brought
+    another model.
     """
 
     name = "segment_sizes"
