@@ -130,7 +130,7 @@ def test_line_order_survives_when_files_are_split_between_tasks(spark, tmp_path)
         assert lines == sorted(list(enumerate(text.splitlines(), 1)) * 2)
 
 
-def test_line_numbers_do_not_depend_on_how_a_later_scan_is_split(spark, tmp_path, without_broadcasts):
+def test_line_numbers_do_not_depend_on_later_splits(spark, tmp_path, without_broadcasts):
     write_text(tmp_path / "a.csv", "".join(f"{n}\n" for n in range(1, 2001)))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "900"}):
         lines = read_lines(spark, tmp_path)

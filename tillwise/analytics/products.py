@@ -125,7 +125,7 @@ def top_products_per_category(
 ) -> DataFrame:
     """Each current category's ``n`` best products of a year, with their share of its revenue."""
     sales = filter_year(tx, year=year).groupBy("product_id").agg(total_revenue()).dropna()
-    listed = with_current_product(sales, products, "product_name", "category")
+    listed = sales.join(current_rows(products, "product_id"), "product_id")
     # Spark applies a limit on row_number in every task before it shuffles by category.
     best_first = Window.partitionBy("category").orderBy(F.desc("total_revenue"), "product_id")
     best = listed.withColumn("position", F.row_number().over(best_first)).where(f"position <= {n}")

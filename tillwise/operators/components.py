@@ -5,8 +5,6 @@ Components in MapReduce and Beyond" (2014). Long chains shrink geometrically, th
 links never grows, and no component is ever gathered in one place.
 """
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +22,12 @@ def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
         .where("high != low")
         .distinct()
     )
-    # Once neither step moves an edge, every component is a star around its lowest node.
-    steps, idle_steps = cycle([_skip_to_lowest_neighbour, _merge_lower_neighbours]), 0
-    while idle_steps < 2:
-        stored = materialize(next(steps)(edges))
-        idle_steps = idle_steps + 1 if stored.where("moved").isEmpty() else 0
-        edges = stored.drop("moved")
+    merging = shortening = True
+    while merging or shortening:
+        # Once every node has a single lower neighbour it stays so, and only shortening is left.
+        if merging:
+            edges, merging = _store(_merge_lower_neighbours(edges))
+        edges, shortening = _store(_skip_to_lowest_neighbour(edges))
     return edges.selectExpr("high AS node", "low AS root")
 
 
@@ -53,3 +51,9 @@ def _merge_lower_neighbours(edges: DataFrame) -> DataFrame:
         .groupBy("high", "low")
         .agg(F.max("moved").alias("moved"))
     )
+
+
+def _store(edges: DataFrame) -> tuple[DataFrame, bool]:
+    """Cut the lineage on shared storage, and tell whether any edge has moved."""
+    stored = materialize(edges)
+    return stored.drop("moved"), not stored.where("moved").isEmpty()

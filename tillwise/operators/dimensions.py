@@ -47,7 +47,9 @@ def merge_current(
 
 def distinct_dates(df: DataFrame, col: str = "transaction_date") -> DataFrame:
     """The distinct calendar days of a timestamp column, as ``date``. Nulls add nothing."""
-    return df.select(day_of(col).alias("date")).distinct().dropna()
+    # A filter on the day would be pushed below the aggregation, and parse any date text twice.
+    days = df.select(day_of(col).alias("date")).groupBy("date").agg(F.count("date").alias("dated"))
+    return days.where("dated > 0").drop("dated")
 
 
 def sale_days(tx: DataFrame) -> DataFrame:

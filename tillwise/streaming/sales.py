@@ -20,7 +20,7 @@ from tillwise.operators.dimensions import current_rows
 from tillwise.operators.joins import join_lookup
 from tillwise.schemas import DIM_PRODUCTS, FACT_TRANSACTIONS
 from tillwise.sources.warehouse import Warehouse
-from tillwise.storage import cached, materialize, scratch_scope
+from tillwise.storage import materialize, scratch_scope
 from tillwise.streaming.job import StreamJob
 
 LATE_AFTER_HOURS = 168
@@ -77,17 +77,17 @@ class SegmentSizes(RfmFeatures):
 
     def process(self, changed: DataFrame, batch_id: int) -> None:
         day = self.as_of or date.today()
-        with cached(changed):
-            self.features.upsert(changed, batch_id)
-            last = self.sizes.last_id(before=batch_id)
-            if last is not None and day == self._scored_on:
-                left = self._memberships(self.features.previous_rows(changed, batch_id), day, -1)
-                joined = self._memberships(changed, day)
-                parts = self.sizes.read_batch(last).union(left).union(joined)
-            else:
-                parts = self._memberships(self.features.read(), day)
-            totals = (F.sum(name).alias(name) for name in parts.columns[1:])
-            self.sizes.write(parts.groupBy("rfm_cluster").agg(*totals), batch_id)
+        self.features.upsert(changed, batch_id)
+        last = self.sizes.last_id(before=batch_id)
+        if last is not None and day == self._scored_on:
+            new = self.features.changes.read_batch(batch_id)
+            old = self.features.previous_rows(new, batch_id)
+            moves = self._memberships(new, day).union(self._memberships(old, day, sign=-1))
+            parts = self.sizes.read_batch(last).union(moves)
+        else:
+            parts = self._memberships(self.features.read(), day)
+        totals = (F.sum(name).alias(name) for name in parts.columns[1:])
+        self.sizes.write(parts.groupBy("rfm_cluster").agg(*totals), batch_id)
         self._scored_on = day
 
     def read(self) -> DataFrame:
