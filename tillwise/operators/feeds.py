@@ -1,7 +1,7 @@
 """The cleaning rules of the three feeds.
 
 The ``clean_*`` functions treat their input as one batch and raise if it breaks a rule. The
-``screen_*`` functions behind them judge each file on its own, so that a load can turn away
+``screen_*`` functions behind them check each file on its own, so that a load can turn away
 single files. They scan and shuffle their input once, however many files and rules there are.
 """
 
@@ -109,7 +109,7 @@ def customer_flaw() -> Column:
 
 
 def customer_verdicts(raw: DataFrame, file_key: str = "file_id") -> DataFrame:
-    """Judge customers row by row, so that one flaw need not fail a whole file.
+    """Check customers row by row, so that one flaw need not fail a whole file.
 
     The added ``verdict`` is the row's flaw, else ``loaded`` for the first flawless row of an id
     in its file, else ``duplicate``.
@@ -166,7 +166,7 @@ def _screen(
     tallies: Mapping[str, Column],
     rules: Mapping[str, Column],
 ) -> Screening:
-    """Reduce each id to its first row and ``tallies`` over all its ``_rows``, then judge those.
+    """Reduce each id to its first row and ``tallies`` over all its ``_rows``, then check those.
 
     A rule is a condition, or a number of violations, on such a row.
     """

@@ -40,7 +40,7 @@ FROM checked GROUP BY ALL
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each month's sales reached the warehouse, to judge when its reports are final."""
+    """How late each month's sales reached the warehouse, to tell when its reports are final."""
     return fact_audits.late_arrivals(read_facts(spark, data_dir))
 
 
