@@ -61,9 +61,9 @@ def test_a_split_lookup_join_takes_empty_sides(spark, without_broadcasts):
 
 
 def test_copies_of_a_hot_key_do_not_gather_in_one_task(spark, without_broadcasts):
-    sales = spark.range(30_000, numPartitions=8).selectExpr("if(id % 2 = 0, 1, id) AS key")
+    sales = spark.range(30_000, numPartitions=64).selectExpr("if(id % 2 = 0, 1, id) AS key")
     lookup = spark.range(30_000).toDF("key")
-    with session_settings(spark, FIXED_PARTITIONS):
+    with session_settings(spark, FIXED_PARTITIONS | {"spark.sql.shuffle.partitions": "32"}):
         assert largest_task_share(sales.join(lookup, "key")) > 0.5
         assert largest_task_share(join_lookup(sales, lookup, "key")) < 0.1
 

@@ -11,6 +11,9 @@ from tillwise.storage import materialize
 HOT_KEYS = 2_000
 HOT_KEY_SAMPLE = 0.01
 
+# The hot keys share this many salts per shuffle partition, in proportion to their rows.
+SALTS_PER_PARTITION = 4
+
 # The broadcast threshold is meant for compressed Parquet; measured text may be this much larger.
 TEXT_TO_PARQUET_RATIO = 8
 
@@ -20,37 +23,58 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
 
     ``how`` is an inner, left, semi or anti join. The lookup's columns follow those of ``rows``.
 
-    A lookup within the session's broadcast threshold is broadcast. For a larger one, only its
-    entries for the hot keys are, and the rows of all other keys meet it in a shuffle. So the
-    rows of a walk-in account, a best seller or a giant file never gather in one task.
+    A lookup within the session's broadcast threshold is broadcast. A larger one meets the rows in
+    one salted shuffle, after a scan of their key column has found the hot keys. So the rows of a
+    walk-in account, a best seller or a giant file never gather in one task.
     """
-    joined = _balanced_join(rows, lookup, key, how)
+    is_small = _estimated_bytes(lookup) <= _broadcast_limit(lookup)
+    if not is_small:
+        # Estimates for aggregates and joins are often far too high, so measure before giving up.
+        lookup = materialize(lookup)
+        is_small = _fits_broadcast(lookup)
+    if is_small:
+        joined = rows.join(F.broadcast(lookup), key, how)
+    else:
+        joined = _salted_join(rows, lookup, key, how)
     added = [name for name in joined.columns if name not in rows.columns]
     return joined.selectExpr(*map(quoted, rows.columns + added))
 
 
-def _balanced_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
-    limit = _broadcast_limit(lookup)
-    if _estimated_bytes(lookup) <= limit:
-        return rows.join(F.broadcast(lookup), key, how)
+def stored_lookup(lookup: DataFrame) -> DataFrame:
+    """Store and measure a lookup once for many joins, and mark it for broadcast if it fits."""
+    stored = materialize(lookup)
+    return F.broadcast(stored) if _fits_broadcast(stored) else stored
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """Send a hot key's rows to a task per input partition, and its lookup row to all of those."""
+    hot = F.broadcast(_hot_keys(rows, key))
 
-    # Estimates for aggregates and joins are often far too high, so measure before giving up.
-    lookup = materialize(lookup)
-    if _measured_bytes(lookup) <= limit * TEXT_TO_PARQUET_RATIO:
-        return rows.join(F.broadcast(lookup), key, how)
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_salts")
 
-    hot_keys = F.broadcast(_most_frequent_keys(rows, key))
-    is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
-    hot_entries = F.broadcast(lookup.join(hot_keys, is_hot, "left_semi"))
-    hot = rows.join(hot_keys, is_hot, "left_semi").join(hot_entries, key, how)
-    return hot.union(rows.join(hot_keys, is_hot, "left_anti").join(lookup, key, how))
+    spread = salted(rows, "spark_partition_id() % coalesce(_salts, 1)")
+    copied = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return spread.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def _most_frequent_keys(rows: DataFrame, key: str) -> DataFrame:
-    """At most ``HOT_KEYS`` keys, stored so that both halves of the join see the same ones."""
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """At most ``HOT_KEYS`` keys with their salts, stored so that both sides see the same."""
+    salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sample = rows.select(F.col(key).alias("_hot_key")).sample(HOT_KEY_SAMPLE, seed=0)
-    counts = sample.groupBy("_hot_key").count()
-    return materialize(counts.orderBy(F.desc("count")).limit(HOT_KEYS).drop("count"))
+    top = sample.groupBy("_hot_key").count().orderBy(F.desc("count")).limit(HOT_KEYS)
+    return materialize(
+        top.agg(F.sum("count").alias("total"), F.collect_list(F.struct("*")).alias("keys"))
+        .select("total", F.inline("keys"))
+        .selectExpr("_hot_key", f"int(ceil({salts} * count / total)) AS _salts")
+    )
+
+
+def _fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table is small, measuring it only if its files leave that possible."""
+    limit = _broadcast_limit(stored) * TEXT_TO_PARQUET_RATIO
+    return _estimated_bytes(stored) <= limit and _measured_bytes(stored) <= limit
 
 
 def _broadcast_limit(df: DataFrame) -> int:
