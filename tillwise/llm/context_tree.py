@@ -35,17 +35,17 @@ def grow_tree(gram_counts: DataFrame, depth: int) -> tuple[DataFrame, ...]:
     below = _decisions(gram_counts).selectExpr(
         "path AS node", "count * (1 - bit) AS zeros", "count * bit AS ones", "0D AS evidence"
     )
-    levels = []
+    own, split, levels = F.col("own"), F.col("evidence"), []
+    leaf = {"evidence": own, "weight": F.lit(1.0)}
+    inner = {
+        "evidence": F.greatest(own, split) + F.log1p(F.exp(-F.abs(own - split))) - log(2),
+        "weight": 1 / (1 + F.exp(split - own)),
+    }
     for level in range(depth, -1, -1):
         sums = [F.sum(name).alias(name) for name in ("zeros", "ones", "evidence")]
         nodes = below.groupBy(_ancestor("node", level).alias("node")).agg(*sums)
-        own, split = F.col("own"), F.col("own" if level == depth else "evidence")
-        both = F.greatest(own, split) + F.log1p(F.exp(-F.abs(own - split)))
-        below = materialize(
-            nodes.withColumn("own", _log_kt(F.col("zeros"), F.col("ones")))
-            .withColumns({"evidence": both - log(2), "weight": 1 / (1 + F.exp(split - own))})
-            .drop("own")
-        )
+        estimated = nodes.withColumn("own", _log_kt(F.col("zeros"), F.col("ones")))
+        below = materialize(estimated.withColumns(leaf if level == depth else inner).drop("own"))
         levels.insert(0, below)
     return tuple(levels)
 
