@@ -14,6 +14,7 @@ listed once, and an item without one hits words but is not listed. An empty benc
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -104,7 +105,7 @@ def _item_reader(benchmark: DataFrame, max_broadcast_bytes: int) -> ItemReader:
     if (size or 0) <= max_broadcast_bytes:
         batches = items.toArrow().combine_chunks().to_batches()
         return lambda: batches
-    files = materialize(items).inputFiles()
+    files = [unquote(uri) for uri in materialize(items).inputFiles()]
 
     def stream() -> Iterator[pa.RecordBatch]:
         for uri in files:

@@ -1,6 +1,7 @@
 """Opening files on shared storage from inside a task, through Arrow's filesystems."""
 
 import re
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,5 +21,5 @@ def create_shared(uri: str) -> pa.NativeFile:
 
 
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow knows Hadoop's ``s3a`` scheme as ``s3``."""
-    return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
+    """Hadoop spells paths without escapes, and its ``s3a`` scheme is ``s3`` to Arrow."""
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3a:", "s3:", uri), safe="/:@"))
