@@ -18,8 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.text import quoted
-from tillwise.llm.frames import lower_ascii, stable_sample
+from tillwise.functions.text import ascii_lower, quoted
+from tillwise.llm.frames import stable_sample
 from tillwise.storage import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -105,7 +105,7 @@ def judge_urls(
 
 def _parts(url: str) -> tuple[Column, Column]:
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), _URL, group) for group in (1, 2))
-    return lower_ascii(host).alias("host"), path.alias("path")
+    return ascii_lower(host).alias("host"), path.alias("path")
 
 
 def _longest_rule(rules: Iterable[UrlRule]) -> Column:
