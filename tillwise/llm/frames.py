@@ -1,11 +1,9 @@
 """DataFrame helpers that several corpus operators share."""
 
-from string import ascii_lowercase, ascii_uppercase
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.storage import join_path, materialize
+from tillwise.storage import join_path
 
 # Rows of a few numbers each; as a hash table, this many take some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
@@ -23,20 +21,14 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def lower_ascii(text: Column) -> Column:
-    """Lower-case A to Z, and leave all other letters as they are."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
-
-
 def stable_sample(rows: DataFrame, size: int) -> DataFrame:
     """At most ``size`` rows, chosen by a hash of their values rather than by their position."""
     return rows.orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(size)
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Store rows of fixed width, and mark them for broadcast if a count shows them to be few.
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast, if a count shows them to be few.
 
     A join with them then moves no text. With more rows, it is an ordinary shuffled join.
     """
-    stored = materialize(rows)
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored

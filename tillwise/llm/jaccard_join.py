@@ -5,10 +5,13 @@ distinct shingles, or its whole word sequence if that is shorter than a shingle.
 
 1. Documents with equal sets are collapsed by a fingerprint, and frequent shingles are noted.
 2. Sets that share a PartEnum signature form a bucket. Every similar pair lies in some bucket.
-3. The sets in buckets are dealt into blocks of bounded size, keeping a bucket's members together.
-4. Each two blocks that meet in a bucket form a tile. One task compares a tile's sets exactly, and
-   returns a row per linked set. So each pair is compared at most once, and none is ever emitted.
-5. Star contraction joins the tiles' local components.
+3. The sets in buckets are grouped into families around the largest buckets.
+4. The core of a large family is the sets within half the allowed distance of its centre. Jaccard
+   distance obeys the triangle inequality, so they all link, and need no comparing with each other.
+5. For any other two families, or one with itself, the sets that meet in a bucket are cut into
+   blocks of bounded size. One task compares a tile of two blocks exactly, and returns a row per
+   linked set. So each pair is compared at most once, and none is ever emitted.
+6. Star contraction joins the components of the cores and tiles.
 
 Text is not shuffled, and only the sets of step 3 are. Null, empty and blank texts have empty sets
 and link to nothing. Very long texts count whole, and a similarity that ties with the threshold
@@ -21,7 +24,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm import partenum
@@ -78,16 +81,20 @@ def jaccard_components(
     )
     signed = _signatures(texts, ratio, shingle_words, _frequent_shingles(profiles))
     members = _bucket_members(signed)
-    blocked = broadcast_if_few(_deal_into_blocks(sets, members, block_sets))
-    linked = materialize(
-        _shingles_of(texts, blocked, shingle_words)
-        .join(broadcast_if_few(_tiles(members, blocked)), "block")
+    candidates = materialize(sets.join(_families(members), F.expr("fingerprint.key = key")))
+    shingled = materialize(_shingles_of(texts, broadcast_if_few(candidates), shingle_words))
+    cores = materialize(_cores(shingled, ratio, block_sets))
+    compared = (
+        shingled.select("fingerprint", "doc_id", "copies", "shingles")
+        .join(broadcast_if_few(_seats(members, candidates, cores, block_sets)), "fingerprint")
+        .transform(_copy_to_tiles)
         .groupBy("low", "high")
         .applyInArrow(
             lambda tile: _compare_tile(tile, ratio),
             f"{_FINGERPRINT}, doc_id long, local_root long, links long",
         )
     )
+    linked = materialize(compared.unionByName(_links_within(cores)))
     outcomes = (
         sets.join(linked.groupBy("fingerprint").sum("links"), "fingerprint", "left")
         .join(component_roots(linked, "doc_id", "local_root"), F.expr("doc_id = node"), "left")
@@ -113,8 +120,8 @@ def drop_near_copies(
     Rows that share an id stay or go together. Rows without an id or without words stay.
     """
     components = jaccard_components(docs, threshold, shingle_words)
-    others = broadcast_if_few(components.where("doc_id != component_id").select("doc_id"))
-    return docs.join(others, docs["doc_id"] == others["doc_id"], "left_anti")
+    others = materialize(components.where("doc_id != component_id").select("doc_id"))
+    return docs.join(broadcast_if_few(others), docs["doc_id"] == others["doc_id"], "left_anti")
 
 
 def _profiles(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -183,47 +190,96 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
     return materialize(join_lookup(members, sizes, "bucket"))
 
 
-def _deal_into_blocks(sets: DataFrame, members: DataFrame, block_sets: int) -> DataFrame:
-    """Put each set with the others of its largest bucket, and split large families by hash."""
-    largest = F.max_by("bucket", F.struct("size", "bucket")).alias("family")
-    candidates = materialize(
-        sets.join(members.groupBy("key").agg(largest), F.expr("fingerprint.key = key"))
+def _families(members: DataFrame) -> DataFrame:
+    """A set's ``family`` is the largest bucket of any member of its own largest bucket."""
+    largest = materialize(members.groupBy("key").agg(F.expr("max(struct(size, bucket)) AS own")))
+    best = members.join(largest, "key").groupBy("bucket").agg(F.expr("max(own).bucket AS family"))
+    return join_lookup(largest.select("key", "own.bucket"), best, "bucket").drop("bucket")
+
+
+def _shingles_of(texts: DataFrame, candidates: DataFrame, shingle_words: int) -> DataFrame:
+    """Add to candidate sets their ``shingles``, from the texts of their representatives."""
+
+    def shingle(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            shingles, offsets = partenum.shingle_sets(block["text"], shingle_words)
+            sets = list_array(shingles.view(np.int64), offsets)
+            found = block.drop_columns("text").append_column("shingles", sets)
+            yield found.filter(partenum.fingerprints(shingles, offsets)[:, 0] == block["key"])
+
+    wanted = texts.join(candidates, "doc_id")
+    schema = wanted.drop("text").withColumn("shingles", F.lit(None).cast("array<long>")).schema
+    return wanted.mapInArrow(shingle, schema)
+
+
+def _cores(shingled: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
+    """The sets close to their family's centre, which is what most sets of its first block hold."""
+    large = shingled.groupBy("family").agg(_block_count(block_sets)).where("blocks > 1")
+    dealt = join_lookup(shingled, large, "family").selectExpr("*", "pmod(key, blocks) AS block")
+    centres = (
+        dealt.where("block = 0")
+        .withColumn("voters", F.count("*").over(Window.partitionBy("family")))
+        .select("family", "blocks", "voters", F.explode("shingles").alias("shingle"))
+        .groupBy("family", "blocks", "voters", "shingle")
+        .count()
+        .where("2 * count > voters")
+        .groupBy("family", "blocks")
+        .agg(F.collect_list("shingle").alias("centre"))
+        .selectExpr("family", "centre", "explode(sequence(0, blocks - 1)) AS block")
     )
-    weight = F.greatest(F.col("n_shingles") / _FULL_WEIGHT_SHINGLES, F.lit(1))
-    splits = candidates.groupBy("family").agg(F.ceil(F.sum(weight) / block_sets).alias("splits"))
-    return join_lookup(candidates, splits, "family").selectExpr(
-        "fingerprint", "doc_id", "copies", "xxhash64(family, pmod(key, splits)) AS block"
+    common = F.size(F.array_intersect("shingles", "centre")).cast("long")
+    needed, whole = ((1 + threshold) / 2).as_integer_ratio()
+    return (
+        dealt.join(centres, ["family", "block"])
+        .where(common * (whole + needed) >= (F.col("n_shingles") + F.size("centre")) * needed)
+        .select("fingerprint", "doc_id", "copies", F.xxhash64("family").alias("core"))
+        .distinct()
     )
 
 
-def _tiles(members: DataFrame, blocked: DataFrame) -> DataFrame:
-    """For each ``block``, the pairs ``low`` and ``high`` of blocks that it belongs to."""
-    meetings = materialize(
-        members.join(blocked, F.expr("key = fingerprint.key")).select("bucket", "block").distinct()
+def _links_within(cores: DataFrame) -> DataFrame:
+    totals = cores.groupBy("core").agg(F.expr("min(doc_id) local_root"), F.expr("sum(copies) rows"))
+    return join_lookup(cores, totals, "core").selectExpr(
+        "fingerprint", "doc_id", "local_root", "rows - copies AS links"
     )
-    return (
-        meetings.toDF("bucket", "low")
-        .join(meetings.toDF("bucket", "high"), "bucket")
-        .where("low <= high")
-        .select("low", "high")
+
+
+def _seats(members: DataFrame, sets: DataFrame, cores: DataFrame, block_sets: int) -> DataFrame:
+    """A stored row per set and ``other`` family that it meets, where a core is a family apart.
+
+    The sets on each side of such a meeting are cut into ``blocks`` and ``other_blocks``.
+    """
+    placed = sets.join(cores.select("fingerprint", "core"), "fingerprint", "left").selectExpr(
+        "key", "fingerprint", "n_shingles", "core", "coalesce(core, family) AS family"
+    )
+    gathered = materialize(members.join(placed, "key"))
+    present = gathered.groupBy("bucket").agg(F.collect_set("family").alias("families"))
+    seats = materialize(
+        join_lookup(gathered, present, "bucket")
+        .withColumn("other", F.explode(F.array_except("families", F.array("core"))))
+        .select("fingerprint", "n_shingles", F.struct("family", "other").alias("side"))
         .distinct()
-        .withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
     )
+    meeting = Window.partitionBy(F.sort_array(F.array("side.family", "side.other")))
+    facing = F.coalesce(F.nullifzero(F.sum("blocks").over(meeting) - F.col("blocks")), "blocks")
+    sides = seats.groupBy("side").agg(_block_count(block_sets)).withColumn("other_blocks", facing)
+    return materialize(join_lookup(seats.drop("n_shingles"), sides, "side"))
 
 
-def _shingles_of(texts: DataFrame, blocked: DataFrame, shingle_words: int) -> DataFrame:
-    """Add to the blocked sets their ``shingles``, from the texts of their representatives."""
+def _copy_to_tiles(seated: DataFrame) -> DataFrame:
+    """Repeat each set for every block that its ``block`` faces; ``low`` and ``high`` are both."""
+    return (
+        seated.selectExpr("*", "explode(sequence(0, other_blocks - 1)) AS number")
+        .withColumn("block", F.expr("xxhash64(side.*, pmod(fingerprint.key, blocks))"))
+        .withColumn("facing", F.xxhash64("side.other", "side.family", "number"))
+        .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
+        .drop("side", "blocks", "other_blocks", "number", "facing")
+    )
 
-    def shingle(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            shingles, offsets = partenum.shingle_sets(block["text"], shingle_words)
-            wanted = block["fingerprint"].field("key").to_numpy()
-            sets = list_array(shingles.view(np.int64), offsets)
-            found = block.drop_columns("text").append_column("shingles", sets)
-            yield found.filter(partenum.fingerprints(shingles, offsets)[:, 0] == wanted)
 
-    schema = f"doc_id long, {_FINGERPRINT}, copies long, block long, shingles array<long>"
-    return texts.join(blocked, "doc_id").mapInArrow(shingle, schema)
+def _block_count(block_sets: int) -> Column:
+    weight = F.greatest(F.col("n_shingles"), F.lit(_FULL_WEIGHT_SHINGLES))
+    return F.ceil(F.sum(weight) / (block_sets * _FULL_WEIGHT_SHINGLES)).alias("blocks")
 
 
 def _compare_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
