@@ -78,6 +78,12 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def little_endian(lists: pa.Array) -> pa.Array:
+    """Each Arrow list of ids as one binary of 32-bit integers, lowest byte first."""
+    ids, offsets = values_of(lists)
+    return binary_array(ids.astype("<i4", copy=False), 4 * offsets)
+
+
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.Array:
     """Equally long arrays as the fields of an Arrow struct."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -7,11 +7,10 @@ can state a result, or the part of it that involves no model, that SQL stands be
 
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import binary_array, values_of
+from tillwise.llm.arrays import little_endian
 from tillwise.llm.byte_bpe import BpeVocabulary, decode_ids, encode_documents, read_vocabulary
 from tillwise.llm.decontamination import benchmark_overlap
 from tillwise.llm.exact_dedup import find_exact_copies
@@ -87,7 +86,7 @@ def bpe_round_trip(
     return encode_documents(read_corpus_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(_little_endian("token_ids"), 256).alias("ids_sha256"),
+        F.sha2(F.arrow_udf(little_endian, "binary")("token_ids"), 256).alias("ids_sha256"),
         F.sha2(decode_ids("token_ids", vocabulary), 256).alias("decoded_sha256"),
     )
 
@@ -137,11 +136,8 @@ def packed_token_index(
     spec = TokenizerSpec.from_file(_tokenizer_path(WORD_BPE_FILE, tokenizer_dir), END_ID, True)
     folder = scratch_folder(spark, "tokens")
     write_token_files(read_corpus_table(spark, data_dir, "documents"), folder, spec)
-    return read_token_files(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.crc32(_little_endian("token_ids")).alias("ids_crc32"),
+    return read_token_files(spark, folder, as_bytes=True).selectExpr(
+        "doc_id", "start", "length(token_ids) DIV 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"
     )
 
 
@@ -232,13 +228,3 @@ def _tokenizer_path(name: str, tokenizer_dir: str | None) -> str:
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a checksum of its id puts a document in one of several folds."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
-
-
-def _little_endian(token_ids: str) -> Column:
-    """The ids as unsigned 32-bit integers, lowest byte first."""
-
-    def as_bytes(lists: pa.Array) -> pa.Array:
-        ids, offsets = values_of(lists)
-        return binary_array(ids.astype("<i4", copy=False), 4 * offsets)
-
-    return F.arrow_udf(as_bytes, "binary")(token_ids)

@@ -27,6 +27,7 @@ from tokenizers import Tokenizer
 from tillwise.llm.arrays import (
     BLOCK_BYTES,
     list_array,
+    little_endian,
     offsets_of,
     run_starts,
     split_words,
@@ -42,8 +43,8 @@ FILE_TEXT_BYTES = 256 << 20
 
 _MANIFEST = "task int, number int, file string, n_documents long, n_ids long"
 _READ_IDS = 1 << 20
-_WORDS_PER_CALL = 500
-_WORD_CACHE_BYTES = 32 << 20
+_WORDS_PER_CALL = 64
+_WORD_CACHE_BYTES = 48 << 20
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ class TokenizerSpec:
     """The JSON definition of a tokenizer of the tokenizers library, and how to use it.
 
     Set ``by_word`` only if the tokenizer drops ASCII white space and never merges across it.
-    The ids are then the same, but a task has to encode each distinct word only once.
+    The ids are then the same, but words that a worker has seen before need not be encoded again.
     """
 
     definition: str
@@ -75,10 +76,14 @@ def write_token_files(
     folder = absolute_path(docs.sparkSession, folder)
     bits = bits_for(_Encoder(spec).vocabulary_size())
     block_bytes = min(BLOCK_BYTES, file_text_bytes)
+    # A Python worker keeps its copy of a broadcast between tasks, and with it its encoder.
+    per_worker = docs.sparkSession.sparkContext.broadcast([])
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
-        blocks = map(_Encoder(spec).encode, text_blocks(batches, block_bytes))
+        if not per_worker.value:
+            per_worker.value.append(_Encoder(spec))
+        blocks = map(per_worker.value[0].encode, text_blocks(batches, block_bytes))
         for number, first in enumerate(blocks):
             name = f"part-{task:06}-{number:04}-{attempt}.tokens"
             with create_shared(f"{folder}/{name}") as file:
@@ -98,14 +103,17 @@ def write_token_files(
     )
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: ``doc_id``, ``token_ids``, and as ``start`` the number of ids before them."""
-    folder = absolute_path(spark, folder)
+def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
+    """Per document: ``doc_id``, ``token_ids``, and as ``start`` the number of ids before them.
+
+    The ids are an array, or ``as_bytes`` one binary of little-endian 32-bit integers.
+    """
+    folder, ids_type = absolute_path(spark, folder), "binary" if as_bytes else "array<int>"
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with open_shared(f"{folder}/{entry['file']}") as file:
-                yield from _documents(TokenFile(file), entry["start"])
+                yield from _documents(TokenFile(file), entry["start"], as_bytes)
 
     # The manifest has one row per file, so its running total is a small job.
     in_order = Window.orderBy("task", "number")
@@ -114,18 +122,19 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         .parquet(join_path(folder, "manifest"))
         .select("file", (F.sum("n_ids").over(in_order) - F.col("n_ids")).alias("start"))
         .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
-        .mapInArrow(read, "doc_id long, start long, token_ids array<int>")
+        .mapInArrow(read, f"doc_id long, start long, token_ids {ids_type}")
     )
 
 
-def _documents(tokens: TokenFile, start: int) -> Iterator[pa.RecordBatch]:
+def _documents(tokens: TokenFile, start: int, as_bytes: bool) -> Iterator[pa.RecordBatch]:
     firsts = np.flatnonzero(run_starts(tokens.positions[:-1] // _READ_IDS)).tolist()
     for first, stop in zip(firsts, [*firsts[1:], len(tokens.doc_ids)]):
+        ids = tokens.documents(first, stop)
         yield pa.record_batch(
             {
                 "doc_id": tokens.doc_ids[first:stop],
                 "start": start + tokens.positions[first:stop],
-                "token_ids": tokens.documents(first, stop),
+                "token_ids": little_endian(ids) if as_bytes else ids,
             }
         )
 
@@ -160,7 +169,9 @@ class _Encoder:
         if self._words.nbytes + self._word_ids.nbytes > _WORD_CACHE_BYTES:
             self._forget_words()
         words = split_words(texts, lower=False)
-        places = pc.index_in(words.vocabulary, self._words).fill_null(-1).to_numpy().copy()
+        matches = pc.index_in(self._words, words.vocabulary)
+        places = np.full(len(words.vocabulary), -1)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid())
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         self._learn_words(words.vocabulary.take(new))
@@ -168,15 +179,20 @@ class _Encoder:
         return list_array(ids, offsets[words.offsets])
 
     def _learn_words(self, words: pa.Array) -> None:
-        encoded = [self._word_ids]
+        """Encode words in lines of many, and give each token to the word in which it starts."""
+        texts = words.cast(pa.string())
+        word_starts = offsets_of(pc.utf8_length(texts).to_numpy() + 1)
+        spelled, ids, token_starts = texts.to_numpy(zero_copy_only=False), [], []
         for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL].cast(pa.string())
-            texts = some.to_numpy(zero_copy_only=False).tolist()
-            found = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.int64(found.word_ids), minlength=len(some))
-            encoded.append(list_array(np.int32(found.ids), offsets_of(sizes)))
-        self._words = pa.concat_arrays([self._words, words])
-        self._word_ids = pa.concat_arrays(encoded)
+            some, before = spelled[first : first + _WORDS_PER_CALL], int(word_starts[first])
+            encoding = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
+            ids += encoding.ids
+            token_starts += [before + start for start, _ in encoding.offsets]
+        encoded = list_array(np.int32(ids), np.searchsorted(token_starts, word_starts))
+        self._words, self._word_ids = (
+            pa.concat_arrays([self._words, words]),
+            pa.concat_arrays([self._word_ids, encoded]),
+        )
 
     def _forget_words(self) -> None:
         self._words, self._word_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
