@@ -33,6 +33,10 @@ class TooFewPointsError(ValueError):
     """There are fewer distinct feature points than clusters to learn."""
 
 
+class NotSettledError(ValueError):
+    """Training reached its limit of iterations before the model stopped changing."""
+
+
 # Errors reach Python from a task as text only. These labels in it point at the data.
 _DATA_ERRORS = {
     ValidationError.__name__: ValidationError,
