@@ -57,6 +57,14 @@ def write_text(path, text):
     return str(path)
 
 
+def lose_last_commits(folder):
+    """Make the streams of the warehouse in a test's folder forget that their last batch ended."""
+    for commits in folder.glob("warehouse/checkpoints/*/*/commits"):
+        last = max(int(file.name) for file in commits.glob("[0-9]*"))
+        for name in (str(last), f".{last}.crc"):
+            (commits / name).unlink()
+
+
 def in_order(records):
     """Sort tuples with nulls first. Floats are left out of the order, as they may be rounded."""
     return sorted(

@@ -10,9 +10,81 @@ from tests.support import rows, table, write_text
 from tillwise.errors import ExportError, UnreadableInputError, ValidationError, data_errors
 from tillwise.operators.landing import check_files, parse_by_name
 from tillwise.schemas import CUSTOMER_FEED, CUSTOMERS, TRANSACTION_FEED
-from tillwise.session import session_settings
-from tillwise.sources.csv_files import read_csv, read_csv_typed, scan_csv, write_csv
-from tillwise.sources.deliveries import read_deliveries, read_lines
+from tillwise.session import run_concurrently, session_settings
+from tillwise.sources import records as record_reader
+from tillwise.sources.csv_files import read_back, read_csv, read_csv_typed, scan_csv, write_csv
+from tillwise.sources.deliveries import read_deliveries
+from tillwise.sources.records import read_records
+
+HEADER = "customer_id,name,email"
+RECORD = "1,Ann,a@b.test"
+ANN = (1, "Ann", "a@b.test")
+
+# The text of a file, and its rows, or None if it is unreadable.
+GRAMMAR = {
+    "LF then CRLF": (f"{HEADER}\n" + f"{RECORD}\n" * 9 + f"{RECORD}\r\n" * 9, [ANN] * 18),
+    "CRLF then LF": (f"{HEADER}\r\n" + f"{RECORD}\r\n" * 9 + f"{RECORD}\n" * 9, [ANN] * 18),
+    "empty lines": ("\r\n" * 60 + f"{HEADER}\n\n{RECORD}\n\r\n{RECORD}", [ANN] * 2),
+    "bare CR": (f"{HEADER}\n" + f"{RECORD}\n" * 9 + "2,B\ro,e\n", [ANN] * 9 + [(2, "B\ro", "e")]),
+    "quoted breaks": (
+        f"{HEADER}\n" + '1,"a\r\n\n""b"",\nc","\n"\r\n' * 9,
+        [(1, 'a\r\n\n"b",\nc', "\n")] * 9,
+    ),
+    "line of a space": (f"{HEADER}\n" + f"{RECORD}\n" * 9 + f" \n{RECORD}\n", None),
+    "unclosed quote": (f'{HEADER}\n1,Ann,"a@b.test\n' + f"{RECORD}\n" * 20, None),
+    "two stray quotes": (f'{HEADER}\n1,7" A,e\n' + f"{RECORD}\n" * 9 + '1,9" B,e\n', None),
+    "CR line ends": (f"{HEADER},note\r{RECORD},x\r", None),
+}
+
+
+@pytest.fixture(params=["64", "128m"])
+def any_split(request, spark):
+    """Run a test with files that are split every few lines, and with files that are not."""
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
+
+
+@pytest.mark.parametrize(("text", "expected"), GRAMMAR.values(), ids=GRAMMAR)
+def test_every_reader_has_one_grammar_at_every_size(spark, tmp_path, any_split, text, expected):
+    path = write_text(tmp_path / "a.csv", text)
+    readers = [
+        lambda: read_csv(spark, path),
+        lambda: read_csv_typed(spark, path, CUSTOMERS),
+        lambda: read_deliveries(spark, path, CUSTOMER_FEED).rows,
+    ]
+
+    def outcome(read):
+        try:
+            with data_errors():
+                return rows(read(), *CUSTOMERS.names)
+        except UnreadableInputError:
+            return None
+
+    assert run_concurrently(spark, outcome, readers) == [expected] * 3
+
+
+def test_a_record_that_equals_the_header_is_data_and_headers_must_agree(spark, tmp_path):
+    write_text(tmp_path / "a.csv", "x,y\n1,2\nx,y\n")
+    write_text(tmp_path / "b.csv", '"x",y\n3,4\n')
+    assert rows(scan_csv(spark, tmp_path)) == [("1", "2"), ("3", "4"), ("x", "y")]
+    write_text(tmp_path / "c.csv", "y,x\nx,y\n")
+    with pytest.raises(UnreadableInputError, match="headers"):
+        scan_csv(spark, tmp_path)
+
+
+def test_plain_files_are_read_in_place_and_bad_bytes_are_refused(spark, tmp_path):
+    path = write_text(tmp_path / "a.csv", "x\n1\n")
+    assert scan_csv(spark, path).inputFiles() == [f"file://{path}"]
+    (tmp_path / "b.csv").write_bytes(b"x\nCaf\xe9\n")
+    with pytest.raises(UnreadableInputError, match="b.csv"):
+        read_csv(spark, tmp_path)
+
+
+def test_quotes_that_lie_too_far_apart_join_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(record_reader, "MAX_RECORD_LINES", 3)
+    path = write_text(tmp_path / "a.csv", '"a\nb\nc"\n"d\ne\nf\ng"\n')
+    found = rows(read_records(spark, path), "row_id", "line")
+    assert found == [(1, '"a\nb\nc"'), (4, '"d'), (5, "e"), (6, "f"), (7, 'g"')]
 
 
 def test_any_text_survives_a_round_trip(spark, tmp_path):
@@ -28,6 +100,7 @@ def test_any_text_survives_a_round_trip(spark, tmp_path):
     df = table(spark, "id long, first string, moment timestamp_ntz, last string", records)
     write_csv(df, tmp_path / "export")
     assert rows(scan_csv(spark, tmp_path / "export", df.schema)) == records
+    assert rows(read_back(spark, tmp_path / "export", df.schema)) == records
 
 
 def test_an_export_replaces_the_earlier_one_and_doubles_quotes(spark, tmp_path):
@@ -90,7 +163,7 @@ def test_deliveries_are_typed_by_header_name(spark, tmp_path):
     text = "\ufeffprice,till,transaction_date,quantity,product_id,customer_id\n1.5,a,x,,7.0,-3\n"
     read = read_deliveries(spark, write_text(tmp_path / "a.csv", text), TRANSACTION_FEED)
     columns = [*TRANSACTION_FEED.delivered.names, "till", "row_id"]
-    assert rows(read.rows, *columns) == [(-3, 7, None, Decimal("1.50"), "x", "a", 1)]
+    assert rows(read.rows, *columns) == [(-3, 7, None, Decimal("1.50"), "x", "a", 2)]
 
 
 def test_words_for_missing_values_count_in_numbers_but_not_in_text(spark, tmp_path):
@@ -105,10 +178,9 @@ def test_words_for_missing_values_count_in_numbers_but_not_in_text(spark, tmp_pa
         ["customer_id,name\n1,Ann\n"],
         ["customer_id,name,email\n1.5,Ann,a@b.test\n"],
         ["customer_id,name,email\n1,Ann\n"],
-        ["customer_id,name,email,row_id\n1,Ann,a@b.test,7\n"],
-        ["customer_id,name,email\n1,Ann,a@b.test\n", "customer_id,email,name\n2,b@b.test,Bo\n"],
+        ["customer_id,name,email\n1,Ann,a@b.test\n", "customer_id;name;email\n"],
     ],
-    ids=["absent column", "fractional id", "short record", "reserved name", "differing headers"],
+    ids=["absent column", "fractional id", "short record", "one of two files"],
 )
 def test_unreadable_deliveries_fail(spark, tmp_path, files):
     for number, text in enumerate(files):
@@ -117,32 +189,43 @@ def test_unreadable_deliveries_fail(spark, tmp_path, files):
         read_deliveries(spark, tmp_path, CUSTOMER_FEED).rows.collect()
 
 
+@pytest.mark.parametrize("cells", ["1,1.005", "1,1e3", " 7,1", "+7,1", "9223372036854775808,1"])
+def test_numbers_are_never_rounded_or_trimmed_in_either_mode(spark, tmp_path, cells):
+    text = f"customer_id,price,product_id,quantity,date\n{cells},,,\n"
+    path = write_text(tmp_path / "a.csv", text)
+    lenient = read_deliveries(spark, path, TRANSACTION_FEED, reject_unreadable=True)
+    assert rows(lenient.verdicts, "reason") == [("bad_value at row 2",)]
+    with pytest.raises(UnreadableInputError, match="bad_value at row 2"), data_errors():
+        read_deliveries(spark, path, TRANSACTION_FEED).rows.count()
+
+
 def test_line_order_survives_when_files_are_split_between_tasks(spark, tmp_path):
     text = "customer_id,name,email\n" + "".join(f"{n},Ann,a@b.test\n" for n in range(1, 3001))
     for day in ("monday", "tuesday"):
         write_text(tmp_path / day / "customers.csv", text)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "7000"}):
         records = read_deliveries(spark, tmp_path, CUSTOMER_FEED).rows
-        numbered = [(n, n) for n in range(1, 3001)]
+        numbered = [(n + 1, n) for n in range(1, 3001)]
         assert rows(records, "row_id", "customer_id") == sorted(numbered * 2)
         assert scan_csv(spark, tmp_path).rdd.getNumPartitions() > 10
-        lines = rows(read_lines(spark, tmp_path), "row_id", "line")
+        lines = rows(read_records(spark, tmp_path), "row_id", "line")
         assert lines == sorted(list(enumerate(text.splitlines(), 1)) * 2)
 
 
 def test_line_numbers_do_not_depend_on_later_splits(spark, tmp_path, without_broadcasts):
     write_text(tmp_path / "a.csv", "".join(f"{n}\n" for n in range(1, 2001)))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "900"}):
-        lines = read_lines(spark, tmp_path)
+        lines = read_records(spark, tmp_path)
     assert rows(lines, "row_id", "line") == [(n, str(n)) for n in range(1, 2001)]
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         assert rows(lines, "row_id") == [(n,) for n in range(1, 2001)]
 
 
-def test_large_files_are_not_split_if_a_cell_holds_a_line_break(spark, tmp_path):
+def test_a_large_file_is_split_even_if_a_cell_holds_a_line_break(spark, tmp_path):
     path = write_text(tmp_path / "a.csv", "id,name\n" + '1,"two\n2,lines"\n' * 500)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         assert rows(scan_csv(spark, path)) == [("1", "two\n2,lines")] * 500
+        assert record_reader.scan_lines(spark, path).rdd.getNumPartitions() > 7
 
 
 def test_very_long_and_very_wide_lines_are_parsed_whole(spark):

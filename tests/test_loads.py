@@ -4,23 +4,19 @@ The delivered files, broken ones included, are made up for the tests.
 """
 
 import os
+import re
 from datetime import datetime
 
 import pytest
 
 from tests.support import ARRIVAL, delivered, rows, sql_rows, table, write_text
-from tillwise.errors import UnreadableInputError, ValidationError
-from tillwise.plans import quarantine, star_schema, upserts
+from tillwise.errors import JOB_FAILURES, UnreadableInputError, ValidationError
+from tillwise.operators import feeds
+from tillwise.operators.dimensions import current_rows
+from tillwise.plans import dates, quarantine, reports, star_schema, upserts
 from tillwise.plans.dates import load_staged_dates
-from tillwise.plans.loads import (
-    QUARANTINED_CUSTOMERS,
-    UNREADABLE_DATES,
-    LoadOptions,
-    load_feed,
-    load_log,
-    staging_folder,
-    write_load,
-)
+from tillwise.plans.inbox import inbox_files, load_files
+from tillwise.plans.loads import LoadOptions, load_feed, staging_folder, write_load
 from tillwise.queries import landing
 from tillwise.schemas import (
     CUSTOMER_FEED,
@@ -28,14 +24,20 @@ from tillwise.schemas import (
     DIM_DATES,
     DIM_PRODUCTS,
     FACT_TRANSACTIONS,
+    OFFENDING_CUSTOMERS,
     PRODUCT_FEED,
+    QUARANTINED_CUSTOMERS,
     TRANSACTION_FEED,
+    UNREADABLE_DATES,
 )
-from tillwise.sources.batches import BatchFolders
+from tillwise.sources import records
 from tillwise.sources.csv_files import scan_csv, write_csv
-from tillwise.sources.deliveries import Deliveries, read_deliveries, read_lines
+from tillwise.sources.datasets import read_facts
+from tillwise.sources.deliveries import Deliveries, read_deliveries
 from tillwise.sources.warehouse import Warehouse
 
+MIXED = LoadOptions(mixed_layouts=True)
+
 CUSTOMERS = "customer_id,name,email\n1,Ann,ann@example.com\n1,Ann Later,bad\n,,\n2.0,NA,n@b.test\n"
 PRODUCTS = "product_id,product_name,category\n10,Hammer,Tools\n11,,\n,Ghost,Tools\n"
 SALES_HEADER = "customer_id,product_id,quantity,price,date"
@@ -58,10 +60,17 @@ def sales_deliveries(spark, *file_sizes):
     return Deliveries(TRANSACTION_FEED, table(spark, "transaction_feed", delivered(*files)))
 
 
-def stop(*_args):
+def stop(*_args, **_options):
     raise InterruptedError
 
 
+def load_sales(warehouse, folder, options=LoadOptions()):
+    """Load the transaction files of an inbox, and give the status of each by its name."""
+    files = inbox_files(warehouse.spark, folder, TRANSACTION_FEED, options.mixed_layouts)
+    report = load_files(files, TRANSACTION_FEED, warehouse, options).files.collect()
+    return {row.file.split(f"{folder.name}/")[1].split("#")[0]: row.status for row in report}
+
+
 def test_a_rejected_file_is_reported_and_stops_no_other(spark, warehouse, tmp_path):
     write_text(tmp_path / "in" / "good.csv", CUSTOMERS)
     write_text(tmp_path / "in" / "bad.csv", f"{CUSTOMERS}1,,a@b.test\n3,Cy,cy@example\n")
@@ -70,7 +79,7 @@ def test_a_rejected_file_is_reported_and_stops_no_other(spark, warehouse, tmp_pa
     assert rows(warehouse.read(DIM_CUSTOMERS), "customer_id", "name") == [(1, "Ann"), (2, "NA")]
     staged = scan_csv(spark, staging_folder(warehouse, "customers"))
     assert rows(staged, "customer_id", "name") == [("1", "Ann"), ("2", "NA")]
-    assert rows(load_log(warehouse, CUSTOMER_FEED).read_batch(1).drop("file")) == [
+    assert rows(warehouse.load_log(CUSTOMER_FEED).report(1).drop("file")) == [
         ("loaded", None, 4, 1, 1, 0, 2),
         ("rejected", "required(name): 1; email_format(email): 1", 6, 1, 2, 0, 0),
     ]
@@ -86,8 +95,8 @@ def test_a_rejected_file_loads_once_it_is_corrected(spark, warehouse):
 def test_two_daily_loads_and_a_rerun(spark, warehouse, inbox):
     assert added(star_schema.load_star_schema(inbox, warehouse)) == [2, 2, 3, 2]
     assert rows(warehouse.read(UNREADABLE_DATES), "date_text", "row_count") == [("soon", 1)]
-    logged = load_log(warehouse, TRANSACTION_FEED).read_batch(1)
-    assert rows(logged.drop("file")) == [("loaded", None, 3, 0, 0, 1, 3)]
+    logged = warehouse.load_log(TRANSACTION_FEED).report(1)
+    assert rows(logged.drop("file")) == [("loaded", None, 3, 0, 0, 1, 3, "ok", 2, 1, 2)]
 
     # The next day's file has the same name, one more column, and a day older than the others.
     next_day = f'{SALES_HEADER},note\n1,10,1,1,2024-01-15,"a\nb"\n1,10,1,1,2023/5/1,\n'
@@ -114,7 +123,7 @@ def test_missing_and_unreadable_feeds_do_not_block_the_rest(warehouse, tmp_path)
     outcome = star_schema.load_star_schema(tmp_path / "in", warehouse)
     assert added(outcome) == [0, 2, 0, 0]
     assert isinstance(outcome.failures["customers"], FileNotFoundError)
-    assert str(outcome.failures["transactions"]) == "Unreadable quantity: many"
+    assert str(outcome.failures["transactions"]).startswith("bad_value at row 5 of file:")
     with pytest.raises(ExceptionGroup):
         outcome.raise_on_failure()
 
@@ -124,7 +133,8 @@ def test_a_load_that_stops_before_its_commit_is_redone(spark, warehouse):
     write_load(sales_deliveries(spark, 2, 3), warehouse)
     load_feed(sales_deliveries(spark, 2, 3, 4), warehouse)
     files = sorted(warehouse.read(FACT_TRANSACTIONS).inputFiles())
-    assert load_feed(sales_deliveries(spark, 2, 3, 4), warehouse).files.isEmpty()
+    rerun = load_feed(sales_deliveries(spark, 2, 3, 4), warehouse)
+    assert rows(rerun.files, "status") == [("skipped",)] * 3
     assert sorted(warehouse.read(FACT_TRANSACTIONS).inputFiles()) == files
     assert rows(warehouse.read(FACT_TRANSACTIONS), "row_id") == [(n,) for n in range(1, 10)]
 
@@ -137,9 +147,9 @@ def test_a_rerun_reports_the_rows_of_a_stopped_load_as_added(spark, warehouse, t
 
 def test_a_stop_between_facts_and_dates_loses_no_date(spark, warehouse, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(star_schema, "append_dates", stop)
-        star_schema.load_transactions_and_dates(sales_deliveries(spark, 2), warehouse)
-    star_schema.load_transactions_and_dates(sales_deliveries(spark, 2), warehouse)
+        patch.setattr(dates, "append_dates", stop)
+        dates.load_transactions_and_dates(sales_deliveries(spark, 2), warehouse)
+    dates.load_transactions_and_dates(sales_deliveries(spark, 2), warehouse)
     assert [warehouse.read(name).count() for name in (FACT_TRANSACTIONS, DIM_DATES)] == [2, 1]
 
 
@@ -182,16 +192,16 @@ def test_the_date_load_needs_staged_transactions_with_a_date(spark, warehouse):
     assert not warehouse.has(DIM_DATES)
 
 
-def test_a_landing_zone_loads_each_readable_file_once(spark, warehouse, inbox):
+def test_an_untidy_inbox_loads_each_readable_file_once(spark, warehouse, inbox):
     write_text(inbox / "a" / "customers.csv", "email,name,customer_id\nc@b.test,Cy,3\n")
     write_text(inbox / "a" / "products.csv", "product_id;product_name;category\n")
     write_text(inbox / "a" / "transactions.csv", f'{SALES}1,"10,1,1,2024-01-01\n')
     write_text(inbox / "b" / "products.csv", "\n")
     write_text(inbox / "b" / "transactions.csv", f"{SALES_HEADER}\n")
-    outcome = star_schema.load_landing_zone(read_lines(spark, inbox), warehouse)
-    assert added(outcome) == [1, 2, 3, 2]
-    assert {r.file.split("inbox/")[1]: r.reason for r in outcome.files().collect()} == {
-        "customers.csv": "required(name): 1",
+    outcome = star_schema.load_star_schema(inbox, warehouse, MIXED)
+    assert added(outcome) == [3, 2, 3, 2]
+    assert {re.split("inbox/|#", r.file)[1]: r.reason for r in outcome.files().collect()} == {
+        "customers.csv": None,
         "products.csv": None,
         "transactions.csv": None,
         "a/customers.csv": None,
@@ -200,7 +210,7 @@ def test_a_landing_zone_loads_each_readable_file_once(spark, warehouse, inbox):
         "b/products.csv": "empty",
         "b/transactions.csv": None,
     }
-    assert added(star_schema.load_landing_zone(read_lines(spark, inbox), warehouse)) == [0] * 4
+    assert added(star_schema.load_star_schema(inbox, warehouse, MIXED)) == [0] * 4
 
 
 def test_the_landing_zone_agrees_with_the_rules_stated_in_sql(spark, awkward_dir):
@@ -261,13 +271,9 @@ def test_a_merge_can_stop_and_can_be_repeated(spark, warehouse, monkeypatch):
     raw = delivered([(1, "New", "A"), (2, "Stale", "A"), (3, None, "A")], [(4, "a", "b")] * 2)
     deliveries = Deliveries(PRODUCT_FEED, table(spark, "product_feed", raw))
 
-    def write_partly(batches, df, batch_id):
-        unmarked = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        unmarked.parquet(batches.folder(batch_id))
-        stop()
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(BatchFolders, "write", write_partly)
+    failing = spark.range(4).selectExpr("if(id < 3, id, raise_error('stop')) AS product_id")
+    with monkeypatch.context() as patch, pytest.raises(JOB_FAILURES):
+        patch.setattr(upserts, "merge_current", lambda *_: failing)
         upserts.upsert_current(deliveries, warehouse)
     assert rows(warehouse.read("current_products"), "product_name") == [("Newer",), ("Old",)]
 
@@ -279,3 +285,134 @@ def test_a_merge_can_stop_and_can_be_repeated(spark, warehouse, monkeypatch):
     assert rows(upserts.upsert_current(deliveries, warehouse), "outcome") == [("unchanged",)] * 3
     assert rows(warehouse.read("rejected_products")) == [(2, "unique(product_id): 1")]
     assert Warehouse(spark, warehouse.root, "after_merge").read("current_products").count() == 3
+
+
+def test_an_unclosed_quote_loads_nothing_until_it_is_mended(warehouse, tmp_path):
+    rest = "1,10,1,1,2024-01-01\n" * 1000
+    write_text(tmp_path / "transactions.csv", f'{SALES_HEADER}\n1,10,1,1,"2024-01-01\n{rest}')
+    with pytest.raises(UnreadableInputError, match="malformed at row 2"):
+        load_sales(warehouse, tmp_path)
+    assert not warehouse.has(FACT_TRANSACTIONS)
+    write_text(tmp_path / "transactions.csv", f'{SALES_HEADER}\n1,10,1,1,"2024-01-01"\n{rest}')
+    load_sales(warehouse, tmp_path)
+    assert warehouse.read(FACT_TRANSACTIONS).count() == 1001
+
+
+@pytest.mark.parametrize(("first", "other"), [(LoadOptions(), MIXED), (MIXED, LoadOptions())])
+def test_a_file_is_known_by_its_path_and_content_in_both_modes(warehouse, inbox, first, other):
+    path, loaded, skipped = inbox / "transactions.csv", ["loaded"], ["skipped"]
+    assert [*load_sales(warehouse, inbox, first).values()] == loaded
+    for moment, options in [(2e9, first), (2.1e9, other)]:
+        os.utime(path, (moment, moment))
+        assert [*load_sales(warehouse, inbox, options).values()] == skipped
+    write_text(path, f"{SALES_HEADER}\n7,10,1,1,2024-01-01\n")
+    assert [*load_sales(warehouse, inbox, first).values()] == loaded
+    assert rows(warehouse.read(FACT_TRANSACTIONS), "customer_id") == [(None,), (1,), (2,), (7,)]
+
+
+def test_a_rerun_opens_no_unchanged_file_and_leaves_the_staging(warehouse, inbox, monkeypatch):
+    write_text(inbox / "broken" / "transactions.csv", f"{SALES}x\n")
+    load_sales(warehouse, inbox, MIXED)
+    with monkeypatch.context() as patch:
+        patch.setattr(records, "scan_lines", stop)
+        assert [*load_sales(warehouse, inbox, MIXED).values()] == ["skipped"] * 2
+    assert load_staged_dates(warehouse).isEmpty()
+
+    opened, scan_lines = [], records.scan_lines
+    monkeypatch.setattr(records, "scan_lines", lambda s, p: opened.extend(p) or scan_lines(s, p))
+    new = write_text(inbox / "shop [2] 100%" / "transactions.csv", SALES)
+    assert sorted(load_sales(warehouse, inbox, MIXED).values()) == ["loaded", "skipped", "skipped"]
+    assert opened == [f"file:{new}"]
+
+
+@pytest.mark.parametrize("overwrite", [False, True])
+def test_reports_see_a_load_only_once_it_is_committed(spark, warehouse, overwrite):
+    def visible_rows():
+        readers = warehouse.read(FACT_TRANSACTIONS), read_facts(spark, warehouse.root)
+        return {reader.count() for reader in readers}
+
+    load_feed(sales_deliveries(spark, 2), warehouse)
+    raw = table(spark, "transaction_feed", delivered([], [(9, 10, 1, None, None)] * 3))
+    options = LoadOptions(overwrite=overwrite)
+    load = write_load(Deliveries(TRANSACTION_FEED, raw), warehouse, options)
+    assert visible_rows() == {2}
+    assert rows(reports.create_customer_revenue(warehouse)) == [(1, 0)]
+    load.commit()
+    assert visible_rows() == {3 if overwrite else 5}
+
+
+def test_extra_columns_are_typed_and_widen_without_rewriting_rows(spark, warehouse, tmp_path):
+    def deliver(name, header, *cells):
+        lines = [f"{header},{SALES_HEADER}", *(f"{extra},1,10,1,1,2024-01-01" for extra in cells)]
+        write_text(tmp_path / "in" / "transactions" / name, "\n".join(lines))
+
+    def extras(source):
+        stored = source.read(FACT_TRANSACTIONS).select("discount", "Note", "points")
+        return [kind for _, kind in stored.dtypes], rows(stored)
+
+    deliver("a.csv", "discount,points", "5,", "NA,NULL")
+    deliver("b.csv", "Note,load_id", "NA,x", "12 off,y")
+    load_sales(warehouse, tmp_path / "in")
+    notes = [(None, None, None), (None, "12 off", None), (None, "NA", None)]
+    assert extras(warehouse) == (["bigint", "string", "string"], [*notes, (5, None, None)])
+    first_files = set(warehouse.read(FACT_TRANSACTIONS).inputFiles())
+
+    deliver("c.csv", "points,discount,note", "3,0.5,7")
+    load_sales(warehouse, tmp_path / "in")
+    widened = ["double", "string", "bigint"], [*notes, (5.0, None, None), (0.5, "7", 3)]
+    for source in (warehouse, Warehouse(spark, warehouse.root, "widened")):
+        types, values = extras(source)
+        assert types == widened[0] and set(values) == set(widened[1])
+    assert first_files < set(warehouse.read(FACT_TRANSACTIONS).inputFiles())
+
+
+def test_a_rejection_names_the_rows_to_mend(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "_NUMBERED_TOGETHER", 2)
+    path = write_text(tmp_path / "a.csv", f'{CUSTOMERS}\n3,"Two\nLines",cy@example\n4,Di,di\n')
+    load_feed(read_deliveries(spark, path, CUSTOMER_FEED), warehouse)
+    logged = warehouse.read(OFFENDING_CUSTOMERS)
+    assert rows(logged, "row_id", "record_number", "rule", "id", "bad_email") == [
+        (7, 5, "bad_email", 3, "cy@example"),
+        (9, 6, "bad_email", 4, "di"),
+    ]
+
+
+def test_a_file_without_a_usable_date_loads_but_fails_its_date_step(warehouse, inbox):
+    write_text(inbox / "transactions_late.csv", f"{SALES_HEADER}\n1,10,1,1,15/01/2024\n")
+    outcome = star_schema.load_star_schema(inbox, warehouse).raise_on_failure()
+    assert added(outcome)[2:] == [4, 2]
+    with pytest.raises(ValidationError, match="1 files, like .*transactions_late.csv"):
+        outcome.raise_on_failed_date_step()
+
+
+def test_landed_files_are_ordered_by_the_day_and_number_in_their_paths(spark, tmp_path):
+    files = {
+        "2025-01-02/7/products.csv": "product_id,product_name,category\n10,Second,",
+        "2025-01-02/12/products.csv": "product_id,product_name,category\n10,Third,Tools",
+        "2025-01-01/99/products.csv": "category,product_name,product_id\nToys,First,10",
+        "2025-01-01/3/customers.csv": "customer_id,name,email\n1,Ann,a@b.test",
+        "2025-01-02/1/transactions.csv": f"{SALES_HEADER}\n1,10,-2,,2024-01-15",
+        "2025-01-01/2/transactions.csv": f"{SALES_HEADER}\n1,10,2,3.5,2567/2/29 1:2:3",
+    }
+    lines = [(f"inbox/{path}", line) for path, text in files.items() for line in text.split("\n")]
+    landed = table(spark, "landing_lines", [(n, *line) for n, line in enumerate(lines)])
+    first, second, sold = datetime(2025, 1, 1), datetime(2025, 1, 2), datetime(2024, 1, 15)
+    for run in ("first", "second"):
+        warehouse = Warehouse(spark, str(tmp_path / run))
+        star_schema.load_landing_zone(landed, warehouse)
+        customers, products, sales, days = (
+            warehouse.read(name).drop("row_id", "file_path", "load_id", "unreadable_date")
+            for name in star_schema.STAR_TABLES
+        )
+        assert rows(customers) == [(1, "Ann", "a@b.test", 3, first)]
+        assert rows(products) == [
+            (10, "First", "Toys", 99, first),
+            (10, "Second", "Unknown Category", 7, second),
+            (10, "Third", "Tools", 12, second),
+        ]
+        assert rows(current_rows(products, "product_id")) == rows(products)[2:]
+        assert rows(sales) == [
+            (1, 10, 0, 0, sold, 1, second),
+            (1, 10, 2, 3.5, datetime(2024, 2, 29, 1, 2, 3), 2, first),
+        ]
+        assert rows(days) == [(1, datetime(2024, 2, 29), 29, 2, 2024), (2, sold, 15, 1, 2024)]

@@ -1,13 +1,16 @@
-"""The two predictive models: held-out accuracy, and no leak from what they predict."""
+"""The predictive models: held-out accuracy, and no leak from what they predict."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
-from tests.support import ARRIVAL, facts, rows, run_sql, sale, table
+from tests.support import ARRIVAL, facts, rows, run_sql, sale, sql_rows, table
 from tillwise.models.categories import suggest_categories
+from tillwise.models.forecast import forecast_category_revenue
+from tillwise.models.recommendations import recommend_products
 from tillwise.models.repeat_purchase import predict_repeat_purchases
 from tillwise.queries import predictions
+from tillwise.queries.products import DAILY_REVENUE_TREND_SQL
 from tillwise.schemas import DIM_PRODUCTS
 from tillwise.sources.datasets import read_facts
 
@@ -92,3 +95,65 @@ def test_unknown_words_get_the_commonest_label_and_unnamed_products_nothing(spar
 def test_nothing_is_predicted_from_empty_tables(spark, empty_dir):
     assert predictions.repeat_purchase_model(spark, empty_dir).isEmpty()
     assert predictions.product_category_model(spark, empty_dir).isEmpty()
+
+
+def test_recommendations_beat_the_most_popular_products(spark, sample_dir):
+    found = predictions.product_recommendations(spark, sample_dir).toPandas()
+    lists = found.groupby("customer_id").agg({"position": "max", "product_id": "nunique"})
+    ((customers, baseline),) = sql_rows(sample_dir, POPULAR_PRODUCTS_SQL)
+    assert len(found) == 10 * len(lists) == 10 * customers and (lists == 10).all(axis=None)
+    assert found.was_bought.sum() >= 1.2 * baseline
+
+
+POPULAR_PRODUCTS_SQL = """
+WITH history AS (
+    SELECT DISTINCT customer_id, product_id FROM fact_transactions
+    WHERE transaction_date < '2024-10-01' AND customer_id IS NOT NULL AND product_id IS NOT NULL
+),
+popular AS (SELECT product_id FROM history GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 10)
+SELECT (SELECT count(DISTINCT customer_id) FROM history), count(DISTINCT (customer_id, product_id))
+FROM fact_transactions SEMI JOIN popular USING (product_id) SEMI JOIN history USING (customer_id)
+WHERE transaction_date >= '2024-10-01' AND transaction_date < '2025-01-01'
+"""
+
+
+def test_a_short_history_is_ranked_by_habit_and_the_future_only_marks_hits(spark):
+    past = [(1, 11, "09-01"), (1, 11, "09-02"), (1, 10, "09-02"), (2, 10, "09-03")]
+    later = [(2, 11, "10-01"), (2, 12, "10-01"), (3, 12, "10-02"), (None, 10, "09-01")]
+    tx = facts(spark, [sale(who, what, None, 0, f"2024-{day}") for who, what, day in past + later])
+    assert rows(recommend_products(tx, date(2024, 10, 1))) == [
+        (1, 1, 11, False),
+        (1, 2, 10, False),
+        (2, 1, 10, False),
+        (2, 2, 11, True),
+    ]
+    assert recommend_products(tx, date(2020, 1, 1)).isEmpty()
+
+
+def test_the_forecast_beats_repeating_the_last_weeks(spark, sample_dir):
+    found = predictions.category_revenue_forecast(spark, sample_dir).collect()
+    sold = {row[:2]: float(row[2]) for row in sql_rows(sample_dir, DAILY_REVENUE_TREND_SQL)}
+    own = weekly = mean = 0
+    for category, day, actual, forecast in found:
+        october = [sold.get((category, date(2024, 10, n)), 0) for n in range(4, 32)]
+        assert float(actual) == sold.get((category, day), 0)
+        own += abs(forecast - float(actual))
+        weekly += abs(october[21 + (day.day - 1) % 7] - float(actual))
+        mean += abs(sum(october) / 28 - float(actual))
+    assert own < min(0.95 * mean, 0.8 * weekly)
+
+
+def test_the_forecast_follows_the_week_and_ignores_outliers_and_the_future(spark):
+    first = date(2024, 11, 1)
+    days = [first + timedelta(n) for n in range(-70, 0)]
+    sold = [sale(1, 10, 3 if day.weekday() == 5 else 1, 10, str(day)) for day in days]
+    sold += [sale(1, 10, 500, 10, str(days[-2])), sale(1, 10, 900, 10, str(first))]
+    sold += [sale(1, 11, None, 1, "2020-01-01"), sale(1, 12, 1, 1, str(first))]
+    categories = [(10, None), (11, "Closed"), (12, "Not yet open")]
+    listed = table(spark, DIM_PRODUCTS, [(n, "x", name, 1, ARRIVAL) for n, name in categories])
+    assert rows(forecast_category_revenue(facts(spark, sold), listed, first, horizon_days=2)) == [
+        (None, first, 9000, pytest.approx(10)),
+        (None, date(2024, 11, 2), 0, pytest.approx(30)),
+        ("Closed", first, 0, 0),
+        ("Closed", date(2024, 11, 2), 0, 0),
+    ]

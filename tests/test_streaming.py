@@ -5,13 +5,14 @@ from datetime import date, datetime
 import pytest
 
 from tests.awkward_data import awkward_tables
-from tests.support import delivered, facts, rows, sale, table
+from tests.support import delivered, facts, lose_last_commits, rows, sale, table, write_text
 from tillwise.analytics import feed_audits, products, rfm
 from tillwise.models.segment_model import AGREED_MODEL, assign_segments
+from tillwise.operators import joins
 from tillwise.operators.feeds import clean_transactions
-from tillwise.schemas import DIM_PRODUCTS, FACT_TRANSACTIONS
+from tillwise.schemas import DIM_PRODUCTS, FACT_TRANSACTIONS, PRODUCT_FEED
 from tillwise.session import STREAMING_SETTINGS, session_settings
-from tillwise.streaming import feeds, sales
+from tillwise.streaming import feeds, loads, sales
 
 AS_OF = date(2025, 1, 1)
 AWKWARD = awkward_tables()
@@ -29,10 +30,7 @@ def feed(spark, tmp_path):
         table(spark, job.source, records).coalesce(2).write.mode("append").parquet(f"{tmp_path}/in")
         job.run(job.watch(tmp_path / "in"))
         if crash:
-            for commits in tmp_path.glob("warehouse/checkpoints/*/*/commits"):
-                last = max(int(file.name) for file in commits.glob("[0-9]*"))
-                for name in (str(last), f".{last}.crc"):
-                    (commits / name).unlink()
+            lose_last_commits(tmp_path)
         return job.read()
 
     with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
@@ -48,8 +46,9 @@ def in_three_batches(feed, job):
 
 
 def test_transactions_are_appended_once(feed, warehouse):
-    result, whole = in_three_batches(feed, feeds.TransactionLoad(warehouse))
-    assert rows(result) == rows(clean_transactions(whole))
+    result, whole = in_three_batches(feed, loads.TransactionLoad(warehouse))
+    clean = clean_transactions(whole)
+    assert rows(result, *clean.columns) == rows(clean)
 
 
 def test_an_older_customer_row_never_replaces_a_newer_one(feed, warehouse):
@@ -127,6 +126,44 @@ def test_category_revenue_corrects_past_days(spark, feed, warehouse):
     assert {row[:2]: row[2:] for row in rows(result)} == expected
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_large_catalogue_is_stored_once_per_job(spark, feed, warehouse, monkeypatch):
+    warehouse.replace(DIM_PRODUCTS, table(spark, DIM_PRODUCTS, AWKWARD[DIM_PRODUCTS]))
+    copies, store = [], joins.materialize
+    monkeypatch.setattr(joins, "materialize", lambda df: copies.append(df.columns) or store(df))
+    in_three_batches(feed, sales.CategoryRevenue(warehouse))
+    assert copies == [["product_id", "category"]]
+
+
+def test_a_batch_of_the_product_gate_writes_only_what_it_touches(feed, warehouse):
+    job = feeds.ProductGate(warehouse)
+    feed(job, delivered([(n, "a", "b") for n in range(500)], [(1, "a", "b")]))
+    feed(job, delivered([(7, "a", "b"), (900, "a", "b")]))
+    assert rows(job.findings.changes.read_batch(1), "file_id", "id") == [(1, None), (1, 7)]
+
+
+def test_sales_move_when_their_product_arrives_or_changes_category(warehouse, tmp_path):
+    def deliver(day, name, header, *lines):
+        write_text(tmp_path / "in" / day / f"{name}.csv", "\n".join([header, *lines]))
+        job = loads.WarehouseReport(warehouse)
+        job.run(job.watch(tmp_path / "in"))
+        lose_last_commits(tmp_path)
+        return rows(job.read())
+
+    sold = "transactions", "customer_id,product_id,quantity,price,date"
+    listed = "products", "product_id,product_name,category"
+    assert deliver("1", *sold, "1,10,2,5,", "1,11,,5,", "1,,1,-5,") == [(False, None, 3, 10)]
+    unlisted, unknown = (False, None, 1, 0), (True, "Unknown Category", 1, None)
+    report = deliver("2", *listed, "10,Saw,Tools", "11,Toy,")
+    assert report == [unlisted, (True, "Tools", 1, 10), unknown]
+    # Made up for the test: a file that repeats an id.
+    write_text(tmp_path / "in" / "3" / "products.csv", f"{listed[1]}\n11,a,b\n11,a,b\n")
+    assert deliver("4", *listed, "10,Saw,DIY") == [unlisted, (True, "DIY", 1, 10), unknown]
+    reasons = rows(warehouse.load_log(PRODUCT_FEED).report(2), "reason")
+    assert reasons == [(None,), ("unique(product_id): 1",)]
+    assert [warehouse.read(name).count() for name in (FACT_TRANSACTIONS, DIM_PRODUCTS)] == [3, 3]
+
+
 def test_late_purchases_shorten_and_withdraw_alerts(feed, warehouse):
     def bought(*days):
         return [sale(1, 1, None, None, day) for day in days]

@@ -1,13 +1,16 @@
 """Tables, job state and scratch space."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows, table
+from tests.support import facts, rows, sale, table
 from tillwise.errors import JOB_FAILURES, TableExistsError, ValidationError
-from tillwise.schemas import CUSTOMERS
+from tillwise.plans.dates import repair_dates
+from tillwise.schemas import CUSTOMERS, DIM_DATES
+from tillwise.session import session_settings
 from tillwise.sources import tables
 from tillwise.sources.batches import BatchFolders, KeyedTable
 from tillwise.sources.warehouse import Warehouse
@@ -26,6 +29,42 @@ def test_replacing_a_table_may_change_its_columns(spark, warehouse):
     assert rows(warehouse.replace("numbers", spark.range(1).select(F.lit("a")))) == [("a",)]
 
 
+def failing_rows(spark):
+    return spark.range(4).selectExpr("if(id < 3, id, raise_error('stop')) AS id")
+
+
+def test_a_failed_replacement_leaves_the_table_and_a_later_one_may_read_it(spark, warehouse):
+    warehouse.replace("numbers", spark.range(2))
+    for step in (1, 2):
+        with pytest.raises(JOB_FAILURES):
+            warehouse.replace("numbers", failing_rows(spark))
+        elsewhere = Warehouse(spark, warehouse.root, "other_catalog")
+        assert rows(elsewhere.read("numbers")) == [(step - 1,), (step,)]
+        warehouse.replace("numbers", warehouse.read("numbers").selectExpr("id + 1 AS id"))
+    assert rows(elsewhere.append("numbers", spark.range(1))) == [(0,), (2,), (3,)]
+    assert rows(warehouse.read("numbers")) == [(0,), (2,), (3,)]
+
+
+@pytest.mark.parametrize("external", [False, True])
+def test_replacing_a_catalog_table_is_all_or_nothing(spark, warehouse, tmp_path, external):
+    name, path = f"{warehouse.database}.plain", str(tmp_path / "plain") if external else None
+    tables.replace_table(spark.range(1), name, path)
+    for size in (2, 3):
+        with pytest.raises(JOB_FAILURES):
+            tables.replace_table(failing_rows(spark), name, path)
+        assert tables.read_table(spark, name).count() == size - 1
+        tables.replace_table(spark.range(size), name, path)
+    assert [found.name for found in spark.catalog.listTables(warehouse.database)] == ["plain"]
+
+
+def test_a_repair_that_stops_at_the_switch_leaves_a_whole_dimension(spark, warehouse, monkeypatch):
+    warehouse.replace(DIM_DATES, table(spark, DIM_DATES, [(7, datetime(2024, 1, 2), 2, 1, 2024)]))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(tables, "forget_table", lambda *_: 1 / 0)
+        repair_dates(facts(spark, [sale(1, 1, 1, 1, "2024-01-01")]), warehouse)
+    assert rows(warehouse.read(DIM_DATES), "date_id", "day") == [(1, 1), (2, 2)]
+
+
 def test_a_declared_append_binds_by_name_and_is_all_or_nothing(spark, warehouse):
     schema = "email string, name string, customer_id int, ignored long"
     warehouse.append("customers", table(spark, schema, [("e", "Ann", 1, 0)]), CUSTOMERS)
@@ -73,7 +112,7 @@ def test_a_batch_that_fails_does_not_count(spark, tmp_path):
     batches = BatchFolders(spark, str(tmp_path))
     batches.write(spark.range(2), 9)
     with pytest.raises(JOB_FAILURES):
-        batches.write(spark.range(4).selectExpr("if(id < 3, id, raise_error('stop')) AS id"), 10)
+        batches.write(failing_rows(spark), 10)
     assert rows(batches.read()) == [(0, 9), (1, 9)]
 
 
@@ -88,6 +127,21 @@ def test_a_keyed_table_accumulates_once_per_batch_across_compactions(spark, tmp_
     assert read_folders == {"batch_id=3", "batch_id=4"}
 
 
+def test_small_batches_neither_scan_nor_rewrite_a_large_keyed_table(spark, tmp_path):
+    totals = KeyedTable(spark, str(tmp_path), ["key"], compact_after=1)
+    totals.upsert(spark.range(1_000_000).selectExpr("id * 7919 % 1000000 AS key", "1L AS n"), 0)
+    few = table(spark, "key long, n long", [(n, 1) for n in (*range(20), 999_999)])
+    for batch_id in (1, 2, 3):
+        totals.add(few, batch_id)
+    assert totals.snapshots.ids() == [0]
+
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        previous = totals.previous_rows(few, 4)
+        assert {row.n for row in previous.collect()} == {4}
+    scans = previous._jdf.queryExecution().executedPlan().collectLeaves()
+    assert scans.head().metrics().apply("numOutputRows").value() <= 50_000
+
+
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

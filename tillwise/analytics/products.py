@@ -15,6 +15,7 @@ from tillwise.operators.dimensions import DELIVERY_ORDER, current_rows, distinct
 from tillwise.operators.joins import join_lookup
 from tillwise.operators.ranking import first_rows
 from tillwise.operators.timeline import as_of_join
+from tillwise.storage import materialize
 
 REPORT_YEAR = 2024
 
@@ -125,7 +126,7 @@ def top_products_per_category(
 ) -> DataFrame:
     """Each current category's ``n`` best products of a year, with their share of its revenue."""
     sales = filter_year(tx, year=year).groupBy("product_id").agg(total_revenue()).dropna()
-    listed = sales.join(current_rows(products, "product_id"), "product_id")
+    listed = materialize(join_products(sales, current_rows(products, "product_id")))
     # Spark applies a limit on row_number in every task before it shuffles by category.
     best_first = Window.partitionBy("category").orderBy(F.desc("total_revenue"), "product_id")
     best = listed.withColumn("position", F.row_number().over(best_first)).where(f"position <= {n}")
@@ -174,13 +175,21 @@ def category_revenue_as_sold(tx: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def daily_category_revenue(tx: DataFrame, products: DataFrame) -> DataFrame:
+    """The ``revenue`` of each current category on each day on which it has a sale.
+
+    Sales are summed first, so a best seller brings only one row per day into the join.
+    """
+    sums = F.sum("revenue").alias("revenue")
+    lines = tx.select("product_id", day_of().alias("sale_date"), revenue().alias("revenue"))
+    current = current_rows(products.select("product_id", "category", *DELIVERY_ORDER), "product_id")
+    sold = join_products(lines.groupBy("product_id", "sale_date").agg(sums), current)
+    return sold.groupBy("category", "sale_date").agg(sums)
+
+
 def daily_revenue_trend(tx: DataFrame, products: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """Revenue per current category for every day of a year, with weekly and running totals."""
-    sold = (
-        with_current_product(filter_year(tx, year=year), products, "category")
-        .groupBy("category", day_of().alias("sale_date"))
-        .agg(F.sum(revenue()).alias("revenue"))
-    )
+    sold = daily_category_revenue(filter_year(tx, year=year), products)
     # A category has at most 366 days, which bounds both the map and the windows.
     by_day = F.map_from_entries(F.collect_list(F.struct("sale_date", "revenue")))
     every_day = F.explode(days_between(date(year, 1, 1), date(year, 12, 31)))

@@ -17,15 +17,23 @@ from tillwise.analytics.products import top_category
 from tillwise.models.segment_training import SEGMENT_COUNT
 from tillwise.plans import reports, star_schema
 from tillwise.plans.dates import repair_dates
+from tillwise.plans.inbox import file_paths, inbox_files
+from tillwise.plans.keyed_star import build_keyed_star
 from tillwise.plans.loads import LoadOptions
 from tillwise.plans.segmentation import segment_customers
 from tillwise.plans.upserts import upsert_current
-from tillwise.schemas import CUSTOMER_FEED, DIM_PRODUCTS, FACT_TRANSACTIONS, PRODUCT_FEED
+from tillwise.schemas import (
+    CUSTOMER_FEED,
+    DIM_CUSTOMERS,
+    DIM_PRODUCTS,
+    FACT_TRANSACTIONS,
+    PRODUCT_FEED,
+)
 from tillwise.session import STREAMING_SETTINGS, build_session
 from tillwise.sources.datasets import read_dataset
-from tillwise.sources.deliveries import read_inbox, read_lines
+from tillwise.sources.deliveries import read_deliveries
 from tillwise.sources.warehouse import Warehouse
-from tillwise.streaming import feeds, sales
+from tillwise.streaming import feeds, loads, sales
 
 logger = logging.getLogger("tillwise")
 
@@ -33,7 +41,8 @@ MERGEABLE_FEEDS = {feed.name: feed for feed in (CUSTOMER_FEED, PRODUCT_FEED)}
 STREAM_JOBS = {
     job.name: job
     for job in (
-        feeds.TransactionLoad,
+        loads.TransactionLoad,
+        loads.WarehouseReport,
         feeds.CustomerUpsert,
         feeds.ProductGate,
         feeds.DateDimension,
@@ -83,18 +92,19 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
         quarantine=args.quarantine,
         stage=args.stage,
         overwrite=args.overwrite,
+        mixed_layouts=args.mixed_layouts,
     )
-    if args.mixed_layouts:
-        outcome = star_schema.load_landing_zone(read_lines(spark, args.inbox), warehouse, options)
-    else:
-        outcome = star_schema.load_star_schema(args.inbox, warehouse, options)
+    outcome = star_schema.load_star_schema(args.inbox, warehouse, options)
     outcome.row_counts.show()
-    outcome.raise_on_failure()
+    if outcome.loads:
+        outcome.files().groupBy("feed", "status").count().orderBy("feed", "status").show()
+    outcome.raise_on_failure().raise_on_failed_date_step()
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge delivered customers or products into their table of current rows."""
-    deliveries = read_inbox(spark, args.inbox, MERGEABLE_FEEDS[args.feed])
+    feed = MERGEABLE_FEEDS[args.feed]
+    deliveries = read_deliveries(spark, file_paths(inbox_files(spark, args.inbox, feed)), feed)
     upsert_current(deliveries, _warehouse(spark, args)).groupBy("outcome").count().show()
 
 
@@ -105,6 +115,13 @@ def _repair_dates(spark: SparkSession, args: argparse.Namespace) -> None:
     repaired.groupBy("stored_rows").count().orderBy("stored_rows").show()
 
 
+def _build_keys(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the copy of the star schema in which every sale has one key per dimension."""
+    names = (FACT_TRANSACTIONS, DIM_CUSTOMERS, DIM_PRODUCTS)
+    tables = [read_dataset(spark, args.warehouse, name) for name in names]
+    build_keyed_star(*tables, _warehouse(spark, args))["sales"].show()
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the report tables and exports, and show the best customers and category."""
     warehouse = _warehouse(spark, args)
@@ -158,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("load", _load)
     option("--inbox", required=True, help="folder with the delivered CSV files")
-    option("--mixed-layouts", action="store_true", help="bind each file by its own header")
+    option("--mixed-layouts", action="store_true", help="any depth; reject unreadable files")
     option("--on-missing", choices=["fail", "fill"], default="fail", help="for names and emails")
     option("--quarantine", action="store_true", help="set flawed customer rows aside singly")
     option("--no-stage", dest="stage", action="store_false", help="skip the CSV staging copy")
@@ -169,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--inbox", required=True, help="folder with the delivered CSV files")
 
     command("repair-dates", _repair_dates)
+    command("build-keys", _build_keys)
 
     option = command("report", _report)
     option("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
@@ -182,7 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("stream", _stream)
     option("job", choices=STREAM_JOBS)
     option("--source", required=True, help="folder to watch")
-    option("--format", choices=["parquet", "csv"], default="parquet")
+    option("--format", choices=["parquet", "csv"], help="only the two loading jobs read CSV")
     option("--every", help="batch interval, such as '1 minute'; default: catch up and stop")
     option("--max-files", type=int, help="most files per batch")
     option("--state-partitions", type=int, help="fixed by the job's first start")

@@ -5,16 +5,18 @@ per line, so lines are held to RFC 4180 with regular expressions.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, LongType
+from pyspark.sql.types import DataType, DecimalType, IntegralType
 
 # Cell texts that stand for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "NULL", "null")
 
-# Kinds of column, from the narrowest to the widest.
+# Kinds of column, from the narrowest to the widest, and the types that hold them.
 CELL_KINDS = ("empty", "integer", "float", "text")
+KIND_TYPES = ("void", "bigint", "double", "string")
 
 # The quantifiers are possessive, so matching needs neither backtracking nor a deep stack.
 _CELL = r'"(?:[^"]++|"")*+"|[^",]*+'
@@ -22,8 +24,25 @@ _RECORD = rf"\A(?:{_CELL})(?:,(?:{_CELL}))*+\z"
 
 _INTEGER = r"\A-?[0-9]{1,18}\z"
 _FLOAT = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
-_WHOLE_NUMBER = r"\A-?[0-9]{1,18}(?:\.0)?\z"
-_PRICE = r"\A-?[0-9]{1,16}(?:\.[0-9]{1,2})?\z"
+
+
+@dataclass(frozen=True)
+class CellRules:
+    """What counts as missing in a text column, and how many digits a whole number may have."""
+
+    missing_text: Sequence[str]
+    digits: int
+
+
+# In delivered files, a customer can be called NA, and ids may fill 64 bits. Landed lines have been
+# through tools that write such words for gaps, and longer numbers there are taken for damage.
+FILE_RULES = CellRules(missing_text=("",), digits=19)
+LANDING_RULES = CellRules(missing_text=MISSING_TOKENS, digits=18)
+
+
+def evaluated_once(value: Column) -> Column:
+    """A column that Spark neither copies into filters on it nor drops if it is unused."""
+    return F.explode_outer(F.array(value))
 
 
 def without_byte_order_mark(line: Column) -> Column:
@@ -32,10 +51,12 @@ def without_byte_order_mark(line: Column) -> Column:
 
 
 def split_record(line: Column) -> Column:
-    """The unquoted cells of a line as an array; null if its quoting is invalid."""
+    """The unquoted cells of a line as an array; null if its quoting or its UTF-8 is invalid."""
     raw_cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_RECORD), F.transform(raw_cells, _unquote)
+    return (
+        F.when(~F.is_valid_utf8(line), None)
+        .when(~line.contains('"'), F.split(line, ","))
+        .when(line.rlike(_RECORD), F.transform(raw_cells, _unquote))
     )
 
 
@@ -44,16 +65,19 @@ def present(cell: Column, missing_tokens: Sequence[str] = MISSING_TOKENS) -> Col
     return F.when(~cell.isin(*missing_tokens), cell) if missing_tokens else cell
 
 
-def cell_value(cell: Column, data_type: DataType) -> Column:
-    """Read a cell as a whole number, a price or text; null if it is not written as one.
+def cell_value(cell: Column, data_type: DataType, rules: CellRules = LANDING_RULES) -> Column:
+    """Read a cell under a type; null if it is not written as one. Numbers are never rounded.
 
     Whole numbers may end in ``.0``, which spreadsheets add once a column has a gap.
     """
-    if isinstance(data_type, LongType):
-        return F.when(cell.rlike(_WHOLE_NUMBER), F.substring_index(cell, ".", 1).try_cast("long"))
+    if isinstance(data_type, IntegralType):
+        is_whole = cell.rlike(rf"\A-?[0-9]{{1,{rules.digits}}}(?:\.0)?\z")
+        return F.when(is_whole, F.substring_index(cell, ".", 1).try_cast(data_type))
     if isinstance(data_type, DecimalType):
-        return F.when(cell.rlike(_PRICE), cell.try_cast(data_type))
-    return cell
+        digits, places = max(data_type.precision - data_type.scale, 1), data_type.scale
+        fraction = rf"(?:\.[0-9]{{1,{places}}})?" if places else ""
+        return F.when(cell.rlike(rf"\A-?[0-9]{{1,{digits}}}{fraction}\z"), cell.try_cast(data_type))
+    return cell.try_cast(data_type)
 
 
 def cell_kind(cell: Column) -> Column:

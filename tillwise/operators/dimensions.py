@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import day_of
 from tillwise.operators.cleaning import dedup_keep_last
 from tillwise.operators.gates import check_populated, enforce
-from tillwise.operators.ranking import running_number
 from tillwise.storage import materialize
 
 # The order in which deliveries supersede each other.
@@ -74,12 +73,16 @@ def repaired_dates(stored: DataFrame, tx: DataFrame) -> DataFrame:
         .groupBy("date")
         .agg(F.count_if("is_stored").alias("stored_rows"))
     )
-    return number_days(materialize(days))
+    return number_days(days)
 
 
-def number_days(days: DataFrame, start: int = 1) -> DataFrame:
-    """Make dimension rows from a stored table of distinct days, with ids in date order."""
-    return running_number(days, "date", "date_id", start).selectExpr(
+def number_days(days: DataFrame, start: int = 1, first_by: Sequence[str] = ()) -> DataFrame:
+    """Make dimension rows of distinct days, with ids in the order of ``first_by`` and of date.
+
+    The calendar bounds their number, so one task sorts them.
+    """
+    number = F.row_number().over(Window.orderBy(*first_by, "date")).cast("long") + (start - 1)
+    return days.withColumn("date_id", number).selectExpr(
         "date_id",
         "CAST(date AS TIMESTAMP_NTZ) AS date",
         "bigint(day(date)) AS day",

@@ -9,7 +9,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.errors import ValidationError
@@ -25,6 +25,7 @@ from tillwise.operators.cleaning import (
     normalize_timestamps,
     rename_columns,
 )
+from tillwise.operators.joins import join_lookup
 from tillwise.schemas import CUSTOMER_FEED, PRODUCT_FEED, Feed
 from tillwise.storage import materialize
 
@@ -34,6 +35,17 @@ logger = logging.getLogger(__name__)
 CUSTOMER_DEFAULTS = {"name": "Unknown", "email": "unknown@email.com"}
 PRODUCT_DEFAULTS = {"product_name": "Unknown Product", "category": "Unknown Category"}
 
+# How a file's reason names each rule, and how the log of offending rows does.
+_OFFENCES = {
+    "required(name)": "missing_name",
+    "required(email)": "missing_email",
+    "email_format(email)": "bad_email",
+    "unique(product_id)": "repeated_id",
+}
+
+# Rows are numbered within ranges of this many row ids, so that no task sorts a whole file.
+_NUMBERED_TOGETHER = 1 << 20
+
 
 @dataclass(frozen=True)
 class Screening:
@@ -98,6 +110,42 @@ def screen_files(feed: Feed, raw: DataFrame, file_key: str, on_missing: str = "f
     raise ValueError(f"The {feed.name} feed has no rules that a file could fail")
 
 
+def offending_rows(feed: Feed, raw: DataFrame, summary: DataFrame, file_key: str) -> DataFrame:
+    """The rows that break the first rule for which a screening's ``summary`` rejects their file.
+
+    Each has its ``rule``, its ``record_number`` in the file, its ``id``, and any ``bad_email``.
+    """
+    labels = F.create_map(*(F.lit(text) for pair in _OFFENCES.items() for text in pair))
+    rule = labels[F.substring_index("reason", ":", 1)].alias("rule")
+    rejected = summary.where("reason IS NOT NULL").select(file_key, rule)
+    # In both feeds, a row is an id, a name and one more detail.
+    key, name, detail = feed.delivered.names
+    origin = list(dict.fromkeys([file_key, "file_id", "row_id"]))
+    cells = raw.select(*origin, F.col(key).alias("id"), name, detail)
+    rows = materialize(join_lookup(cells, rejected, file_key))
+
+    ranged = rows.withColumn("range", F.floor(F.col("row_id") / _NUMBERED_TOGETHER))
+    through = F.sum("count").over(Window.partitionBy(file_key).orderBy("range"))
+    ranges = ranged.groupBy(file_key, "range").count().withColumn("through", through)
+    within = F.row_number().over(Window.partitionBy(file_key, "range").orderBy("row_id"))
+    firsts = rows.groupBy(file_key, "id").agg(F.expr("min(row_id) row_id"), F.expr("count(*) uses"))
+    is_bad_email = F.col("uses").isNotNull() & ~is_blank(detail) & ~is_email(F.col(detail))
+    offends = (
+        F.when(F.col("rule") == "missing_name", is_blank(name))
+        .when(F.col("rule") == "missing_email", is_blank(detail))
+        .when(F.col("rule") == "bad_email", is_bad_email)
+        .otherwise(~F.col("uses").eqNullSafe(1))
+    )
+    return (
+        ranged.join(ranges, [file_key, "range"])
+        .withColumn("record_number", F.expr("through - count") + within)
+        .join(firsts.drop("id"), [file_key, "row_id"], "left")
+        .where(F.col("id").isNotNull() & offends)
+        .withColumn("bad_email", F.when(F.col("rule") == "bad_email", F.col(detail)))
+        .select(*origin, "record_number", "rule", "id", "bad_email")
+    )
+
+
 def customer_flaw() -> Column:
     """The first rule that a customer row breaks by itself, or null."""
     return (

@@ -7,11 +7,16 @@ joined back, so the lines of a large file are parsed wherever they happen to lie
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tillwise.functions.cells import (
     CELL_KINDS,
+    LANDING_RULES,
+    MISSING_TOKENS,
+    CellRules,
     cell_kind,
     cell_value,
+    evaluated_once,
     present,
     split_record,
     without_byte_order_mark,
@@ -32,14 +37,16 @@ def lines_of(lines: DataFrame, feed: Feed) -> DataFrame:
     return lines.where(F.col("file_path").endswith(f"/{feed.file_name}"))
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file, with ``header_row_id`` and the ``header`` cells.
+def file_headers(lines: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per file, with ``header_row_id``, the ``header`` cells and any other ``aggregates``.
 
-    Both are null for a file without text, and the cells alone if their quoting is invalid.
+    The first two are null for a file without text, and the cells alone if their quoting is invalid.
     """
     text_row_id = F.expr("if(line != '', row_id, NULL)")
     first_lines = lines.groupBy("file_path").agg(
-        F.min(text_row_id).alias("header_row_id"), F.min_by("line", text_row_id).alias("header")
+        F.min(text_row_id).alias("header_row_id"),
+        F.min_by("line", text_row_id).alias("header"),
+        *aggregates,
     )
     return first_lines.withColumn("header", split_record(without_byte_order_mark(F.col("header"))))
 
@@ -56,7 +63,11 @@ def check_files(lines: DataFrame) -> DataFrame:
             F.expr("min(row_id) FILTER (WHERE is_malformed) AS first_malformed_row_id"),
         )
     )
-    status = F.when(F.expr("malformed_lines > 0"), MALFORMED).otherwise(_header_status())
+    status = F.when(F.expr("malformed_lines > 0"), MALFORMED)
+    for feed in FEEDS:
+        is_of_feed = F.substring_index("file_path", "/", -1) == feed.file_name
+        status = status.when(is_of_feed, header_status(feed))
+    status = status.otherwise(header_status())
     return (
         headers.join(counts, "file_path", "left")
         .fillna(0, ["data_lines", "malformed_lines"])
@@ -94,24 +105,53 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_by_name(lines: DataFrame, feed: Feed, headers: DataFrame | None = None) -> DataFrame:
+def parse_by_name(
+    lines: DataFrame, feed: Feed, headers: DataFrame | None = None, rules: CellRules = LANDING_RULES
+) -> DataFrame:
     """Type the data lines of a feed's files, binding cells to columns by header name.
 
     Each line keeps its input columns and gains a ``status`` and the feed's columns, which are
-    null unless the status is ``ok``. Pass the ``file_headers`` if they are known already.
+    null unless the status is ``ok``.
+
+    If ``file_headers`` are given, they choose the files. Each line then also gains their further
+    columns, and the map ``extras`` from the undeclared names in its header to its cells.
     """
-    lines = lines_of(lines, feed)
-    places = F.array(*(_header_position(feed, name) for name in feed.delivered.names))
-    headers = file_headers(lines) if headers is None else headers
-    records = _records(lines, headers.withColumn("places", places))
-    cells = {
-        name: present(F.expr(f"try_element_at(cells, places[{index}])"))
-        for index, name in enumerate(feed.delivered.names)
+    kept = list(lines.columns)
+    if headers is None:
+        lines = lines_of(lines, feed)
+        headers = file_headers(lines)
+    else:
+        kept += [*headers.drop("file_path", "header_row_id", "header").columns, "extras"]
+
+    def places(names: Column) -> Column:
+        return F.transform(names, lambda name: F.array_position("header", name).cast("int"))
+
+    layout = {
+        "places": F.array(*(_header_position(feed, name) for name in feed.delivered.names)),
+        "extras": F.map_from_arrays(extra_names(feed), places(extra_names(feed))),
     }
-    flaw = F.when(F.col("is_malformed"), MALFORMED).when(
-        F.expr("array_size(array_compact(places)) < array_size(places)"), MISSING_COLUMNS
-    )
-    return _typed(records.withColumns({**cells, "flaw": flaw}), feed, lines.columns)
+    cells = {"extras": F.expr("transform_values(extras, (_, at) -> try_element_at(cells, at))")}
+    for index, column in enumerate(feed.delivered):
+        missing = rules.missing_text if column.dataType == StringType() else MISSING_TOKENS
+        cells[column.name] = present(F.expr(f"try_element_at(cells, places[{index}])"), missing)
+    flaw = F.when(F.col("is_malformed"), MALFORMED).when(F.col("is_short"), MISSING_COLUMNS)
+    layouts = headers.withColumns({**layout, "is_short": header_status(feed) == MISSING_COLUMNS})
+    return _typed(_records(lines, layouts).withColumns({**cells, "flaw": flaw}), feed, kept, rules)
+
+
+def extra_names(feed: Feed) -> Column:
+    """The distinct names in ``header`` that the feed does not declare."""
+    return F.array_except("header", F.lit([*feed.delivered.names, *feed.aliases.values()]))
+
+
+def header_status(feed: Feed | None = None) -> Column:
+    """The status of a file going by its header alone. Without a feed, it needs no column."""
+    status = F.when(F.expr("header_row_id IS NULL"), EMPTY)
+    status = status.when(F.expr("header IS NULL"), MALFORMED)
+    if feed:
+        absent = F.greatest(*(_header_position(feed, n).isNull() for n in feed.delivered.names))
+        status = status.when(absent, MISSING_COLUMNS)
+    return status.otherwise(OK)
 
 
 def parse_by_position(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -130,7 +170,7 @@ def parse_by_position(lines: DataFrame, feed: Feed) -> DataFrame:
         if not column.nullable:
             flaw = flaw.when(cells[column.name].isNull(), BAD_VALUE)
     records = _records(lines, declared).withColumns({**cells, "flaw": flaw})
-    return _typed(records, feed, lines.columns)
+    return _typed(records, feed, lines.columns, LANDING_RULES)
 
 
 def first_failures(parsed: DataFrame) -> DataFrame:
@@ -144,19 +184,18 @@ def first_failures(parsed: DataFrame) -> DataFrame:
     )
 
 
-def file_verdicts(headers: DataFrame, parsed: DataFrame) -> DataFrame:
-    """For every file in ``headers``: its data lines, and the ``reason`` if it cannot be read."""
+def file_verdicts(headers: DataFrame, parsed: DataFrame, feed: Feed) -> DataFrame:
+    """Add to ``headers`` each file's ``data_lines``, and the ``reason`` if it cannot be read."""
     failure = F.when(F.col("status") != OK, F.struct("row_id", "status"))
     counts = parsed.groupBy("file_path").agg(
         F.count("*").alias("data_lines"), F.min(failure).alias("failure")
     )
     reason = F.coalesce(
-        F.nullif(_header_status(), F.lit(OK)),
+        F.nullif(header_status(feed), F.lit(OK)),
         F.expr("concat(failure.status, ' at row ', failure.row_id)"),
     )
-    return headers.join(counts, "file_path", "left").select(
-        "file_path", F.zeroifnull("data_lines").alias("data_lines"), reason.alias("reason")
-    )
+    judged = {"data_lines": F.zeroifnull("data_lines"), "reason": reason}
+    return headers.join(counts, "file_path", "left").withColumns(judged).drop("header", "failure")
 
 
 def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -165,15 +204,15 @@ def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return (
         join_lookup(lines.where("line != ''"), layouts, "file_path")
         .where("row_id > header_row_id")
-        .withColumn("cells", split_record(F.col("line")))
+        .withColumn("cells", evaluated_once(split_record(F.col("line"))))
         .withColumn("is_malformed", F.expr("(array_size(cells) = width) IS NOT TRUE"))
     )
 
 
-def _typed(records: DataFrame, feed: Feed, kept: list[str]) -> DataFrame:
+def _typed(records: DataFrame, feed: Feed, kept: list[str], rules: CellRules) -> DataFrame:
     """Convert text cells to the feed's types, and settle the status of each line."""
     values = F.struct(
-        *(cell_value(F.col(item.name), item.dataType).alias(item.name) for item in feed.delivered)
+        *(cell_value(F.col(c.name), c.dataType, rules).alias(c.name) for c in feed.delivered)
     )
     unreadable = " OR ".join(
         f"({name} IS NOT NULL AND typed.{name} IS NULL)" for name in feed.delivered.names
@@ -192,14 +231,3 @@ def _header_position(feed: Feed, name: str) -> Column:
     spellings = [name, feed.aliases[name]] if name in feed.aliases else [name]
     found = (F.nullifzero(F.array_position("header", spelling)) for spelling in spellings)
     return F.coalesce(*found).cast("int")
-
-
-def _header_status() -> Column:
-    """The status of a file going by its header alone. Files of no known feed need no column."""
-    status = F.when(F.expr("header_row_id IS NULL"), EMPTY)
-    status = status.when(F.expr("header IS NULL"), MALFORMED)
-    file_name = F.substring_index("file_path", "/", -1)
-    for feed in FEEDS:
-        absent = F.greatest(*(_header_position(feed, n).isNull() for n in feed.delivered.names))
-        status = status.when((file_name == feed.file_name) & absent, MISSING_COLUMNS)
-    return status.otherwise(OK)

@@ -1,12 +1,13 @@
 """Loading one feed: validate each file, stage the clean rows, append them and log the outcome.
 
-A load writes its rows to a partition of their own and its log last. Until the log is there, the
-next run takes the same load id and overwrites that partition; afterwards, it skips the logged
-files. So a load can stop at any point and be run again, and each file is stored once.
+A load writes its rows to a partition of their own and its log last. Until the log is there, readers
+do not see that partition, and the next run overwrites it; afterwards, runs skip the logged files.
+So a load can stop at any point and be run again, and each file is stored once.
 """
 
 import logging
 from dataclasses import dataclass, replace
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,20 +15,31 @@ from pyspark.sql import functions as F
 from tillwise.errors import ValidationError
 from tillwise.functions.amounts import sum_or_zero
 from tillwise.functions.text import quoted
-from tillwise.operators.feeds import clean_transactions, customer_verdicts, screen_files
+from tillwise.operators.feeds import (
+    clean_transactions,
+    customer_verdicts,
+    offending_rows,
+    screen_files,
+)
 from tillwise.operators.joins import join_lookup
-from tillwise.schemas import CUSTOMER_FEED, TRANSACTION_FEED, Feed
-from tillwise.sources.batches import BatchFolders
-from tillwise.sources.csv_files import scan_csv, write_csv
+from tillwise.schemas import (
+    CUSTOMER_FEED,
+    QUARANTINED_CUSTOMERS,
+    TRANSACTION_FEED,
+    UNREADABLE_DATES,
+    Feed,
+)
+from tillwise.session import run_concurrently
+from tillwise.sources.csv_files import read_back, write_csv
 from tillwise.sources.deliveries import Deliveries
+from tillwise.sources.load_log import LOAD_ID
 from tillwise.sources.tables import conform
-from tillwise.sources.warehouse import ADOPTED_LOAD, LOAD_ID, Warehouse
+from tillwise.sources.warehouse import Warehouse
 from tillwise.storage import materialize
 
 logger = logging.getLogger(__name__)
 
-QUARANTINED_CUSTOMERS = "quarantined_customers"
-UNREADABLE_DATES = "unreadable_dates"
+STATUSES = ("loaded", "rejected", "skipped")
 
 # What the log counts per file, next to its status and the reason for a rejection.
 FILE_COUNTS = ("rows_in", "null_ids", "duplicates_removed", "unreadable_dates", "rows_loaded")
@@ -46,12 +58,15 @@ class LoadOptions:
             other systems can pick them up.
         overwrite: Whether the load replaces the table instead of appending to it. Such a load
             raises ``ValidationError`` and changes nothing if any file is rejected.
+        mixed_layouts: Whether the inbox is untidy. Files are then found by their name at any
+            depth, and an unreadable one is rejected instead of failing its feed.
     """
 
     on_missing: str = "fail"
     quarantine: bool = False
     stage: bool = True
     overwrite: bool = False
+    mixed_layouts: bool = False
 
     def __post_init__(self) -> None:
         if self.quarantine and self.on_missing != "fail":
@@ -60,25 +75,38 @@ class LoadOptions:
 
 @dataclass(frozen=True)
 class Load:
-    """A load whose rows are written. ``files`` tells what became of each delivered file."""
+    """A load whose rows are written.
+
+    Attributes:
+        warehouse: Where the rows are.
+        feed: The feed that they belong to.
+        load_id: Their partition, or ``None`` if no file was new and nothing was written.
+        files: What became of each delivered file: its ``status``, a ``reason`` and counts.
+        rows: The stored rows, which other readers see only after the commit.
+        overwrite: Whether they supersede all earlier rows.
+    """
 
     warehouse: Warehouse
     feed: Feed
-    load_id: int
+    load_id: int | None
     files: DataFrame
+    rows: DataFrame | None = None
+    overwrite: bool = False
 
     def commit(self) -> "Load":
-        """Write the log, after which these files are never loaded again."""
-        log = load_log(self.warehouse, self.feed)
-        log.write(self.files, self.load_id)
-        files = log.read_batch(self.load_id)
+        """Write the log, after which the rows count and their files are never loaded again."""
+        if self.load_id is None:
+            return self
+        log, is_skipped = self.warehouse.load_log(self.feed), F.col("status") == "skipped"
+        logged = log.commit(self.files.where(~is_skipped), self.load_id, self.overwrite)
+        files = logged.union(self.files.where(is_skipped))
         totals = files.agg(
-            F.expr("count_if(status = 'loaded') AS files_loaded"),
-            F.expr("count_if(status = 'rejected') AS files_rejected"),
+            *(F.expr(f"count_if(status = '{status}') AS files_{status}") for status in STATUSES),
             *(sum_or_zero(name).alias(name) for name in FILE_COUNTS),
         ).first()
         report = logger.warning if totals.files_rejected or totals.unreadable_dates else logger.info
-        report("%s: %s; see %s", self.feed.name, totals.asDict(), log.folder(self.load_id))
+        details = self.feed.offences or UNREADABLE_DATES
+        report("%s, load %d: %s; see %s", self.feed.name, self.load_id, totals.asDict(), details)
         return replace(self, files=files)
 
 
@@ -93,50 +121,59 @@ def write_load(
     deliveries: Deliveries, warehouse: Warehouse, options: LoadOptions = LoadOptions()
 ) -> Load:
     """Do everything but commit, for jobs with steps that a restart must not skip."""
-    feed = deliveries.feed
-    load_id = last_committed_load(warehouse, feed) + 1
-    if not options.overwrite:
-        deliveries = _not_yet_loaded(deliveries, warehouse)
-    elif deliveries.verdicts is not None:
-        _require_no_rejection(deliveries.verdicts, deliveries.file_key)
+    feed, file_key, skipped = deliveries.feed, deliveries.file_key, None
+    log = warehouse.load_log(feed)
+    if not options.overwrite and (loaded := log.loaded_files()) is not None:
+        deliveries, skipped = _set_aside(deliveries, loaded)
+        if deliveries is None:
+            return Load(warehouse, feed, None, skipped)
+    elif options.overwrite and deliveries.verdicts is not None:
+        _require_no_rejection(deliveries.verdicts, file_key)
+
     if feed is TRANSACTION_FEED:
         write = _write_transactions
     elif feed is CUSTOMER_FEED and options.quarantine:
         write = _write_good_customers
     else:
         write = _write_valid_files
-    summary = write(deliveries, warehouse, options, load_id)
-    return Load(warehouse, feed, load_id, _file_report(deliveries, summary))
-
-
-def load_log(warehouse: Warehouse, feed: Feed) -> BatchFolders:
-    """The ``files`` reports of a feed's committed loads, by load id."""
-    return warehouse.batches(f"{feed.name}_load_log")
-
-
-def last_committed_load(warehouse: Warehouse, feed: Feed) -> int:
-    """The id of a feed's latest finished load. Rows under a higher id await a rerun."""
-    return load_log(warehouse, feed).last_id() or ADOPTED_LOAD
+    load_id = log.last_id() + 1
+    stored, summary = write(deliveries, warehouse, options, load_id)
+    files = _file_report(deliveries, summary)
+    files = files if skipped is None else files.union(skipped)
+    return Load(warehouse, feed, load_id, files, stored, options.overwrite)
 
 
 def staging_folder(warehouse: Warehouse, name: str) -> str:
-    """Where the latest load has staged its rows."""
+    """Where the latest load that had new files has staged its rows."""
     return warehouse.folder("staging", name)
 
 
-def _not_yet_loaded(deliveries: Deliveries, warehouse: Warehouse) -> Deliveries:
-    """Leave out the files of committed loads whose rows are still in the table."""
-    log, file_key = load_log(warehouse, deliveries.feed), deliveries.file_key
-    standing = sorted(set(log.ids()) & warehouse.load_ids(deliveries.feed.table))
-    if not standing:
-        return deliveries
-    key = F.col("file").try_cast(deliveries.rows.schema[file_key].dataType).alias(file_key)
-    loaded = log.read(standing).where("status = 'loaded'").select(key).distinct()
+def skipped_files(files: DataFrame, file_key: str) -> DataFrame:
+    """The rows that a load's report has for files which an earlier load has dealt with."""
+    return files.selectExpr(
+        f"string({file_key}) AS file",
+        "'skipped' AS status",
+        "'unchanged since an earlier load' AS reason",
+        *(f"0L AS {name}" for name in FILE_COUNTS),
+    )
+
+
+def _set_aside(deliveries: Deliveries, loaded: DataFrame) -> tuple[Deliveries | None, DataFrame]:
+    """The deliveries without the ``loaded`` files, if any remain, and the report on the latter."""
+    rows, verdicts, file_key = deliveries.rows, deliveries.verdicts, deliveries.file_key
+    keys = rows.select(file_key)
+    keys = keys if verdicts is None else keys.union(verdicts.select(file_key))
+    is_same = F.col(file_key).cast("string") == F.col("file")
+    files = materialize(keys.distinct().join(loaded, is_same, "left"))
+    known = files.dropna().select(file_key)
+    if files.where("file IS NULL").isEmpty():
+        return None, skipped_files(known, file_key)
 
     def unseen(df: DataFrame | None) -> DataFrame | None:
-        return None if df is None else join_lookup(df, loaded, file_key, "left_anti")
+        return None if df is None else join_lookup(df, known, file_key, "left_anti")
 
-    return replace(deliveries, rows=unseen(deliveries.rows), verdicts=unseen(deliveries.verdicts))
+    remaining = replace(deliveries, rows=unseen(rows), verdicts=unseen(verdicts))
+    return remaining, skipped_files(known, file_key)
 
 
 def _require_no_rejection(files: DataFrame, file_key: str) -> None:
@@ -146,8 +183,11 @@ def _require_no_rejection(files: DataFrame, file_key: str) -> None:
 
 def _write_valid_files(
     deliveries: Deliveries, warehouse: Warehouse, options: LoadOptions, load_id: int
-) -> DataFrame:
-    """Store the clean rows of the files that pass, and return the counts of all files."""
+) -> tuple[DataFrame, DataFrame]:
+    """Store the clean rows of the files that pass, and name the rows that fail the others.
+
+    Like the other writers, this returns the stored rows and the counts of all files.
+    """
     feed, file_key = deliveries.feed, deliveries.file_key
     screening = screen_files(feed, deliveries.rows, file_key, options.on_missing)
     summary = materialize(screening.summary)
@@ -155,20 +195,28 @@ def _write_valid_files(
         _require_no_rejection(summary, file_key)
     rejected = summary.where("reason IS NOT NULL").select(file_key)
     accepted = join_lookup(screening.rows, rejected, file_key, "left_anti")
-    _store(accepted, [file_key], feed, warehouse, options, load_id)
-    return summary.withColumn("rows_loaded", F.expr("if(reason IS NULL, rows_kept, 0)"))
+
+    def store_accepted() -> DataFrame:
+        return _store(accepted, [file_key], feed, warehouse, options, load_id)
+
+    def store_offences() -> DataFrame:
+        offences = offending_rows(feed, deliveries.rows, summary, file_key)
+        return warehouse.put_load(feed.offences, offences, load_id)
+
+    stored, _ = run_concurrently(warehouse.spark, call, [store_accepted, store_offences])
+    return stored, summary.withColumn("rows_loaded", F.expr("if(reason IS NULL, rows_kept, 0)"))
 
 
 def _write_good_customers(
     deliveries: Deliveries, warehouse: Warehouse, options: LoadOptions, load_id: int
-) -> DataFrame:
-    """Store the good rows, quarantine the others unchanged, and return the counts per file."""
+) -> tuple[DataFrame, DataFrame]:
+    """Store the good rows, and quarantine the others unchanged."""
     feed, file_key = deliveries.feed, deliveries.file_key
-    judged = materialize(customer_verdicts(deliveries.rows, file_key))
+    judged = materialize(customer_verdicts(_typed_columns(deliveries.rows), file_key))
     good = judged.where("verdict = 'loaded'")
-    _store(good, [file_key, "row_id"], feed, warehouse, options, load_id)
+    stored = _store(good, [file_key, "row_id"], feed, warehouse, options, load_id)
     warehouse.put_load(QUARANTINED_CUSTOMERS, judged.where("verdict != 'loaded'"), load_id)
-    return judged.groupBy(file_key).agg(
+    return stored, judged.groupBy(file_key).agg(
         F.count("*").alias("rows_in"),
         F.expr("count_if(verdict = 'null_id') AS null_ids"),
         F.expr("count_if(verdict = 'duplicate') AS duplicates_removed"),
@@ -178,7 +226,7 @@ def _write_good_customers(
 
 def _write_transactions(
     deliveries: Deliveries, warehouse: Warehouse, options: LoadOptions, load_id: int
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """Store all rows in one pass without a shuffle, then count them where they are stored."""
     feed, file_key = deliveries.feed, deliveries.file_key
     rows = clean_transactions(deliveries.rows, keep_unreadable=True)
@@ -189,7 +237,7 @@ def _write_transactions(
         .agg(F.count("*").alias("row_count"))
     )
     warehouse.put_load(UNREADABLE_DATES, unreadable, load_id)
-    return stored.groupBy(file_key).agg(
+    return stored, stored.groupBy(file_key).agg(
         F.count("*").alias("rows_in"),
         F.count("unreadable_date").alias("unreadable_dates"),
         F.count("*").alias("rows_loaded"),
@@ -210,13 +258,17 @@ def _store(
     if options.stage:
         staging = staging_folder(warehouse, feed.name)
         rows = rows.selectExpr(*schema.names, *map(quoted, extras))
+        untyped = {name: F.lit(None) for name, kind in rows.dtypes if kind == "void"}
         write_csv(rows, staging)
-        rows = scan_csv(warehouse.spark, staging, rows.schema, multiline=True)
-    elif options.overwrite:
-        # Unreadable input must come to light while the old table is still there.
-        rows = materialize(rows)
-    put = warehouse.adopt if options.overwrite else warehouse.put_load
-    return put(feed.table, conform(rows, schema, extras), load_id).where(f"{LOAD_ID} = {load_id}")
+        rows = read_back(warehouse.spark, staging, _typed_columns(rows).schema).withColumns(untyped)
+    table = warehouse.put_load(feed.table, conform(rows, schema, extras), load_id)
+    return table.where(F.col(LOAD_ID) == load_id)
+
+
+def _typed_columns(rows: DataFrame) -> DataFrame:
+    """Make text of the extra columns that have no type, since no file can hold them as they are."""
+    untyped = [name for name, kind in rows.dtypes if kind == "void"]
+    return rows.withColumns(dict.fromkeys(untyped, F.lit(None).cast("string")))
 
 
 def _file_report(deliveries: Deliveries, summary: DataFrame) -> DataFrame:
@@ -225,8 +277,10 @@ def _file_report(deliveries: Deliveries, summary: DataFrame) -> DataFrame:
     summary = summary.withColumns(dict.fromkeys(absent, F.lit(None)))
     if deliveries.verdicts is not None:
         verdicts = deliveries.verdicts.withColumnRenamed("reason", "unreadable")
-        summary = verdicts.join(summary, deliveries.file_key, "left").withColumns(
-            {"rows_in": F.col("data_lines"), "reason": F.coalesce("unreadable", "reason")}
+        summary = (
+            verdicts.join(summary, deliveries.file_key, "full")
+            .withColumn("rows_in", F.coalesce("data_lines", "rows_in"))
+            .withColumn("reason", F.coalesce("unreadable", "reason"))
         )
     return summary.selectExpr(
         f"string({deliveries.file_key}) AS file",

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from tillwise.analytics import customers, products, rfm
 from tillwise.operators.ranking import first_rows, in_top_fraction
+from tillwise.plans.dates import load_transactions_and_dates
 from tillwise.plans.loads import LoadOptions
-from tillwise.plans.star_schema import load_transactions_and_dates
 from tillwise.schemas import FACT_TRANSACTIONS, TRANSACTIONS
 from tillwise.session import run_concurrently
-from tillwise.sources.csv_files import scan_csv, write_csv
-from tillwise.sources.deliveries import Deliveries, convert_columns
+from tillwise.sources.csv_files import convert_columns, read_back, scan_csv, write_csv
+from tillwise.sources.deliveries import Deliveries
 from tillwise.sources.warehouse import Warehouse
 from tillwise.storage import materialize
 
@@ -107,4 +107,4 @@ def load_and_report(
 
 def _export(summary: DataFrame, path: str) -> DataFrame:
     write_csv(summary, path)
-    return scan_csv(summary.sparkSession, path, summary.schema)
+    return read_back(summary.sparkSession, path, summary.schema)

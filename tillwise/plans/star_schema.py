@@ -8,14 +8,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.errors import TableExistsError
-from tillwise.operators.dimensions import distinct_dates
-from tillwise.plans.dates import append_dates
-from tillwise.plans.loads import Load, LoadOptions, last_committed_load, load_feed, write_load
-from tillwise.schemas import DIM_DATES, FACT_TRANSACTIONS, FEEDS, TRANSACTION_FEED, Feed
+from tillwise.errors import TableExistsError, ValidationError
+from tillwise.plans.inbox import inbox_files, load_deliveries, load_files
+from tillwise.plans.loads import Load, LoadOptions
+from tillwise.schemas import DIM_DATES, FEEDS, Feed
 from tillwise.session import run_concurrently
-from tillwise.sources.deliveries import Deliveries, landed_deliveries, read_inbox
-from tillwise.sources.warehouse import LOAD_ID, Warehouse
+from tillwise.sources.deliveries import DELIVERY_PATH, landed_deliveries
+from tillwise.sources.warehouse import Warehouse
 from tillwise.storage import literal_table
 
 logger = logging.getLogger(__name__)
@@ -42,7 +41,17 @@ class StarLoad:
     def files(self) -> DataFrame:
         """What became of each delivered file, with the name of its ``feed``."""
         reports = (x.files.select(F.lit(x.feed.name).alias("feed"), "*") for x in self.loads)
-        return reduce(DataFrame.union, reports)
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), reports)
+
+    def raise_on_failed_date_step(self) -> "StarLoad":
+        """Raise ``ValidationError`` if a transaction file was loaded without any usable date."""
+        for load in self.loads:
+            if "date_step" in load.files.columns:
+                failed = load.files.where("date_step = 'failed'")
+                count, example = failed.agg(F.count("*"), F.min("file")).first()
+                if count:
+                    raise ValidationError(f"The date step failed for {count} files, like {example}")
+        return self
 
     def raise_on_failure(self) -> "StarLoad":
         """Raise the errors of the failed feeds, if there are any."""
@@ -55,25 +64,30 @@ class StarLoad:
 def load_star_schema(
     inbox: str, warehouse: Warehouse, options: LoadOptions = LoadOptions()
 ) -> StarLoad:
-    """Load a folder of CSV deliveries in which all files of a feed share one header."""
-    return _load_feeds(partial(read_inbox, warehouse.spark, inbox), warehouse, options)
+    """Load the new CSV files of all feeds in a folder. A failing feed stops no other."""
+
+    def load(feed: Feed) -> Load:
+        files = inbox_files(warehouse.spark, inbox, feed, options.mixed_layouts)
+        return load_files(files, feed, warehouse, options)
+
+    return _load_feeds(load, warehouse)
 
 
 def load_landing_zone(
-    lines: DataFrame, warehouse: Warehouse, options: LoadOptions = LoadOptions()
+    lines: DataFrame,
+    warehouse: Warehouse,
+    options: LoadOptions = LoadOptions(),
+    delivery_path: str = DELIVERY_PATH,
 ) -> StarLoad:
-    """Load raw CSV lines whose files differ in layout, rejecting the unreadable files."""
-    return _load_feeds(partial(landed_deliveries, lines), warehouse, options)
+    """Load a table of raw CSV lines, rejecting the unreadable files.
 
+    The groups of the pattern ``delivery_path`` find each file's day and number in its path.
+    """
+
+    def load(feed: Feed) -> Load:
+        return load_deliveries(landed_deliveries(lines, feed, delivery_path), warehouse, options)
 
-def load_transactions_and_dates(
-    deliveries: Deliveries, warehouse: Warehouse, options: LoadOptions = LoadOptions()
-) -> Load:
-    """Append transactions and then their new days. The load counts only once both are stored."""
-    load = write_load(deliveries, warehouse, options)
-    new_rows = warehouse.read(FACT_TRANSACTIONS).where(F.col(LOAD_ID) == load.load_id)
-    append_dates(distinct_dates(new_rows), warehouse, options.stage)
-    return load.commit()
+    return _load_feeds(load, warehouse)
 
 
 def adopt_star_schema(read: Callable[[str], DataFrame], warehouse: Warehouse) -> None:
@@ -91,15 +105,12 @@ def adopt_star_schema(read: Callable[[str], DataFrame], warehouse: Warehouse) ->
     run_concurrently(warehouse.spark, copy, STAR_TABLES)
 
 
-def _load_feeds(
-    read: Callable[[Feed], Deliveries], warehouse: Warehouse, options: LoadOptions
-) -> StarLoad:
+def _load_feeds(load: Callable[[Feed], Load], warehouse: Warehouse) -> StarLoad:
     failures = {}
 
     def load_or_report(feed: Feed) -> Load | None:
-        job = load_transactions_and_dates if feed is TRANSACTION_FEED else load_feed
         try:
-            return job(read(feed), warehouse, options)
+            return load(feed)
         except (FileNotFoundError, ValueError) as error:
             logger.error("%s: not loaded: %s", feed.name, error)
             failures[feed.name] = error
@@ -112,16 +123,13 @@ def _load_feeds(
         for name, old, new in zip(STAR_TABLES, before, _row_counts(warehouse))
     ]
     row_counts = literal_table(warehouse.spark, counts, _COUNT_SCHEMA)
-    return StarLoad(row_counts, [load for load in loads if load], failures)
+    return StarLoad(row_counts, list(filter(None, loads)), failures)
 
 
 def _row_counts(warehouse: Warehouse) -> list[int]:
-    """Count the four tables from their Parquet footers, without the rows of a stopped load."""
-    committed = {f.table: f"{LOAD_ID} <= {last_committed_load(warehouse, f)}" for f in FEEDS}
+    """Count the committed rows of the four tables from their Parquet footers."""
 
     def count(name: str) -> int:
-        if not warehouse.has(name):
-            return 0
-        return warehouse.read(name).where(committed.get(name, "true")).count()
+        return warehouse.read(name).count() if warehouse.has(name) else 0
 
     return run_concurrently(warehouse.spark, count, STAR_TABLES)

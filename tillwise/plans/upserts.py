@@ -24,7 +24,7 @@ def seed_current(appended: DataFrame, feed: Feed, warehouse: Warehouse) -> DataF
     columns = feed.delivered.names
     current = current_rows(appended, columns[0])
     seeded = current.selectExpr(*columns, "arrived_at", "'inserted' AS outcome")
-    return warehouse.publish(current_table_name(feed), seeded)
+    return warehouse.replace(current_table_name(feed), seeded)
 
 
 def upsert_current(deliveries: Deliveries, warehouse: Warehouse) -> DataFrame:
@@ -50,4 +50,4 @@ def upsert_current(deliveries: Deliveries, warehouse: Warehouse) -> DataFrame:
         current = seed_current(warehouse.read(feed.table), feed, warehouse)
     else:
         current = accepted.where("false")
-    return warehouse.publish(name, merge_current(current, accepted, key, attributes))
+    return warehouse.replace(name, merge_current(current, accepted, key, attributes))

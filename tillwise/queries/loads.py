@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.operators.dimensions import distinct_dates
 from tillwise.operators.feeds import clean_transactions
 from tillwise.plans import dates, reports
-from tillwise.plans.loads import QUARANTINED_CUSTOMERS, LoadOptions, load_feed, staging_folder
+from tillwise.plans.loads import LoadOptions, load_feed, staging_folder
 from tillwise.plans.upserts import seed_current, upsert_current
 from tillwise.queries import shared_sql as sql
 from tillwise.queries.period import DAY_AFTER_DELIVERIES
@@ -18,6 +18,7 @@ from tillwise.schemas import (
     DIM_DATES,
     FACT_TRANSACTIONS,
     PRODUCT_FEED,
+    QUARANTINED_CUSTOMERS,
     TRANSACTION_FEED,
     Feed,
 )
@@ -25,6 +26,7 @@ from tillwise.sources.csv_files import write_csv
 from tillwise.sources.datasets import read_dataset
 from tillwise.sources.deliveries import Deliveries
 from tillwise.sources.warehouse import Warehouse
+from tillwise.storage import materialize
 
 
 def customer_load_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +94,7 @@ def date_dim_append(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     warehouse.replace(DIM_DATES, read_dataset(spark, data_dir, DIM_DATES))
     tx = clean_transactions(read_dataset(spark, data_dir, "transaction_feed"))
-    return dates.append_dates(distinct_dates(tx), warehouse)
+    return dates.append_dates(materialize(distinct_dates(tx)), warehouse)
 
 
 DATE_DIM_APPEND_SQL = f"""
@@ -103,6 +105,38 @@ FROM (SELECT transaction_date::DATE AS d FROM clean_feed EXCEPT SELECT date::DAT
 WHERE d IS NOT NULL
 """
 
+
+def transaction_and_date_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each delivery's sales and new days into copies of the tables; returns its outcome."""
+    read, warehouse = partial(read_dataset, spark, data_dir), Warehouse.scratch(spark)
+    warehouse.adopt(FACT_TRANSACTIONS, read(FACT_TRANSACTIONS))
+    warehouse.replace(DIM_DATES, read(DIM_DATES))
+    deliveries = Deliveries(TRANSACTION_FEED, read("transaction_feed"))
+    files = dates.load_transactions_and_dates(deliveries, warehouse, LoadOptions(stage=False)).files
+    outcome = ["rows_loaded", "date_step", "dates_added", "first_date_id", "last_date_id"]
+    return files.selectExpr("bigint(file) AS file_id", *outcome)
+
+
+TRANSACTION_AND_DATE_LOAD_SQL = f"""
+WITH {sql.CLEAN_FEED},
+files AS (
+    SELECT file_id, count(*) AS rows_loaded,
+        if(count(transaction_date) > 0, 'ok', 'failed') AS date_step,
+        row_number() OVER (ORDER BY min(arrived_at), file_id) AS turn
+    FROM dated GROUP BY file_id
+),
+new_days AS (
+    SELECT min(turn) AS turn, (SELECT coalesce(max(date_id), 0) FROM dim_dates)
+        + row_number() OVER (ORDER BY min(turn), transaction_date::DATE) AS date_id
+    FROM clean_feed JOIN files USING (file_id)
+    ANTI JOIN dim_dates ON dim_dates.date::DATE = transaction_date::DATE
+    WHERE transaction_date IS NOT NULL GROUP BY transaction_date::DATE
+)
+SELECT file_id, rows_loaded, date_step, count(date_id) AS dates_added,
+    min(date_id) AS first_date_id, max(date_id) AS last_date_id
+FROM files LEFT JOIN new_days USING (turn) GROUP BY ALL
+"""
+
 _UPSERT = """
 WITH {tables},
 offered AS (

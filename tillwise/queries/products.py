@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.analytics import products
+from tillwise.analytics import baskets, products
 from tillwise.plans.reports import preview_summaries
 from tillwise.queries import shared_sql as sql
 from tillwise.queries.period import REPORTING_MOMENT, YEAR
@@ -167,5 +167,28 @@ FROM days WINDOW w AS (PARTITION BY category ORDER BY sale_date)
 """
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of products that share five baskets or more, with support, confidence and lift."""
+    return baskets.products_bought_together(read_facts(spark, data_dir))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH items AS (
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS holders, max(basket) OVER () AS baskets
+    FROM (
+        SELECT DISTINCT product_id,
+            dense_rank() OVER (ORDER BY file_id, customer_id, transaction_date) AS basket
+        FROM fact_transactions
+        WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND transaction_date IS NOT NULL)
+)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS basket_count,
+    count(*) / a.baskets AS support, count(*) / a.holders AS confidence_a_to_b,
+    count(*) / b.holders AS confidence_b_to_a,
+    count(*) * a.baskets / (a.holders * b.holders) AS lift
+FROM items a JOIN items b ON a.basket = b.basket AND a.product_id < b.product_id
+GROUP BY product_a, product_b, a.baskets, a.holders, b.holders HAVING count(*) >= 5
+"""
+
+
 def _facts_and_products(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_facts(spark, data_dir), read_dataset(spark, data_dir, DIM_PRODUCTS)

@@ -8,6 +8,7 @@ from tillwise.analytics import fact_audits
 from tillwise.operators.timeline import change_history
 from tillwise.plans import upkeep
 from tillwise.plans.dates import repair_dates
+from tillwise.plans.keyed_star import build_keyed_star
 from tillwise.queries import shared_sql as sql
 from tillwise.queries.period import YEAR
 from tillwise.schemas import DIM_CUSTOMERS, DIM_DATES, DIM_PRODUCTS, FACT_TRANSACTIONS
@@ -39,6 +40,32 @@ FROM checked GROUP BY ALL
 """
 
 
+def keyed_star_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every sale its date id and the keys of the customer and product rows valid when sold."""
+    names = (FACT_TRANSACTIONS, DIM_CUSTOMERS, DIM_PRODUCTS)
+    tables = (read_dataset(spark, data_dir, name) for name in names)
+    return build_keyed_star(*tables, Warehouse.scratch(spark))["sales"]
+
+
+_KEY = """(
+    SELECT coalesce(max(key) FILTER (k.arrived_at <= moment), min(key))
+    FROM (
+        SELECT {0}_id, arrived_at, dense_rank() OVER (ORDER BY arrived_at, file_id, {0}_id) AS key
+        FROM dim_{0}s) k
+    WHERE k.{0}_id = sales.{0}_id
+) AS {0}_key"""
+
+KEYED_STAR_BUILD_SQL = f"""
+SELECT if(transaction_date IS NULL, NULL, day_rank) AS date_id,
+    {_KEY.format("customer")}, {_KEY.format("product")},
+    customer_id, product_id, transaction_date, quantity, price
+FROM (
+    SELECT *, coalesce(transaction_date, arrived_at) AS moment,
+        dense_rank() OVER (ORDER BY transaction_date::DATE NULLS LAST) AS day_rank
+    FROM fact_transactions) sales
+"""
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each month's sales reached the warehouse, to tell when its reports are final."""
     return fact_audits.late_arrivals(read_facts(spark, data_dir))

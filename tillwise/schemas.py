@@ -16,6 +16,12 @@ DIM_PRODUCTS = "dim_products"
 DIM_DATES = "dim_dates"
 FACT_TRANSACTIONS = "fact_transactions"
 
+# Where loads set down what was wrong with their input.
+OFFENDING_CUSTOMERS = "offending_customers"
+OFFENDING_PRODUCTS = "offending_products"
+QUARANTINED_CUSTOMERS = "quarantined_customers"
+UNREADABLE_DATES = "unreadable_dates"
+
 # Where a row came from: its line order, its delivered file and the time of delivery.
 ROW_ID = StructField("row_id", LongType(), nullable=False)
 FILE_ID = StructField("file_id", LongType(), nullable=False)
@@ -83,11 +89,13 @@ class Feed:
     """One kind of delivered file and the warehouse table that it fills.
 
     ``aliases`` maps a delivered column to the other header name that may stand in for it.
+    ``offences`` is the table that names the rows for which files were rejected.
     """
 
     name: str
     delivered: StructType
     table: str
+    offences: str | None = None
     aliases: dict[str, str] = field(default_factory=dict)
 
     @property
@@ -99,9 +107,16 @@ class Feed:
         return DATASET_SCHEMAS[self.table]
 
 
-CUSTOMER_FEED = Feed("customers", CUSTOMERS, DIM_CUSTOMERS)
-PRODUCT_FEED = Feed("products", PRODUCTS, DIM_PRODUCTS)
+CUSTOMER_FEED = Feed("customers", CUSTOMERS, DIM_CUSTOMERS, OFFENDING_CUSTOMERS)
+PRODUCT_FEED = Feed("products", PRODUCTS, DIM_PRODUCTS, OFFENDING_PRODUCTS)
 TRANSACTION_FEED = Feed(
     "transactions", RAW_TRANSACTIONS, FACT_TRANSACTIONS, aliases={"date": "transaction_date"}
 )
 FEEDS = (CUSTOMER_FEED, PRODUCT_FEED, TRANSACTION_FEED)
+
+# For each table that loads write to, the feed whose log commits them.
+LOADED_BY = {
+    **{table: feed for feed in FEEDS for table in (feed.table, feed.offences) if table},
+    QUARANTINED_CUSTOMERS: CUSTOMER_FEED,
+    UNREADABLE_DATES: TRANSACTION_FEED,
+}

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -67,8 +68,11 @@ def run_concurrently(
     """Submit ``job`` once per item at the same time, and return the results in item order.
 
     Jobs made of many short stages leave most of a cluster idle when they run one by one.
-    Each job keeps the caller's job group, so cancelling the group cancels all of them.
+    Each job keeps the caller's scratch scope and job group; cancelling the group cancels all.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in items
+        ]
         return [future.result() for future in futures]

@@ -6,16 +6,20 @@ complete. Repeating a step overwrites that folder, so nothing is ever applied tw
 
 import re
 from collections.abc import Sequence
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.operators.cleaning import dedup_keep_last
-from tillwise.storage import join_path, matching_paths, materialize
+from tillwise.storage import hadoop_path, join_path, matching_paths, materialize
 
 BATCH_ID = "batch_id"
 
+# Up to this many keys of a batch are handed to the scan of the stored rows as a filter.
+MAX_PROBED_KEYS = 500
+
 
 class BatchFolders:
     """A Parquet table that is written one numbered batch at a time, each all or nothing.
@@ -63,6 +67,11 @@ class BatchFolders:
             raise FileNotFoundError(f"No complete batch at {self.path}")
         return self._reader().option("basePath", self.path).parquet(*folders)
 
+    def size(self, batch_id: int) -> int:
+        """The bytes that a batch takes."""
+        filesystem, folder = hadoop_path(self.spark, self.folder(batch_id))
+        return filesystem.getContentSummary(folder).getLength()
+
     def _reader(self) -> DataFrameReader:
         """Once the schema is known from a write, no job is needed to find it out."""
         return self.spark.read.schema(self._schema) if self._schema else self.spark.read
@@ -72,7 +81,9 @@ class KeyedTable:
     """One current row per key, where a batch only writes the rows that it changes.
 
     Readers take each key's latest row from the last snapshot and the batches since. A new
-    snapshot is written after every ``compact_after`` batches, which bounds their work.
+    snapshot is considered after every ``compact_after`` batches, and written only once they are
+    as large as the last one. So compaction costs no more than the batches themselves. Snapshots
+    are sorted by key, which lets a small batch skip the pages that hold none of its keys.
     """
 
     def __init__(
@@ -95,6 +106,10 @@ class KeyedTable:
         versions = self._versions(before=batch_id)
         if versions is None:
             return None
+        leading = F.col(self.keys[0])
+        values = touched.select(leading).distinct().take(MAX_PROBED_KEYS + 1)
+        if len(values) <= MAX_PROBED_KEYS:
+            versions = versions.where(_any_of([leading.eqNullSafe(value) for (value,) in values]))
         same_key = F.expr(" AND ".join(f"stored.{key} <=> touched.{key}" for key in self.keys))
         of_touched = versions.alias("stored").join(touched.alias("touched"), same_key, "left_semi")
         return self._latest(of_touched)
@@ -103,9 +118,8 @@ class KeyedTable:
         """Replace the rows of the keys in ``rows``. Batch ids must not go backwards."""
         if batch_id < (last := self.changes.last_id() or 0):
             raise ValueError(f"Batch {batch_id} cannot be applied after batch {last}")
-        self.changes.write(rows, batch_id)
-        if len(self._changes_since(self.snapshots.last_id())) >= self.compact_after:
-            self.snapshots.write(self.read(), batch_id)
+        self._compact(before=batch_id)
+        self.changes.write(rows.sortWithinPartitions(*self.keys), batch_id)
 
     def add(self, gains: DataFrame, batch_id: int) -> None:
         """Add the numbers in ``gains`` to the stored totals of their keys."""
@@ -115,12 +129,24 @@ class KeyedTable:
             totals = totals.unionByName(previous).groupBy(*self.keys).agg(*sums)
         self.upsert(totals, batch_id)
 
-    def _changes_since(self, snapshot_id: int | None) -> list[int]:
-        return [n for n in self.changes.ids() if snapshot_id is None or n > snapshot_id]
+    def _compact(self, before: int) -> None:
+        """Fold only earlier batches into a snapshot, as the current one may yet be repeated."""
+        snapshot_id, change_ids = self._history(before)
+        if not change_ids or len(change_ids) % self.compact_after:
+            return
+        outgrown = 0 if snapshot_id is None else self.snapshots.size(snapshot_id)
+        if sum(map(self.changes.size, change_ids)) >= outgrown:
+            current = self._latest(self._versions(before))
+            self.snapshots.write(current.orderBy(*self.keys), change_ids[-1])
+
+    def _history(self, before: int | None) -> tuple[int | None, list[int]]:
+        """The last snapshot below a batch, and the batches between the two."""
+        snapshot_id = self.snapshots.last_id(before)
+        since = [n for n in self.changes.ids() if snapshot_id is None or n > snapshot_id]
+        return snapshot_id, [n for n in since if before is None or n < before]
 
     def _versions(self, before: int | None = None) -> DataFrame | None:
-        snapshot_id = self.snapshots.last_id(before)
-        change_ids = [n for n in self._changes_since(snapshot_id) if before is None or n < before]
+        snapshot_id, change_ids = self._history(before)
         if snapshot_id is None:
             return self.changes.read(change_ids) if change_ids else None
         snapshot = self.snapshots.read([snapshot_id])
@@ -128,3 +154,11 @@ class KeyedTable:
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         return dedup_keep_last(versions, self.keys, [BATCH_ID]).drop(BATCH_ID)
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """A balanced disjunction. Unlike a long ``IN`` list, Parquet tests it against every page."""
+    while len(conditions) > 1:
+        halves = zip_longest(conditions[::2], conditions[1::2])
+        conditions = [first if second is None else first | second for first, second in halves]
+    return conditions[0] if conditions else F.lit(False)

@@ -1,42 +1,58 @@
-"""Headed CSV files, written and read so that text survives unchanged."""
+"""Headed CSV files, written and read so that text survives unchanged.
+
+Files from elsewhere are held to one strict grammar at every size, and are split between tasks even
+if their cells hold line breaks; see ``records`` and ``functions.cells``. Empty lines are skipped.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
-
-from tillwise.errors import JOB_FAILURES, ExportError, UnreadableInputError, data_errors
-from tillwise.functions.cells import CELL_KINDS, MISSING_TOKENS, cell_kind, present
+from pyspark.sql.types import StringType, StructField, StructType
+
+from tillwise.errors import JOB_FAILURES, ExportError, UnreadableInputError, data_errors, fail_job
+from tillwise.functions.cells import (
+    FILE_RULES,
+    KIND_TYPES,
+    MISSING_TOKENS,
+    cell_kind,
+    cell_value,
+    evaluated_once,
+    present,
+    split_record,
+    without_byte_order_mark,
+)
 from tillwise.functions.text import quoted
+from tillwise.operators.joins import join_lookup
+from tillwise.operators.landing import file_headers
+from tillwise.sources.records import read_records, record_text, scan_lines
 from tillwise.sources.tables import conform
-from tillwise.storage import matching_paths, require_replaceable
+from tillwise.storage import materialize, require_replaceable
 
 # Quotes are doubled and nothing else is escaped. Spark's defaults treat backslashes, and NUL
 # characters before a quote, as escapes, and its writer trims spaces.
-READ_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "mode": "FAILFAST",
-    "columnPruning": False,
-}
 WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "maxRecordsPerFile": 2_000_000,
+}
+_READ_BACK_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "multiLine": True,
+    "mode": "FAILFAST",
 }
-
-_INFERRED_TYPES = {"empty": "string", "integer": "long", "float": "double", "text": "string"}
 
 
 def read_csv(
     spark: SparkSession, path: str, null_tokens: Sequence[str] = MISSING_TOKENS
 ) -> DataFrame:
-    """Read headed CSV, inferring whole numbers, floats and text from all rows.
+    """Read headed CSV, checking all records and inferring whole numbers, floats and text from them.
 
     Dates stay text. Spark's own inference would take ``2567-01-15`` for a Gregorian date and
     so hide it from the era conversion.
@@ -45,7 +61,7 @@ def read_csv(
     cells = {name: present(F.col(quoted(name)), null_tokens) for name in text.columns}
     with data_errors():
         kinds = text.agg(*(F.max(cell_kind(cell)) for cell in cells.values())).first()
-    types = [_INFERRED_TYPES[CELL_KINDS[kind or 0]] for kind in kinds]
+    types = [KIND_TYPES[kind] if kind else "string" for kind in kinds]
     return text.select(*(cells[name].cast(to).alias(name) for name, to in zip(cells, types)))
 
 
@@ -62,40 +78,54 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
     return rows
 
 
-def scan_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool | None = None
-) -> DataFrame:
-    """Scan headed CSV lazily: by position under ``schema``, or else as text under its header.
+@data_errors()
+def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Scan headed CSV: by position under ``schema``, or else as text under the files' one header.
 
-    ``multiline`` allows line breaks inside quotes, at the price of one task per file. By
-    default, large files are split between tasks unless there is such a line break. Without a
-    schema, all files must have the same header. A bad record fails the job that meets it; see
-    ``data_errors``.
+    A bad header raises at once. A bad record fails the job that meets it; see ``data_errors``.
     """
-    paths = input_paths(spark, path)
-    if multiline is None:
-        has_text = schema is None or any(isinstance(c.dataType, StringType) for c in schema)
-        multiline = has_text and not _worth_splitting(spark, paths)
-    reader = spark.read.options(
-        **READ_OPTIONS,
-        multiLine=multiline,
-        enforceSchema=schema is not None,
-        recursiveFileLookup=True,
+    headers, records = _headers_and_records(spark, path)
+    distinct = headers.select("header" if schema is None else F.array_size("header")).distinct()
+    found = [value for (value,) in distinct.take(2)]
+    names = found[0] if schema is None else schema.names
+    if names is None or found != [names if schema is None else len(names)]:
+        raise UnreadableInputError(f"The headers in {path} are malformed or do not fit: {found}")
+    if len({name.lower() for name in names}) < len(names) or "\r" in "".join(names):
+        raise UnreadableInputError(f"The header in {path} has repeated or broken names: {names}")
+
+    fits = F.array_size("cells") == len(names)
+    failure = fail_job(UnreadableInputError, F.expr("'Malformed record in ' || file_path"))
+    text = (
+        records.withColumn("cells", split_record(F.col("line")))
+        .select(evaluated_once(F.when(fits, F.col("cells")).otherwise(failure)).alias("cells"))
+        .selectExpr(*(f"nullif(cells[{n}], '') AS {quoted(name)}" for n, name in enumerate(names)))
     )
-    try:
-        with data_errors():
-            rows = reader.csv(paths, schema=schema)
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            raise FileNotFoundError(f"There is no file in {path}") from error
-        raise
-    if not rows.columns:
-        raise UnreadableInputError(f"There is no header in {path}")
-    return rows
+    return text if schema is None else convert_columns(text, schema)
+
+
+def convert_columns(text: DataFrame, schema: StructType) -> DataFrame:
+    """Give the text columns named in ``schema`` their types, leaving the others as they are.
+
+    Words such as ``NA`` are missing values in these columns, though not in text columns. An
+    absent column raises at once. Any other unreadable cell fails the job that meets it, which
+    ``data_errors`` reports as ``UnreadableInputError``.
+    """
+    absent = [name for name in schema.names if name not in text.columns]
+    if absent:
+        raise UnreadableInputError(f"The header lacks {', '.join(absent)}")
+    typed = [column for column in schema if not isinstance(column.dataType, StringType)]
+    return text.withColumns({c.name: value_or_failure(F.col(quoted(c.name)), c) for c in typed})
+
+
+def value_or_failure(cell: Column, column: StructField) -> Column:
+    """Read a cell under a column's type, failing the job if it is neither missing nor readable."""
+    failure = fail_job(UnreadableInputError, F.concat(F.lit(f"Unreadable {column.name}: "), cell))
+    value = cell_value(cell, column.dataType, FILE_RULES)
+    return F.coalesce(value, F.when(present(cell).isNotNull(), failure))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a folder of headed UTF-8 CSV files, replacing earlier output.
+    """Write a folder of headed UTF-8 CSV files of bounded length, replacing earlier output.
 
     If ``df`` is sorted, so are the files, taken in name order.
     """
@@ -108,18 +138,41 @@ def write_csv(df: DataFrame, path: str) -> None:
         raise ExportError(f"Cannot write {path}") from failure
 
 
-def input_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that a path or glob names; raises ``FileNotFoundError`` if none."""
-    paths = matching_paths(spark, pattern)
-    if not paths:
-        raise FileNotFoundError(f"There is no input at {pattern}")
-    return paths
+def read_back(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Scan a job's own output of ``write_csv``, under its schema or as text.
+
+    Those files are well-formed and no larger than a task's share, so one pass of Spark's parser
+    suffices. Raises ``FileNotFoundError`` if there are none.
+    """
+    try:
+        return spark.read.options(**_READ_BACK_OPTIONS).csv(str(path), schema)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise FileNotFoundError(f"There is no file in {path}") from error
+        raise
 
 
-def _worth_splitting(spark: SparkSession, paths: list[str]) -> bool:
-    """Whether some file exceeds a task's share, and no record runs over several lines."""
-    lines = spark.read.text(paths, recursiveFileLookup=True)
-    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    if lines.where(F.col("_metadata.file_size") > task_bytes).isEmpty():
-        return False
-    return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+def _headers_and_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Tell the ``header`` of the files from their other records.
+
+    Most often each line is a record, and one text is the first line of every file and no other.
+    One pass proves that, and spares the copy and the numbering that any other input takes.
+    """
+    lines = scan_lines(spark, path).withColumn("line", record_text()).where("line != ''")
+    first = lines.select("line", split_record(without_byte_order_mark(F.col("line")))).first()
+    if first is None and not lines.inputFiles():
+        raise FileNotFoundError(f"There is no file in {path}")
+    if first is None:
+        raise UnreadableInputError(f"There is no header in {path}")
+
+    is_header, opening = F.col("line") == first.line, F.expr("if(start = 0, place, NULL)")
+    comes_first = F.min(F.when(is_header, opening)) == F.min(opening)
+    is_plain = comes_first & (F.count_if(is_header) == 1) & ~F.max("is_open")
+    if lines.groupBy("file_path").agg(is_plain.alias("ok")).where("ok IS NOT TRUE").isEmpty():
+        header = F.lit(first[1]).cast("array<string>").alias("header")
+        return spark.range(1, numPartitions=1).select(header), lines.where(~is_header)
+
+    records = read_records(spark, path)
+    headers = materialize(file_headers(records))
+    below = join_lookup(records.where("line != ''"), headers.drop("header"), "file_path")
+    return headers.where("header_row_id IS NOT NULL"), below.where("row_id > header_row_id")

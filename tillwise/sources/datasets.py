@@ -7,15 +7,17 @@ the tables that it has.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.schemas import DATASET_SCHEMAS, FACT_TRANSACTIONS
-from tillwise.sources.warehouse import TABLES_FOLDER
+from tillwise.sources.load_log import LOAD_ID
+from tillwise.sources.warehouse import WarehouseFiles
 from tillwise.storage import join_path, path_exists
 
 
 def dataset_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a data folder keeps a table; raises ``FileNotFoundError`` if it has none."""
-    for path in (join_path(data_dir, f"{name}.parquet"), join_path(data_dir, TABLES_FOLDER, name)):
-        if path_exists(spark, path):
-            return path
+    if path_exists(spark, path := join_path(data_dir, f"{name}.parquet")):
+        return path
+    if path_exists(spark, path := WarehouseFiles(spark, data_dir).table_path(name)):
+        return path
     raise FileNotFoundError(f"There is no table {name} in {data_dir}")
 
 
@@ -23,6 +25,8 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan the declared columns of a table in a data folder."""
     schema = DATASET_SCHEMAS[name]
     stored = spark.read.schema(schema).parquet(dataset_path(spark, data_dir, name))
+    if LOAD_ID in stored.columns:
+        stored = WarehouseFiles(spark, data_dir).committed(name, stored)
     return stored.selectExpr(*schema.names)
 
 

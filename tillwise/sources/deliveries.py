@@ -1,35 +1,50 @@
-"""The two ways in which delivered files enter a load.
+"""Turning delivered CSV files, or a table of their raw lines, into typed rows for a load.
 
-``read_deliveries`` reads CSV files that share one header, and fails if any is unreadable.
-``read_lines`` with ``landed_deliveries`` copes with files of any layout, and turns away only
-the unreadable ones.
+Every file is bound by its own header. Columns that the feed does not declare are passed on, each
+under the narrowest of bigint, double and string that holds all of its values.
 """
 
-from dataclasses import dataclass
-from datetime import datetime
+import zlib
+from collections import Counter
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tillwise.errors import UnreadableInputError, fail_job
-from tillwise.functions.cells import present
-from tillwise.functions.dates import moment
-from tillwise.operators.cleaning import rename_columns
+from tillwise.errors import UnreadableInputError, data_errors, fail_job
+from tillwise.functions.cells import (
+    FILE_RULES,
+    KIND_TYPES,
+    LANDING_RULES,
+    MISSING_TOKENS,
+    CellRules,
+    cell_kind,
+    evaluated_once,
+    present,
+)
 from tillwise.operators.joins import join_lookup
-from tillwise.operators.landing import file_headers, file_verdicts, lines_of, parse_by_name
+from tillwise.operators.landing import (
+    OK,
+    extra_names,
+    file_headers,
+    file_verdicts,
+    header_status,
+    lines_of,
+    parse_by_name,
+)
 from tillwise.schemas import TRACKING, Feed
-from tillwise.sources.csv_files import input_paths, scan_csv
-from tillwise.storage import join_path, materialize
+from tillwise.sources.csv_files import value_or_failure
+from tillwise.sources.records import Paths, read_records
+from tillwise.storage import materialize
 
-# Columns that a load adds, and that would overwrite delivered ones of the same name.
-_ADDED_COLUMNS = {"file_path", "load_id", "unreadable_date"}
+MAX_EXTRA_COLUMNS = 1000
 
-# A file's modification time, spelled so that the session time zone cannot shift it.
-_MODIFIED_IN_UTC = (
-    "TIMESTAMP_NTZ '1970-01-01' + "
-    "unix_millis(_metadata.file_modification_time) * INTERVAL '0.001' SECOND"
-)
+# Where a landed file's path gives the day and the number of its delivery.
+DELIVERY_PATH = r"(\d{4}-\d\d-\d\d)/(\d{1,18})/[^/]*\z"
+
+# Columns that a load adds, and that delivered ones of the same name must not overwrite.
+_ADDED_COLUMNS = (*TRACKING.names, "file_path", "load_id", "unreadable_date", "verdict")
 
 
 @dataclass(frozen=True)
@@ -40,118 +55,141 @@ class Deliveries:
         feed: The feed that the rows belong to.
         rows: The feed's columns with ``row_id``, ``file_id``, ``arrived_at`` and any extras.
         file_key: The column that tells the files apart, within a run and between runs.
-        verdicts: If files were screened while reading: one row per file, with its key, its
-            ``data_lines`` and the ``reason`` why its rows are absent, or null.
+        verdicts: If files were screened while reading: one row per file, with its key, the
+            ``reason`` why its rows are absent, or null, and its ``data_lines`` if counted.
+        extras: For each undeclared name in a header, the column that holds its values.
     """
 
     feed: Feed
     rows: DataFrame
     file_key: str = "file_id"
     verdicts: DataFrame | None = None
+    extras: Mapping[str, str] = field(default_factory=dict)
 
 
-def read_deliveries(spark: SparkSession, path: str, feed: Feed) -> Deliveries:
-    """Read a feed from a CSV file, a folder of them or a glob pattern.
+@data_errors()
+def read_deliveries(
+    spark: SparkSession, paths: Paths, feed: Feed, reject_unreadable: bool = False
+) -> Deliveries:
+    """Read a feed from CSV files. An unreadable one fails the load, unless it may be rejected.
 
-    Files that bundle several deliveries bring their own ``row_id``, ``file_id`` and
-    ``arrived_at``. Otherwise each file is one delivery, known by its path and modification
-    time, so that a file which is replaced daily under the same name counts as new.
+    A file is one delivery, which arrived when the file was modified. It is known by its path and
+    a fingerprint of its records, so new content under an old name is new, and a touched file is
+    not. Only a bundle, which has ``row_id``, ``file_id`` and ``arrived_at``, names its own.
     """
-    text = scan_csv(spark, path)
-    is_bundle = set(TRACKING.names) <= set(text.columns)
-    reserved = _ADDED_COLUMNS if is_bundle else _ADDED_COLUMNS | set(TRACKING.names)
-    if taken := [name for name in text.columns if name.lower() in reserved]:
-        raise UnreadableInputError(f"The header has reserved names: {', '.join(taken)}")
-    if not is_bundle:
-        text = _with_origin(text)
-    stand_ins = {alias: name for name, alias in feed.aliases.items() if name not in text.columns}
-    rows = convert_columns(rename_columns(text, stand_ins), feed.delivered)
-    if is_bundle:
-        return Deliveries(feed, convert_columns(rows, TRACKING))
-    rows = rows.withColumn("file_path", F.concat_ws(" @ ", "file_path", "arrived_at"))
-    return Deliveries(feed, _with_file_id(rows), "file_path")
-
-
-def read_inbox(spark: SparkSession, inbox: str, feed: Feed) -> Deliveries:
-    """Read whatever in ``inbox`` starts with the feed's name, be it a file or a folder."""
-    return read_deliveries(spark, join_path(inbox, f"{feed.name}*"), feed)
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read all CSV files under ``path`` as raw lines, with their line numbers as ``row_id``."""
-    paths = input_paths(spark, path)
-    text = spark.read.text(paths, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    return _with_origin(text).selectExpr("row_id", "file_path", "value AS line", "arrived_at")
-
-
-def landed_deliveries(lines: DataFrame, feed: Feed) -> Deliveries:
-    """Parse a feed's files out of raw lines. One unreadable line turns its whole file away.
-
-    A file is known by its path alone, so each delivery needs a path of its own.
+    records = read_records(spark, paths)
+    fingerprint = F.hex(F.bit_xor(F.xxhash64("row_id", "line")))
+    # A file whose lines end in carriage returns alone would pass for one long header.
+    is_intact = ~F.array_join("header", "").contains("\r")
+    headers = materialize(
+        file_headers(records, F.concat_ws("#", "file_path", fingerprint).alias("identity"))
+        .withColumn("header", F.when(is_intact, F.col("header")))
+        .withColumn("is_bundle", F.array_size(F.array_except(F.lit(TRACKING.names), "header")) == 0)
+    )
+    flaw = F.concat("file_path", F.lit(" is "), F.nullif(header_status(feed), F.lit(OK)))
+    files, bundles, extras, first_flaw = headers.agg(
+        F.count("*"),
+        F.count_if("is_bundle"),
+        F.max(F.array_size(extra_names(feed)) - F.expr(f"if(is_bundle, {len(TRACKING)}, 0)")),
+        F.min(flaw),
+    ).first()
+    if not files or first_flaw and not reject_unreadable:
+        raise UnreadableInputError(f"The header of {first_flaw or f'{paths} is absent'}")
+
+    parsed = parse_by_name(records, feed, headers, FILE_RULES)
+    if reject_unreadable:
+        rows, verdicts = _readable_files(parsed, headers, feed)
+    else:
+        rows = _failing_on_flaws(parsed)
+        verdicts = headers.selectExpr("*", "bigint(NULL) AS data_lines", "string(NULL) AS reason")
+    names, columns = _typed_extras(rows, feed, FILE_RULES) if extras else ({}, [])
+    rows = _with_tracking(rows).select(*TRACKING.names, "file_path", *feed.delivered.names, *columns)
+    if bundles == files and not reject_unreadable:
+        return Deliveries(feed, rows.drop("file_path"), extras=names)
+    verdicts = verdicts.where("NOT is_bundle OR reason IS NOT NULL")
+    verdicts = verdicts.selectExpr("identity AS file_path", "data_lines", "reason")
+    return Deliveries(feed, rows, "file_path", verdicts, names)
+
+
+def landed_deliveries(
+    lines: DataFrame, feed: Feed, delivery_path: str = DELIVERY_PATH
+) -> Deliveries:
+    """Parse a feed's files out of a table of raw lines. One bad line turns its whole file away.
+
+    Such a table holds each path once, so the path tells its files apart. It also orders them: the
+    two groups of the pattern ``delivery_path`` are the day of arrival and the ``file_id``. A file
+    whose path does not match counts as the oldest, and its id is a hash of the path.
     """
-    headers = materialize(file_headers(lines_of(lines, feed)))
-    parsed = materialize(parse_by_name(lines, feed, headers).drop("line"))
-    verdicts = materialize(file_verdicts(headers, parsed))
+    lines = lines_of(lines, feed)
+    day, number = (F.regexp_extract("file_path", delivery_path, group) for group in (1, 2))
+    origin = {
+        "arrived_at": F.coalesce(day.try_cast("timestamp_ntz"), F.expr("TIMESTAMP_NTZ '1970'")),
+        "file_id": F.coalesce(number.try_cast("long"), F.xxhash64("file_path")),
+        "is_bundle": F.lit(False),
+    }
+    headers = materialize(file_headers(lines).withColumns(origin))
+    rows, verdicts = _readable_files(parse_by_name(lines, feed, headers), headers, feed)
+    names, columns = _typed_extras(rows, feed, LANDING_RULES)
+    rows = rows.select(*TRACKING.names, "file_path", *feed.delivered.names, *columns)
+    verdicts = verdicts.select("file_path", "data_lines", "reason")
+    return Deliveries(feed, rows, "file_path", verdicts, names)
+
+
+def _readable_files(
+    parsed: DataFrame, headers: DataFrame, feed: Feed
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the files without a flaw, and the verdict on every file."""
+    parsed = materialize(parsed.drop("line"))
+    verdicts = materialize(file_verdicts(headers, parsed, feed))
     unreadable = verdicts.where("reason IS NOT NULL").select("file_path")
-    rows = join_lookup(parsed.drop("status"), unreadable, "file_path", "left_anti")
-    if "arrived_at" not in rows.columns:
-        rows = rows.withColumn("arrived_at", moment(datetime.now()))
-    return Deliveries(feed, _with_file_id(rows), "file_path", verdicts)
-
-
-def convert_columns(text: DataFrame, schema: StructType) -> DataFrame:
-    """Give the text columns named in ``schema`` their types, leaving the others as they are.
-
-    Words such as ``NA`` are missing values in these columns, though not in text columns. An
-    absent column raises at once. Any other unreadable cell fails the job that meets it, which
-    ``data_errors`` reports as ``UnreadableInputError``.
-    """
-    absent = [name for name in schema.names if name not in text.columns]
-    if absent:
-        raise UnreadableInputError(f"The header lacks {', '.join(absent)}")
-    typed = [column for column in schema if not isinstance(column.dataType, StringType)]
-    return text.withColumns({column.name: _converted(column) for column in typed})
-
+    return join_lookup(parsed, unreadable, "file_path", "left_anti"), verdicts
+
+
+def _failing_on_flaws(parsed: DataFrame) -> DataFrame:
+    message = F.format_string("%s at row %d of %s", "status", "row_id", "file_path")
+    check = F.when(F.col("status") == OK, True).otherwise(fail_job(UnreadableInputError, message))
+    return parsed.withColumn("is_checked", evaluated_once(check))
+
+
+def _with_tracking(rows: DataFrame) -> DataFrame:
+    """Take the tracking columns from the cells of a bundle, and otherwise from the file itself."""
+    of_file = F.col("row_id"), F.xxhash64("identity"), F.col("modified_at")
+    of_bundle = (value_or_failure(F.col("extras")[column.name], column) for column in TRACKING)
+    tracking = (F.when(F.col("is_bundle"), a).otherwise(b) for a, b in zip(of_bundle, of_file))
+    tracked = rows.withColumns(dict(zip(TRACKING.names, tracking)))
+    return tracked.withColumn("file_path", F.expr("if(is_bundle, string(file_id), identity)"))
+
+
+def _typed_extras(
+    rows: DataFrame, feed: Feed, rules: CellRules
+) -> tuple[dict[str, str], list[Column]]:
+    """Name and type the entries of the ``extras`` map. A column without values has no type yet."""
+    kinds = dict(
+        rows.select("is_bundle", F.explode("extras"))
+        .where(~(F.col("is_bundle") & F.col("key").isin(TRACKING.names)))
+        .groupBy("key")
+        .agg(F.max(cell_kind(present(F.col("value")))))
+        .orderBy("key")
+        .take(MAX_EXTRA_COLUMNS + 1)
+    )
+    if len(kinds) > MAX_EXTRA_COLUMNS:
+        raise UnreadableInputError(f"The files have over {MAX_EXTRA_COLUMNS} undeclared columns")
 
-def _converted(column: StructField) -> Column:
-    name = column.name
-    text = name
-    if isinstance(column.dataType, LongType):
-        # Spreadsheets write whole numbers as 12.0 once their column has a gap.
-        text = f"if(endswith({name}, '.0'), left({name}, length({name}) - 2), {name})"
-    value = F.expr(f"try_cast({text} AS {column.dataType.simpleString()})")
-    failure = fail_job(UnreadableInputError, F.expr(f"'Unreadable {name}: ' || {name}"))
-    return F.coalesce(value, F.when(present(F.col(name)).isNotNull(), failure))
+    def typed(name: str, data_type: str) -> Column:
+        missing = rules.missing_text if data_type == "string" else MISSING_TOKENS
+        cell = present(F.col("extras")[name], missing)
+        return F.lit(None) if data_type == "void" else cell.cast(data_type)
 
+    names = _column_names(kinds, [*feed.delivered.names, *feed.table_schema.names, *_ADDED_COLUMNS])
+    return names, [typed(name, KIND_TYPES[kind]).alias(names[name]) for name, kind in kinds.items()]
 
-def _with_file_id(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("file_id", F.xxhash64("file_path"))
 
+def _column_names(delivered: Collection[str], reserved: Collection[str]) -> dict[str, str]:
+    """Keep names, but add a checksum to those that are unusable or equal another but for case."""
+    uses = Counter(name.lower() for name in [*delivered, *reserved])
 
-def _with_origin(scan: DataFrame) -> DataFrame:
-    """Add each record's ``file_path``, ``arrived_at`` and number in its file, as ``row_id``.
+    def column_name(name: str) -> str:
+        is_free = uses[name.lower()] == 1 and name[:1] not in "_" and "__" not in name
+        return name if is_free else f"{name}_{zlib.crc32(name.encode()):08x}"
 
-    A task numbers the records of its blocks consecutively. Counting each block turns these
-    local numbers into positions in the file, without sorting or gathering any file.
-    """
-    located = scan.selectExpr(
-        "*",
-        "_metadata.file_path AS file_path",
-        f"{_MODIFIED_IN_UTC} AS arrived_at",
-        "_metadata.file_block_start AS _start",
-        "concat(_metadata.file_block_start, ' ', _metadata.file_path) AS _block",
-        "monotonically_increasing_id() AS _local",
-    )
-    # A second scan could be split differently, for instance after losing executors.
-    located = materialize(located)
-    through_block = F.sum("_records").over(Window.partitionBy("file_path").orderBy("_start"))
-    shifts = (
-        located.groupBy("_block", "file_path", "_start")
-        .agg(F.count("*").alias("_records"), F.max("_local").alias("_last"))
-        .select("_block", (through_block - F.col("_last")).alias("_shift"))
-    )
-    return (
-        join_lookup(located, shifts, "_block")
-        .withColumn("row_id", F.expr("_local + _shift"))
-        .drop("_start", "_block", "_local", "_shift")
-    )
+    return {name: column_name(name) for name in delivered}

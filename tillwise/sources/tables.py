@@ -2,21 +2,42 @@
 
 Every writer takes an optional ``path``. With it, a new table is external and lives there;
 without it, the catalog chooses the place.
+
+Stored files are never rewritten for a change of type. If a column arrives as another of bigint,
+double and string than it is stored in, or without a type, its values go to a column named like
+``discount__string``. ``read_table`` shows all of them as one column of the widest type.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillwise.errors import TableExistsError, ValidationError, data_errors, fail_job
+from tillwise.functions.cells import KIND_TYPES
 from tillwise.functions.text import quoted
+from tillwise.storage import join_path, path_exists
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Scan a named table."""
-    return spark.table(name)
+    stored, variants = spark.table(name), {}
+    for column, stored_type in stored.dtypes:
+        base, _, kind = column.rpartition("__")
+        base, kind = (base, kind) if base and kind in KIND_TYPES else (column, stored_type)
+        variants.setdefault(base, {})[kind] = F.col(quoted(column))
+
+    def merged(columns: dict[str, Column]) -> Column:
+        if len(columns) == 1:
+            return next(iter(columns.values()))
+        widest = max(columns, key=KIND_TYPES.index)
+        return F.coalesce(*(column.cast(widest) for column in columns.values()))
+
+    if list(variants) == stored.columns:
+        return stored
+    return stored.select(*(merged(columns).alias(base) for base, columns in variants.items()))
 
 
 def conform(df: DataFrame, schema: StructType, extras: Sequence[str] = ()) -> DataFrame:
@@ -51,9 +72,26 @@ def create_table(df: DataFrame, name: str, path: str | None = None) -> None:
 def replace_table(
     df: DataFrame, name: str, path: str | None = None, partition_by: Sequence[str] = ()
 ) -> None:
-    """Store ``df`` as a table, replacing any earlier one. ``df`` must not read that table."""
-    writer = _writer(df, path).mode("overwrite")
-    writer.saveAsTable(name, partitionBy=list(partition_by) or None)
+    """Store ``df`` as a table in place of any earlier one, which ``df`` may read.
+
+    The new table is written under another name, and takes over only once it is complete, so a
+    failure leaves the earlier one as it was. If ``path`` holds a finished table, the new one lies
+    next to it; the files of an earlier external table are left for its readers.
+    """
+    spark, partitions, mark = df.sparkSession, list(partition_by) or None, uuid.uuid4().hex[:12]
+    if path and path_exists(spark, join_path(path, "_SUCCESS")):
+        path = f"{path.rstrip('/')}-{mark}"
+    successor = f"{name}_{mark}" if spark.catalog.tableExists(name) else name
+    _writer(df, path).mode("overwrite").saveAsTable(successor, partitionBy=partitions)
+    if successor != name:
+        forget_table(spark, name)
+        spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
+
+
+def forget_table(spark: SparkSession, name: str) -> None:
+    """Take a table or view out of the catalog. The files of an external table stay."""
+    kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+    spark.sql(f"DROP {kind} {name}")
 
 
 def append_table(df: DataFrame, name: str, schema: StructType, path: str | None = None) -> None:
@@ -64,8 +102,7 @@ def append_table(df: DataFrame, name: str, schema: StructType, path: str | None
 @data_errors()
 def append_table_inferred(df: DataFrame, name: str, path: str | None = None) -> None:
     """Append ``df`` as it is. The table is created, or gains columns, as needed."""
-    if df.sparkSession.catalog.tableExists(name):
-        df = _aligned(df, name)
+    df = _aligned(df, name) if df.sparkSession.catalog.tableExists(name) else _as_stored(df, {})
     _writer(df, path).mode("append").saveAsTable(name)
 
 
@@ -77,7 +114,8 @@ def replace_partition(
     spark = df.sparkSession
     tagged = df.withColumn(column, F.lit(value))
     if not spark.catalog.tableExists(name):
-        replace_table(tagged, name, path, [column])
+        writer = _writer(_as_stored(tagged, {}), path).partitionBy(column)
+        writer.mode("overwrite").saveAsTable(name)
         return
     spark.sql(
         f"INSERT OVERWRITE TABLE {name} PARTITION ({column} = {value:d}) SELECT * FROM {{rows}}",
@@ -94,7 +132,8 @@ def _writer(df: DataFrame, path: str | None) -> DataFrameWriter:
 def _aligned(df: DataFrame, name: str) -> DataFrame:
     """Give the table the columns that only ``df`` has, and ``df`` all columns of the table."""
     spark = df.sparkSession
-    known = {column.lower() for column in spark.table(name).columns}
+    known = {column.name.lower(): column for column in spark.table(name).schema}
+    df = _as_stored(df, known)
     added = [
         f"{quoted(column.name)} {column.dataType.simpleString()}"
         for column in df.schema
@@ -103,3 +142,17 @@ def _aligned(df: DataFrame, name: str) -> DataFrame:
     if added:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
     return df.to(spark.table(name).schema)
+
+
+def _as_stored(df: DataFrame, known: Mapping[str, StructField]) -> DataFrame:
+    """Rename the columns that have no type, or another than the ``known`` column of their name."""
+
+    def stored(name: str, kind: str) -> str:
+        earlier = known.get(name.lower())
+        earlier_kind = earlier.dataType.simpleString() if earlier else kind
+        if {kind, earlier_kind} <= set(KIND_TYPES) and (kind == "void" or kind != earlier_kind):
+            variant = quoted(f"{earlier.name if earlier else name}__{kind}")
+            return f"{'string(NULL)' if kind == 'void' else quoted(name)} AS {variant}"
+        return quoted(name)
+
+    return df.selectExpr(*(stored(name, kind) for name, kind in df.dtypes))

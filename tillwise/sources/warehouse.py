@@ -1,7 +1,9 @@
 """The warehouse: a catalog database whose tables, staging, state and models share one folder."""
 
 import hashlib
+import json
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +11,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.functions.text import quoted
+from tillwise.schemas import LOADED_BY, Feed
 from tillwise.sources import tables
 from tillwise.sources.batches import BatchFolders
+from tillwise.sources.load_log import ADOPTED_LOAD, LOAD_ID, LoadLog
 from tillwise.storage import absolute_path, join_path, matching_paths, scratch_folder
 
-TABLES_FOLDER = "tables"
-LOAD_ID = "load_id"
-ADOPTED_LOAD = 0
 
+class WarehouseFiles:
+    """Where things lie under ``root``, and which stored rows count. This needs no catalog."""
 
-class Warehouse:
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = absolute_path(spark, root)
+
+    def folder(self, *parts: str) -> str:
+        """A path inside the warehouse, such as ``folder("staging", "customers")``."""
+        return join_path(self.root, *parts)
+
+    def batches(self, name: str) -> BatchFolders:
+        """Job state that is written in numbered batches."""
+        return BatchFolders(self.spark, self.folder("state", name))
+
+    def load_log(self, feed: Feed) -> LoadLog:
+        """The committed loads of a feed."""
+        return LoadLog(self.spark, self.folder("state", f"{feed.name}_load_log"))
+
+    def table_path(self, name: str) -> str:
+        """A table's latest complete version, or its first folder if it was never replaced."""
+        versions = self._versions(name)
+        latest = versions.last_id()
+        return versions.folder(latest) if latest else self.folder("tables", name)
+
+    def committed(self, name: str, stored: DataFrame) -> DataFrame:
+        """Leave out of a table's rows those of unfinished and of superseded loads."""
+        if name in LOADED_BY and LOAD_ID in stored.columns:
+            return stored.where(self.load_log(LOADED_BY[name]).is_committed())
+        return stored
+
+    def _versions(self, name: str) -> BatchFolders:
+        return BatchFolders(self.spark, self.folder("versions", name))
+
+
+class Warehouse(WarehouseFiles):
     """Named tables under ``root``. Each table must have one writer at a time.
 
     The files are what counts. A table that the catalog has forgotten, as happens between
@@ -26,11 +61,10 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None) -> None:
-        self.spark = spark
-        self.root = absolute_path(spark, root)
+        super().__init__(spark, root)
         digest = hashlib.sha256(self.root.encode()).hexdigest()
         self.database = database or f"tillwise_{digest[:16]}"
-        location = self.folder(TABLES_FOLDER).replace("'", r"\'")
+        location = self.folder("tables").replace("'", r"\'")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{location}'")
 
     @classmethod
@@ -38,19 +72,22 @@ class Warehouse:
         """An empty warehouse on shared storage that lasts until the application ends."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
-    def folder(self, *parts: str) -> str:
-        """A path inside the warehouse, such as ``folder("staging", "customers")``."""
-        return join_path(self.root, *parts)
-
     def has(self, name: str) -> bool:
         """Whether the table exists."""
-        return self.spark.catalog.tableExists(f"{self.database}.{name}") or self._register(name)
+        table, version = f"{self.database}.{name}", self._versions(name).last_id()
+        if not self.spark.catalog.tableExists(table):
+            return self._register(name)
+        if version and self._location(table) != self._versions(name).folder(version):
+            # Another session has replaced the table, or one has stopped just before saying so.
+            tables.forget_table(self.spark, table)
+            return self._register(name)
+        return True
 
     def read(self, name: str) -> DataFrame:
-        """Scan a table; raises ``FileNotFoundError`` if there is none."""
+        """Scan the committed rows of a table; raises ``FileNotFoundError`` if there is none."""
         if not self.has(name):
             raise FileNotFoundError(f"There is no table {name} in {self.root}")
-        return tables.read_table(self.spark, f"{self.database}.{name}")
+        return self.committed(name, self._reread(name))
 
     def attach(self, name: str, path: str) -> None:
         """Give Parquet data that lies elsewhere a name here, as a read-only view."""
@@ -60,31 +97,26 @@ class Warehouse:
 
     def create(self, name: str, df: DataFrame) -> DataFrame:
         """Store a new table and return it; raises ``TableExistsError`` if it exists."""
-        tables.create_table(df, self._catalog_name(name), self._path(name))
+        tables.create_table(df, self._catalog_name(name), self.table_path(name))
         return self._reread(name)
 
     def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store a table in place of any earlier one, and return it."""
-        tables.replace_table(df, self._catalog_name(name), self._path(name), partition_by)
-        return self._reread(name)
-
-    def publish(self, name: str, df: DataFrame) -> DataFrame:
-        """Store a new version of a table beside the old one, then point the name at it.
+        """Store a table in place of any earlier one, which ``df`` may read, and return it.
 
-        Unlike with ``replace``, ``df`` may read the table, and a stop leaves it usable.
+        The new version is written beside the old, so a failure or a stop leaves that in use.
         """
-        versions = self._versions(name)
-        version = (versions.last_id() or 0) + 1
-        versions.write(df, version)
-        self.attach(name, versions.folder(version))
-        return versions.read_batch(version)
+        versions, path = self._versions(name), self.table_path(name)
+        if self.has(name):
+            path = versions.folder((versions.last_id() or 0) + 1)
+        tables.replace_table(df, f"{self.database}.{name}", path, partition_by)
+        return self._reread(name)
 
     def append(self, name: str, df: DataFrame, schema: StructType | None = None) -> DataFrame:
         """Append rows, under a declared schema if one is given, and return the table."""
         if schema is None:
-            tables.append_table_inferred(df, self._catalog_name(name), self._path(name))
+            tables.append_table_inferred(df, self._catalog_name(name), self.table_path(name))
         else:
-            tables.append_table(df, self._catalog_name(name), schema, self._path(name))
+            tables.append_table(df, self._catalog_name(name), schema, self.table_path(name))
         return self._reread(name)
 
     def replace_partitions(
@@ -98,57 +130,44 @@ class Warehouse:
         if not self.has(name):
             return self.replace(name, balanced, partition_by)
         writer = balanced.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-        writer.partitionBy(*partition_by).parquet(self._path(name))
+        writer.partitionBy(*partition_by).parquet(self.table_path(name))
         self.spark.catalog.recoverPartitions(self._catalog_name(name))
         return self._reread(name)
 
     def put_load(self, name: str, df: DataFrame, load_id: int) -> DataFrame:
-        """Store the rows of one load in their own partition, replacing an earlier attempt."""
-        tables.replace_partition(df, self._catalog_name(name), LOAD_ID, load_id, self._path(name))
+        """Store one load in its own partition, over an earlier attempt; return all stored loads."""
+        table, path = self._catalog_name(name), self.table_path(name)
+        tables.replace_partition(df, table, LOAD_ID, load_id, path)
         return self._reread(name)
 
     def adopt(self, name: str, df: DataFrame, load_id: int = ADOPTED_LOAD) -> DataFrame:
         """Start a table that loads can append to from a copy of existing rows."""
         return self.replace(name, df.withColumn(LOAD_ID, F.lit(load_id)), [LOAD_ID])
 
-    def load_ids(self, name: str) -> set[int]:
-        """The loads that have rows in a table."""
-        folders = matching_paths(self.spark, join_path(self._path(name), f"{LOAD_ID}=*"))
-        return {int(folder.rpartition("=")[2]) for folder in folders}
-
-    def batches(self, name: str) -> BatchFolders:
-        """Job state that is written in numbered batches."""
-        return BatchFolders(self.spark, self.folder("state", name))
-
-    def _path(self, name: str) -> str:
-        return self.folder(TABLES_FOLDER, name)
-
-    def _versions(self, name: str) -> BatchFolders:
-        return BatchFolders(self.spark, self.folder("versions", name))
-
     def _catalog_name(self, name: str) -> str:
         """The qualified name, once the catalog knows the table if its files exist."""
         self.has(name)
         return f"{self.database}.{name}"
 
     def _reread(self, name: str) -> DataFrame:
-        """Scan a table after a write, which may have come from the session of a stream."""
+        """Scan all stored rows afresh, since another session may have written some."""
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
         return tables.read_table(self.spark, f"{self.database}.{name}")
 
+    def _location(self, table: str) -> str:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0]
+        return unquote(json.loads(details).get("location", ""))
+
     def _register(self, name: str) -> bool:
         """Tell the catalog about a table's files, if there are any."""
-        if version := self._versions(name).last_id():
-            self.attach(name, self._versions(name).folder(version))
-            return True
-        entries = matching_paths(self.spark, join_path(self._path(name), "[^_.]*"))
+        entries = matching_paths(self.spark, join_path(self.table_path(name), "[^_.]*"))
         if not entries:
             return False
         table = f"{self.database}.{name}"
         try:
             self.spark.catalog.createTable(
                 table,
-                self._path(name),
+                self.table_path(name),
                 "parquet",
                 mergeSchema="true",
                 partitionOverwriteMode="static",

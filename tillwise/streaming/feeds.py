@@ -1,4 +1,4 @@
-"""Streaming jobs over delivered rows: cleaning, merging, gating and the date dimension."""
+"""Streaming jobs over delivered rows: merging, gating and the date dimension."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,19 +15,6 @@ from tillwise.storage import materialize, scratch_scope
 from tillwise.streaming.job import StreamJob
 
 
-class TransactionLoad(StreamJob):
-    """Clean transactions as they land, and append each row once."""
-
-    name = "transaction_load"
-    source = "transaction_feed"
-
-    def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"rows": self.append_to(clean_transactions(rows), "rows")}
-
-    def read(self) -> DataFrame:
-        return self.appended("rows")
-
-
 class CustomerUpsert(StreamJob):
     """Keep each customer's most recently delivered good row, and quarantine flawed rows.
 
@@ -61,49 +48,42 @@ class CustomerUpsert(StreamJob):
 
 
 class ProductGate(StreamJob):
-    """Keep each product file's verdict current, even if an id repeats many batches later."""
+    """Keep each product file's verdict current, even if an id repeats many batches later.
+
+    Spark's state store counts the rows of each file and of each id in it. A batch writes only the
+    files that it has touched and the ids that it has repeated.
+    """
 
     name = "product_gate"
     source = "product_feed"
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.occurrences = self.keyed("occurrences", ["file_id", "product_id"])
-        self.files = self.keyed("files", ["file_id"])
+        self.findings = self.keyed("findings", ["file_id", "id"])
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"files": rows.writeStream.foreachBatch(self.process)}
-
-    @scratch_scope()
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Add a batch's counts. An id counts as repeated in the batch of its second row."""
-        keys = self.occurrences.keys
-        arrived = materialize(
-            batch.groupBy(*keys).agg(
-                F.count("*").alias("new_rows"),
-                F.count_if(is_blank("product_name")).alias("names"),
-                F.count_if(is_blank("category")).alias("categories"),
+        # Every row counts for its id, and under the null id for its file as a whole.
+        counted_for = F.explode(F.array_distinct(F.array("product_id", F.lit(None))))
+        has_id = F.col("product_id").isNotNull()
+        changes = (
+            rows.withColumn("id", counted_for)
+            .groupBy(*self.findings.keys)
+            .agg(
+                F.count("*").alias("row_count"),
+                F.count_if(~has_id).alias("null_ids"),
+                F.count_if(has_id & is_blank("product_name")).alias("names_filled"),
+                F.count_if(has_id & is_blank("category")).alias("categories_filled"),
             )
+            .where("id IS NULL OR row_count > 1")
+            .writeStream
         )
-        earlier = self.occurrences.previous_rows(arrived, batch_id)
-        if earlier is None:
-            per_id = arrived.withColumn("seen", F.lit(0))
-        else:
-            per_id = materialize(arrived.join(earlier, keys, "left").fillna({"seen": 0}))
-        identified = per_id.where("product_id IS NOT NULL")
-        self.occurrences.upsert(identified.selectExpr(*keys, "seen + new_rows AS seen"), batch_id)
-        gains = per_id.selectExpr(
-            "file_id",
-            "new_rows AS row_count",
-            "if(product_id IS NULL, new_rows, 0) AS null_ids",
-            "if(product_id IS NULL, 0, names) AS names_filled",
-            "if(product_id IS NULL, 0, categories) AS categories_filled",
-            "int(product_id IS NOT NULL AND seen < 2 AND seen + new_rows >= 2) AS repeated_ids",
-        )
-        self.files.add(gains, batch_id)
+        return {"findings": changes.outputMode("update").foreachBatch(self.findings.upsert)}
 
     def read(self) -> DataFrame:
-        return self.files.read().withColumn("passed", F.expr("repeated_ids = 0"))
+        findings = self.findings.read()
+        of_file = (F.max(name).alias(name) for name in findings.drop("file_id", "id").columns)
+        files = findings.groupBy("file_id").agg(*of_file, F.count("id").alias("repeated_ids"))
+        return files.withColumn("passed", F.expr("repeated_ids = 0"))
 
 
 class DateDimension(StreamJob):
@@ -119,7 +99,7 @@ class DateDimension(StreamJob):
     @scratch_scope()
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Append a batch's new days. A repeated batch finds them stored and adds nothing."""
-        append_dates(distinct_dates(batch), self.warehouse)
+        append_dates(materialize(distinct_dates(batch)), self.warehouse)
 
     def read(self) -> DataFrame:
         return self.warehouse.read(DIM_DATES)

@@ -17,10 +17,10 @@ from tillwise.functions.dates import calendar_day, calendar_days_since, day_of
 from tillwise.models.segment_model import AGREED_MODEL, SegmentModel, assign_segments
 from tillwise.operators.cleaning import drop_null_keys
 from tillwise.operators.dimensions import current_rows
-from tillwise.operators.joins import join_lookup
+from tillwise.operators.joins import stored_lookup
 from tillwise.schemas import DIM_PRODUCTS, FACT_TRANSACTIONS
 from tillwise.sources.warehouse import Warehouse
-from tillwise.storage import materialize, scratch_scope
+from tillwise.storage import scratch_scope
 from tillwise.streaming.job import StreamJob
 
 LATE_AFTER_HOURS = 168
@@ -117,7 +117,7 @@ class CategoryRevenue(StreamJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         products = current_rows(warehouse.read(DIM_PRODUCTS), "product_id")
-        self.categories = materialize(products.select("product_id", "category"))
+        self.categories = stored_lookup(products.select("product_id", "category"))
         self.days = self.keyed("days", ["sale_date", "category"])
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
@@ -133,9 +133,10 @@ class CategoryRevenue(StreamJob):
 
     @scratch_scope()
     def process(self, lines: DataFrame, batch_id: int) -> None:
-        """Add a batch to its days. Joining per batch lets best sellers bypass the shuffle."""
-        gains = join_lookup(lines, self.categories, "product_id").drop("product_id")
-        self.days.add(gains, batch_id)
+        """Add a batch to its days. Summed first, a best seller joins with one row per day."""
+        sums = (F.sum(name).alias(name) for name in lines.drop("product_id", "sale_date").columns)
+        sold = lines.groupBy("product_id", "sale_date").agg(*sums)
+        self.days.add(sold.join(self.categories, "product_id").drop("product_id"), batch_id)
 
     def read(self) -> DataFrame:
         return self.days.read().fillna(0)
