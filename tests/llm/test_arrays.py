@@ -1,0 +1,44 @@
+"""The array helpers that tasks share."""
+
+import re
+from collections import Counter
+
+import numpy as np
+import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from tests.llm.corpus import plain_words
+from tillwise.llm import counting
+from tillwise.llm.arrays import ALPHANUMERIC, block_slices, list_array, split_words
+
+TEXTS = st.lists(st.none() | st.text("aZ9 _\n\x0b\x1cé\u00a0", max_size=12), max_size=6)
+
+
+def spelled(words):
+    return list_array(words.vocabulary.take(words.ids), words.offsets).to_pylist()
+
+
+@settings(deadline=None, database=None)
+@given(TEXTS)
+def test_words_never_run_from_one_text_into_the_next(texts):
+    sliced = pa.array(["before", *texts, "after"])[1:-1]
+    assert spelled(split_words(sliced)) == [plain_words(text) for text in texts]
+    assert spelled(split_words(sliced, ALPHANUMERIC)) == [
+        re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower()) for text in texts
+    ]
+
+
+def test_blocks_cover_all_texts_and_cut_none():
+    texts = pa.array(["aaaa", None, "bb", "c" * 50, "", "d"])
+    assert [(s.start, s.stop) for s in block_slices(texts, 5)] == [(0, 3), (3, 4), (4, 6)]
+    assert not list(block_slices(texts[:0]))
+
+
+def test_a_tally_is_exact_when_it_has_to_hand_over_early(monkeypatch):
+    monkeypatch.setattr(counting, "MAX_TALLIED_KEYS", 40)
+    blocks = [np.random.default_rng(n).integers(-30, 30, 10 * n) for n in range(9)]
+    parts, totals = list(counting.tally(blocks)), Counter()
+    for keys, counts in parts:
+        totals.update(dict(zip(keys, counts)))
+    assert len(parts) > 1 and totals == Counter(np.concatenate(blocks))
