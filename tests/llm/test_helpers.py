@@ -1,4 +1,4 @@
-"""The array helpers that tasks share."""
+"""The helpers that the operators share."""
 
 import re
 from collections import Counter
@@ -9,8 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import plain_words
+from tests.support import rows, table
 from tillwise.llm import counting
 from tillwise.llm.arrays import ALPHANUMERIC, block_slices, list_array, split_words
+from tillwise.llm.frames import most_frequent, stable_sample
 
 TEXTS = st.lists(st.none() | st.text("aZ9 _\n\x0b\x1cé\u00a0", max_size=12), max_size=6)
 
@@ -42,3 +44,15 @@ def test_a_tally_is_exact_when_it_has_to_hand_over_early(monkeypatch):
     for keys, counts in parts:
         totals.update(dict(zip(keys, counts)))
     assert len(parts) > 1 and totals == Counter(np.concatenate(blocks))
+
+
+def test_the_most_frequent_rows_leave_out_a_tie_at_the_limit(spark):
+    counts = table(spark, "key long, count long", list(enumerate([9, 5, 5, 5, 1])))
+    assert [most_frequent(counts, size).count() for size in range(7)] == [0, 1, 1, 1, 4, 5, 5]
+
+
+def test_a_stable_sample_is_full_and_ignores_repeats_and_partitions(spark):
+    numbers = spark.range(5000)
+    sample = rows(stable_sample(numbers, 50))
+    assert len(sample) == 50
+    assert rows(stable_sample(numbers.union(numbers).repartition(3), 50)) == sample

@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.llm.frames import most_frequent
 from tillwise.storage import materialize
 
 COUNTERS = 10_000
@@ -67,14 +68,11 @@ def frequent_winners(keys: DataFrame, counters: int) -> DataFrame:
     Adding up the tasks' summaries and keeping the largest counters is itself a Misra-Gries merge
     (Agarwal et al., "Mergeable Summaries", 2012), so none of these digests is missed.
     """
-    candidates = (
-        keys.select("digest")
-        .mapInArrow(lambda batches: misra_gries(batches, counters), "digest binary, weight long")
-        .groupBy("digest")
-        .agg(F.sum("weight").alias("weight"))
-        .orderBy(F.desc("weight"), "digest")
-        .limit(counters)
+    summaries = keys.select("digest").mapInArrow(
+        lambda batches: misra_gries(batches, counters), "digest binary, weight long"
     )
+    merged = materialize(summaries.groupBy("digest").agg(F.sum("weight").alias("count")))
+    candidates = most_frequent(merged, counters)
     return materialize(
         keys.join(F.broadcast(candidates), "digest", "left_semi")
         .groupBy("digest")

@@ -22,8 +22,25 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 
 
 def stable_sample(rows: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` rows, chosen by a hash of their values rather than by their position."""
-    return rows.orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(size)
+    """At most ``size`` distinct rows, chosen by a hash of their values rather than by position.
+
+    All but about twice that many are ruled out by their hash alone, before they meet in one task.
+    """
+    distinct = materialize(rows.distinct())
+    lot = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 52)) / (1 << 52)
+    hopeful = distinct.where(lot * distinct.count() < 2 * size + 100)
+    return hopeful.orderBy(lot, *rows.columns).limit(size)
+
+
+def most_frequent(counts: DataFrame, size: int) -> DataFrame:
+    """The rows, ``size`` at most, whose ``count`` exceeds the next count below the top ``size``.
+
+    That count is read from a histogram of the stored table, so its rows never meet in one task.
+    """
+    histogram = counts.groupBy("count").agg(F.count("*").alias("rows"))
+    highest = histogram.orderBy(F.desc("count")).limit(size + 1).toArrow()
+    beyond = highest["count"].filter(highest["rows"].to_numpy().cumsum() > size)
+    return counts.where(F.col("count") > (beyond[0].as_py() if len(beyond) else 0))
 
 
 def broadcast_if_few(stored: DataFrame) -> DataFrame:

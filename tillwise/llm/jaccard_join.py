@@ -13,10 +13,14 @@ distinct shingles, or its whole word sequence if that is shorter than a shingle.
    linked set. So each pair is compared at most once, and none is ever emitted.
 6. Star contraction joins the components of the cores and tiles.
 
-Text is not shuffled, and only the sets of step 3 are. Null, empty and blank texts have empty sets
-and link to nothing. Very long texts count whole, and a similarity that ties with the threshold
-links. Repeated rows are copies of each other. Rows that share an id can connect components through
-it. A row without an id links to nothing, and has no component. Other columns are ignored.
+The work is linear, except for loose groups whose members lie around the threshold from each other:
+only comparing tells which of those link. Texts are read three times, and shuffled only if step 3
+finds too many sets to broadcast their ids.
+
+Null, empty and blank texts have empty sets and link to nothing. Very long texts count whole, and a
+similarity that ties with the threshold links. Repeated rows are copies of each other. Rows that
+share an id can connect components through it. A row without an id links to nothing, and has no
+component. Other columns are ignored.
 """
 
 from collections.abc import Iterable, Iterator
@@ -38,7 +42,7 @@ from tillwise.llm.arrays import (
     text_blocks,
     values_of,
 )
-from tillwise.llm.frames import broadcast_if_few, ids_and_texts
+from tillwise.llm.frames import broadcast_if_few, ids_and_texts, most_frequent
 from tillwise.operators.components import component_roots
 from tillwise.operators.joins import join_lookup
 from tillwise.storage import materialize
@@ -49,7 +53,7 @@ SHINGLE_WORDS = 5
 # A block holds about this many sets, or fewer if they have over 1,024 shingles each.
 BLOCK_SETS = 512
 
-# This many shingles are known as frequent. They steer the choice of signatures, never the result.
+# Up to this many shingles count as frequent. They steer the choice of signatures, not the result.
 FREQUENT_SHINGLES = 1 << 19
 
 _FULL_WEIGHT_SHINGLES = 1024
@@ -152,7 +156,7 @@ def _profiles(texts: DataFrame, shingle_words: int) -> DataFrame:
 
 def _frequent_shingles(profiles: DataFrame) -> np.ndarray:
     counts = profiles.select(F.explode("repeated").alias("shingle")).groupBy("shingle").count()
-    top = counts.orderBy(F.desc("count"), "shingle").limit(FREQUENT_SHINGLES)
+    top = most_frequent(materialize(counts), FREQUENT_SHINGLES)
     return top.select("shingle").toArrow()["shingle"].to_numpy()
 
 

@@ -35,13 +35,13 @@ from tillwise.llm.arrays import (
 )
 from tillwise.llm.context_tree import MAX_DEPTH, gram_log_probabilities, grow_tree
 from tillwise.llm.counting import tally
-from tillwise.llm.frames import ids_and_texts
+from tillwise.llm.frames import ids_and_texts, most_frequent
 from tillwise.operators.joins import join_lookup
 from tillwise.storage import materialize
 
 DEPTH = 4
 
-# This many words, and as many grams, are shipped with the tasks. It affects speed, not scores.
+# Up to this many words, and as many grams, go with the tasks. That affects speed, not scores.
 HEAD_SIZE = 1 << 17
 
 # Words and grams share one key column, in which words are negative.
@@ -122,11 +122,9 @@ def _log_probabilities(model: LanguageModel, words: DataFrame, grams: DataFrame)
 
 
 def _head(model: LanguageModel, size: int) -> pa.Table:
-    """The log probabilities of the ``size`` most frequent words and of as many grams."""
-    words, grams = (
-        model.counts.where(kind).orderBy(F.desc("count"), "key").limit(size)
-        for kind in (_IS_WORD, f"NOT {_IS_WORD}")
-    )
+    """The log probabilities of the most frequent words and grams, up to ``size`` of each."""
+    words = most_frequent(model.counts.where(_IS_WORD), size)
+    grams = most_frequent(model.counts.where(f"NOT {_IS_WORD}"), size)
     return _log_probabilities(model, words, grams).toArrow()
 
 

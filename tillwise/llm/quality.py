@@ -106,7 +106,7 @@ def train_quality_model(
     Labels that are null or have no document are left out, and repeated rows count once.
     """
     known = labels.select("doc_id", F.col("quality").cast("int")).where("quality IN (0, 1)")
-    present = known.distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
+    present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = F.broadcast(stable_sample(present, max_examples))
     inputs = docs.select("doc_id", "text", _metadata_hashes(metadata).alias("metadata"))
 

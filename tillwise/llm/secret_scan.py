@@ -114,7 +114,7 @@ def train_secret_forest(
     """
     texts = ["value", "before", "after", "path"]
     known = findings.select(*texts, F.col("is_secret").cast("double").alias("label"))
-    sample = stable_sample(known.dropna(subset="label").fillna("").distinct(), max_examples)
+    sample = stable_sample(known.dropna(subset="label").fillna(""), max_examples)
     examples = materialize(sample.select("label", _features().alias("features")))
     share = examples.agg(F.avg("label")).first()[0]
     if share in (None, 0, 1):

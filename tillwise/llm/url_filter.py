@@ -62,7 +62,7 @@ def train_url_model(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> Ur
     Rows without a label are left out. Without any example, the model allows everything.
     """
     known = labelled.select("url", F.col("blocked").cast("double").alias("label"))
-    examples = materialize(stable_sample(known.dropna(subset="label").distinct(), max_examples))
+    examples = materialize(stable_sample(known.dropna(subset="label"), max_examples))
     share = examples.agg(F.avg("label")).first()[0] or 0.0
     if share in (0, 1):
         return UrlModel(None, share)
