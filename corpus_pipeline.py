@@ -9,7 +9,7 @@ long texts are read whole, and an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.byte_bpe import decode_ids, encode_documents
+from tillwise.llm.byte_bpe import encode_documents
 from tillwise.llm.decontamination import drop_contaminated
 from tillwise.llm.exact_dedup import drop_exact_copies
 from tillwise.llm.frames import read_corpus_table
@@ -60,12 +60,11 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Null and empty texts have no tokens. Repeated rows are each encoded.
     """
-    vocabulary = byte_bpe_vocabulary()
-    return encode_documents(docs, vocabulary).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "decoded_sha256": F.sha2(decode_ids("token_ids", vocabulary), 256),
-        }
+    return encode_documents(docs, byte_bpe_vocabulary(), decode=True).selectExpr(
+        "doc_id",
+        "token_ids",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

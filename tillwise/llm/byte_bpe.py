@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.arrays import (
     bytes_of,
     list_array,
+    little_endian,
     offsets_of,
     ranges,
     text_blocks,
@@ -91,32 +92,32 @@ def read_vocabulary(path: str, pattern: str = SPLIT_PATTERN) -> BpeVocabulary:
     return BpeVocabulary({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
 
-def encode_documents(docs: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, vocabulary: BpeVocabulary, as_bytes: bool = False, decode: bool = False
+) -> DataFrame:
     """Per input row, its ``doc_id`` and the ``token_ids`` of its text; other columns are ignored.
 
-    There are no special tokens: their names in a text are encoded like any other text.
+    The ids are an array, or ``as_bytes`` one binary of little-endian 32-bit integers. ``decode``
+    adds what they spell as ``decoded``, which checks them without a second trip to Python. There
+    are no special tokens: their names in a text are encoded like any other text.
     """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            token_ids = encode_texts(block["text"], vocabulary)
-            yield pa.record_batch({"doc_id": block["doc_id"], "token_ids": token_ids})
+            ids = encode_texts(block["text"], vocabulary)
+            row = {"doc_id": block["doc_id"], "token_ids": little_endian(ids) if as_bytes else ids}
+            if decode:
+                row["decoded"] = _spell(ids, vocabulary.tokens)
+            yield pa.record_batch(row)
 
-    return ids_and_texts(docs).mapInArrow(encode, "doc_id long, token_ids array<int>")
+    schema = f"doc_id long, token_ids {'binary' if as_bytes else 'array<int>'}"
+    return ids_and_texts(docs).mapInArrow(encode, f"{schema}, decoded binary" if decode else schema)
 
 
 def decode_ids(token_ids: Column | str, vocabulary: BpeVocabulary) -> Column:
     """The bytes that an array of ids spells. Null spells nothing; an unknown id fails the job."""
     tokens = vocabulary.tokens
-
-    def decode(lists: pa.Array) -> pa.Array:
-        ids, offsets = values_of(lists)
-        spelled = tokens.take(ids)
-        if spelled.null_count:
-            raise ValueError("A token id is not in the vocabulary")
-        return pc.binary_join(list_array(spelled, offsets), b"")
-
-    return F.arrow_udf(decode, "binary")(token_ids)
+    return F.arrow_udf(lambda lists: _spell(lists, tokens), "binary")(token_ids)
 
 
 def encode_texts(texts: pa.Array, vocabulary: BpeVocabulary) -> pa.Array:
@@ -128,6 +129,14 @@ def encode_texts(texts: pa.Array, vocabulary: BpeVocabulary) -> pa.Array:
     return list_array(ids, offsets[pieces.offsets.to_numpy()])
 
 
+def _spell(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    ids, offsets = values_of(lists)
+    spelled = tokens.take(ids)
+    if spelled.null_count:
+        raise ValueError("A token id is not in the vocabulary")
+    return pc.binary_join(list_array(spelled, offsets), b"")
+
+
 def _encode_pieces(pieces: pa.Array, vocabulary: BpeVocabulary) -> pa.Array:
     """Start with one token per byte, and let each piece's merged tokens overwrite its own."""
     data, offsets = bytes_of(pieces)

@@ -56,8 +56,11 @@ BLOCK_SETS = 512
 # Up to this many shingles count as frequent. They steer the choice of signatures, not the result.
 FREQUENT_SHINGLES = 1 << 19
 
+# Signing takes some fifty bytes of memory per byte of text, so it works on smaller blocks.
+_SIGNED_BYTES = 256 << 10
+
 _FULL_WEIGHT_SHINGLES = 1024
-_MATRIX_CELLS = 1 << 22
+_MATRIX_CELLS = 1 << 20
 _FINGERPRINT = "fingerprint struct<key long, rest long>"
 
 Batches = Iterable[pa.RecordBatch]
@@ -167,7 +170,7 @@ def _signatures(
 
     def sign(batches: Batches) -> Iterator[pa.RecordBatch]:
         rare = partenum.rarity_filter(frequent)
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, _SIGNED_BYTES):
             shingles, offsets = partenum.shingle_sets(block["text"].unique(), shingle_words)
             rows, values = partenum.signatures(shingles, offsets, threshold, rare)
             keys = partenum.fingerprints(shingles, offsets)[rows, 0]

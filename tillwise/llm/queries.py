@@ -10,8 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import little_endian
-from tillwise.llm.byte_bpe import BpeVocabulary, decode_ids, encode_documents, read_vocabulary
+from tillwise.llm.byte_bpe import BpeVocabulary, encode_documents, read_vocabulary
 from tillwise.llm.decontamination import benchmark_overlap
 from tillwise.llm.exact_dedup import find_exact_copies
 from tillwise.llm.frames import read_corpus_table
@@ -82,12 +81,13 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode every document, and give digests of the ids and of the decoded bytes."""
-    vocabulary = byte_bpe_vocabulary(tokenizer_dir)
-    return encode_documents(read_corpus_table(spark, data_dir, "documents"), vocabulary).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    encoded = encode_documents(docs, byte_bpe_vocabulary(tokenizer_dir), as_bytes=True, decode=True)
+    return encoded.selectExpr(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.arrow_udf(little_endian, "binary")("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(decode_ids("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        "length(token_ids) DIV 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
