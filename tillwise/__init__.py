@@ -1,3 +1,3 @@
 """Retail warehouse loading, sales reporting and customer segmentation on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

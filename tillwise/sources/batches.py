@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.operators.cleaning import dedup_keep_last
-from tillwise.storage import hadoop_path, join_path, matching_paths, materialize
+from tillwise.storage import MARK_COMPLETE, hadoop_path, join_path, matching_paths, materialize
 
 BATCH_ID = "batch_id"
 
@@ -52,8 +52,7 @@ class BatchFolders:
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Store ``df`` as a batch, replacing whatever an earlier attempt left."""
         others, self._ids = self.ids(), None
-        writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self.folder(batch_id))
+        df.write.options(**MARK_COMPLETE).mode("overwrite").parquet(self.folder(batch_id))
         self._schema, self._ids = df.schema, {*others, batch_id}
 
     def read_batch(self, batch_id: int) -> DataFrame:

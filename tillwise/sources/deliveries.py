@@ -102,8 +102,8 @@ def read_deliveries(
     else:
         rows = _failing_on_flaws(parsed)
         verdicts = headers.selectExpr("*", "bigint(NULL) AS data_lines", "string(NULL) AS reason")
-    names, columns = _typed_extras(rows, feed, FILE_RULES) if extras else ({}, [])
-    rows = _with_tracking(rows).select(*TRACKING.names, "file_path", *feed.delivered.names, *columns)
+    names, typed = _typed_extras(rows, feed, FILE_RULES) if extras else ({}, [])
+    rows = _with_tracking(rows).select(*TRACKING.names, "file_path", *feed.delivered.names, *typed)
     if bundles == files and not reject_unreadable:
         return Deliveries(feed, rows.drop("file_path"), extras=names)
     verdicts = verdicts.where("NOT is_bundle OR reason IS NOT NULL")

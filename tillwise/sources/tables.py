@@ -18,7 +18,7 @@ from pyspark.sql.types import StructField, StructType
 from tillwise.errors import TableExistsError, ValidationError, data_errors, fail_job
 from tillwise.functions.cells import KIND_TYPES
 from tillwise.functions.text import quoted
-from tillwise.storage import join_path, path_exists
+from tillwise.storage import MARK_COMPLETE, join_path, path_exists
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
@@ -124,8 +124,8 @@ def replace_partition(
 
 
 def _writer(df: DataFrame, path: str | None) -> DataFrameWriter:
-    # The table keeps this option, so overwrites mean the same under any session default.
-    writer = df.write.format("parquet").option("partitionOverwriteMode", "static")
+    # The table keeps these options, so writes mean the same under any session default.
+    writer = df.write.format("parquet").options(partitionOverwriteMode="static", **MARK_COMPLETE)
     return writer.option("path", path) if path else writer
 
 

@@ -15,7 +15,7 @@ from tillwise.schemas import LOADED_BY, Feed
 from tillwise.sources import tables
 from tillwise.sources.batches import BatchFolders
 from tillwise.sources.load_log import ADOPTED_LOAD, LOAD_ID, LoadLog
-from tillwise.storage import absolute_path, join_path, matching_paths, scratch_folder
+from tillwise.storage import absolute_path, join_path, matching_paths, path_exists, scratch_folder
 
 
 class WarehouseFiles:
@@ -106,7 +106,7 @@ class Warehouse(WarehouseFiles):
         The new version is written beside the old, so a failure or a stop leaves that in use.
         """
         versions, path = self._versions(name), self.table_path(name)
-        if self.has(name):
+        if self.has(name) or path_exists(self.spark, path):
             path = versions.folder((versions.last_id() or 0) + 1)
         tables.replace_table(df, f"{self.database}.{name}", path, partition_by)
         return self._reread(name)

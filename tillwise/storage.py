@@ -19,6 +19,9 @@ from tillwise.errors import ExportError, data_errors
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The write option that puts a ``_SUCCESS`` file into a folder once all of it is there.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _scratch_scope: ContextVar[list | None] = ContextVar("scratch_scope", default=None)
 
 
