@@ -6,6 +6,8 @@ any name. Null values in other columns than ``doc_id``, ``text`` and ``lang`` pl
 long texts are read whole, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tillwise.llm.frames import read_corpus_table
 from tillwise.llm.jaccard_join import drop_near_copies
 from tillwise.llm.language_id import keep_languages, learn_languages
 from tillwise.llm.queries import byte_bpe_vocabulary
+from tillwise.session import build_session
 from tillwise.storage import materialize
 
 
@@ -84,3 +87,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
     return encode(spark, docs, sf_dir)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    args = parser.parse_args(argv)
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

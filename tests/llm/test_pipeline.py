@@ -3,6 +3,7 @@
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
@@ -37,8 +38,9 @@ def data_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_only_the_clean_documents_are_encoded(spark, data_dir):
-    encoded = corpus_pipeline.run(spark, data_dir)
+def test_only_the_clean_documents_are_encoded(spark, data_dir, tmp_path):
+    corpus_pipeline.main([data_dir, f"{tmp_path}/tokens"])
+    encoded = spark.read.parquet(f"{tmp_path}/tokens")
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in CLEAN]
     assert rows(encoded, "doc_id", "decoded_sha256") == list(enumerate(digests))
 
@@ -66,3 +68,12 @@ def test_a_stage_copes_with_nulls_repeated_rows_and_no_rows(spark, data_dir, nam
     odd = [(n or None, text, None, None, None) for n, text in enumerate(ODD_TEXTS)] * 2
     assert len(STAGES[name](spark, table(spark, DOCUMENTS, odd), data_dir).collect()) == survivors
     assert STAGES[name](spark, table(spark, DOCUMENTS, []), data_dir).isEmpty()
+
+
+def test_invalid_utf8_passes_all_stages_as_a_replacement_character(spark, data_dir):
+    # Made up for the test: a Latin-1 byte at the end of a text.
+    docs = table(spark, DOCUMENTS, RECORDS[:1]).withColumn("text", F.expr("text || string(X'E9')"))
+    for stage in STAGES.values():
+        docs = stage(spark, docs, data_dir)
+    repaired = hashlib.sha256(f"{CLEAN[0]}\ufffd".encode()).hexdigest()
+    assert rows(docs, "decoded_sha256") == [(repaired,)]

@@ -1,7 +1,8 @@
 """Operators that turn a raw text corpus into training data for language models.
 
 A table of documents has an integer ``doc_id`` and a ``text``. Operators that judge each text on
-its own are column functions, so they leave all other columns alone, whatever their names.
+its own are column functions, so they leave all other columns alone, whatever their names. Bytes of
+a text that are not valid UTF-8 are read as the replacement character.
 """
 
 import sys

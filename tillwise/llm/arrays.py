@@ -162,4 +162,4 @@ def blockwise_udf(
         return pa.concat_arrays([function(*(c[block] for c in columns)) for block in blocks])
 
     apply.__name__ = function.__name__
-    return F.arrow_udf(apply, return_type)
+    return lambda text, *others: F.arrow_udf(apply, return_type)(F.make_valid_utf8(text), *others)

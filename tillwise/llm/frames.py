@@ -15,20 +15,19 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """Only the ``doc_id`` and ``text`` of documents, with the empty text in place of null."""
-    return docs.select(
-        F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).alias("text")
-    )
+    """Only the ``doc_id`` and ``text`` of documents, as valid UTF-8 and with null made empty."""
+    text = F.make_valid_utf8(F.coalesce(F.col("text"), F.lit("")))
+    return docs.select(F.col("doc_id").cast("long"), text.alias("text"))
 
 
 def stable_sample(rows: DataFrame, size: int) -> DataFrame:
     """At most ``size`` distinct rows, chosen by a hash of their values rather than by position.
 
-    All but about twice that many are ruled out by their hash alone, before they meet in one task.
+    A first scan estimates their number. The hash alone then rules out all but about twice ``size``.
     """
-    distinct = materialize(rows.distinct())
     lot = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 52)) / (1 << 52)
-    hopeful = distinct.where(lot * distinct.count() < 2 * size + 100)
+    (distinct,) = rows.agg(F.approx_count_distinct(lot)).first()
+    hopeful = rows.where(lot * distinct < 2 * size + 100).distinct()
     return hopeful.orderBy(lot, *rows.columns).limit(size)
 
 

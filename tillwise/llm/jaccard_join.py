@@ -77,8 +77,8 @@ def jaccard_components(
     Two rows link if their similarity is at least ``threshold``. The component id is the lowest
     ``doc_id`` that links lead to, or the row's own. An empty table gives an empty result.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
+    if not 0 < threshold <= 1 or min(shingle_words, block_sets) < 1:
+        raise ValueError("The threshold must be above 0 and at most 1, and both sizes positive")
     ratio, texts = Fraction(threshold).limit_denominator(10**6), ids_and_texts(docs)
     profiles = materialize(_profiles(texts, shingle_words))
     sets = materialize(

@@ -65,7 +65,7 @@ def learn_languages(docs: DataFrame, dimensions: int = DIMENSIONS) -> LanguagePr
             yield pa.record_batch({"lang": langs.dictionary, "profile": list(sums)})
 
     cells = (
-        docs.select(F.col("lang").cast("string"), F.col("text").cast("string"))
+        docs.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text"))
         .dropna()
         .mapInArrow(_count_trigrams, "lang string, gram long, count long")
         .groupBy("lang", "gram")

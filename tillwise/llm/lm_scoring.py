@@ -77,7 +77,8 @@ def train_language_model(docs: DataFrame, depth: int = DEPTH) -> LanguageModel:
         for keys, counts in tally(np.append(words[0], grams[0]) for words, grams in blocks):
             yield pa.record_batch({"key": keys, "count": counts})
 
-    partial = docs.select(F.col("text").cast("string")).mapInArrow(count, "key long, count long")
+    texts = docs.select(F.make_valid_utf8("text").alias("text"))
+    partial = texts.mapInArrow(count, "key long, count long")
     counts = materialize(partial.groupBy("key").agg(F.sum("count").alias("count")))
     tokens, distinct = counts.where(_IS_WORD).agg(F.sum("count"), F.count("*")).first()
     levels = grow_tree(counts.where(f"NOT {_IS_WORD}"), depth)
