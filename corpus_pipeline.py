@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.byte_bpe import encode_documents
 from tillwise.llm.decontamination import drop_contaminated
 from tillwise.llm.exact_dedup import drop_exact_copies
-from tillwise.llm.frames import read_corpus_table
+from tillwise.llm.frames import prefer_small_batches, read_corpus_table
 from tillwise.llm.jaccard_join import drop_near_copies
 from tillwise.llm.language_id import keep_languages, learn_languages
 from tillwise.llm.queries import byte_bpe_vocabulary
@@ -28,6 +28,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Texts that are null or have no letter go. A document without ``lang`` is judged like any other.
     If no document teaches a language, all texts with a letter stay.
     """
+    prefer_small_batches(spark)
     profiles = learn_languages(docs)
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -47,6 +48,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Rows without words or without an id stay, and rows that share an id stay or go together.
     """
+    prefer_small_batches(spark)
     return drop_near_copies(docs)
 
 
@@ -55,6 +57,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Null and empty texts stay, and repeated rows stay or go together.
     """
+    prefer_small_batches(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -63,6 +66,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Null and empty texts have no tokens. Repeated rows are each encoded.
     """
+    prefer_small_batches(spark)
     return encode_documents(docs, byte_bpe_vocabulary(), decode=True).selectExpr(
         "doc_id",
         "token_ids",

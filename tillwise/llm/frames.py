@@ -3,12 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.llm.arrays import BLOCK_BYTES
 from tillwise.storage import join_path
 
 # Rows of a few numbers each; as a hash table, this many take some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Hand text to Python a few blocks at a time, unless the session has chosen a batch size.
+
+    The JVM and the Python workers hold on to several times their largest batch, outside the heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, 2 * BLOCK_BYTES)
+
+
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``NAME.parquet`` in a folder on any filesystem that Spark can read."""
     return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
