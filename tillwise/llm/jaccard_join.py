@@ -6,12 +6,8 @@ distinct shingles, or its whole word sequence if that is shorter than a shingle.
 1. Documents with equal sets are collapsed by a fingerprint, and frequent shingles are noted.
 2. Sets that share a PartEnum signature form a bucket. Every similar pair lies in some bucket.
 3. The sets in buckets are grouped into families around the largest buckets.
-4. The core of a large family is the sets within half the allowed distance of its centre. Jaccard
-   distance obeys the triangle inequality, so they all link, and need no comparing with each other.
-5. For any other two families, or one with itself, the sets that meet in a bucket are cut into
-   blocks of bounded size. One task compares a tile of two blocks exactly, and returns a row per
-   linked set. So each pair is compared at most once, and none is ever emitted.
-6. Star contraction joins the components of the cores and tiles.
+4. ``set_tiles`` finds out exactly which of them link, in tasks of bounded size.
+5. Star contraction joins the components that those tasks have found.
 
 The work is linear, except for loose groups whose members lie around the threshold from each other:
 only comparing tells which of those link. Texts are read three times, and shuffled only if step 3
@@ -28,21 +24,20 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.llm import partenum
 from tillwise.llm.arrays import (
     list_array,
     offsets_of,
-    owners,
     row_sums,
     run_starts,
     struct_array,
     text_blocks,
-    values_of,
 )
 from tillwise.llm.frames import broadcast_if_few, ids_and_texts, most_frequent
+from tillwise.llm.set_tiles import BLOCK_SETS, FINGERPRINT, link_sets
 from tillwise.operators.components import component_roots
 from tillwise.operators.joins import join_lookup
 from tillwise.storage import materialize
@@ -50,19 +45,12 @@ from tillwise.storage import materialize
 THRESHOLD = 0.8
 SHINGLE_WORDS = 5
 
-# A block holds about this many sets, or fewer if they have over 1,024 shingles each.
-BLOCK_SETS = 512
-
 # Up to this many shingles count as frequent. They steer the choice of signatures, not the result.
 FREQUENT_SHINGLES = 1 << 19
 
 # Signing takes some fifty bytes of memory per byte of text, so it works on smaller blocks.
 _SIGNED_BYTES = 256 << 10
 
-_FULL_WEIGHT_SHINGLES = 1024
-_MATRIX_CELLS = 1 << 20
-_FINGERPRINT = "fingerprint struct<key long, rest long>"
-
 Batches = Iterable[pa.RecordBatch]
 
 
@@ -90,18 +78,7 @@ def jaccard_components(
     members = _bucket_members(signed)
     candidates = materialize(sets.join(_families(members), F.expr("fingerprint.key = key")))
     shingled = materialize(_shingles_of(texts, broadcast_if_few(candidates), shingle_words))
-    cores = materialize(_cores(shingled, ratio, block_sets))
-    compared = (
-        shingled.select("fingerprint", "doc_id", "copies", "shingles")
-        .join(broadcast_if_few(_seats(members, candidates, cores, block_sets)), "fingerprint")
-        .transform(_copy_to_tiles)
-        .groupBy("low", "high")
-        .applyInArrow(
-            lambda tile: _compare_tile(tile, ratio),
-            f"{_FINGERPRINT}, doc_id long, local_root long, links long",
-        )
-    )
-    linked = materialize(compared.unionByName(_links_within(cores)))
+    linked = materialize(link_sets(shingled, members, ratio, block_sets))
     outcomes = (
         sets.join(linked.groupBy("fingerprint").sum("links"), "fingerprint", "left")
         .join(component_roots(linked, "doc_id", "local_root"), F.expr("doc_id = node"), "left")
@@ -141,18 +118,19 @@ def _profiles(texts: DataFrame, shingle_words: int) -> DataFrame:
             first = run_starts(shingles[order])
             third = np.zeros(len(shingles), bool)
             third[order[2:]] = first[:-2] & ~first[1:-1] & ~first[2:]
+            key, rest = partenum.fingerprints(shingles, offsets).T
             yield pa.record_batch(
                 {
                     "doc_id": block["doc_id"],
                     "n_shingles": sizes,
-                    "fingerprint": _as_struct(partenum.fingerprints(shingles, offsets)),
+                    "fingerprint": struct_array(key=key, rest=rest),
                     "repeated": list_array(
                         shingles[third].view(np.int64), offsets_of(row_sums(third, offsets))
                     ),
                 }
             )
 
-    schema = f"doc_id long, n_shingles long, {_FINGERPRINT}, repeated array<long>"
+    schema = f"doc_id long, n_shingles long, {FINGERPRINT}, repeated array<long>"
     linkable = F.expr("if(n_shingles > 0 AND doc_id IS NOT NULL, fingerprint, NULL)")
     return texts.mapInArrow(profile, schema).withColumn("fingerprint", linkable)
 
@@ -205,7 +183,10 @@ def _families(members: DataFrame) -> DataFrame:
 
 
 def _shingles_of(texts: DataFrame, candidates: DataFrame, shingle_words: int) -> DataFrame:
-    """Add to candidate sets their ``shingles``, from the texts of their representatives."""
+    """Add to candidate sets their ``shingles``, from the texts of their representatives.
+
+    A repeated id brings further rows, with the same text or another, which are left out.
+    """
 
     def shingle(batches: Batches) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -216,127 +197,4 @@ def _shingles_of(texts: DataFrame, candidates: DataFrame, shingle_words: int) ->
 
     wanted = texts.join(candidates, "doc_id")
     schema = wanted.drop("text").withColumn("shingles", F.lit(None).cast("array<long>")).schema
-    return wanted.mapInArrow(shingle, schema)
-
-
-def _cores(shingled: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
-    """The sets close to their family's centre, which is what most sets of its first block hold."""
-    large = shingled.groupBy("family").agg(_block_count(block_sets)).where("blocks > 1")
-    dealt = join_lookup(shingled, large, "family").selectExpr("*", "pmod(key, blocks) AS block")
-    centres = (
-        dealt.where("block = 0")
-        .withColumn("voters", F.count("*").over(Window.partitionBy("family")))
-        .select("family", "blocks", "voters", F.explode("shingles").alias("shingle"))
-        .groupBy("family", "blocks", "voters", "shingle")
-        .count()
-        .where("2 * count > voters")
-        .groupBy("family", "blocks")
-        .agg(F.collect_list("shingle").alias("centre"))
-        .selectExpr("family", "centre", "explode(sequence(0, blocks - 1)) AS block")
-    )
-    common = F.size(F.array_intersect("shingles", "centre")).cast("long")
-    needed, whole = ((1 + threshold) / 2).as_integer_ratio()
-    return (
-        dealt.join(centres, ["family", "block"])
-        .where(common * (whole + needed) >= (F.col("n_shingles") + F.size("centre")) * needed)
-        .select("fingerprint", "doc_id", "copies", F.xxhash64("family").alias("core"))
-        .distinct()
-    )
-
-
-def _links_within(cores: DataFrame) -> DataFrame:
-    totals = cores.groupBy("core").agg(F.expr("min(doc_id) local_root"), F.expr("sum(copies) rows"))
-    return join_lookup(cores, totals, "core").selectExpr(
-        "fingerprint", "doc_id", "local_root", "rows - copies AS links"
-    )
-
-
-def _seats(members: DataFrame, sets: DataFrame, cores: DataFrame, block_sets: int) -> DataFrame:
-    """A stored row per set and ``other`` family that it meets, where a core is a family apart.
-
-    The sets on each side of such a meeting are cut into ``blocks`` and ``other_blocks``.
-    """
-    placed = sets.join(cores.select("fingerprint", "core"), "fingerprint", "left").selectExpr(
-        "key", "fingerprint", "n_shingles", "core", "coalesce(core, family) AS family"
-    )
-    gathered = materialize(members.join(placed, "key"))
-    present = gathered.groupBy("bucket").agg(F.collect_set("family").alias("families"))
-    seats = materialize(
-        join_lookup(gathered, present, "bucket")
-        .withColumn("other", F.explode(F.array_except("families", F.array("core"))))
-        .select("fingerprint", "n_shingles", F.struct("family", "other").alias("side"))
-        .distinct()
-    )
-    meeting = Window.partitionBy(F.sort_array(F.array("side.family", "side.other")))
-    facing = F.coalesce(F.nullifzero(F.sum("blocks").over(meeting) - F.col("blocks")), "blocks")
-    sides = seats.groupBy("side").agg(_block_count(block_sets)).withColumn("other_blocks", facing)
-    return materialize(join_lookup(seats.drop("n_shingles"), sides, "side"))
-
-
-def _copy_to_tiles(seated: DataFrame) -> DataFrame:
-    """Repeat each set for every block that its ``block`` faces; ``low`` and ``high`` are both."""
-    return (
-        seated.selectExpr("*", "explode(sequence(0, other_blocks - 1)) AS number")
-        .withColumn("block", F.expr("xxhash64(side.*, pmod(fingerprint.key, blocks))"))
-        .withColumn("facing", F.xxhash64("side.other", "side.family", "number"))
-        .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
-        .drop("side", "blocks", "other_blocks", "number", "facing")
-    )
-
-
-def _block_count(block_sets: int) -> Column:
-    weight = F.greatest(F.col("n_shingles"), F.lit(_FULL_WEIGHT_SHINGLES))
-    return F.ceil(F.sum(weight) / (block_sets * _FULL_WEIGHT_SHINGLES)).alias("blocks")
-
-
-def _compare_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Per set with a link in this tile: how many rows it links to, and its lowest relative here."""
-    order = [tile["fingerprint"].combine_chunks().field("rest"), tile["doc_id"]]
-    keys, doc_ids = (column.to_numpy() for column in order)
-    by_id = np.lexsort([keys, doc_ids])
-    tile = tile.take(by_id[run_starts(keys[by_id])])
-
-    left, right = (np.flatnonzero(np.equal(tile["block"], tile[end])) for end in ("low", "high"))
-    shingles, offsets = values_of(tile["shingles"].combine_chunks())
-    common, sizes = _intersections(shingles, offsets, left, right), np.diff(offsets)
-    union = sizes[left, None] + sizes[right] - common
-    similar = np.zeros((len(tile), len(tile)), bool)
-    similar[np.ix_(left, right)] = common * threshold.denominator >= union * threshold.numerator
-    similar |= similar.T
-    np.fill_diagonal(similar, False)
-
-    links = similar @ tile["copies"].to_numpy()
-    outcome = {"local_root": tile["doc_id"].take(_lowest_reachable(similar)), "links": links}
-    known = {name: tile[name] for name in ("fingerprint", "doc_id")}
-    return pa.table(known | outcome).filter(links > 0)
-
-
-def _intersections(
-    shingles: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray
-) -> np.ndarray:
-    """Count the common shingles of different sets, by products of 0-1 matrices of bounded size."""
-    order = np.argsort(shingles)
-    first = run_starts(shingles[order])
-    shared = ~(first & np.append(first[1:], True))
-    rows, columns = owners(offsets)[order[shared]], np.cumsum(first[shared]) - 1
-    width, step = columns.max(initial=-1) + 1, _MATRIX_CELLS // len(offsets)
-    common = np.zeros((len(left), len(right)), np.int64)
-    for start in range(0, width, step):
-        part = slice(*np.searchsorted(columns, [start, start + step]))
-        holds = np.zeros((len(offsets) - 1, min(step, width - start)), np.float32)
-        holds[rows[part], columns[part] - start] = 1
-        common += (holds[left] @ holds[right].T).astype(np.int64)
-    return common
-
-
-def _lowest_reachable(adjacent: np.ndarray) -> np.ndarray:
-    lowest = np.arange(len(adjacent))
-    while True:
-        lower = np.where(adjacent, lowest, lowest[:, None]).min(1)
-        if np.array_equal(lower, lowest):
-            return lowest
-        lowest = lower[lower]
-
-
-def _as_struct(fingerprints: np.ndarray) -> pa.Array:
-    return struct_array(key=fingerprints[:, 0], rest=fingerprints[:, 1])
+    return wanted.mapInArrow(shingle, schema).dropDuplicates(["fingerprint"])
