@@ -13,6 +13,7 @@ from tillwise.schemas import CUSTOMERS, DIM_DATES
 from tillwise.session import session_settings
 from tillwise.sources import tables
 from tillwise.sources.batches import BatchFolders, KeyedTable
+from tillwise.sources.load_log import LoadLog
 from tillwise.sources.warehouse import Warehouse
 from tillwise.storage import CHECKPOINT_SETTING, cached, materialize, scratch_scope
 
@@ -163,3 +164,17 @@ def test_a_cache_ends_with_its_block_unless_the_caller_made_it(spark):
             assert numbers.is_cached
         assert numbers.is_cached
     assert not numbers.is_cached
+
+
+def test_the_load_log_finds_its_end_and_reads_each_report_once(spark, tmp_path):
+    log, names = LoadLog(spark, str(tmp_path)), spark.range(1, 9).selectExpr("string(id) AS file")
+    assert log.last_id() == 0 and log.loaded_among(names).isEmpty()
+    for load_id in range(1, 8):
+        status = "rejected" if load_id == 5 else "loaded"
+        report = table(spark, "file string, status string", [(str(load_id), status)])
+        log.commit(report, load_id, overwrite=load_id == 3)
+        assert log.last_id() == load_id
+    assert rows(log.loaded_among(names)) == [("3",), ("4",), ("6",), ("7",)]
+    for part in tmp_path.glob("batch_id=*/part-*"):
+        part.write_text("made unreadable for the test")
+    assert log.loaded_among(names).count() == 4

@@ -32,7 +32,7 @@ from tillwise.schemas import (
 from tillwise.session import run_concurrently
 from tillwise.sources.csv_files import read_back, write_csv
 from tillwise.sources.deliveries import Deliveries
-from tillwise.sources.load_log import LOAD_ID
+from tillwise.sources.load_log import LOAD_ID, LoadLog
 from tillwise.sources.tables import conform
 from tillwise.sources.warehouse import Warehouse
 from tillwise.storage import materialize
@@ -123,8 +123,9 @@ def write_load(
     """Do everything but commit, for jobs with steps that a restart must not skip."""
     feed, file_key, skipped = deliveries.feed, deliveries.file_key, None
     log = warehouse.load_log(feed)
-    if not options.overwrite and (loaded := log.loaded_files()) is not None:
-        deliveries, skipped = _set_aside(deliveries, loaded)
+    load_id = log.last_id() + 1
+    if not options.overwrite and load_id > 1:
+        deliveries, skipped = _set_aside(deliveries, log)
         if deliveries is None:
             return Load(warehouse, feed, None, skipped)
     elif options.overwrite and deliveries.verdicts is not None:
@@ -136,7 +137,6 @@ def write_load(
         write = _write_good_customers
     else:
         write = _write_valid_files
-    load_id = log.last_id() + 1
     stored, summary = write(deliveries, warehouse, options, load_id)
     files = _file_report(deliveries, summary)
     files = files if skipped is None else files.union(skipped)
@@ -158,15 +158,14 @@ def skipped_files(files: DataFrame, file_key: str) -> DataFrame:
     )
 
 
-def _set_aside(deliveries: Deliveries, loaded: DataFrame) -> tuple[Deliveries | None, DataFrame]:
-    """The deliveries without the ``loaded`` files, if any remain, and the report on the latter."""
+def _set_aside(deliveries: Deliveries, log: LoadLog) -> tuple[Deliveries | None, DataFrame]:
+    """The deliveries without the loaded files, if any remain, and the report on the latter."""
     rows, verdicts, file_key = deliveries.rows, deliveries.verdicts, deliveries.file_key
     keys = rows.select(file_key)
     keys = keys if verdicts is None else keys.union(verdicts.select(file_key))
-    is_same = F.col(file_key).cast("string") == F.col("file")
-    files = materialize(keys.distinct().join(loaded, is_same, "left"))
-    known = files.dropna().select(file_key)
-    if files.where("file IS NULL").isEmpty():
+    files = materialize(keys.distinct().withColumn("file", F.col(file_key).cast("string")))
+    known = materialize(files.join(log.loaded_among(files), "file").select(file_key))
+    if known.count() == files.count():
         return None, skipped_files(known, file_key)
 
     def unseen(df: DataFrame | None) -> DataFrame | None:

@@ -6,20 +6,30 @@ complete. Repeating a step overwrites that folder, so nothing is ever applied tw
 
 import re
 from collections.abc import Sequence
-from itertools import zip_longest
+from itertools import accumulate, zip_longest
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.operators.cleaning import dedup_keep_last
-from tillwise.storage import MARK_COMPLETE, hadoop_path, join_path, matching_paths, materialize
+from tillwise.storage import (
+    MARK_COMPLETE,
+    hadoop_path,
+    join_path,
+    matching_paths,
+    materialize,
+    path_exists,
+)
 
 BATCH_ID = "batch_id"
 
 # Up to this many keys of a batch are handed to the scan of the stored rows as a filter.
 MAX_PROBED_KEYS = 500
 
+# Opening a batch's folder takes about as long as reading this many bytes.
+_OPENING_BYTES = 256 << 10
+
 
 class BatchFolders:
     """A Parquet table that is written one numbered batch at a time, each all or nothing.
@@ -38,12 +48,18 @@ class BatchFolders:
         """Where a batch is stored."""
         return join_path(self.path, f"{BATCH_ID}={batch_id}")
 
+    def is_complete(self, batch_id: int) -> bool:
+        """Whether a batch counts."""
+        return path_exists(self.spark, join_path(self.folder(batch_id), "_SUCCESS"))
+
     def ids(self) -> list[int]:
         """The complete batches, in ascending order."""
         if self._ids is not None:
             return sorted(self._ids)
         markers = matching_paths(self.spark, join_path(self.path, f"{BATCH_ID}=*", "_SUCCESS"))
-        return sorted(int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+        listed = {int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers}
+        self._ids = listed if self._schema else None
+        return sorted(listed)
 
     def last_id(self, before: int | None = None) -> int | None:
         """The latest complete batch, or the latest one below ``before``."""
@@ -51,9 +67,9 @@ class BatchFolders:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Store ``df`` as a batch, replacing whatever an earlier attempt left."""
-        others, self._ids = self.ids(), None
+        others, self._ids = self._ids, None
         df.write.options(**MARK_COMPLETE).mode("overwrite").parquet(self.folder(batch_id))
-        self._schema, self._ids = df.schema, {*others, batch_id}
+        self._schema, self._ids = df.schema, None if others is None else {*others, batch_id}
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch."""
@@ -80,9 +96,9 @@ class KeyedTable:
     """One current row per key, where a batch only writes the rows that it changes.
 
     Readers take each key's latest row from the last snapshot and the batches since. A new
-    snapshot is considered after every ``compact_after`` batches, and written only once they are
-    as large as the last one. So compaction costs no more than the batches themselves. Snapshots
-    are sorted by key, which lets a small batch skip the pages that hold none of its keys.
+    snapshot is considered after every ``compact_after`` batches, and written only once reading
+    them again with every batch has cost as much as that will. Snapshots are sorted by key, which
+    lets a small batch skip the pages that hold none of its keys.
     """
 
     def __init__(
@@ -133,8 +149,8 @@ class KeyedTable:
         snapshot_id, change_ids = self._history(before)
         if not change_ids or len(change_ids) % self.compact_after:
             return
-        outgrown = 0 if snapshot_id is None else self.snapshots.size(snapshot_id)
-        if sum(map(self.changes.size, change_ids)) >= outgrown:
+        reread = sum(accumulate(self.changes.size(n) + _OPENING_BYTES for n in change_ids))
+        if snapshot_id is None or reread >= self.snapshots.size(snapshot_id):
             current = self._latest(self._versions(before))
             self.snapshots.write(current.orderBy(*self.keys), change_ids[-1])
 

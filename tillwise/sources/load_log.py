@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.sources.batches import BatchFolders
+from tillwise.sources.batches import BatchFolders, KeyedTable
 from tillwise.storage import join_path
 
 LOAD_ID = "load_id"
@@ -17,9 +17,12 @@ class LoadLog:
 
     Rows count from the latest load that replaced the table up to the latest load of all. So both
     appending and replacing take effect in one step, and a load that stops earlier has no effect.
+
+    A stream commits a load per batch, so nothing here lists or reads all reports.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, path
         self._appends = BatchFolders(spark, path)
         self._overwrites = BatchFolders(spark, join_path(path, "overwrites"))
 
@@ -29,7 +32,14 @@ class LoadLog:
 
     def last_id(self) -> int:
         """The latest committed load. Rows under a higher id await a rerun."""
-        return max(self.first_id(), self._appends.last_id() or ADOPTED_LOAD)
+        last, stride = self.first_id(), 1
+        # Loads are numbered without gaps, so a few growing and shrinking strides find the end.
+        while stride:
+            if self._appends.is_complete(last + stride):
+                last, stride = last + stride, 2 * stride
+            else:
+                stride //= 2
+        return last
 
     def is_committed(self) -> Column:
         """Whether a stored row counts. This prunes partitions, and so costs no reading."""
@@ -43,16 +53,18 @@ class LoadLog:
 
     def report(self, load_id: int) -> DataFrame:
         """What became of each file of a committed load."""
-        reports = self._overwrites if load_id in self._overwrites.ids() else self._appends
-        return reports.read_batch(load_id)
+        return self._holder(load_id).read_batch(load_id)
+
+    def loaded_among(self, files: DataFrame) -> DataFrame:
+        """Those of some stored ``file`` names whose rows count, by an index of the reports."""
+        first, last = self.first_id(), self.last_id()
+        index = KeyedTable(self.spark, join_path(self.path, f"index-{first}"), ["file"])
+        unindexed = range(max(first, (index.changes.last_id() or ADOPTED_LOAD) + 1), last + 1)
+        if folders := [self._holder(load_id).folder(load_id) for load_id in unindexed]:
+            reports = self.spark.read.schema("file string, status string").parquet(*folders)
+            index.upsert(reports.where("status = 'loaded'"), last)
+        found = index.previous_rows(files, last + 1)
+        return (files.where("false") if found is None else found).select("file")
 
-    def loaded_files(self) -> DataFrame | None:
-        """Each ``file`` whose rows count, or ``None`` before the first load."""
-        first = self.first_id()
-        folders = [self._appends.folder(n) for n in self._appends.ids() if n > first]
-        if first != ADOPTED_LOAD:
-            folders.append(self._overwrites.folder(first))
-        if not folders:
-            return None
-        reports = self._appends.spark.read.schema("file string, status string").parquet(*folders)
-        return reports.where("status = 'loaded'").select("file")
+    def _holder(self, load_id: int) -> BatchFolders:
+        return self._overwrites if self._overwrites.is_complete(load_id) else self._appends
