@@ -9,7 +9,16 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import ARRIVAL, delivered, rows, sql_rows, table, write_text
+from tests.support import (
+    ARRIVAL,
+    assert_matches_sql,
+    delivered,
+    rows,
+    sql_rows,
+    table,
+    write_dataset,
+    write_text,
+)
 from tillwise.errors import JOB_FAILURES, UnreadableInputError, ValidationError
 from tillwise.operators import feeds
 from tillwise.operators.dimensions import current_rows
@@ -416,3 +425,36 @@ def test_landed_files_are_ordered_by_the_day_and_number_in_their_paths(spark, tm
             (1, 10, 2, 3.5, datetime(2024, 2, 29, 1, 2, 3), 2, first),
         ]
         assert rows(days) == [(1, datetime(2024, 2, 29), 29, 2, 2024), (2, sold, 15, 1, 2024)]
+
+
+def test_empty_files_are_reported(warehouse, tmp_path, caplog):
+    write_text(tmp_path / "in" / "transactions" / "a.csv", "")
+    with pytest.raises(UnreadableInputError, match="empty"):
+        load_sales(warehouse, tmp_path / "in")
+    write_text(tmp_path / "in" / "transactions" / "b.csv", SALES)
+    assert load_sales(warehouse, tmp_path / "in") == {"transactions/b.csv": "loaded"}
+    assert "1 files" in caplog.text
+
+
+def test_extra_columns_of_any_name_keep_their_own_values(spark, tmp_path):
+    names = ',Price,note,Note,note,a.b,a`b,"x y,z=",row_id,status,cells,_salt,n__double,ส,date'
+    cells = ",".join(map(str, range(15)))
+    texts = [f"{SALES_HEADER},{names}", f"1,10,1,1,2024-01-01,{cells}"]
+    lines = [(n, "inbox/2025-01-01/1/transactions.csv", text) for n, text in enumerate(texts)]
+    data_dir = write_dataset(tmp_path, landing_lines=lines)
+    stored = landing.transaction_schema_evolution(spark, data_dir)
+    assert stored.count() == 13
+    assert_matches_sql(stored, data_dir, landing.TRANSACTION_SCHEMA_EVOLUTION_SQL)
+    staged_too = landing.csv_star_schema_load(spark, data_dir)
+    assert rows(staged_too, "status", "rows_loaded") == [("loaded", 1)]
+
+
+def test_bundles_and_ordinary_files_can_share_an_inbox(warehouse, inbox):
+    bundle = f"row_id,file_id,arrived_at,{SALES_HEADER}\n"
+    bundle += "".join(f"{n},{n},2025-01-02 03:00:00,7,10,1,1,2024-01-01\n" for n in (1, 2))
+    path = write_text(inbox / "transactions_bundled.csv", bundle)
+    assert added(star_schema.load_star_schema(inbox, warehouse))[2] == 5
+    os.utime(path, (2e9, 2e9))
+    assert added(star_schema.load_star_schema(inbox, warehouse))[2] == 0
+    stored = warehouse.read(FACT_TRANSACTIONS).where("customer_id = 7")
+    assert rows(stored, "file_id", "arrived_at") == [(1, ARRIVAL), (2, ARRIVAL)]

@@ -8,8 +8,10 @@ double and string than it is stored in, or without a type, its values go to a co
 ``discount__string``. ``read_table`` shows all of them as one column of the widest type.
 """
 
+import json
 import uuid
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from pyspark.sql.types import StructField, StructType
 from tillwise.errors import TableExistsError, ValidationError, data_errors, fail_job
 from tillwise.functions.cells import KIND_TYPES
 from tillwise.functions.text import quoted
-from tillwise.storage import MARK_COMPLETE, join_path, path_exists
+from tillwise.storage import MARK_COMPLETE, absolute_path, join_path, path_exists
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
@@ -79,15 +81,24 @@ def replace_table(
     next to it; the files of an earlier external table are left for its readers.
     """
     spark, partitions, mark = df.sparkSession, list(partition_by) or None, uuid.uuid4().hex[:12]
-    if path and path_exists(spark, join_path(path, "_SUCCESS")):
-        path = f"{path.rstrip('/')}-{mark}"
     successor = f"{name}_{mark}" if spark.catalog.tableExists(name) else name
+    if path:
+        path = absolute_path(spark, path)
+        is_in_use = successor != name and table_location(spark, name) == path
+        if is_in_use or path_exists(spark, join_path(path, "_SUCCESS")):
+            path = f"{path}-{mark}"
     _writer(df, path).mode("overwrite").saveAsTable(successor, partitionBy=partitions)
     if successor != name:
         forget_table(spark, name)
         spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder of a table, or the empty string for a view."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0]
+    return unquote(json.loads(details).get("location", ""))
+
+
 def forget_table(spark: SparkSession, name: str) -> None:
     """Take a table or view out of the catalog. The files of an external table stay."""
     kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"

@@ -1,9 +1,7 @@
 """The warehouse: a catalog database whose tables, staging, state and models share one folder."""
 
 import hashlib
-import json
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -77,7 +75,7 @@ class Warehouse(WarehouseFiles):
         table, version = f"{self.database}.{name}", self._versions(name).last_id()
         if not self.spark.catalog.tableExists(table):
             return self._register(name)
-        if version and self._location(table) != self._versions(name).folder(version):
+        if version and tables.table_location(self.spark, table) != self.table_path(name):
             # Another session has replaced the table, or one has stopped just before saying so.
             tables.forget_table(self.spark, table)
             return self._register(name)
@@ -154,10 +152,6 @@ class Warehouse(WarehouseFiles):
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
         return tables.read_table(self.spark, f"{self.database}.{name}")
 
-    def _location(self, table: str) -> str:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0]
-        return unquote(json.loads(details).get("location", ""))
-
     def _register(self, name: str) -> bool:
         """Tell the catalog about a table's files, if there are any."""
         entries = matching_paths(self.spark, join_path(self.table_path(name), "[^_.]*"))
