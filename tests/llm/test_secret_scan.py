@@ -10,6 +10,7 @@ from tests.support import physical_plan, rows, table
 from tillwise.llm.secret_scan import (
     SecretForest,
     find_candidates,
+    redact_secrets,
     scan_secrets,
     secret_score,
     train_secret_forest,
@@ -87,6 +88,15 @@ def test_scanning_runs_no_user_defined_function_and_shows_no_whole_secret(spark,
     assert rows(found.drop("score")) == [(1, 9, 40, f"{text[9:13]}...", True)]
 
 
+def test_redaction_masks_the_secrets_and_keeps_everything_else(spark, forest):
+    token, password, commit, *_ = (text for _, text, _ in made_up_lines(9))
+    texts = [f"é {token}\n{commit}\n{password}", *ODD_TEXTS]
+    docs = files(spark, [(n, "app/config.py", text) for n, text in enumerate(texts)])
+    redacted = docs.select("doc_id", redact_secrets("text", forest, mask="?"))
+    assert rows(redacted) == list(enumerate([f'é token = "?"\n{commit}\npassword: ?', *ODD_TEXTS]))
+    assert "Exchange" not in physical_plan(redacted)
+
+
 def test_odd_rows_clashing_columns_and_empty_tables(spark, forest):
     assert scan_secrets(files(spark, [(1, None, text) for text in ODD_TEXTS]), forest).isEmpty()
     assert scan_secrets(files(spark, []), forest).isEmpty()

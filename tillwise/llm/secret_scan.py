@@ -52,6 +52,9 @@ IDENTIFIER_WORDS = ("commit", "checksum", "digest", "hash", "sha1", "sha256", "m
 SAMPLE_WORDS = ("example", "sample", "dummy", "fake", "test", "mock", "doc", "readme")
 CONFIG_WORDS = ("env", "config", "settings", "deploy", "prod", "secrets", "yaml", "yml", "ini")
 
+# The columns by which a candidate is judged.
+_FINDING = ("value", "before", "after", "path")
+
 
 @dataclass(frozen=True)
 class SecretForest:
@@ -72,32 +75,17 @@ def find_candidates(docs: DataFrame, path: Column | str = "source") -> DataFrame
     ``start`` counts characters from 0. The neighbouring text ends at the next candidate. Rows
     like these, with a boolean ``is_secret`` added by a reader, are what the forest learns from.
     """
-    path = F.coalesce(F.col(path) if isinstance(path, str) else path, F.lit("")).alias("path")
-    pieces = (
-        docs.select("doc_id", path, F.col("text").cast("string"))
-        .where(F.col("text").rlike(CANDIDATE_PATTERN))
-        .select(
-            "doc_id",
-            "path",
-            F.xxhash64("text").alias("text_hash"),
-            F.regexp_extract_all("text", F.lit(CANDIDATE_PATTERN), 0).alias("value"),
-            F.split("text", CANDIDATE_PATTERN).alias("gap"),
-        )
-        .withColumn("next_gap", F.slice("gap", 2, F.size("gap")))
-    )
+    rows = docs.select("doc_id", F.coalesce(path, F.lit("")).alias("path"), "text")
+    holders = rows.where(F.col("text").rlike(CANDIDATE_PATTERN))
     document = ["doc_id", "path", "text_hash"]
     end = F.sum("advance").over(Window.partitionBy(*document).orderBy("pos"))
     return (
-        pieces.select(*document, F.posexplode(F.arrays_zip("value", "gap", "next_gap")))
-        .where("col.value IS NOT NULL")
-        .selectExpr(
-            *document,
-            "pos",
-            "col.value",
-            "length(col.gap) + length(col.value) AS advance",
-            f"right(col.gap, {CONTEXT_CHARACTERS}) AS before",
-            f"left(col.next_gap, {CONTEXT_CHARACTERS}) AS after",
-        )
+        holders.withColumn("text_hash", F.xxhash64("text"))
+        .select(*document, F.posexplode(_pieces("text")))
+        .select(*document, "pos", "col.*")
+        .where("value IS NOT NULL")
+        .withColumn("advance", F.length("gap") + F.length("value"))
+        .drop("gap")
         .distinct()
         .withColumn("start", end - F.length("value"))
         .select("doc_id", "path", "start", "value", "before", "after")
@@ -112,10 +100,9 @@ def train_secret_forest(
     Findings without a label are left out, and their other null cells count as empty. Without any
     example there is no evidence against a candidate, so the forest accepts all.
     """
-    texts = ["value", "before", "after", "path"]
-    known = findings.select(*texts, F.col("is_secret").cast("double").alias("label"))
+    known = findings.select(*_FINDING, F.col("is_secret").cast("double").alias("label"))
     sample = stable_sample(known.dropna(subset="label").fillna(""), max_examples)
-    examples = materialize(sample.select("label", _features().alias("features")))
+    examples = materialize(sample.withColumn("features", _features(*map(F.col, _FINDING))))
     share = examples.agg(F.avg("label")).first()[0]
     if share in (None, 0, 1):
         return SecretForest([0], [0], [0.0], [0], [0], [1.0 if share is None else share], 1)
@@ -137,8 +124,11 @@ def train_secret_forest(
     )
 
 
-def secret_score(forest: SecretForest) -> Column:
-    """The trees' mean verdict, from 0 to 1, on ``value``, ``before``, ``after`` and ``path``."""
+def secret_score(forest: SecretForest, finding: Sequence[Column] | None = None) -> Column:
+    """The trees' mean verdict, from 0 to 1, on ``value``, ``before``, ``after`` and ``path``.
+
+    ``finding`` can give four expressions in place of the columns of these names.
+    """
     roots, features, lefts, rights = (
         _constants(values, "int")
         for values in (forest.roots, forest.features, forest.lefts, forest.rights)
@@ -156,7 +146,7 @@ def secret_score(forest: SecretForest) -> Column:
         return total / len(forest.roots)
 
     # As the argument of a lambda, the features are computed once rather than at every node.
-    return F.transform(F.array(_features()), mean_verdict)[0]
+    return F.transform(F.array(_features(*(finding or map(F.col, _FINDING)))), mean_verdict)[0]
 
 
 def scan_secrets(
@@ -178,8 +168,46 @@ def scan_secrets(
     )
 
 
-def _features() -> Column:
-    value, length = F.col("value"), F.greatest(F.length("value"), F.lit(1))
+def redact_secrets(
+    text: Column | str,
+    forest: SecretForest,
+    path: Column | str = "source",
+    threshold: float = 0.5,
+    mask: str = "[SECRET]",
+) -> Column:
+    """The text with ``mask`` in place of each secret, without any shuffle. Null stays null."""
+
+    def redacted(piece: Column) -> Column:
+        finding = piece.value, piece.before, piece.after, F.coalesce(path, F.lit(""))
+        is_secret = secret_score(forest, finding) >= threshold
+        shown = F.when(piece.value.isNull(), "").when(is_secret, mask).otherwise(piece.value)
+        return F.concat(piece.gap, shown)
+
+    return F.array_join(F.transform(_pieces(text), redacted), "")
+
+
+def _pieces(text: Column | str) -> Column:
+    """A text as pieces of a ``gap`` and the candidate ``value`` after it; the last has none."""
+    values = F.regexp_extract_all(text, F.lit(CANDIDATE_PATTERN), 0)
+    reach = F.lit(CONTEXT_CHARACTERS)
+
+    def cut(parts: Column) -> Column:
+        def piece(gap: Column, place: Column) -> Column:
+            return F.struct(
+                gap.alias("gap"),
+                F.get(parts.found, place).alias("value"),
+                F.right(gap, reach).alias("before"),
+                F.left(F.get(parts.gaps, place + 1), reach).alias("after"),
+            )
+
+        return F.transform(parts.gaps, piece)
+
+    parts = F.struct(values.alias("found"), F.split(text, CANDIDATE_PATTERN).alias("gaps"))
+    return F.transform(F.array(parts), cut)[0]
+
+
+def _features(value: Column, before: Column, after: Column, path: Column) -> Column:
+    length = F.greatest(F.length(value), F.lit(1))
 
     def rate(pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern)) / length
@@ -188,7 +216,7 @@ def _features() -> Column:
         return text.rlike(f"(?i)(?<![a-z])({'|'.join(words)})s?(?![a-z])")
 
     dictionary = "(?i)" + "|".join(sorted(DICTIONARY, key=len, reverse=True))
-    around = F.concat_ws(" ", "before", "after")
+    around = F.concat_ws(" ", before, after)
     measures = [
         length,
         *map(rate, ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]", "[0-9A-Fa-f]")),
@@ -196,11 +224,11 @@ def _features() -> Column:
         rate("[A-Za-z0-9](?=[^A-Za-z0-9])"),
         1 - F.length(F.regexp_replace(value, dictionary, "")) / length,
         value.rlike(f"^({'|'.join(KEY_PREFIXES)})"),
-        F.col("before").rlike(rf"(?i)({'|'.join(CREDENTIAL_WORDS)})\w*\W*\z|://\w+:\z"),
-        mentions(F.col("before"), IDENTIFIER_WORDS),
+        before.rlike(rf"(?i)({'|'.join(CREDENTIAL_WORDS)})\w*\W*\z|://\w+:\z"),
+        mentions(before, IDENTIFIER_WORDS),
         mentions(around, SAMPLE_WORDS),
-        mentions(F.col("path"), SAMPLE_WORDS),
-        mentions(F.col("path"), CONFIG_WORDS),
+        mentions(path, SAMPLE_WORDS),
+        mentions(path, CONFIG_WORDS),
     ]
     return F.array(*(measure.cast("double") for measure in measures))
 
