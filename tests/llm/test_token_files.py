@@ -1,5 +1,6 @@
 """Bit packing, token files and the job that writes them, as exact round trips."""
 
+from dataclasses import replace
 from itertools import accumulate
 
 import numpy as np
@@ -79,6 +80,12 @@ def test_a_tokenizer_that_keeps_spaces_encodes_whole_texts(spark, tokenizer_dir,
     assert rows(read_token_files(spark, tmp_path)) == expected_rows(wide, ODD_TEXTS)
 
 
+def test_the_name_of_a_special_token_can_be_ordinary_text(spark, spec, tmp_path):
+    docs = documents(spark, ["<|endoftext|>"])
+    write_token_files(docs, tmp_path, replace(spec, special_as_text=True))
+    assert rows(read_token_files(spark, tmp_path)) == expected_rows(spec, ["<| endoftext |>"])
+
+
 def test_files_of_failed_attempts_are_not_read_and_output_is_not_replaced(spark, spec, tmp_path):
     write_token_files(documents(spark, ["a"]), tmp_path, spec)
     # Made up for the test: what an executor leaves when it is lost in the middle of a file.

@@ -133,8 +133,8 @@ def packed_token_index(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents as packed token files, and list each one's place and checksum in them."""
-    spec = TokenizerSpec.from_file(_tokenizer_path(WORD_BPE_FILE, tokenizer_dir), END_ID, True)
-    folder = scratch_folder(spark, "tokens")
+    path, folder = _tokenizer_path(WORD_BPE_FILE, tokenizer_dir), scratch_folder(spark, "tokens")
+    spec = TokenizerSpec.from_file(path, END_ID, by_word=True)
     write_token_files(read_corpus_table(spark, data_dir, "documents"), folder, spec)
     return read_token_files(spark, folder, as_bytes=True).selectExpr(
         "doc_id", "start", "length(token_ids) DIV 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"

@@ -53,16 +53,19 @@ class TokenizerSpec:
 
     Set ``by_word`` only if the tokenizer drops ASCII white space and never merges across it.
     The ids are then the same, but words that a worker has seen before need not be encoded again.
+
+    The name of a special token in a text gives that token, unless ``special_as_text`` is set.
     """
 
     definition: str
     end_id: int
     by_word: bool = False
+    special_as_text: bool = False
 
     @classmethod
-    def from_file(cls, path: str, end_id: int, by_word: bool = False) -> "TokenizerSpec":
+    def from_file(cls, path: str, end_id: int, **options: bool) -> "TokenizerSpec":
         """Read a tokenizer's JSON file. Executors need not see it."""
-        return cls(Path(path).read_text(encoding="utf-8"), end_id, by_word)
+        return cls(Path(path).read_text(encoding="utf-8"), end_id, **options)
 
 
 def write_token_files(
@@ -146,6 +149,7 @@ class _Encoder:
         self._spec, self._tokenizer = spec, Tokenizer.from_str(spec.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = spec.special_as_text
         self._forget_words()
         probe = pa.array([" It's  two\twords,\n\nor 10 more. "])
         if spec.by_word and self._by_word(probe) != self._whole(probe):
