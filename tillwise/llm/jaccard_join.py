@@ -46,7 +46,7 @@ THRESHOLD = 0.8
 SHINGLE_WORDS = 5
 
 # Up to this many shingles count as frequent. They steer the choice of signatures, not the result.
-FREQUENT_SHINGLES = 1 << 19
+FREQUENT_SHINGLES = 4_000_000
 
 # Signing takes some fifty bytes of memory per byte of text, so it works on smaller blocks.
 _SIGNED_BYTES = 256 << 10
@@ -145,9 +145,9 @@ def _signatures(
     texts: DataFrame, threshold: Fraction, shingle_words: int, frequent: np.ndarray
 ) -> DataFrame:
     """Rows of a ``signature`` and the ``key`` half of the fingerprint of a set that has it."""
+    rare = partenum.rarity_filter(frequent)
 
     def sign(batches: Batches) -> Iterator[pa.RecordBatch]:
-        rare = partenum.rarity_filter(frequent)
         for block in text_blocks(batches, _SIGNED_BYTES):
             shingles, offsets = partenum.shingle_sets(block["text"].unique(), shingle_words)
             rows, values = partenum.signatures(shingles, offsets, threshold, rare)

@@ -33,7 +33,7 @@ from tillwise.llm.arrays import (
 PARTS = 3
 
 _MIN_GROUPS = 8
-_FILTER_BITS = 24
+_FILTER_BYTES_PER_SHINGLE = 4
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,9 +64,10 @@ def fingerprints(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def rarity_filter(frequent: np.ndarray) -> np.ndarray:
-    """Tells by a shingle's top bits whether it is rare. A false "no" only costs some work."""
-    rare = np.ones(1 << _FILTER_BITS, bool)
-    rare[frequent.view(np.uint64) >> 64 - _FILTER_BITS] = False
+    """A bitmap that tells whether a shingle is rare. A false "no" only costs some work."""
+    rare = np.full(_FILTER_BYTES_PER_SHINGLE << len(frequent).bit_length(), 255, np.uint8)
+    byte, bit = _filter_places(frequent, rare)
+    np.bitwise_and.at(rare, byte, ~(1 << bit).astype(np.uint8))
     return rare
 
 
@@ -86,7 +87,8 @@ def signatures(
         return _per_group(np.add, parts) - parts
 
     contents = without_each_part(members)
-    rare_counts = without_each_part(rare[members >> 64 - _FILTER_BITS].astype(np.int64))
+    byte, bit = _filter_places(members, rare)
+    rare_counts = without_each_part(rare[byte] >> bit & 1)
     counts = without_each_part(np.ones(len(members), np.int64))
 
     # One integer sorts the signatures: by entry, rare shingles, all shingles, and place.
@@ -105,6 +107,11 @@ def signatures(
     return rows[entry], np.where(rare_counts[kept] > 0, values, ~values)
 
 
+def _filter_places(shingles: np.ndarray, bitmap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    hashes = shingles.view(np.int64)
+    return hashes >> 3 & len(bitmap) - 1, hashes & 7
+
+
 def _per_group(operation: np.ufunc, values: np.ndarray) -> np.ndarray:
     """Combine the values of each group's parts, and repeat the result for every part."""
     combined = values[::PARTS]
