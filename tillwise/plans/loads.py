@@ -161,9 +161,8 @@ def skipped_files(files: DataFrame, file_key: str) -> DataFrame:
 def _set_aside(deliveries: Deliveries, log: LoadLog) -> tuple[Deliveries | None, DataFrame]:
     """The deliveries without the loaded files, if any remain, and the report on the latter."""
     rows, verdicts, file_key = deliveries.rows, deliveries.verdicts, deliveries.file_key
-    keys = rows.select(file_key)
-    keys = keys if verdicts is None else keys.union(verdicts.select(file_key))
-    files = materialize(keys.distinct().withColumn("file", F.col(file_key).cast("string")))
+    keys = rows.select(file_key).distinct() if verdicts is None else verdicts.select(file_key)
+    files = materialize(keys.withColumn("file", F.col(file_key).cast("string")))
     known = materialize(files.join(log.loaded_among(files), "file").select(file_key))
     if known.count() == files.count():
         return None, skipped_files(known, file_key)
@@ -277,7 +276,7 @@ def _file_report(deliveries: Deliveries, summary: DataFrame) -> DataFrame:
     if deliveries.verdicts is not None:
         verdicts = deliveries.verdicts.withColumnRenamed("reason", "unreadable")
         summary = (
-            verdicts.join(summary, deliveries.file_key, "full")
+            verdicts.join(summary, deliveries.file_key, "left")
             .withColumn("rows_in", F.coalesce("data_lines", "rows_in"))
             .withColumn("reason", F.coalesce("unreadable", "reason"))
         )

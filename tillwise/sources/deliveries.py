@@ -103,11 +103,15 @@ def read_deliveries(
         rows = _failing_on_flaws(parsed)
         verdicts = headers.selectExpr("*", "bigint(NULL) AS data_lines", "string(NULL) AS reason")
     names, typed = _typed_extras(rows, feed, FILE_RULES) if extras else ({}, [])
-    rows = _with_tracking(rows).select(*TRACKING.names, "file_path", *feed.delivered.names, *typed)
+    tracked = _with_tracking(rows)
+    rows = tracked.select(*TRACKING.names, "file_path", *feed.delivered.names, *typed)
     if bundles == files and not reject_unreadable:
         return Deliveries(feed, rows.drop("file_path"), extras=names)
     verdicts = verdicts.where("NOT is_bundle OR reason IS NOT NULL")
     verdicts = verdicts.selectExpr("identity AS file_path", "data_lines", "reason")
+    if bundles:
+        bundled = materialize(tracked.where("is_bundle").select("file_path").distinct())
+        verdicts = verdicts.unionByName(bundled, allowMissingColumns=True)
     return Deliveries(feed, rows, "file_path", verdicts, names)
 
 
