@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
 from tillwise.llm.arrays import (
     bytes_of,
@@ -42,6 +43,9 @@ BUCKET_WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128, 256, 512)
 # Pads the rows, and is the rank of every pair that does not merge.
 _NONE = np.iinfo(np.int32).max
 
+# A code point that no version of Unicode will ever assign.
+_NONCHARACTER = 0xFFFF
+
 
 class BpeVocabulary:
     """The bytes of each token id, and an open-addressing table from pairs of ids to merged ids."""
@@ -122,13 +126,34 @@ def decode_ids(token_ids: Column | str, vocabulary: BpeVocabulary) -> Column:
 
 def encode_texts(texts: pa.Array, vocabulary: BpeVocabulary) -> pa.Array:
     """The ids of a block of non-null texts."""
-    split = regex.compile(vocabulary.pattern).findall
-    pieces = pa.array((split(text) for text in texts.to_pylist()), pa.list_(pa.string()))
+    pieces = pa.array(_split(texts.to_pylist(), vocabulary.pattern), pa.list_(pa.string()))
     distinct = pieces.flatten().cast(pa.binary()).dictionary_encode()
     ids, offsets = values_of(_encode_pieces(distinct.dictionary, vocabulary).take(distinct.indices))
     return list_array(ids, offsets[pieces.offsets.to_numpy()])
 
 
+def _split(texts: list[str], pattern: str) -> Iterator[list[str]]:
+    """The matches of the pattern in each text, by the Unicode version of the tokenizer libraries.
+
+    The regex module matches faster, but knows letters and digits that are too new for them. Those
+    are hidden from it, or it would join them to the words and numbers around them.
+    """
+    compiled, hidden = regex.compile(pattern), dict.fromkeys(_unassigned(texts), _NONCHARACTER)
+    for text in texts:
+        if hidden and (masked := text.translate(hidden)) != text:
+            yield [text[slice(*match.span())] for match in compiled.finditer(masked)]
+        else:
+            yield compiled.findall(text)
+
+
+def _unassigned(texts: list[str]) -> list[int]:
+    """The code points in some texts that the tokenizers library does not know."""
+    points = "".join(text for text in texts if not text.isascii()).encode("utf-32-le")
+    distinct = pc.unique(np.frombuffer(points, np.uint32)).to_pylist()
+    without_assigned = normalizers.Replace(Regex(r"\P{Cn}+"), "").normalize_str
+    return list(map(ord, without_assigned("".join(map(chr, distinct)))))
+
+
 def _spell(lists: pa.Array, tokens: pa.Array) -> pa.Array:
     ids, offsets = values_of(lists)
     spelled = tokens.take(ids)
