@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, plain_words, prose, with_clashing_columns
 from tests.support import rows
-from tillwise.llm import partenum
+from tillwise.llm import partenum, set_tiles
 from tillwise.llm.arrays import offsets_of
 from tillwise.llm.jaccard_join import drop_near_copies, jaccard_components
 
@@ -61,6 +61,38 @@ def test_nothing_depends_on_broadcasts(spark, without_broadcasts, monkeypatch):
     assert rows(jaccard_components(documents(spark, texts))) == brute_force(texts, 0.8, 5)
 
 
+def crowds_with_one_footer(crowds, size, most_edits):
+    """Groups of edited copies, in which all texts end in the same long footer."""
+    draw, footer, texts = random.Random(5), prose(6, 150), []
+    for crowd in range(crowds):
+        for copy in range(size):
+            words = prose(200 + crowd, 100)
+            for place in draw.sample(range(100), draw.randint(1, most_edits)):
+                words[place] = f"edit{copy}"
+            texts.append(" ".join(words + footer))
+    return texts
+
+
+def test_crowds_that_share_a_footer_are_linked_without_comparing_their_sets(spark, monkeypatch):
+    tiled, copy_to_tiles = [], set_tiles._copy_to_tiles
+
+    def counted(seated):
+        tiled.append(seated.count())
+        return copy_to_tiles(seated)
+
+    monkeypatch.setattr(set_tiles, "_copy_to_tiles", counted)
+    texts = crowds_with_one_footer(3, 80, most_edits=1)
+    found = jaccard_components(documents(spark, texts), block_sets=40)
+    assert rows(found) == brute_force(texts, 0.8, 5)
+    assert tiled == [0]
+
+
+def test_the_fringes_of_crowds_keep_their_links_to_the_cores(spark, without_broadcasts):
+    texts = crowds_with_one_footer(3, 60, most_edits=8)
+    found = jaccard_components(documents(spark, texts), block_sets=30)
+    assert rows(found) == brute_force(texts, 0.8, 5)
+
+
 @pytest.mark.parametrize("threshold", ["0.3", "0.5", "0.8", "0.95"])
 def test_sets_at_the_very_threshold_share_a_signature_across_all_bands(threshold):
     needed, draw, sets = Fraction(threshold), np.random.default_rng(0), []

@@ -1,8 +1,9 @@
 """Deciding exactly which candidate sets are similar, without emitting pairs or gathering a group.
 
-The core of a large family is its sets within half the allowed distance of the family's centre.
-Jaccard distance obeys the triangle inequality, so they all link, and need no comparing with each
-other. A core then counts as a family of its own.
+Each crowd of similar sets in a large family gets a centre, and the sets within half the allowed
+distance of it form a core. Jaccard distance obeys the triangle inequality, so they all link, and
+need no comparing with each other. By the same inequality, a set that lies over one and a half times
+that distance from the centre links to none of them. A core then counts as a family of its own.
 
 For any two families, or one with itself, the sets that meet in a bucket are cut into blocks of
 bounded size. A task compares a tile of two blocks, and returns one row per linked set. Each pair of
@@ -27,6 +28,9 @@ FINGERPRINT = "fingerprint struct<key long, rest long>"
 BLOCK_SETS = 512
 _FULL_WEIGHT_SHINGLES = 1024
 
+# A family has at most this many cores. Its other sets are compared in tiles, with the same result.
+MAX_CORES = 32
+
 _MATRIX_CELLS = 1 << 20
 
 
@@ -38,10 +42,14 @@ def link_sets(
     ``shingled`` has each set's ``fingerprint``, ``key``, ``doc_id``, ``copies``, ``family``,
     ``shingles`` and ``n_shingles``, and ``members`` each ``bucket`` of each key. Both are stored.
     """
-    cores = materialize(_cores(shingled, threshold, block_sets))
+    centres = materialize(_centres(shingled, threshold, block_sets))
+    cores = materialize(_cores(shingled, centres, threshold))
+    meetings = materialize(_meetings(members, shingled, cores))
+    if not cores.isEmpty():
+        meetings = materialize(_within_reach(meetings, shingled, centres, threshold))
     compared = (
         shingled.select("fingerprint", "doc_id", "copies", "shingles")
-        .join(broadcast_if_few(_seats(members, shingled, cores, block_sets)), "fingerprint")
+        .join(broadcast_if_few(_seats(meetings, block_sets)), "fingerprint")
         .transform(_copy_to_tiles)
         .groupBy("low", "high")
         .applyInArrow(
@@ -52,27 +60,38 @@ def link_sets(
     return compared.unionByName(_links_within(cores))
 
 
-def _cores(shingled: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
-    """The sets close to their family's centre, which is what most sets of its first block hold."""
+def _centres(shingled: DataFrame, threshold: Fraction, block_sets: int) -> DataFrame:
+    """The ``centres`` of each ``family`` of several blocks, as its first block elects them."""
     large = shingled.groupBy("family").agg(_block_count(block_sets)).where("blocks > 1")
-    dealt = join_lookup(shingled, large, "family").selectExpr("*", "pmod(key, blocks) AS block")
-    centres = (
-        dealt.where("block = 0")
-        .withColumn("voters", F.count("*").over(Window.partitionBy("family")))
-        .select("family", "blocks", "voters", F.explode("shingles").alias("shingle"))
-        .groupBy("family", "blocks", "voters", "shingle")
-        .count()
-        .where("2 * count > voters")
-        .groupBy("family", "blocks")
-        .agg(F.collect_list("shingle").alias("centre"))
-        .selectExpr("family", "centre", "explode(sequence(0, blocks - 1)) AS block")
+    return (
+        join_lookup(shingled.select("family", "key", "shingles"), large, "family")
+        .where("pmod(key, blocks) = 0")
+        .groupBy("family")
+        .applyInArrow(
+            lambda block: _elect_centres(block, threshold),
+            "family long, centres array<array<long>>",
+        )
     )
+
+
+def _each_centre(rows: DataFrame) -> DataFrame:
+    numbered = rows.selectExpr("*", "posexplode(centres) AS (number, centre)")
+    return numbered.withColumn("core", F.xxhash64("family", "number")).drop("centres", "number")
+
+
+def _is_near_centre(similarity: Fraction) -> Column:
+    needed, whole = similarity.as_integer_ratio()
     common = F.size(F.array_intersect("shingles", "centre")).cast("long")
-    needed, whole = ((1 + threshold) / 2).as_integer_ratio()
+    return common * (whole + needed) >= (F.col("n_shingles") + F.size("centre")) * needed
+
+
+def _cores(shingled: DataFrame, centres: DataFrame, threshold: Fraction) -> DataFrame:
+    """The sets that are close to a centre of their family, each in one ``core`` only."""
     return (
-        dealt.join(centres, ["family", "block"])
-        .where(common * (whole + needed) >= (F.col("n_shingles") + F.size("centre")) * needed)
-        .select("fingerprint", "doc_id", "copies", F.xxhash64("family").alias("core"))
+        _each_centre(join_lookup(shingled, centres, "family"))
+        .where(_is_near_centre((1 + threshold) / 2))
+        .groupBy("fingerprint", "doc_id", "copies")
+        .agg(F.min("core").alias("core"))
     )
 
 
@@ -83,27 +102,42 @@ def _links_within(cores: DataFrame) -> DataFrame:
     )
 
 
-def _seats(members: DataFrame, sets: DataFrame, cores: DataFrame, block_sets: int) -> DataFrame:
-    """A stored row per set and ``other`` family that it meets, where a core is a family apart.
-
-    The sets on each side of such a meeting are cut into ``blocks`` and ``other_blocks``.
-    """
+def _meetings(members: DataFrame, sets: DataFrame, cores: DataFrame) -> DataFrame:
+    """A row per set and ``other`` family in one of its buckets, where a core is a family apart."""
     placed = sets.join(cores.select("fingerprint", "core"), "fingerprint", "left").selectExpr(
         "key", "fingerprint", "n_shingles", "core", "coalesce(core, family) AS family"
     )
     gathered = materialize(members.join(placed, "key"))
     present = gathered.groupBy("bucket").agg(F.collect_set("family").alias("families"))
-    seats = materialize(
+    return (
         join_lookup(gathered, present, "bucket")
         .withColumn("other", F.explode(F.array_except("families", F.array("core"))))
         .select("fingerprint", "n_shingles", F.struct("family", "other").alias("side"))
         .distinct()
     )
-    # A meeting has two sides, or just one if a family meets itself.
-    meeting = Window.partitionBy(F.sort_array(F.array("side.family", "side.other")))
-    facing = F.coalesce(F.nullifzero(F.sum("blocks").over(meeting) - F.col("blocks")), "blocks")
-    sides = seats.groupBy("side").agg(_block_count(block_sets)).withColumn("other_blocks", facing)
-    return materialize(join_lookup(seats.drop("n_shingles"), sides, "side"))
+
+
+def _within_reach(
+    meetings: DataFrame, shingled: DataFrame, centres: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """Leave out the meetings of a set with a core whose centre is too far away for any link."""
+    hosts = materialize(_each_centre(centres).select("core", "centre"))
+    invited = meetings.withColumn("core", F.col("side.other"))
+    visits = materialize(join_lookup(invited, hosts.select("core"), "core", "left_semi"))
+    guests = shingled.select("fingerprint", "shingles")
+    hosted = join_lookup(guests.join(broadcast_if_few(visits), "fingerprint"), hosts, "core")
+    hopeless = hosted.where(~_is_near_centre((3 * threshold - 1) / 2))
+    return meetings.join(hopeless, ["fingerprint", "side"], "left_anti")
+
+
+def _seats(meetings: DataFrame, block_sets: int) -> DataFrame:
+    """Store the meetings with sets on both sides, cut into ``blocks`` and ``other_blocks``."""
+    both_sides = Window.partitionBy(F.sort_array(F.array("side.family", "side.other")))
+    # A family that meets itself faces its own blocks.
+    facing = F.sum("blocks").over(both_sides) - F.expr("if(side.family = side.other, 0, blocks)")
+    sides = meetings.groupBy("side").agg(_block_count(block_sets))
+    faced = sides.withColumn("other_blocks", facing).where("other_blocks > 0")
+    return materialize(join_lookup(meetings.drop("n_shingles"), faced, "side"))
 
 
 def _copy_to_tiles(seated: DataFrame) -> DataFrame:
@@ -126,11 +160,8 @@ def _compare_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """Per set with a link in this tile: how many rows it links to, and its lowest relative here."""
     tile = tile.sort_by("doc_id")
     left, right = (np.flatnonzero(np.equal(tile["block"], tile[end])) for end in ("low", "high"))
-    shingles, offsets = values_of(tile["shingles"].combine_chunks())
-    common, sizes = _intersections(shingles, offsets, left, right), np.diff(offsets)
-    union = sizes[left, None] + sizes[right] - common
     similar = np.zeros((len(tile), len(tile)), bool)
-    similar[np.ix_(left, right)] = common * threshold.denominator >= union * threshold.numerator
+    similar[np.ix_(left, right)] = _similar(tile, left, right, threshold)
     similar |= similar.T
     np.fill_diagonal(similar, False)
 
@@ -140,6 +171,34 @@ def _compare_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table(known | outcome).filter(links > 0)
 
 
+def _elect_centres(block: pa.Table, threshold: Fraction) -> pa.Table:
+    """Let the largest crowds of a block vote, if they fill half a block in the whole family."""
+    block, everyone = block.sort_by("key"), np.arange(len(block))
+    similar = _similar(block, everyone, everyone, threshold)
+    np.fill_diagonal(similar, True)
+    centres, quorum = [], max(2, len(block) / block["blocks"][0].as_py() / 2)
+    while len(centres) < MAX_CORES:
+        voters = np.flatnonzero(similar[similar.sum(1).argmax()])
+        if len(voters) < quorum:
+            break
+        held, _ = values_of(block["shingles"].take(voters).combine_chunks())
+        shingles, votes = np.unique(held, return_counts=True)
+        centres.append(shingles[2 * votes > len(voters)])
+        similar[voters] = similar[:, voters] = False
+    elected = pa.array([centres], pa.list_(pa.list_(pa.int64())))
+    return pa.table({"family": block["family"][:1], "centres": elected})
+
+
+def _similar(
+    sets: pa.Table, left: np.ndarray, right: np.ndarray, threshold: Fraction
+) -> np.ndarray:
+    """Which of the ``left`` rows link to which other ``right`` rows."""
+    shingles, offsets = values_of(sets["shingles"].combine_chunks())
+    common, sizes = _intersections(shingles, offsets, left, right), np.diff(offsets)
+    union = sizes[left, None] + sizes[right] - common
+    return common * threshold.denominator >= union * threshold.numerator
+
+
 def _intersections(
     shingles: np.ndarray, offsets: np.ndarray, left: np.ndarray, right: np.ndarray
 ) -> np.ndarray:
