@@ -11,7 +11,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, plain_words, prose, with_clas
 from tests.support import rows
 from tillwise.llm import partenum, set_tiles
 from tillwise.llm.arrays import offsets_of
-from tillwise.llm.jaccard_join import drop_near_copies, jaccard_components
+from tillwise.llm.jaccard_join import _signatures, drop_near_copies, jaccard_components
 
 
 def shingles(text, size):
@@ -118,6 +118,15 @@ def test_documents_that_only_share_boilerplate_share_no_signature():
     assert values.min() >= 0 and len(set(values)) == len(values)
 
 
+def test_a_task_signs_all_copies_of_a_set_once(spark):
+    def signatures_of(copies):
+        text = f"concat('{' '.join(prose(7, 400))}', space(int(id % 50))) AS text"
+        texts = spark.range(copies, numPartitions=1).selectExpr(text)
+        return rows(_signatures(texts, Fraction(4, 5), 5, np.zeros(0, np.int64)))
+
+    assert signatures_of(1000) == signatures_of(1) != []
+
+
 def test_a_tie_with_the_threshold_links_and_one_shingle_less_does_not(spark):
     words = [f"w{n}" for n in range(104)]
     texts = [" ".join(words), " ".join(words[:84]), " ".join(words[21:])]

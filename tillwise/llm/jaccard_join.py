@@ -51,6 +51,9 @@ FREQUENT_SHINGLES = 4_000_000
 # Signing takes some fifty bytes of memory per byte of text, so it works on smaller blocks.
 _SIGNED_BYTES = 256 << 10
 
+# A task remembers about this many sets that it has signed, and then starts afresh.
+_REMEMBERED_SETS = 1 << 18
+
 Batches = Iterable[pa.RecordBatch]
 
 
@@ -144,15 +147,24 @@ def _frequent_shingles(profiles: DataFrame) -> np.ndarray:
 def _signatures(
     texts: DataFrame, threshold: Fraction, shingle_words: int, frequent: np.ndarray
 ) -> DataFrame:
-    """Rows of a ``signature`` and the ``key`` half of the fingerprint of a set that has it."""
+    """Rows of a ``signature`` and the ``key`` half of the fingerprint of a set that has it.
+
+    A task leaves out the sets that it has signed before, so copies do not crowd their signatures.
+    """
     rare = partenum.rarity_filter(frequent)
 
     def sign(batches: Batches) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for block in text_blocks(batches, _SIGNED_BYTES):
             shingles, offsets = partenum.shingle_sets(block["text"].unique(), shingle_words)
             rows, values = partenum.signatures(shingles, offsets, threshold, rare)
-            keys = partenum.fingerprints(shingles, offsets)[rows, 0]
-            yield pa.record_batch({"signature": values, "key": keys})
+            keys = partenum.fingerprints(shingles, offsets)[:, 0]
+            new = {key: row for row, key in enumerate(keys.tolist()) if key not in seen}
+            wanted = np.isin(rows, list(new.values()))
+            yield pa.record_batch({"signature": values[wanted], "key": keys[rows[wanted]]})
+            if len(seen) > _REMEMBERED_SETS:
+                seen.clear()
+            seen.update(new)
 
     return texts.select("text").mapInArrow(sign, "signature long, key long")
 
