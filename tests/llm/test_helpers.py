@@ -8,11 +8,11 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import plain_words
-from tests.support import rows, table
+from tests.llm.corpus import plain_words, with_clashing_columns
+from tests.support import physical_plan, rows, table
 from tillwise.llm import counting
 from tillwise.llm.arrays import ALPHANUMERIC, block_slices, list_array, split_words
-from tillwise.llm.frames import most_frequent, stable_sample
+from tillwise.llm.frames import ID_FILTER_BITS, most_frequent, split_by_ids, stable_sample
 
 TEXTS = st.lists(st.none() | st.text("aZ9 _\n\x0b\x1cé\u00a0", max_size=12), max_size=6)
 
@@ -56,3 +56,15 @@ def test_a_stable_sample_is_full_and_ignores_repeats_and_partitions(spark):
     sample = rows(stable_sample(numbers, 50))
     assert len(sample) == 50
     assert rows(stable_sample(numbers.union(numbers).repartition(3), 50)) == sample
+
+
+def test_a_split_by_ids_misses_no_listed_row_and_shuffles_none(spark):
+    listed = [None, -(2**63), -1, 0, 7, 7, 8, 32_767, 32_768, 2**63 - 1]
+    unlisted, lookalike = [-2, 1, 6, 9, 32_769, 10**6], 7 + ID_FILTER_BITS
+    ids = table(spark, "doc_id long", [(n,) for n in [*listed, *unlisted, lookalike]])
+    docs = with_clashing_columns(ids).selectExpr("0 AS page", "1 AS bit", "2 AS bitmap", "*")
+    suspects, clear = split_by_ids(docs, table(spark, "doc_id long", [(n,) for n in listed]))
+    assert suspects.dtypes == clear.dtypes == docs.dtypes
+    assert rows(suspects) == [row for row in rows(docs) if row[3] not in unlisted]
+    assert rows(clear) == [row for row in rows(docs) if row[3] in unlisted]
+    assert "Exchange hashpartitioning" not in physical_plan(suspects.union(clear))

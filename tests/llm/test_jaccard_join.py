@@ -149,7 +149,10 @@ def test_repeated_rows_are_copies_and_rows_without_id_stand_apart(spark):
     ]
 
 
-def test_dropping_keeps_one_of_each_component_with_all_its_columns(spark):
+@pytest.mark.parametrize("few", [1000, -1])
+def test_dropping_keeps_one_of_each_component_with_all_its_columns(spark, monkeypatch, few):
+    monkeypatch.setattr("tillwise.llm.frames.MAX_BROADCAST_ROWS", few)
+    monkeypatch.setattr("tillwise.llm.frames.ID_FILTER_BITS", 151)
     texts = crowded_corpus()
     docs = with_clashing_columns(documents(spark, texts))
     firsts = {component for _, _, component, _ in brute_force(texts, 0.8, 5)}

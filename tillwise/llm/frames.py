@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import BLOCK_BYTES
-from tillwise.storage import join_path
+from tillwise.storage import join_path, materialize
 
 # Rows of a few numbers each; as a hash table, this many take some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
+# A filter of ids has at most this many bits, or 32 MB. The number is prime, so that ids in regular
+# steps use all of them. Spark's bitmap functions fix the size of its pages.
+ID_FILTER_BITS = (1 << 28) - 57
+_PAGE_BITS = 1 << 15
+
 
 def prefer_small_batches(spark: SparkSession) -> None:
     """Hand text to Python a few blocks at a time, unless the session has chosen a batch size.
@@ -53,9 +58,31 @@ def most_frequent(counts: DataFrame, size: int) -> DataFrame:
     return counts.where(F.col("count") > (beyond[0].as_py() if len(beyond) else 0))
 
 
+def is_few(stored: DataFrame) -> bool:
+    """Whether a stored table of narrow rows is short enough to broadcast."""
+    return stored.count() <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_few(stored: DataFrame) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast, if a count shows them to be few.
 
     A join with them then moves no text. With more rows, it is an ordinary shuffled join.
     """
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    return F.broadcast(stored) if is_few(stored) else stored
+
+
+def split_by_ids(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``doc_id`` may occur in ``listed``, and those whose id does not.
+
+    A broadcast bitmap decides, so no text moves, and only the first part needs an exact join. The
+    bitmap makes no mistake within ``ID_FILTER_BITS`` consecutive ids; beyond that, the first part
+    grows as it fills up. Rows without an id are in the first part. All columns stay unchanged.
+    """
+    place = f"pmod(bigint(doc_id), {ID_FILTER_BITS})"
+    address = f"{place} DIV {_PAGE_BITS} AS page", f"{place} % {_PAGE_BITS} AS bit"
+    bits = listed.where("doc_id IS NOT NULL").selectExpr(*address)
+    pages = materialize(bits.groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bitmap")))
+    marked = docs.selectExpr("struct(*) AS row", *address).join(F.broadcast(pages), "page", "left")
+    byte = "int(conv(hex(substring(bitmap, int(bit DIV 8) + 1, 1)), 16, 10))"
+    possible = F.expr(f"bit IS NULL OR getbit({byte}, int(bit % 8)) <=> 1")
+    return marked.where(possible).select("row.*"), marked.where(~possible).select("row.*")

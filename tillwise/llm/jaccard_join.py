@@ -10,8 +10,8 @@ distinct shingles, or its whole word sequence if that is shorter than a shingle.
 5. Star contraction joins the components that those tasks have found.
 
 The work is linear, except for loose groups whose members lie around the threshold from each other:
-only comparing tells which of those link. Texts are read three times, and shuffled only if step 3
-finds too many sets to broadcast their ids.
+only comparing tells which of those link. Texts are read three times. If step 3 finds too many sets
+to broadcast their ids, a bitmap of those ids picks the texts that have to be shuffled.
 
 Null, empty and blank texts have empty sets and link to nothing. Very long texts count whole, and a
 similarity that ties with the threshold links. Repeated rows are copies of each other. Rows that
@@ -36,7 +36,7 @@ from tillwise.llm.arrays import (
     struct_array,
     text_blocks,
 )
-from tillwise.llm.frames import broadcast_if_few, ids_and_texts, most_frequent
+from tillwise.llm.frames import ids_and_texts, is_few, most_frequent, split_by_ids
 from tillwise.llm.set_tiles import BLOCK_SETS, FINGERPRINT, link_sets
 from tillwise.operators.components import component_roots
 from tillwise.operators.joins import join_lookup
@@ -80,7 +80,7 @@ def jaccard_components(
     signed = _signatures(texts, ratio, shingle_words, _frequent_shingles(profiles))
     members = _bucket_members(signed)
     candidates = materialize(sets.join(_families(members), F.expr("fingerprint.key = key")))
-    shingled = materialize(_shingles_of(texts, broadcast_if_few(candidates), shingle_words))
+    shingled = materialize(_shingles_of(texts, candidates, shingle_words))
     linked = materialize(link_sets(shingled, members, ratio, block_sets))
     outcomes = (
         sets.join(linked.groupBy("fingerprint").sum("links"), "fingerprint", "left")
@@ -108,7 +108,10 @@ def drop_near_copies(
     """
     components = jaccard_components(docs, threshold, shingle_words)
     others = materialize(components.where("doc_id != component_id").select("doc_id"))
-    return docs.join(broadcast_if_few(others), docs["doc_id"] == others["doc_id"], "left_anti")
+    if is_few(others):
+        return docs.join(F.broadcast(others), docs["doc_id"] == others["doc_id"], "left_anti")
+    suspects, clear = split_by_ids(docs, others)
+    return clear.union(suspects.join(others, suspects["doc_id"] == others["doc_id"], "left_anti"))
 
 
 def _profiles(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -207,6 +210,9 @@ def _shingles_of(texts: DataFrame, candidates: DataFrame, shingle_words: int) ->
             found = block.drop_columns("text").append_column("shingles", sets)
             yield found.filter(partenum.fingerprints(shingles, offsets)[:, 0] == block["key"])
 
-    wanted = texts.join(candidates, "doc_id")
+    if is_few(candidates):
+        wanted = texts.join(F.broadcast(candidates), "doc_id")
+    else:
+        wanted = split_by_ids(texts, candidates)[0].join(candidates, "doc_id")
     schema = wanted.drop("text").withColumn("shingles", F.lit(None).cast("array<long>")).schema
     return wanted.mapInArrow(shingle, schema).dropDuplicates(["fingerprint"])
