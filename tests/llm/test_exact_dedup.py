@@ -43,6 +43,15 @@ def test_the_result_does_not_depend_on_which_digests_are_frequent(spark, counter
     assert rows(drop_exact_copies(docs, counters)) == kept
 
 
+@pytest.mark.parametrize("filter_bits", [1, 3, 101])
+def test_unique_texts_stay_when_they_share_an_id_or_a_bit_with_a_copy(
+    spark, monkeypatch, filter_bits
+):
+    monkeypatch.setattr("tillwise.llm.frames.ID_FILTER_BITS", filter_bits)
+    docs = documents(spark, ["a", "a ", "b", "c", "d", "e"], [1, 2, 1, 4, 6, None])
+    assert rows(drop_exact_copies(docs)) == [(None, "e"), (1, "b"), (2, "a "), (4, "c"), (6, "d")]
+
+
 def test_a_summary_keeps_its_error_bound():
     draw = random.Random(2)
     stream = [b"%d" % min(draw.randrange(400), draw.randrange(1, 9) ** 3) for _ in range(3000)]

@@ -6,7 +6,7 @@ one with the most characters stays, and then the one with the lowest ``doc_id``.
 Misra-Gries summaries name every digest that may be frequent. An exact aggregation verifies these
 few and finds their winners, which are broadcast, so that their other copies are decided where they
 are read. Only the remaining rows are shuffled, and no digest has over 1 / ``counters`` of all rows
-there.
+there. Digests are shuffled first, so that the texts without any copy can stay where they are.
 
 A null text counts as empty, so null, empty and blank texts form one group. Texts of any length
 are digested whole. A null ``doc_id`` loses against every other. Exactly one row of each group
@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.frames import most_frequent
+from tillwise.llm.frames import most_frequent, split_by_ids
 from tillwise.storage import materialize
 
 COUNTERS = 10_000
@@ -32,29 +32,19 @@ def find_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
     Other input columns are ignored.
     """
-    keys = materialize(docs.select(*_digest_and_rank()))
-    marked = keys.join(F.broadcast(frequent_winners(keys, counters)), "digest", "left")
-    beaten = marked.where(_is_beaten()).withColumn("kept", F.lit(False))
-    group = Window.partitionBy("digest").orderBy("rank")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    shuffled = marked.where(~_is_beaten()).withColumns(
-        {
-            "winner": F.first("rank").over(group),
-            "group_size": F.coalesce("group_size", F.count("*").over(whole_group)),
-            "kept": F.row_number().over(group) == 1,
-        }
-    )
-    return beaten.unionByName(shuffled).select(
-        "rank.doc_id", F.col("winner.doc_id").alias("keep_id"), "group_size", "kept", "digest"
-    )
+    keys = _stored_keys(docs)
+    return _decide(keys, frequent_winners(keys, counters))
 
 
 def drop_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """Keep one row of each group of equal texts, with all of its columns unchanged."""
-    winners = frequent_winners(materialize(docs.select(*_digest_and_rank())), counters)
-    return (
-        docs.select(*_digest_and_rank(), F.struct("*").alias("row"))
-        .join(F.broadcast(winners), "digest", "left")
+    keys = _stored_keys(docs)
+    winners = frequent_winners(keys, counters)
+    suspects, unique = split_by_ids(docs, _decide(keys, winners).where("group_size > 1"))
+    ranks = winners.select("digest", F.col("winner").dropFields("serial").alias("winner"))
+    return unique.union(
+        suspects.select(*_digest_and_rank(), F.struct("*").alias("row"))
+        .join(F.broadcast(ranks), "digest", "left")
         .where(~_is_beaten())
         .withColumn("place", F.row_number().over(Window.partitionBy("digest").orderBy("rank")))
         .where("place = 1")
@@ -96,6 +86,30 @@ def misra_gries(batches: Iterable[pa.RecordBatch], counters: int) -> Iterator[pa
     yield from summary
 
 
+def _stored_keys(docs: DataFrame) -> DataFrame:
+    """Digests and ranks. A serial number breaks ties, so even repeated rows have one winner."""
+    rank = F.col("rank").withField("serial", F.monotonically_increasing_id())
+    return materialize(docs.select(*_digest_and_rank()).withColumn("rank", rank))
+
+
+def _decide(keys: DataFrame, winners: DataFrame) -> DataFrame:
+    """Judge the losers of frequent digests in place, and all other rows after a shuffle."""
+    marked = keys.join(F.broadcast(winners), "digest", "left")
+    beaten = marked.where(_is_beaten()).withColumn("kept", F.lit(False))
+    group = Window.partitionBy("digest").orderBy("rank")
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shuffled = marked.where(~_is_beaten()).withColumns(
+        {
+            "winner": F.first("rank").over(group),
+            "group_size": F.coalesce("group_size", F.count("*").over(whole_group)),
+            "kept": F.row_number().over(group) == 1,
+        }
+    )
+    return beaten.unionByName(shuffled).select(
+        "rank.doc_id", F.col("winner.doc_id").alias("keep_id"), "group_size", "kept", "digest"
+    )
+
+
 def _digest_and_rank() -> tuple[Column, Column]:
     """The SHA-256 of the text without white space, and a value that is lowest for the winner."""
     text = F.coalesce(F.col("text"), F.lit(""))
