@@ -46,6 +46,8 @@ _NONE = np.iinfo(np.int32).max
 # A code point that no version of Unicode will ever assign.
 _NONCHARACTER = 0xFFFF
 
+_HASH_FACTOR = 0x9E3779B97F4A7C15
+
 
 class BpeVocabulary:
     """The bytes of each token id, and an open-addressing table from pairs of ids to merged ids."""
@@ -85,8 +87,16 @@ class BpeVocabulary:
             probing = probing[(found != pairs[probing]) & (found >= 0)]
         return self._merged[slots].reshape(left.shape)
 
+    def merged_pair(self, left: int, right: int) -> int:
+        """The same for a single pair, without the cost of making arrays."""
+        pair = left << 32 | right
+        slot = pair * _HASH_FACTOR % (1 << 64) >> 64 - self._slot_bits
+        while self._pairs.item(slot) not in (pair, -1):
+            slot = (slot + 1) % len(self._pairs)
+        return self._merged.item(slot)
+
     def _home_slots(self, pairs: np.ndarray) -> np.ndarray:
-        hashed = pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        hashed = pairs.view(np.uint64) * np.uint64(_HASH_FACTOR)
         return (hashed >> 64 - self._slot_bits).view(np.int64)
 
 
@@ -208,9 +218,9 @@ def _merge_rows(ids: np.ndarray, vocabulary: BpeVocabulary) -> np.ndarray:
 
 def _merge_long_piece(byte_ids: np.ndarray, vocabulary: BpeVocabulary) -> np.ndarray:
     """Merge one piece as a linked list between two padding cells, in O(n log n)."""
-    ids = np.pad(byte_ids, 1, constant_values=_NONE)
+    padded = np.pad(byte_ids, 1, constant_values=_NONE)
+    ids, ranks = padded.tolist(), vocabulary.merged(padded[:-1], padded[1:]).tolist()
     before, after = list(range(-1, len(ids))), list(range(1, len(ids) + 1))
-    ranks = vocabulary.merged(ids[:-1], ids[1:]).tolist()
     queue = sorted((rank, at) for at, rank in enumerate(ranks) if rank != _NONE)
     while queue:
         rank, at = heapq.heappop(queue)
@@ -219,9 +229,8 @@ def _merge_long_piece(byte_ids: np.ndarray, vocabulary: BpeVocabulary) -> np.nda
         gone = after[at]
         ids[at], ids[gone], ranks[gone] = rank, _NONE, _NONE
         after[at], before[after[gone]] = after[gone], at
-        around = ids[[before[at], at, after[at]]]
-        for left, rank in zip((before[at], at), vocabulary.merged(around[:2], around[1:]).tolist()):
-            ranks[left] = rank
-            if rank != _NONE:
-                heapq.heappush(queue, (rank, left))
-    return ids[ids != _NONE]
+        for left in (before[at], at):
+            ranks[left] = vocabulary.merged_pair(ids[left], ids[after[left]])
+            if ranks[left] != _NONE:
+                heapq.heappush(queue, (ranks[left], left))
+    return np.int32([token for token in ids if token != _NONE])
