@@ -12,6 +12,7 @@ from tillwise.operators import joins
 from tillwise.operators.feeds import clean_transactions
 from tillwise.schemas import DIM_PRODUCTS, FACT_TRANSACTIONS, PRODUCT_FEED
 from tillwise.session import STREAMING_SETTINGS, session_settings
+from tillwise.sources.deliveries import read_deliveries
 from tillwise.streaming import feeds, loads, sales
 
 AS_OF = date(2025, 1, 1)
@@ -164,6 +165,31 @@ def test_sales_move_when_their_product_arrives_or_changes_category(warehouse, tm
     assert [warehouse.read(name).count() for name in (FACT_TRANSACTIONS, DIM_PRODUCTS)] == [3, 3]
 
 
+def test_small_deliveries_share_the_tasks_that_list_and_read_them(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    context, files, tasks = spark.sparkContext, 400, []
+    for n in range(files):
+        text = f"customer_id,product_id,quantity,price,date\n1,{n},2,5,\n"
+        write_text(tmp_path / "in" / str(n) / "transactions.csv", text)
+
+    def read_and_count_tasks(*args, **options):
+        context.setJobGroup(tmp_path.name, "read deliveries")
+        deliveries, tracker = read_deliveries(*args, **options), context.statusTracker()
+        for job_id in tracker.getJobIdsForGroup(tmp_path.name):
+            stages = map(tracker.getStageInfo, tracker.getJobInfo(job_id).stageIds)
+            tasks.extend(stage.numTasks for stage in stages if stage)
+        return deliveries
+
+    monkeypatch.setattr(loads, "read_deliveries", read_and_count_tasks)
+    job, settings = loads.WarehouseReport(warehouse), spark.conf.getAll
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8m"}):
+        job.run(job.watch(tmp_path / "in"))
+    assert rows(job.read()) == [(False, None, files, 10 * files)]
+    assert max(tasks) < files / 4
+    assert spark.conf.getAll == settings
+
+
 def test_late_purchases_shorten_and_withdraw_alerts(feed, warehouse):
     def bought(*days):
         return [sale(1, 1, None, None, day) for day in days]
