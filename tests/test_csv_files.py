@@ -228,6 +228,18 @@ def test_a_large_file_is_split_even_if_a_cell_holds_a_line_break(spark, tmp_path
         assert record_reader.scan_lines(spark, path).rdd.getNumPartitions() > 7
 
 
+@pytest.mark.parametrize("width", [2, 20])
+def test_the_output_of_one_task_is_read_back_in_shares(spark, tmp_path, width):
+    cells = (f"concat(id, '\\n', repeat('x', 40)) AS c{n}" for n in range(width))
+    df = spark.range(3000, numPartitions=1).selectExpr(*cells)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100000"}):
+        write_csv(df, tmp_path)
+        stored = read_back(spark, tmp_path, df.schema)
+        assert max(file.stat().st_size for file in tmp_path.glob("*.csv")) <= 100_000
+        assert stored.rdd.getNumPartitions() > width
+        assert rows(stored) == rows(df)
+
+
 def test_very_long_and_very_wide_lines_are_parsed_whole(spark):
     name = 'x",' * 200_000
     doubled = name.replace('"', '""')

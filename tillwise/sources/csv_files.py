@@ -48,6 +48,9 @@ _READ_BACK_OPTIONS = {
     "mode": "FAILFAST",
 }
 
+# A generous guess at the length of a written cell, by which files are cut to a task's share.
+_CELL_BYTES = 64
+
 
 def read_csv(
     spark: SparkSession, path: str, null_tokens: Sequence[str] = MISSING_TOKENS
@@ -127,13 +130,16 @@ def value_or_failure(cell: Column, column: StructField) -> Column:
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of headed UTF-8 CSV files of bounded length, replacing earlier output.
 
-    If ``df`` is sorted, so are the files, taken in name order.
+    ``read_back`` cannot split a file, so the more columns there are and the less the session gives
+    a task to read, the fewer records a file gets. If ``df`` is sorted, so are the files, taken in
+    name order.
     """
     require_replaceable(df.sparkSession, path, "csv")
     as_text = df.selectExpr(*(f"string({quoted(name)}) AS {quoted(name)}" for name in df.columns))
+    options = {**WRITE_OPTIONS, "maxRecordsPerFile": _records_per_file(df)}
     try:
         with data_errors():
-            as_text.write.options(**WRITE_OPTIONS).mode("overwrite").csv(str(path))
+            as_text.write.options(**options).mode("overwrite").csv(str(path))
     except JOB_FAILURES as failure:
         raise ExportError(f"Cannot write {path}") from failure
 
@@ -152,6 +158,13 @@ def read_back(spark: SparkSession, path: str, schema: StructType | None = None)
         raise
 
 
+def _records_per_file(df: DataFrame) -> int:
+    """How many records of ``df`` fit into ``spark.sql.files.maxPartitionBytes``."""
+    share = df.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    fitting = share // (_CELL_BYTES * max(len(df.columns), 1))
+    return min(max(fitting, 1), WRITE_OPTIONS["maxRecordsPerFile"])
+
+
 def _headers_and_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Tell the ``header`` of the files from their other records.
 
