@@ -1,10 +1,12 @@
 """The predictive models: held-out accuracy, and no leak from what they predict."""
 
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
 
 from tests.support import ARRIVAL, facts, rows, run_sql, sale, sql_rows, table
+from tillwise.models import recommendations
 from tillwise.models.categories import suggest_categories
 from tillwise.models.forecast import forecast_category_revenue
 from tillwise.models.recommendations import recommend_products
@@ -130,6 +132,20 @@ def test_a_short_history_is_ranked_by_habit_and_the_future_only_marks_hits(spark
     assert recommend_products(tx, date(2020, 1, 1)).isEmpty()
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_ranking_is_shared_by_rows_and_stays_exact_for_a_large_account(spark, monkeypatch):
+    walk_in = [(0, product, 1) for product in range(100)] + [(0, 70, 2), (0, 70, 3), (0, 90, 2)]
+    sold = walk_in + [(customer, 5, 1) for customer in range(1, 200)]
+    tx = facts(spark, [sale(who, what, 1, 1, f"2024-09-0{day}") for who, what, day in sold])
+    monkeypatch.setattr(recommendations, "ROWS_PER_TASK", 80, raising=False)
+    found = recommend_products(tx, OCTOBER, n=3).selectExpr("*", "spark_partition_id()").collect()
+
+    best = {customer: (5, 0, 1) if customer else (70, 90, 5) for customer in range(200)}
+    expected = [(who, at, what, False) for who in best for at, what in enumerate(best[who], 1)]
+    assert sorted(row[:4] for row in found) == expected
+    assert max(Counter(row[4] for row in found).values()) <= 80
+
+
 def test_the_forecast_beats_repeating_the_last_weeks(spark, sample_dir):
     found = predictions.category_revenue_forecast(spark, sample_dir).collect()
     sold = {row[:2]: float(row[2]) for row in sql_rows(sample_dir, DAILY_REVENUE_TREND_SQL)}
