@@ -1,6 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import inspect
+import uuid
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 
@@ -109,5 +111,24 @@ def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def stage_totals(spark):
+    """Yield a dict that gets the ``rows_read`` and ``rows_shuffled`` by the jobs of a block."""
+    context, totals, group = spark.sparkContext, {}, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # A long session forgets skipped stages first.
+    known = filter(tracker.getStageInfo, {n for job in jobs for n in job.stageIds})
+    stages = [store.lastStageAttempt(n) for n in known]
+    totals["rows_read"] = sum(stage.inputRecords() for stage in stages)
+    totals["rows_shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def _arrow_rows(result):
     return in_order(zip(*(column.to_pylist() for column in result.columns)))

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import facts, physical_plan, rows, sale, table
+from tests.support import facts, physical_plan, rows, sale, stage_totals, table
 from tillwise.analytics import customers, fact_audits, products, rfm
 from tillwise.analytics.baskets import products_bought_together
 from tillwise.cli import available_queries
@@ -18,11 +18,14 @@ from tillwise.operators.landing import infer_types
 from tillwise.plans.keyed_star import build_keyed_star, read_keyed_star
 from tillwise.schemas import DIM_CUSTOMERS, DIM_DATES, DIM_PRODUCTS
 from tillwise.session import session_settings
+from tillwise.storage import materialize
 
 NEW_YEAR = date(2025, 1, 1)
 DECEMBER, JANUARY, MARCH = date(2023, 12, 1), date(2024, 1, 1), date(2024, 3, 1)
 JAN_10, JAN_12, MARCH_5 = datetime(2024, 1, 10), datetime(2024, 1, 12, 9), datetime(2024, 3, 5)
 
+MANY = 30_000
+
 SALES = [
     sale(1, 10, 2, 10, "2024-01-10"),
     sale(1, 10, 2, 10, "2024-01-10"),
@@ -40,6 +43,21 @@ def tx(spark):
     return facts(spark, SALES)
 
 
+@pytest.fixture
+def many_sales(spark):
+    """``MANY`` stored lines in baskets of three, a fifth of which are customer 1's."""
+    lines = spark.range(MANY).selectExpr(
+        "if(id div 3 % 5 = 0, 1, id div 3) AS customer_id",
+        "id % 30 AS product_id",
+        "1L AS quantity",
+        "CAST(1 AS DECIMAL(18,2)) AS price",
+        "TIMESTAMP_NTZ '2024-01-01' + id div 3 * INTERVAL '10' MINUTE AS transaction_date",
+        "1L AS file_id",
+        "TIMESTAMP_NTZ '2025-01-01' AS arrived_at",
+    )
+    return materialize(lines)
+
+
 @pytest.fixture
 def listed(spark):
     """Product 10 moves to Tools on 5 March by the higher of two files; 11 has no category."""
@@ -217,6 +235,14 @@ def test_the_keyed_star_survives_a_failed_rebuild(tx, registered, listed, wareho
     assert {name: rows(stored) for name, stored in read_keyed_star(warehouse).items()} == before
 
 
+def test_the_keyed_star_shuffles_the_sales_once_per_key(many_sales, registered, listed, warehouse):
+    with stage_totals(warehouse.spark) as totals:
+        star = build_keyed_star(many_sales, registered, listed, warehouse)
+    assert star["sales"].count() == MANY
+    assert MANY <= totals["rows_read"] < 3.5 * MANY
+    assert totals["rows_shuffled"] < 2.2 * MANY
+
+
 def test_products_bought_together(spark):
     baskets = [(1, 2, 2)] * 5 + [(1,)] * 3 + [(2, 3)] * 4 + [(3,)] * 4
     sold = [sale(7, item, None, 0, "2024-01-01", n) for n, b in enumerate(baskets) for item in b]

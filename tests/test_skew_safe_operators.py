@@ -152,6 +152,39 @@ def test_the_as_of_join_equals_brute_force(spark):
     assert rows(joined) == in_order((*event, state_at(*event[:2])) for event in events)
 
 
+@pytest.mark.parametrize("sampled", ["false", "key = 1", "key IS NULL", "time < 9", "true"])
+def test_no_sample_changes_the_as_of_join_of_null_and_repeated_rows(spark, sampled):
+    events = [(key, time) for key in (None, 1, 2, 3) for time in (None, *range(60))] * 2
+    states = [(None, 30, "no key"), (1, None, "always"), (1, 5, "a"), (1, 6, None), (1, 50, "b")]
+    states += [(2, 59, "late"), (4, 0, "unused")]
+
+    def state_at(key, time):
+        now = -1 if time is None else time
+        return [None, *(s for k, t, s in states if k == key and (t is None or t <= now))][-1]
+
+    df = table(spark, "key int, time int", events)
+    labels = table(spark, "key long, time long, label string", states)
+    joined = as_of_join(df, labels, "key", "time", df.where(sampled))
+    assert rows(joined) == in_order((*event, state_at(*event)) for event in events)
+
+
+def test_the_as_of_join_takes_empty_sides(spark):
+    events = table(spark, "key long, time long", [(1, 2)])
+    states = table(spark, "key long, time long, label string", [(1, 1, "a")])
+    assert rows(as_of_join(events.where("false"), states, "key", "time")) == []
+    assert rows(as_of_join(events, states.where("false"), "key", "time")) == [(1, 2, None)]
+
+
+@pytest.mark.parametrize("hot", ["1", "NULL"])
+def test_the_as_of_join_spreads_a_hot_key(spark, hot):
+    events = spark.range(40_000).selectExpr(f"if(id % 2 = 0, {hot}, id + 1) AS key", "id AS time")
+    states = spark.range(0, 40_000, 100).selectExpr(f"bigint({hot}) key", "id time", "id since")
+    with session_settings(spark, FIXED_PARTITIONS):
+        joined = as_of_join(events, states, "key", "time").where("since = time - time % 100")
+        assert joined.count() == 20_000
+        assert largest_task_share(joined) < 0.4
+
+
 def test_components_equal_brute_force_on_chains_hubs_and_cycles(spark):
     draw = random.Random(4)
     chain = draw.sample(range(1000, 2000), 200)

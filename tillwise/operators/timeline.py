keyed_star_build: slice only hot keys in the as-of join

Symptom: Building the keyed star read 67.3 million rows to key 5.7 million sales.
Evidence: Each of the two as-of joins stored all sales, then scanned them to count them, to find cut points, to list every key's time slices and to join, and shuffled a carried row per key and slice.
Fix: as_of_join cuts only hot keys into time slices and derives their carried state from the dimension alone. One sample tells both joins the hot keys, so the sales flow through them without being stored in between. The sample affects balance only.
Effect: at 1 GB of input CPU 1500 -> 941 s, shuffle 6.35 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 6.14 -> 2.77 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 7791 -> 3471 s, shuffle 38.79 -> 22.34 GB, spill 0.16 -> 0.00 GB, read 37.70 -> 16.69 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 1342 -> 336 MB; with hot keys, at 1 GB of input CPU 1638 -> 792 s, shuffle 5.95 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 2.71 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -6,10 +6,11 @@ within slices of time, and join the slices up through a summary of one row per k
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.operators.ranking import SLICE, with_slices
+from tillwise.operators.joins import HOT_KEY_SAMPLE
+from tillwise.operators.ranking import SLICE, even_slices, with_slices
 from tillwise.storage import materialize
 
 # Order of the rows that share a moment in an as-of join.
@@ -49,29 +50,33 @@ def change_history(appended: DataFrame, key: str, attributes: Sequence[str]) ->
     )
 
 
-def as_of_join(events: DataFrame, states: DataFrame, key: str, time: str) -> DataFrame:
+def as_of_join(
+    events: DataFrame, states: DataFrame, key: str, time: str, sample: DataFrame | None = None
+) -> DataFrame:
     """Give each event the columns of its key's latest state at or before the event's ``time``.
 
     Both tables have ``key`` and ``time``, and ``states`` has one row per pair of them. A null
     time is earlier than any other. Events without such a state get nulls. The work is linear:
     no event is ever paired with more than one state.
+
+    Only hot keys are cut into slices. To find them, the events are stored and sampled, unless
+    ``sample`` is their ``skew_sample`` already. Then they are read once, and joins can be chained
+    without storing anything in between. The sample affects the balance, never the result.
     """
+    if sample is None:
+        events = materialize(events)
+        sample = skew_sample(events, [key, time])
     attributes = [name for name in states.columns if name not in (key, time)]
-    packed = states.select(
-        key, time, F.struct(*attributes).alias("_state"), F.lit(_NEW_STATE).alias("_kind")
-    )
-    both = events.withColumn("_kind", F.lit(_EVENT)).unionByName(packed, allowMissingColumns=True)
-    timeline = with_slices(materialize(both), time)
-
-    latest_state = F.last("_state", ignorenulls=True)
-    state_time = F.when(F.col("_kind") == _NEW_STATE, F.struct(time))
-    earlier = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        timeline.groupBy(key, SLICE)
-        .agg(F.max_by("_state", state_time).alias("_state"))
-        .withColumns({"_state": latest_state.over(earlier), "_kind": F.lit(_CARRIED_STATE)})
-        .where("_state IS NOT NULL")
+    packed = materialize(states.select(key, time, F.struct(*attributes).alias("_state")))
+    sample = sample.select(key, time).union(skew_sample(packed, [key, time]))
+    both = events.withColumn("_kind", F.lit(_EVENT)).unionByName(
+        packed.withColumn("_kind", F.lit(_NEW_STATE)), allowMissingColumns=True
     )
+    is_hot = _is_hot(sample, key)
+    timeline = with_slices(both, time, sample.where(is_hot))
+    timeline = timeline.withColumn(SLICE, F.when(is_hot, F.col(SLICE)))
+
+    carried = _carried_states(timeline.where(is_hot & (F.col("_kind") == _NEW_STATE)), key, time)
     so_far = (
         Window.partitionBy(key, SLICE)
         .orderBy(time, "_kind")
@@ -79,12 +84,43 @@ def as_of_join(events: DataFrame, states: DataFrame, key: str, time: str) -> Dat
     )
     return (
         timeline.unionByName(carried, allowMissingColumns=True)
-        .withColumn("_state", latest_state.over(so_far))
+        .withColumn("_state", F.last("_state", ignorenulls=True).over(so_far))
         .where(F.col("_kind") == _EVENT)
         .select(*events.columns, "_state.*")
     )
 
 
+def skew_sample(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The key and time ``columns`` of the rows from which ``as_of_join`` tells the hot keys."""
+    return df.select(*columns).sample(HOT_KEY_SAMPLE, seed=0)
+
+
+def _is_hot(sample: DataFrame, key: str) -> Column:
+    """Whether a key has more rows than an even slice, and more than slicing it would add.
+
+    There are fewer such keys than slices. They are told by hash, which null has too.
+    """
+    parts, hashed = even_slices(sample.sparkSession), F.xxhash64(key)
+    counts = sample.select(hashed.alias("hash")).rollup("hash").count()
+    largest = dict(counts.orderBy(F.desc("count")).take(parts))
+    total = largest.pop(None, 0)
+    limit = max(total / parts, 2 * parts * HOT_KEY_SAMPLE)
+    return hashed.isin([value for value, count in largest.items() if count > limit])
+
+
+def _carried_states(states: DataFrame, key: str, time: str) -> DataFrame:
+    """The state in which a key enters each of the slices after that of its first state."""
+    next_change = F.lead(SLICE).over(Window.partitionBy(key).orderBy(SLICE))
+    through = F.coalesce(next_change, F.lit(2 * even_slices(states.sparkSession)))
+    return (
+        states.groupBy(key, SLICE)
+        .agg(F.max_by("_state", F.struct(time)).alias("_state"))
+        .withColumn("_through", through)
+        .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, "_through")))
+        .select(key, SLICE, "_state", F.lit(_CARRIED_STATE).alias("_kind"))
+    )
+
+
 def _seams(runs: DataFrame, key: str) -> DataFrame:
     """Per key and slice: how its runs of equal states connect to those of other slices.
 

@@ -11,10 +11,11 @@ from tillwise.functions.dates import day_of
 from tillwise.operators.dimensions import DELIVERY_ORDER, distinct_dates, number_days
 from tillwise.operators.joins import join_lookup
 from tillwise.operators.ranking import number_rows
-from tillwise.operators.timeline import as_of_join
+from tillwise.operators.timeline import as_of_join, skew_sample
 from tillwise.session import run_concurrently
 from tillwise.sources.batches import BATCH_ID, BatchFolders
 from tillwise.sources.warehouse import Warehouse
+from tillwise.storage import materialize
 
 KEYED_TABLES = ("dates", "customers", "products", "sales")
 
@@ -43,7 +44,9 @@ def build_keyed_star(
     dates, customers, products = run_concurrently(warehouse.spark, store, dimensions)
     measures = ["customer_id", "product_id", "transaction_date", "quantity", "price"]
     sales = tx.select(*measures, F.coalesce("transaction_date", "arrived_at").alias("moment"))
-    sales = _with_key(_with_key(sales, customers, "customer"), products, "product")
+    sample = materialize(skew_sample(sales, ["customer_id", "product_id", "moment"]))
+    sales = _with_key(sales, customers, "customer", sample)
+    sales = _with_key(sales, products, "product", sample)
     date_ids = dates.select(day_of("date").alias("day"), "date_id")
     sales = join_lookup(sales.withColumn("day", day_of()), date_ids, "day", "left")
     keyed = sales.select("date_id", "customer_key", "product_key", *measures)
@@ -65,9 +68,11 @@ def _keyed(appended: DataFrame, entity: str) -> DataFrame:
     return number_rows(appended.distinct(), [*DELIVERY_ORDER, f"{entity}_id"], f"{entity}_key")
 
 
-def _with_key(sales: DataFrame, dimension: DataFrame, entity: str) -> DataFrame:
+def _with_key(sales: DataFrame, dimension: DataFrame, entity: str, sample: DataFrame) -> DataFrame:
     identifier, key = f"{entity}_id", f"{entity}_key"
-    latest = dimension.groupBy(identifier, "arrived_at").agg(F.max(key))
-    first = dimension.groupBy(identifier).agg(F.lit(None), F.min(key))
-    versions = latest.union(first).toDF(identifier, "moment", key)
-    return as_of_join(sales, versions, identifier, "moment")
+    by_arrival = [identifier, "arrived_at"]
+    # The group of all of an id's rows has no moment, so its key holds until the first one arrives.
+    groups = dimension.groupingSets([by_arrival, [identifier]], *by_arrival)
+    valid = F.when(F.grouping("arrived_at") == 1, F.min(key)).otherwise(F.max(key))
+    versions = groups.agg(valid).toDF(identifier, "moment", key)
+    return as_of_join(sales, versions, identifier, "moment", sample)
