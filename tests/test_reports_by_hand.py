@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from tests.support import facts, physical_plan, rows, sale, stage_totals, table
+from tillwise.analytics import baskets as basket_analysis
 from tillwise.analytics import customers, fact_audits, products, rfm
 from tillwise.analytics.baskets import products_bought_together
 from tillwise.cli import available_queries
@@ -263,6 +264,45 @@ def test_large_baskets_count_exactly_without_being_paired(spark, min_baskets):
     )
 
 
+def test_small_baskets_are_not_shuffled_line_by_line(many_sales):
+    with stage_totals(many_sales.sparkSession) as totals:
+        found = rows(products_bought_together(many_sales), "basket_count", "support", "lift")
+    assert found == [(MANY // 30, 0.1, 10.0)] * 30
+    assert MANY <= totals["rows_read"] < 4.5 * MANY
+    assert totals["rows_shuffled"] < MANY
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_baskets_of_all_sizes_with_repeats_and_nulls_equal_brute_force(spark, threshold):
+    draw = random.Random(5)
+    lists = [draw.choices(range(60), k=size) for size in [1, 2, 4, 16, 25] * 8 + [2000] * 2]
+    lists += [[7] * 2000, [1000, 7], [*range(16)], [*range(17)], [*range(2000)]]
+    files = [*range(len(lists) - 1), None]
+    sold = [sale(1, item, 1, 1, "2024-01-01", n) for n, b in zip(files, lists) for item in b]
+    sold += [sale(None, item, 1, 1, "2024-01-01") for item in (1, 2)]
+    sold += [sale(1, item, 1, 1, None) for item in (1, 2)]
+    sold += [sale(customer, None, 1, 1, "2024-01-01") for customer in (1, 2)]
+    held = Counter(item for basket in lists for item in set(basket))
+    kept = (sorted({item for item in basket if held[item] >= 5}) for basket in lists)
+    counts, total = Counter(pair for basket in kept for pair in combinations(basket, 2)), len(lists)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert rows(products_bought_together(facts(spark, sold))) == sorted(
+            (a, b, n, n / total, n / held[a], n / held[b], n * total / (held[a] * held[b]))
+            for (a, b), n in counts.items()
+            if n >= 5
+        )
+
+
+def test_a_giant_basket_is_listed_in_short_parts(spark):
+    lines = spark.range(20_000).selectExpr(
+        "DATE '2024-01-01' transaction_date", "1 customer_id", "1 file_id", "id product_id"
+    )
+    lines = lines.select("*", basket_analysis._basket())
+    contents = basket_analysis._contents(lines, basket_analysis._giant_baskets(lines, 200), 16)
+    sizes = [len(row.products) for row in contents.collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 400
+
+
 @pytest.mark.parametrize(
     ("name", "most_scans"),
     [

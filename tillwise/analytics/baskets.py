products_bought_together: group each basket once

Symptom: Basket analysis read 45.1 million rows and shuffled 936 MB for 5.7 million sales.
Evidence: The join with the frequent products ran three times over all lines, and the lines were shuffled again to deduplicate, count, size and chunk the baskets.
Fix: One shuffle lists each basket's products, giant baskets in parts, and every count comes from those lists. Baskets of up to 16 products are paired directly; only the others are pruned and chunked, once. One lookup adds both products' counts to a pair.
Effect: at 1 GB of input CPU 1079 -> 602 s, shuffle 6.85 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 2.86 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 6591 -> 2475 s, shuffle 67.32 -> 15.25 GB, spill 2.79 -> 3.64 GB, read 32.00 -> 18.60 GB, longest task 18 -> 26 s, peak JVM execution memory of a task 705 -> 302 MB; with hot keys, at 1 GB of input CPU 1008 -> 654 s, shuffle 6.32 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 2.86 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -1,7 +1,8 @@
 """Basket analysis: which products are bought together more often than chance would have it.
 
 A basket is the lines of one file, customer and moment. Pairs grow with the square of a basket, and
-a walk-in account can have a giant one, so pairs are formed sparingly:
+a walk-in account can have a giant one. So one shuffle lists each basket's products, small baskets
+are paired from that list, and the others sparingly:
 
 - Products that are in too few baskets cannot be in a frequent pair, and go first.
 - A pair in n baskets also occurs outside the n - 1 largest baskets of both its products. So these
@@ -9,18 +10,24 @@ a walk-in account can have a giant one, so pairs are formed sparingly:
 - What remains of a basket is cut into chunks, and each two chunks are paired on their own.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.amounts import sum_or_zero
 from tillwise.operators.cleaning import drop_null_keys
-from tillwise.operators.joins import join_lookup
+from tillwise.operators.joins import HOT_KEY_SAMPLE, join_lookup
 from tillwise.storage import materialize
 
 MIN_BASKETS = 5
 
+# Up to this size a basket has under eight pairs per product, which cost less than thinning it out.
+SMALL_PRODUCTS = 16
+
 # A basket with more products than this is large.
 CHUNK_PRODUCTS = 200
 
+# The column that best tells baskets apart comes first, where it settles most comparisons of a sort.
+_BASKET = ["transaction_date", "customer_id", "file_id"]
 _PAIR = ["product_a", "product_b"]
 
 
@@ -28,17 +35,23 @@ def products_bought_together(
     tx: DataFrame, min_baskets: int = MIN_BASKETS, chunk_products: int = CHUNK_PRODUCTS
 ) -> DataFrame:
     """The exact count, support, confidences and lift of each pair in ``min_baskets`` or more."""
-    basket = F.struct("file_id", "customer_id", "transaction_date").alias("basket")
     usable = drop_null_keys(tx, ["customer_id", "product_id", "transaction_date"])
-    items = materialize(usable.select(basket, "product_id").distinct())
-    baskets = float(items.select("basket").distinct().count())
-    holders = materialize(items.groupBy("product_id").count().where(F.col("count") >= min_baskets))
-
-    frequent = join_lookup(items, holders, "product_id", "left_semi")
-    pairs = materialize(_frequent_pairs(frequent, min_baskets, chunk_products))
-    for product, count in zip(_PAIR, ("with_a", "with_b")):
-        pairs = join_lookup(pairs, holders.toDF(product, count), product)
-    return pairs.select(
+    lines = materialize(usable.select(*_BASKET, "product_id")).select("*", _basket())
+    giants = materialize(_giant_baskets(lines, chunk_products))
+    contents = materialize(_contents(lines, giants, min(SMALL_PRODUCTS, chunk_products)))
+    items = contents.select("*", F.posexplode("products").alias("place", "product_id"))
+
+    # A basket that is listed whole is counted with its first product.
+    first_in = F.expr("count_if(is_whole AND place = 0) AS first_in")
+    tallies = materialize(items.groupBy("product_id").agg(F.count("*").alias("count"), first_in))
+    counted = tallies.select("first_in").union(giants.select(F.lit(1)))
+    baskets = float(counted.agg(sum_or_zero("first_in")).first()[0])
+    holders = tallies.where(F.col("count") >= min_baskets).drop("first_in")
+
+    others = items.where("NOT is_small").select("basket", "product_id")
+    frequent = materialize(join_lookup(materialize(others), holders, "product_id", "left_semi"))
+    pairs = _frequent_pairs(contents.where("is_small"), frequent, min_baskets, chunk_products)
+    return _with_holders(materialize(pairs), holders).select(
         *_PAIR,
         "basket_count",
         (F.col("basket_count") / baskets).alias("support"),
@@ -48,7 +61,48 @@ def products_bought_together(
     )
 
 
-def _frequent_pairs(items: DataFrame, min_baskets: int, chunk_products: int) -> DataFrame:
+def _basket() -> Column:
+    return F.struct(*_BASKET).alias("basket")
+
+
+def _giant_baskets(lines: DataFrame, chunk_products: int) -> DataFrame:
+    """The baskets that seem too long for one list, and in how many ``parts`` to list each.
+
+    They are picked from a sample; the pick decides how lines are grouped, never whether.
+    """
+    parts = F.ceil(F.count("*") / HOT_KEY_SAMPLE / chunk_products).alias("parts")
+    return lines.sample(HOT_KEY_SAMPLE, seed=0).groupBy("basket").agg(parts).where("parts > 1")
+
+
+def _contents(lines: DataFrame, giants: DataFrame, small_products: int) -> DataFrame:
+    """The distinct ``products`` of each basket, or of each part of a giant one."""
+    is_whole = F.col("part").isNull()
+    is_small = is_whole & (F.array_size("products") <= small_products)
+    return (
+        join_lookup(lines, giants, "basket", "left")
+        .groupBy(*_BASKET, F.expr("pmod(xxhash64(product_id), parts) AS part"))
+        .agg(F.collect_set("product_id").alias("products"))
+        .select(_basket(), "products", is_whole.alias("is_whole"), is_small.alias("is_small"))
+    )
+
+
+def _with_holders(pairs: DataFrame, holders: DataFrame) -> DataFrame:
+    """Add ``with_a`` and ``with_b``, the baskets that hold each product, by one lookup for both."""
+    members = pairs.withColumn("product_id", F.explode(F.array(*_PAIR)))
+    return (
+        join_lookup(members, holders, "product_id")
+        .groupBy(*pairs.columns)
+        .agg(
+            F.min_by("count", "product_id").alias("with_a"),
+            F.max_by("count", "product_id").alias("with_b"),
+        )
+    )
+
+
+def _frequent_pairs(
+    small: DataFrame, items: DataFrame, min_baskets: int, chunk_products: int
+) -> DataFrame:
+    """Count pairs over the lists of the ``small`` baskets and the ``items`` of all others."""
     sizes = items.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
     items = materialize(join_lookup(items, sizes, "basket"))
     in_large = items.where(F.col("size") > chunk_products)
@@ -57,24 +111,32 @@ def _frequent_pairs(items: DataFrame, min_baskets: int, chunk_products: int) ->
     deferred = materialize(ranked.where(F.col("rank") < min_baskets))
 
     if deferred.isEmpty():
-        counts = _pair_counts(items, chunk_products)
+        counts = _pair_counts(small, items, chunk_products)
     else:
         proposing = items.join(deferred, ["basket", "product_id"], "left_anti")
-        proposed = materialize(_pair_counts(proposing, chunk_products))
+        proposed = materialize(_pair_counts(small, proposing, chunk_products))
         both = proposed.unionByName(_deferred_meetings(proposed, deferred, in_large))
         counts = both.groupBy(*_PAIR).agg(F.sum("basket_count").alias("basket_count"))
     return counts.where(F.col("basket_count") >= min_baskets)
 
 
-def _pair_counts(items: DataFrame, chunk_products: int) -> DataFrame:
+def _pair_counts(small: DataFrame, items: DataFrame, chunk_products: int) -> DataFrame:
     chunks = (
         items.withColumn("chunks", F.ceil(F.col("size") / chunk_products))
         .groupBy("basket", "chunks", F.expr("pmod(xxhash64(product_id), chunks) AS own"))
         .agg(F.collect_list("product_id").alias("products"))
         .selectExpr("basket", "own", "explode(sequence(0, chunks - 1)) AS other", "products")
     )
+    meeting = ["basket", "own", "other"]
+    partners = chunks.toDF("basket", "other", "own", "partners")
+    # Few bytes of lists make many pairs, so Spark must not choose the tasks by size.
+    tasks = int(small.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    small = small.where(F.array_size("products") > 1).repartition(tasks, "basket")
     return (
-        chunks.join(chunks.toDF("basket", "other", "own", "partners"), ["basket", "own", "other"])
+        chunks.repartition(tasks, *meeting)
+        .join(partners.repartition(tasks, *meeting), meeting)
+        .select("products", "partners")
+        .union(small.select("products", "products"))
         .selectExpr("explode(products) AS product_a", "partners")
         .selectExpr("product_a", "explode(partners) AS product_b")
         .where("product_a < product_b")
