@@ -13,8 +13,12 @@ from tests.support import (
     ARRIVAL,
     assert_matches_sql,
     delivered,
+    facts,
+    physical_plan,
     rows,
+    sale,
     sql_rows,
+    stage_totals,
     table,
     write_dataset,
     write_text,
@@ -126,6 +130,49 @@ def test_two_daily_loads_and_a_rerun(spark, warehouse, inbox):
     ]
 
 
+def test_row_accounts_after_an_append_a_rerun_and_an_overwrite(warehouse, inbox):
+    def accounts(**options):
+        outcome = star_schema.load_star_schema(inbox, warehouse, LoadOptions(**options))
+        return [tuple(row[1:]) for row in outcome.row_counts.collect()]
+
+    history = 20_000
+    warehouse.adopt(FACT_TRANSACTIONS, facts(warehouse.spark, [sale(1, 10, 1, 1, None)] * history))
+    with stage_totals(warehouse.spark) as totals:
+        assert accounts() == [(0, 2, 2), (0, 2, 2), (history, 3, history + 3), (0, 2, 2)]
+    assert accounts() == [(2, 0, 2), (2, 0, 2), (history + 3, 0, history + 3), (2, 0, 2)]
+    assert accounts(overwrite=True) == [(2, 0, 2), (2, 0, 2), (history + 3, -history, 3), (2, 0, 2)]
+    assert history <= totals["rows_read"] < 1.1 * history
+
+
+def test_one_scan_of_the_stored_sales_gives_all_their_reports(spark, warehouse):
+    texts = [["2024-01-15", "soon", "soon", "", None], ["2024-01-15", "2024-01-14"], ["soon", None]]
+    files = [[(None, None, None, None, text) for text in file] * 1000 for file in texts]
+    deliveries = Deliveries(TRANSACTION_FEED, table(spark, "transaction_feed", delivered(*files)))
+    with stage_totals(spark) as totals:
+        load = dates.load_transactions_and_dates(deliveries, warehouse, LoadOptions(stage=False))
+    assert rows(load.files.drop("status", "reason")) == [
+        ("1", 5000, 0, 0, 2000, 5000, "ok", 1, 1, 1),
+        ("2", 2000, 0, 0, 0, 2000, "ok", 1, 2, 2),
+        ("3", 2000, 0, 0, 1000, 2000, "failed", 0, None, None),
+    ]
+    unreadable = warehouse.read(UNREADABLE_DATES).drop("load_id")
+    assert rows(unreadable) == [(1, "soon", 2000), (3, "soon", 1000)]
+    assert 9000 <= totals["rows_read"] < 10_000
+
+
+def test_a_screened_file_is_parsed_once(spark, warehouse, tmp_path, monkeypatch):
+    text = "customer_id,name,email,a.b\n1,Ann,ann@example.com,\n1,Ann,bad,\n,,,\n2,Bo,bo,\n"
+    write_text(tmp_path / "in" / "customers.csv", text)
+    frame, plans = type(spark.range(0)), []
+    write = frame.write.fget
+    spy = property(lambda df: plans.append(physical_plan(df)) or write(df))
+    monkeypatch.setattr(frame, "write", spy)
+    load = load_files(inbox_files(spark, tmp_path / "in", CUSTOMER_FEED), CUSTOMER_FEED, warehouse)
+    assert rows(load.files.drop("file")) == [("rejected", "email_format(email): 1", 4, 1, 1, 0, 0)]
+    assert rows(warehouse.read(OFFENDING_CUSTOMERS), "record_number", "bad_email") == [(4, "bo")]
+    assert sum("cells#" in plan for plan in plans) == 1
+
+
 def test_missing_and_unreadable_feeds_do_not_block_the_rest(warehouse, tmp_path):
     write_text(tmp_path / "in" / "products" / "monday.csv", PRODUCTS)
     write_text(tmp_path / "in" / "transactions.csv", f"{SALES}1,10,many,5,2024-01-01\n")

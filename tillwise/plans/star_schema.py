@@ -1,7 +1,7 @@
 """The daily load of all three feeds and the date dimension."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -116,20 +116,32 @@ def _load_feeds(load: Callable[[Feed], Load], warehouse: Warehouse) -> StarLoad:
             failures[feed.name] = error
             return None
 
-    before = _row_counts(warehouse)
-    loads = run_concurrently(warehouse.spark, load_or_report, FEEDS)
+    before = _row_counts(warehouse, {})
+    loads = list(filter(None, run_concurrently(warehouse.spark, load_or_report, FEEDS)))
+    after = _row_counts(warehouse, _after_appends(dict(zip(STAR_TABLES, before)), loads))
     counts = [
         {"table_name": name, "rows_before": old, "rows_added": new - old, "rows_after": new}
-        for name, old, new in zip(STAR_TABLES, before, _row_counts(warehouse))
+        for name, old, new in zip(STAR_TABLES, before, after)
     ]
     row_counts = literal_table(warehouse.spark, counts, _COUNT_SCHEMA)
-    return StarLoad(row_counts, list(filter(None, loads)), failures)
+    return StarLoad(row_counts, loads, failures)
 
 
-def _row_counts(warehouse: Warehouse) -> list[int]:
-    """Count the committed rows of the four tables from their Parquet footers."""
+def _after_appends(before: Mapping[str, int], loads: Sequence[Load]) -> dict[str, int]:
+    """The sizes of the tables that kept their rows, for which only the new load is counted."""
+    return {
+        load.feed.table: before[load.feed.table] + (0 if load.rows is None else load.rows.count())
+        for load in loads
+        if not load.overwrite
+    }
+
+
+def _row_counts(warehouse: Warehouse, known: Mapping[str, int]) -> list[int]:
+    """Count the committed rows of the four tables from their Parquet footers, unless ``known``."""
 
     def count(name: str) -> int:
+        if name in known:
+            return known[name]
         return warehouse.read(name).count() if warehouse.has(name) else 0
 
     return run_concurrently(warehouse.spark, count, STAR_TABLES)
